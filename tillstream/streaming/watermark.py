@@ -1,0 +1,21 @@
+"""The watermark that lets a stream forget the past without losing a valid event."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from tillstream.functions.clock import interval_text
+from tillstream.functions.rules import DEFAULT_RULES
+
+# Spark drops an event that lies exactly on the watermark, while validation accepts one of exactly the limit.
+MARGIN = timedelta(minutes=1)
+
+
+def watermarked(valid: DataFrame, time_column: str = "event_timestamp") -> DataFrame:
+    """Declare that no event is older than validation allows.
+
+    A valid event is not in the future and at most a day old when it arrives. In a stream that is read in
+    order of arrival, it is therefore never more than a day behind any event before it. Validate first: a
+    single event from the future would make all that follow look late.
+    """
+    return valid.withWatermark(time_column, interval_text(DEFAULT_RULES.max_age + MARGIN))
