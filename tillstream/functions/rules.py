@@ -20,7 +20,7 @@ SCORE_COMPLETE = 1.0
 
 @dataclass(frozen=True)
 class Rules:
-    """The validation rules. They judge an event's age by its ``inserted_at``, never by the real clock."""
+    """The validation rules. They measure an event's age at its ``inserted_at``, never by the real clock."""
 
     event_types: tuple[str, ...] = EVENT_TYPES
     device_types: tuple[str, ...] = DEVICE_TYPES

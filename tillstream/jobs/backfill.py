@@ -25,7 +25,7 @@ def backfill(
 ) -> None:
     """Store the records that the streaming ingest would store, and quarantine the rest with a ``reason``.
 
-    By the real clock an old folder would be wholly stale, so events are judged as of their file's landing.
+    By the real clock an old folder would be wholly stale, so events are assessed as of their file's landing.
     Each table passes over the files it holds already. The job can therefore be run again, after a crash
     between the two writes as well as after more files have landed.
     """

@@ -46,8 +46,8 @@ def insert_outcomes(feed: DataFrame, stored_before: DataFrame) -> DataFrame:
         .when(F.col("arrival") == F.col("first_arrival"), "inserted")
         .otherwise("repeat")
     )
-    judged = lookup_join(rows.distinct(), keys, ["event_key"], spread_by=FEED_ROW, how="left")
-    return judged.select(*FEED_ROW, "event_key", outcome.alias("outcome"))
+    assessed = lookup_join(rows.distinct(), keys, ["event_key"], spread_by=FEED_ROW, how="left")
+    return assessed.select(*FEED_ROW, "event_key", outcome.alias("outcome"))
 
 
 def upsert_newest(table: EventTable, valid: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,11 @@ from tillstream.operators.sessions import in_sessions
 from tillstream.operators.skew import lookup_join
 from tillstream.workspace import materialize
 
-FEATURES = ["device_type", "product_category", "has_price", "price_level"]
+LABELS = ("device_type", "product_category")
+NUMBERS = ("has_price", "price_level")
+
+# The most common values of each label get a coefficient of their own; all rarer ones share the baseline.
+VALUES_PER_LABEL = 100
 MAX_LOG_ODDS = 15.0
 
 
@@ -38,48 +41,75 @@ class PropensityModel:
     The offsets grow with the number of users, so they are a table and not coefficients of the regression.
     """
 
-    regression: PipelineModel | None
+    regression: Regression
     user_offsets: DataFrame
 
     @classmethod
     def fit(cls, events: DataFrame, shrinkage: float = 4.0) -> PropensityModel:
         """Learn from ``events``. A higher ``shrinkage`` asks for more views before a user stands out."""
-        views = materialize(_with_features(label_views(events)).select("user_id", "bought", *FEATURES))
         label = F.col("bought").cast("double").alias("label")
-        # Views with equal features are one weighted example, so the iterations never touch the events.
-        examples = materialize(views.groupBy(*FEATURES, label).count())
-        stages = [
-            FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**12),
-            LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-5),
-        ]
-        regression = None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
+        views = materialize(_with_numbers(label_views(events)).select("user_id", label, *LABELS, *NUMBERS))
+        regression = Regression.fit(views)
 
         # One Newton step on a user's own intercept, under a ridge penalty.
-        expected = _probability(F.col("log_odds"))
-        offset = F.sum(label - expected) / (F.sum(expected * (1 - expected)) + shrinkage)
-        offsets = _with_log_odds(views, regression).groupBy("user_id").agg(offset.alias("user_offset"))
-        return cls(regression, materialize(offsets))
+        expected = F.col("expected")
+        offset = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + shrinkage)
+        users = views.withColumn("expected", _probability(regression.log_odds())).groupBy("user_id")
+        return cls(regression, materialize(users.agg(offset.alias("user_offset"))))
 
     def score(self, views: DataFrame) -> DataFrame:
         """Add the ``probability`` of a purchase. Nulls and values never seen before count as average."""
-        scored = _with_log_odds(_with_features(views), self.regression).select(*views.columns, "log_odds")
-        scored = lookup_join(scored, self.user_offsets, ["user_id"], spread_by=["event_id"], how="left")
-        log_odds = F.col("log_odds") + F.coalesce("user_offset", F.lit(0.0))
-        return scored.select(*views.columns, _probability(log_odds).alias("probability"))
+        known = lookup_join(views, self.user_offsets, ["user_id"], spread_by=["event_id"], how="left")
+        log_odds = self.regression.log_odds() + F.coalesce("user_offset", F.lit(0.0))
+        return _with_numbers(known).select(*views.columns, _probability(log_odds).alias("probability"))
+
+
+@dataclass(frozen=True)
+class Regression:
+    """Fitted coefficients as plain values, so that scoring is an ordinary column expression."""
 
+    intercept: float
+    slopes: dict[str, float]
+    effects: dict[str, dict[str, float]]
 
-def _with_features(views: DataFrame) -> DataFrame:
+    @classmethod
+    def fit(cls, views: DataFrame) -> Regression:
+        # Views with equal features are one weighted example, so the iterations never touch the events.
+        examples = materialize(views.groupBy("label", *LABELS, *NUMBERS).count())
+        if examples.isEmpty():
+            return cls(0.0, {}, {})
+        values = {name: _common_values(examples, name) for name in LABELS}
+        indicators = [F.transform(F.lit(values[name]), _indicator(name)) for name in LABELS if values[name]]
+        features = array_to_vector(F.concat(F.array(*NUMBERS), *indicators))
+        learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-5)
+        model = learner.fit(examples.withColumn("features", features))
+
+        coefficients = iter(model.coefficients.toArray().tolist())
+        slopes = {name: next(coefficients) for name in NUMBERS}
+        effects = {name: {value: next(coefficients) for value in values[name]} for name in LABELS if values[name]}
+        # The intercept is infinite if the history has only one outcome.
+        return cls(max(-MAX_LOG_ODDS, min(MAX_LOG_ODDS, model.intercept)), slopes, effects)
+
+    def log_odds(self) -> Column:
+        terms = [F.col(name) * slope for name, slope in self.slopes.items()]
+        for name, effects in self.effects.items():
+            effect_of = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
+            terms.append(F.coalesce(F.try_element_at(effect_of, F.col(name)), F.lit(0.0)))
+        return sum(terms, F.lit(self.intercept))
+
+
+def _with_numbers(views: DataFrame) -> DataFrame:
     level = F.round(F.log1p(F.greatest(F.col("price").cast("double"), F.lit(0.0))), 1)
-    return views.withColumns({"has_price": F.isnotnull("price"), "price_level": level})
+    return views.withColumns({"has_price": F.isnotnull("price").cast("double"), "price_level": level})
+
+
+def _common_values(examples: DataFrame, label: str) -> list[str]:
+    views = examples.where(F.isnotnull(label)).groupBy(label).agg(F.sum("count").alias("views"))
+    return [row[0] for row in views.orderBy(F.desc("views"), label).take(VALUES_PER_LABEL)]
 
 
-def _with_log_odds(views: DataFrame, regression: PipelineModel | None) -> DataFrame:
-    if regression is None:
-        return views.withColumn("log_odds", F.lit(0.0))
-    # The log-odds are infinite if the history had only one outcome.
-    raw = vector_to_array(F.col("rawPrediction"))[1]
-    bounded = F.least(F.greatest(raw, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))
-    return regression.transform(views).withColumn("log_odds", bounded)
+def _indicator(label: str) -> Callable[[Column], Column]:
+    return lambda value: value.eqNullSafe(F.col(label)).cast("double")
 
 
 def _probability(log_odds: Column) -> Column:

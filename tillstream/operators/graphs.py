@@ -11,9 +11,16 @@ from tillstream.operators.skew import lookup_join, scan_in_order
 from tillstream.session import parallelism, scoped_settings
 from tillstream.workspace import materialize, persisted
 
-STEPS_PER_JOB = 10
+STEPS_PER_JOB = 25
 LINKS_PER_TASK = 50_000
 
+# All steps of an iteration have the same plan: keep its partitioning, and compile its code only once.
+ITERATION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def linked_user_groups(events: DataFrame) -> DataFrame:
     """Each user's group of accounts that chains of shared sessions connect, named after its smallest id."""
@@ -79,7 +86,7 @@ def product_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def product_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def product_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank of the products over the shoppers' moves. The errors of all scores add up to below ``tolerance``.
 
     Repeated moves are merged first, so even a product with most of the traffic has one link per neighbour.
@@ -95,46 +102,36 @@ def product_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e
     )
     leaving = products.select(F.col("product_id").alias("source"), "moves_out")
     links = lookup_join(moves, leaving, ["source"], spread_by=["target"]).select(
-        "source", "target", (damping * F.col("moves") / F.col("moves_out")).alias("share")
+        "source", "target", (F.col("moves") / F.col("moves_out")).alias("share")
     )
-    nodes = products.select(F.col("product_id").alias("node"), (damping * F.signum("moves_out")).alias("passed_on"))
-    scores = _walk(nodes, links, damping, tolerance)
+    scores = page_rank(products.select(F.col("product_id").alias("node")), links, damping, tolerance)
     return products.join(scores.withColumnRenamed("node", "product_id"), "product_id")
 
 
-def _walk(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration. A link carries its ``share`` of a score; what is not ``passed_on`` is spread evenly.
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The ``score`` of each ``node``, given the ``share`` of a ``source``'s moves that lead to each ``target``.
 
-    The links are partitioned by source once, and each step leaves the scores partitioned the same way, so a
-    step costs one shuffle of partial sums. The lineage is cut after every few steps.
+    Jumps from dead ends land evenly, like all others. They only scale the result, so the iteration leaves
+    them out and the scores are normalised at the end. The links are partitioned by source once, and each step
+    leaves the scores partitioned the same way, so a step costs one shuffle of partial sums.
     """
-    spark, node_count = nodes.sparkSession, nodes.count()
-    if not node_count:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    # A link from each node to itself keeps it in the join and brings along what is known about it.
-    links = links.withColumnRenamed("source", "node").unionByName(
-        nodes.withColumns({"target": F.col("node"), "share": F.lit(0.0)}), allowMissingColumns=True
-    )
+    spark = nodes.sparkSession
+    # A link of share 0 from each node to itself keeps the nodes that nothing leads to.
+    links = materialize(nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share")).union(links))
     tasks = min(parallelism(spark), 1 + math.ceil(links.count() / LINKS_PER_TASK))
-    contraction = damping**STEPS_PER_JOB
-    scores, jump = nodes.select("node", F.lit(1 / node_count).alias("score")), (1 - damping) / node_count
+    receiver = F.col("target").alias("node")
+    received = (damping * F.sum(F.col("share") * F.col("score")) + (1 - damping)).alias("score")
+    shrinkage = damping**STEPS_PER_JOB
 
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
-    with scoped_settings(spark, fixed_plan), persisted(materialize(links).repartition(tasks, "node")) as links:
+    scores = nodes.withColumn("score", F.lit(1.0))
+    settings = ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": tasks}
+    with scoped_settings(spark, settings), persisted(links.repartition(tasks, "node")) as by_source:
         while True:
-            scores = scores.select("node", "score", F.col("score").alias("before"))
-            step = [
-                F.expr(f"sum(share * score) + {jump!r}D as score"),
-                F.expr("max(if(passed_on is null, null, before)) as before"),
-                F.expr("max(passed_on) as own_passed_on"),
-            ]
-            target = F.col("target").alias("node")
+            before = scores.withColumnRenamed("score", "before")
             for _ in range(STEPS_PER_JOB):
-                scores = links.join(scores.hint("shuffle_hash"), "node").groupBy(target).agg(*step)
+                scores = scores.hint("shuffle_hash").join(by_source, "node").groupBy(receiver).agg(received)
             scores = materialize(scores)
-            total, passed_on, change = scores.selectExpr(
-                "sum(score)", "sum(score * own_passed_on)", "sum(abs(score - before))"
-            ).first()
-            if change / total * contraction / (1 - contraction) < tolerance / 2:
-                return scores.select("node", (F.col("score") / total).alias("score"))
-            jump = (total - passed_on) / node_count
+            total, change = scores.join(before, "node").selectExpr("sum(score)", "sum(abs(score - before))").first()
+            # Later changes form a geometric series at worst, and normalising can double their sum.
+            if not total or 2 * change / total * shrinkage / (1 - shrinkage) < tolerance:
+                return scores.withColumn("score", F.col("score") / F.lit(total))

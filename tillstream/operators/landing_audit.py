@@ -54,6 +54,34 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per file, compare the events it should have yielded with those stored from it, field by field.
+
+    ``missing_rows`` were lost or altered, and ``surplus_rows`` doubled or altered. Events are compared by a
+    64-bit fingerprint of their nine fields, so only file names and numbers are shuffled.
+    """
+    # The hash skips nulls, so their positions are hashed too.
+    fingerprint = F.xxhash64(*EVENT_FIELDS, *map(F.isnull, EVENT_FIELDS)).alias("fingerprint")
+
+    def side(events: DataFrame, is_stored: bool) -> DataFrame:
+        return events.select("file_name", fingerprint, F.lit(is_stored).alias("is_stored"))
+
+    wanted, found = F.col("wanted"), F.col("found")
+    return (
+        side(expected, False)
+        .union(side(stored, True))
+        .groupBy("file_name", "fingerprint")
+        .agg(F.count_if(~F.col("is_stored")).alias("wanted"), F.count_if("is_stored").alias("found"))
+        .groupBy("file_name")
+        .agg(
+            F.sum(wanted).alias("expected_rows"),
+            F.sum(found).alias("stored_rows"),
+            F.sum(F.greatest(wanted - found, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(found - wanted, F.lit(0))).alias("surplus_rows"),
+        )
+    )
+
+
 def hourly_backlog(files: DataFrame) -> DataFrame:
     """Per hour, the files that landed, those that were read, and those still waiting at its end."""
     wait = seconds_between("landed_at", "arrived_at")

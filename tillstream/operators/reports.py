@@ -47,6 +47,12 @@ def define_summary_view(events: DataFrame, name: str = "event_summary") -> DataF
     return events.sparkSession.table(name)
 
 
+def define_views(events: DataFrame, name: str = "user_events") -> None:
+    """Offer ``events`` to Spark SQL under ``name``, and their daily summary as ``event_summary``."""
+    events.createOrReplaceTempView(name)
+    define_summary_view(events)
+
+
 def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The summary ``after`` more events were added, with the ``action`` that each group has undergone."""
     earlier = before.select(*SUMMARY_KEY, F.col("event_count").alias("earlier_count"))
@@ -66,7 +72,7 @@ def latest_inserts(events: DataFrame, count: int = 5) -> DataFrame:
 
 
 def traffic_anomalies(events: DataFrame, factor: int = 3) -> DataFrame:
-    """Judge each hour against the median of the same clock hour on the seven days before.
+    """Compare each hour with the median of the same clock hour on the seven days before.
 
     Each hourly count is sent forward to the seven hours whose baseline it belongs to. That also brings up
     the hours without any event, which are the drops that matter most.

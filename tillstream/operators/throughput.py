@@ -91,3 +91,9 @@ def steady_throughput(timings: DataFrame) -> DataFrame:
             F.max("processing_time_ms").alias("max_ms"),
         )
     )
+
+
+def run_report(timings: DataFrame) -> DataFrame:
+    """The performance of each run in one row: its throughput, its batch times and its rate after warm-up."""
+    steady = steady_throughput(timings).select("run_id", F.col("avg_rate").alias("steady_records_per_sec"))
+    return run_throughput(timings).join(batch_time_stats(timings), "run_id").join(steady, "run_id", "left")

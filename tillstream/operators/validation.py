@@ -51,7 +51,7 @@ def rejects(events: DataFrame, clock: Column | str | None = None, rules: Rules =
 
 
 def validate_feed(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The valid rows of a feed, each judged at the time it arrived."""
+    """The valid rows of a feed, each assessed at the time it arrived."""
     return validate(feed, "arrived_at", rules)
 
 
@@ -77,6 +77,29 @@ def missed_by_date(late: DataFrame, timely: DataFrame) -> DataFrame:
     )
 
 
+def rule_violations(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each rule, the rows of a feed that break it, that break it first, and that break nothing else.
+
+    The last figure is what dropping the rule would let in.
+    """
+    broken = F.col("broken")
+
+    def tally(rule: str) -> Column:
+        def rows(counted: Column) -> Column:
+            return F.coalesce(F.sum(F.when(counted, F.col("count"))), F.lit(0))
+
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            rows(~F.array_contains(broken, rule)).alias("passing_rows"),
+            rows(F.array_contains(broken, rule)).alias("breaking_rows"),
+            rows(F.get(broken, 0) == rule).alias("first_reason_rows"),
+            rows(broken == F.lit([rule])).alias("only_reason_rows"),
+        )
+
+    combinations = stamp(feed, "arrived_at").groupBy(rules.broken().alias("broken")).count()
+    return combinations.agg(F.array(*map(tally, rules.conditions())).alias("rules")).select(F.inline("rules"))
+
+
 def quality_histogram(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of validated events with each score."""
     return valid.groupBy(*by, "data_quality_score").agg(F.count("*").alias("event_count"))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import price_total
-from tillstream.operators.landing_audit import is_published
+from tillstream.operators.landing_audit import is_published, reconcile
+from tillstream.operators.throughput import run_report
+from tillstream.operators.validation import validate
 from tillstream.plans.inputs import (
     FIELDS_SQL,
     IS_OVERLONG_SQL,
@@ -28,7 +30,7 @@ from tillstream.sources.tables import MicroBatch, ParquetTable
 from tillstream.streaming import runner
 from tillstream.streaming.drills import CrashOnce, run_through_crash
 from tillstream.streaming.feed_ingest import start_feed_ingest, start_keyed_ingest
-from tillstream.streaming.ingest import SCORE_COLUMNS, IngestJob, Overlong
+from tillstream.streaming.ingest import SCORE_COLUMNS, IngestJob, Overlong, batch_timings
 from tillstream.workspace import scratch_dir
 
 CLEAN_STOP_AT = datetime(2025, 3, 24, tzinfo=UTC)
@@ -47,6 +49,31 @@ def stream_ingest_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*STORED_FIELDS)
 
 
+INGEST_RECONCILIATION_SQL = f"""
+SELECT file_name, count(*) AS expected_rows, count(*) AS stored_rows, 0::BIGINT AS missing_rows,
+    0::BIGINT AS surplus_rows
+FROM {VALID_RECORDS_SQL} GROUP BY file_name
+"""
+
+
+def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest, then check that each file's valid events are in the table or set aside, once each."""
+    landing, files = restored_landing(spark, data_dir)
+    table = empty_table(spark, [FILE_NAME])
+    job = IngestJob(landing, table, backlog_settings(spark, files))
+    job.run()
+    kept = table.read().unionByName(job.overlong.read(), allowMissingColumns=True)
+    return reconcile(validate(landing.read(), clock="arrived_at"), kept)
+
+
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest and sum up its own metrics: throughput, batch times and the rate after warm-up."""
+    landing, files = restored_landing(spark, data_dir)
+    job = IngestJob(landing, empty_table(spark), backlog_settings(spark, files))
+    job.run()
+    return run_report(batch_timings(job.metrics.read()))
+
+
 STREAM_BATCH_METRICS_SQL = f"""
 SELECT file_name, count(*) AS record_count, count(*) FILTER (score = 0.8) AS score_08,
     count(*) FILTER (score = 0.9) AS score_09, count(*) FILTER (score = 1.0) AS score_10

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans.inputs import IS_VALID_SQL, MICRO_BATCHES, VALID_FEED_SQL, feed_stream, waiting_feed
+from tillstream.plans.inputs import FIELDS_SQL, IS_VALID_SQL, MICRO_BATCHES, VALID_FEED_SQL, feed_stream, waiting_feed
 from tillstream.sources.tables import ParquetTable, UpsertTable
 from tillstream.streaming import aggregates
 from tillstream.streaming.alerts import RejectAlerts
@@ -97,7 +97,8 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DEDUP_EVENTS_SQL = f"""
-SELECT DISTINCT event_key, event_timestamp FROM {VALID_FEED_SQL} WHERE event_key IS NOT NULL
+SELECT event_key, batch_id, row_no, {FIELDS_SQL} FROM {VALID_FEED_SQL} WHERE event_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_key, event_timestamp ORDER BY arrived_at, batch_id, row_no) = 1
 """
 
 

@@ -91,6 +91,22 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select(*FEED_ROW, "event_key", "first_rule", "broken_rules")
 
 
+RULE_VIOLATIONS_SQL = f"""
+SELECT rule, (SELECT count(*) FROM incoming_events) - count(first_rule) AS passing_rows,
+    count(first_rule) AS breaking_rows, count(*) FILTER (first_rule = rule) AS first_reason_rows,
+    count(*) FILTER (len(broken_rules) = 1) AS only_reason_rows
+FROM unnest([
+    'missing_required', 'empty_user', 'bad_event_type', 'negative_price', 'bad_device', 'future_time', 'stale_time'
+]) rules(rule)
+LEFT JOIN (SELECT *, unnest(broken_rules) AS rule FROM ({REJECTED_EVENTS_SQL})) USING (rule) GROUP BY rule
+"""
+
+
+def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each validation rule lets pass, what it rejects, and what it alone rejects."""
+    return validation.rule_violations(recorded_feed(spark, data_dir))
+
+
 LATE_EVENT_RECOVERY_SQL = f"""
 SELECT event_timestamp::DATE AS event_date, count(*) FILTER (delay > 86400) AS late_events,
     count(*) FILTER (delay <= 86400) AS timely_events,

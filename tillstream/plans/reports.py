@@ -75,11 +75,11 @@ baselines AS (
     SELECT h.hour, median(coalesce(c.event_count, 0))::BIGINT AS baseline
     FROM history h LEFT JOIN counts c ON c.hour = h.earlier GROUP BY ALL
 ),
-judged AS (SELECT hour, coalesce(event_count, 0) AS n, baseline FROM baselines LEFT JOIN counts USING (hour))
+assessed AS (SELECT hour, coalesce(event_count, 0) AS n, baseline FROM baselines LEFT JOIN counts USING (hour))
 SELECT hour, n AS event_count, baseline,
     CASE WHEN baseline = 0 THEN 'unknown' WHEN n > 3 * baseline THEN 'spike'
         WHEN 3 * n < baseline THEN 'drop' ELSE 'normal' END AS verdict
-FROM judged WHERE n + baseline > 0 AND hour <= (SELECT max(hour) FROM counts)
+FROM assessed WHERE n + baseline > 0 AND hour <= (SELECT max(hour) FROM counts)
 """
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import DAY, HOUR, slot_number
 from tillstream.functions.events import price_total
 from tillstream.jobs import inserts, maintenance, merge
-from tillstream.operators.reports import summary_changes
+from tillstream.operators.reports import define_summary_view, summary_changes
 from tillstream.operators.validation import stamp, validate_feed
 from tillstream.plans.inputs import (
     FIELDS_SQL,
@@ -67,7 +67,7 @@ QUALIFY NOT bool_or(user_id IS NULL OR event_type IS NULL OR product_id IS NULL
 
 
 def event_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the table and its views, run the hand-written inserts, and return the rows they stored.
+    """Set up the table and its summary view, run the hand-written inserts, and return the rows they stored.
 
     The refused statements, with their broken columns, are left in the view ``refused_statements``.
     """
@@ -80,8 +80,9 @@ def event_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = inserts.refused(inserts.run_statements(table, statements))
     refused.createOrReplaceTempView("refused_statements")
     log.info("Refused %d statements", refused.count())
-    table.define_views(events="stored_events")
-    return table.read().where(F.col("load_no") > loaded).select(*origin.names, *STORED_FIELDS)
+    stored = table.read()
+    define_summary_view(stored)
+    return stored.where(F.col("load_no") > loaded).select(*origin.names, *STORED_FIELDS)
 
 
 COLUMN_CONTRACT_SQL = f"""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillstream.functions.clock import event_date, utc_date
-from tillstream.operators.reports import define_summary_view
 from tillstream.operators.validation import check_constraints, stamp
 from tillstream.schema import STORED_SCHEMA
 from tillstream.session import parallelism
@@ -57,11 +56,6 @@ class EventTable(DatedTable):
         require_constraints(events)
         return self.append(events if "inserted_at" in events.columns else stamp(events, clock))
 
-    def define_views(self, events: str = "user_events", summary: str = "event_summary") -> None:
-        """Offer the table as it is now, and its daily summary, to Spark SQL under these names."""
-        self.read().drop("load_no").createOrReplaceTempView(events)
-        define_summary_view(self.spark.table(events), summary)
-
     def repack(self, files_per_date: Mapping[str, int], based_on: TableState) -> int:
         """Rewrite each of the given dates, unchanged, into at most the given number of files."""
         wanted = F.map_from_arrays(F.lit(list(files_per_date)), F.lit(list(files_per_date.values())))

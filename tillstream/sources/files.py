@@ -87,5 +87,11 @@ class Location:
 
     def for_tasks(self) -> tuple[pyarrow.fs.FileSystem, str]:
         """This location as a file system and a path that can be sent to Python tasks."""
-        uri = self._filesystem.makeQualified(self._hadoop_path).toUri().toASCIIString()
-        return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+        return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", self._uri().toASCIIString()))
+
+    def uri_path(self) -> str:
+        """The absolute path, escaped as in the file paths that Spark reports."""
+        return self._uri().getRawPath()
+
+    def _uri(self):
+        return self._filesystem.makeQualified(self._hadoop_path).toUri()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schema import EVENT_FIELDS, EVENT_SCHEMA, TIME_FORMAT
+from tillstream.sources.files import Location
 
 # The reader splits files into lines and drops blank lines and the header. No line can hold the separator
 # or the quote given here, so each arrives whole. Unfinished "*.csv.tmp" files are not matched.
@@ -40,7 +41,11 @@ class LandingFolder:
         """The records of each file once, oldest file first, as files keep landing."""
         admission = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": max_file_age}
         reader = self.spark.readStream.schema(LINE_SCHEMA).options(**LINE_OPTIONS, **admission)
-        return self._decode(reader.csv(self.path))
+        # If one name in a micro-batch has a wildcard character, as in "events[1].csv", Spark reads all other
+        # files of that batch twice. A recursive lookup does not, but its subfolders must be left out again.
+        lines = reader.csv(self.path, recursiveFileLookup=True)
+        own_path = F.concat(F.lit(f"{Location(self.spark, self.path).uri_path()}/"), "_metadata.file_name")
+        return self._decode(lines.where(F.col("_metadata.file_path").endswith(own_path)))
 
     def files(self) -> DataFrame:
         """One row for each file of any name, with its ``content``. An empty file has no ``landed_at``."""

@@ -17,7 +17,7 @@ from tillstream.streaming.watermark import MARGIN
 class RejectAlerts:
     """Writes one alert for each hour of arrival in which more than the ``tolerated`` share was rejected.
 
-    An hour is judged only when it is complete, which the stream learns from the arrivals that follow it.
+    An hour is assessed only when it is complete, which the stream learns from the arrivals that follow it.
     """
 
     def __init__(
@@ -33,14 +33,14 @@ class RejectAlerts:
             .select("arrived_at", DEFAULT_RULES.is_valid().alias("valid"))
             .withWatermark("arrived_at", interval_text(MARGIN))
             .groupBy(F.window("arrived_at", "1 hour"))
-            .agg(F.count("*"), F.count_if(~F.col("valid")))
+            .agg(F.count("*").alias("input_rows"), F.count_if(~F.col("valid")).alias("rejected_rows"))
         )
         self.table.create(alerts.schema)
         return runner.start(alerts, self._record, self.settings)
 
     def finish(self) -> None:
-        """At the end of the feed, with the stream stopped, judge the hours that nothing has followed."""
-        state = runner.saved_state(self.table.spark, self.settings.checkpoint)
+        """At the end of the feed, with the stream stopped, decide on the hours that nothing has followed."""
+        state = runner.saved_state(self.table.spark, self.settings.checkpoint, ["input_rows", "rejected_rows"])
         self._record(self._alerts(state.select("key.*", "value.*")))
 
     def read(self) -> DataFrame:
@@ -48,12 +48,10 @@ class RejectAlerts:
 
     def _alerts(self, counts: DataFrame) -> DataFrame:
         rows, rejected = F.col("input_rows"), F.col("rejected_rows")
-        return (
-            counts.toDF("window", "input_rows", "rejected_rows")
-            .where(rejected * self.tolerated.denominator > rows * self.tolerated.numerator)
-            .select(F.col("window.start").alias("hour"), rows, rejected, (rejected / rows).alias("reject_rate"))
-        )
+        alarming = counts.where(rejected * self.tolerated.denominator > rows * self.tolerated.numerator)
+        hour = F.col("window.start").alias("hour")
+        return alarming.select(hour, rows, rejected, (rejected / rows).alias("reject_rate"))
 
     def _record(self, alerts: DataFrame, batch: MicroBatch | None = None) -> None:
-        # An hour that ``finish`` has judged comes again if the feed goes on after all.
+        # An hour that ``finish`` has assessed comes again if the feed goes on after all.
         self.table.append(alerts.join(self.read(), "hour", "left_anti"), batch)

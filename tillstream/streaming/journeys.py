@@ -46,8 +46,8 @@ class UserVisits:
 
     def still_open(self) -> DataFrame:
         """The visits that may yet change, as of the last finished micro-batch."""
-        state = runner.saved_state(self.closed.spark, self.settings.checkpoint)
-        return self._present(state.select("value.*").toDF("session_window", "user_id", *self._measures))
+        columns = ["session_window", "user_id", *self._measures]
+        return self._present(runner.saved_state(self.closed.spark, self.settings.checkpoint, columns).select("value.*"))
 
     def read(self) -> DataFrame:
         """All visits, closed and open. The two parts fit together once the stream has stopped cleanly."""

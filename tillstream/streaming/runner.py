@@ -1,12 +1,14 @@
 """Starting a stream, following it, and stopping it cleanly."""
 
 import logging
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -70,8 +72,8 @@ def start(
     return query
 
 
-def follow(query: StreamingQuery, progress: ParquetTable | None = None) -> None:
-    """Wait until the stream ends, and raise its error if it fails. An interrupt stops it cleanly.
+def follow(query: StreamingQuery, progress: ParquetTable | None = None, stop: threading.Event | None = None) -> None:
+    """Wait until the stream ends or ``stop`` is set, and leave it stopped. If it fails, raise its error.
 
     The progress report of every micro-batch is logged and, if a table is given, appended to it.
     """
@@ -95,13 +97,18 @@ def follow(query: StreamingQuery, progress: ParquetTable | None = None) -> None:
     try:
         if progress:
             progress.create(PROGRESS_SCHEMA)
-        while not query.awaitTermination(POLL_SECONDS):
+        while not query.awaitTermination(POLL_SECONDS) and not (stop and stop.is_set()):
             report()
     finally:
         query.stop()
         report()
 
 
-def saved_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The ``key`` and ``value`` of what a stream with one stateful step remembered after its last batch."""
-    return spark.read.format("statestore").load(checkpoint)
+def saved_state(spark: SparkSession, checkpoint: str, value_names: Sequence[str]) -> DataFrame:
+    """The ``key`` and ``value`` of what a stream with one aggregate remembered after its last batch.
+
+    Spark names the running values after their functions, so names repeat; ``value_names`` replaces them.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    values = zip(value_names, state.schema["value"].dataType, strict=True)
+    return state.select("key", F.col("value").cast(StructType([StructField(name, of.dataType) for name, of in values])))
