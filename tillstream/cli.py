@@ -9,6 +9,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,6 +135,14 @@ def plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_plans()[args.name](spark, args.data_dir)
 
 
+def plans() -> None:
+    """List the ready-made plans and what each does."""
+    for module, members in groupby(all_plans().values(), inspect.getmodule):
+        print(f"\n{_first_line(module)}")
+        for each in members:
+            print(f"  {each.__name__:30} {_first_line(each)}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -180,8 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--summary", help="folder of the daily summary table to refresh")
     options.add_argument("--list-superseded", action="store_true", help="print the files that are no longer read")
 
+    command(plans)
     options = command(plan, _output_options)
-    options.add_argument("name", choices=sorted(all_plans()), metavar="name", help="one of: %(choices)s")
+    options.add_argument("name", choices=sorted(all_plans()), metavar="name", help="as listed by the command plans")
     options.add_argument("--data-dir", required=True)
     return parser
 
@@ -199,6 +209,8 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    if args.run is plans:
+        return plans()
     handler = logging.StreamHandler()
     handler.setFormatter(line_formatter())
     logging.basicConfig(level=args.log_level, handlers=[handler])
@@ -208,6 +220,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         execute(spark, args)
 
 
+def _first_line(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
 def _landing_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--landing", required=True, help="folder of CSV event files")
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.rules import DEFAULT_RULES
 from tillstream.operators.dedup import first_per_key, last_per_key
-from tillstream.operators.skew import fits_broadcast, lookup_join
+from tillstream.operators.skew import lookup_join
 from tillstream.operators.validation import stamp
 from tillstream.schema import EVENT_FIELDS, FEED_ORDER, FEED_ROW
+from tillstream.session import fits_broadcast
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.tables import MicroBatch, dates_of, on_dates
 from tillstream.workspace import materialize

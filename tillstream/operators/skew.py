@@ -11,18 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tillstream.session import parallelism
+from tillstream.session import fits_broadcast, parallelism
 
 PIECES_PER_TASK = 2
 SAMPLED_ROWS_PER_PIECE = 50
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size estimate for ``table`` is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -60,12 +54,8 @@ def scan_in_order(
     about those before it comes from a summary with one row per piece.
     """
     columns = rows.columns
-    rows = rows.select(
-        "*",
-        F.struct(*keys, F.lit(True).alias("_any")).alias("_key"),
-        F.struct(*order).alias("_order"),
-        *(value.alias(name) for name, value in previous.items()),
-    )
+    key = F.struct(*keys) if keys else F.lit(True)
+    rows = rows.withColumns({"_key": key, "_order": F.struct(*order), **previous})
     cuts = F.filter(
         F.sort_array(F.collect_list("_order")), lambda _, index: (index + 1) % SAMPLED_ROWS_PER_PIECE == 0
     )
@@ -84,7 +74,7 @@ def scan_in_order(
         {"position": F.row_number().over(piece), **{name: _latest_before(name, piece) for name in previous}}
     )
     carried = _carried_into_pieces(rows.where(F.isnotnull("_piece")), list(previous))
-    return scanned.join(F.broadcast(carried), ["_key", "_piece"], "left").select(
+    return scanned.withColumn("_key", key).join(F.broadcast(carried), ["_key", "_piece"], "left").select(
         *columns,
         (F.col("position") + F.coalesce("_rows_before", F.lit(0))).alias("position"),
         *(F.coalesce(name, f"_carried_{name}").alias(name) for name in previous),

@@ -16,6 +16,7 @@ from tillstream.workspace import scratch_dir
 
 # Recorded input is played back in this many micro-batches, each of which grows with the dataset.
 MICRO_BATCHES = 4
+MAX_ROWS_FOR_STATE_IN_MEMORY = 1_000_000
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,10 @@ def waiting_feed(spark: SparkSession, data_dir: str) -> tuple[FeedReplay, Stream
     """The recorded feed, of which nothing has been delivered yet, and settings for a stream that reads it."""
     replay = FeedReplay(recorded_feed(spark, data_dir), scratch_dir(spark, "feed"), MICRO_BATCHES)
     settings = StreamSettings(
-        checkpoint=scratch_dir(spark, "checkpoint"), trigger_interval=None, state_partitions=replay.tasks_per_batch
+        checkpoint=scratch_dir(spark, "checkpoint"),
+        trigger_interval=None,
+        state_partitions=replay.tasks_per_batch,
+        state_on_disk=replay.row_count > MAX_ROWS_FOR_STATE_IN_MEMORY,
     )
     return replay, settings
 

@@ -25,7 +25,7 @@ from tillstream.plans.inputs import (
 )
 from tillstream.schema import EVENT_FIELDS, STORED_FIELDS
 from tillstream.sources.datasets import read_table
-from tillstream.sources.event_table import find_events
+from tillstream.sources.event_table import EventTable, find_events
 from tillstream.sources.tables import DatedTable
 from tillstream.workspace import scratch_dir
 
@@ -73,10 +73,11 @@ def event_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     statements = read_table(spark, data_dir, "direct_inserts")
     origin = statements.select("statement_id", "row_no").schema
-    table = empty_table(spark, origin.fields)
-    table.append(stored_events(spark, data_dir).withColumns(dict.fromkeys(origin.names, F.lit(None))))
-    loaded = table.state().load_no
+    old_rows = stored_events(spark, data_dir).withColumns(dict.fromkeys(origin.names, F.lit(None)))
+    path = table_holding(old_rows, origin.fields).folder.path
 
+    table = EventTable(spark, path).create(origin.fields)
+    loaded = table.state().load_no
     refused = inserts.refused(inserts.run_statements(table, statements))
     refused.createOrReplaceTempView("refused_statements")
     log.info("Refused %d statements", refused.count())

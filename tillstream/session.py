@@ -1,9 +1,10 @@
 """Creating a Spark session and sizing work to it."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; the library also runs in a session built elsewhere.
 SESSION_DEFAULTS = {
@@ -28,9 +29,20 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings that list many paths with one task per core. Spark's default is one task per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64MB``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``. It is very large when the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the estimated size of ``table`` is within the session's broadcast limit."""
+    return estimated_bytes(table) <= size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 @contextmanager

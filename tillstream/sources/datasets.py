@@ -1,8 +1,37 @@
-"""Reading a dataset folder, which holds one ``<name>.parquet`` per table."""
+"""A dataset folder, which holds one ``<name>.parquet`` for each of the tables declared here."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.schema import EVENT_SCHEMA
+
+
+def _event_columns(without: str | None = None) -> str:
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in EVENT_SCHEMA if field.name != without)
+
+
+TABLE_COLUMNS = {
+    # An archive of the landing folder. A file was written at landed_at, and the ingest came to it at arrived_at.
+    "landing_files": "file_name string, landed_at timestamp, arrived_at timestamp, content string",
+    # A recorded feed before validation. Rows that are equal in batch_id and row_no are copies.
+    "incoming_events": f"batch_id bigint, row_no int, arrived_at timestamp, event_key string, {_event_columns()}",
+    # The stored events, and a second such table that keeps the producer's key, which is unique in it.
+    "user_events": f"event_id bigint, {_event_columns()}, inserted_at timestamp",
+    "keyed_events": f"event_key string, event_id bigint, {_event_columns()}, inserted_at timestamp",
+    # The rows of hand-written insert statements.
+    "direct_inserts": (
+        f"statement_id bigint, row_no int, issued_at timestamp, {_event_columns(without='event_timestamp')}, "
+        "sets_inserted_at boolean, inserted_at timestamp"
+    ),
+    # List prices. A slot is a position within a category.
+    "product_catalog": "product_category string, slot int, product_name string, price decimal(10,2)",
+    # The micro-batches of past ingest runs, and the lines of their logs.
+    "batch_timings": (
+        "run_id bigint, batch_no bigint, started_at timestamp, record_count bigint, processing_time_ms bigint"
+    ),
+    "job_log": "log_id bigint, line_no int, line_text string",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the dataset, whether it is a single file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_COLUMNS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructField, StructType
 from tillstream.functions.clock import event_date, utc_date
 from tillstream.operators.validation import check_constraints, stamp
 from tillstream.schema import STORED_SCHEMA
-from tillstream.session import parallelism
 from tillstream.sources.tables import DatedTable, TableState, on_dates
 
 # Files are sorted this way so that Parquet's statistics can stand in for indexes on these columns.
@@ -21,6 +20,9 @@ COMPACTED_FILE_OPTIONS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
 
+# Also the step between the ids that one task hands out. Even so, 64 bits last for 10**14 events or more.
+MAX_WRITE_TASKS = 50_000
+
 
 class ConstraintViolation(ValueError):
     """A write has a null in a required column, or text above a column's limit."""
@@ -72,13 +74,12 @@ class EventTable(DatedTable):
     def _arrange(self, rows: DataFrame, state: TableState) -> DataFrame:
         # Task t of at most n hands out the ids t, t + n, t + 2n and so on, so tasks need not coordinate.
         # It happens after the last shuffle: a task that is retried replaces all of its own output.
-        tasks = parallelism(self.spark)
         row_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-        new_id = F.expr(f"{state.last_id + 1} + ({row_in_task}) * {tasks} + spark_partition_id()")
+        new_id = F.expr(f"{state.last_id + 1} + ({row_in_task}) * {MAX_WRITE_TASKS} + spark_partition_id()")
         return (
             super()
             ._arrange(rows.withColumn("event_date", event_date()), state)
-            .coalesce(tasks)
+            .coalesce(MAX_WRITE_TASKS)
             .sortWithinPartitions(*FILE_ORDER)
             .withColumn("event_id", F.coalesce("event_id", new_id) if "event_id" in rows.columns else new_id)
         )

@@ -10,6 +10,8 @@ from contextlib import closing, contextmanager
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -89,6 +91,13 @@ class Location:
         """This location as a file system and a path that can be sent to Python tasks."""
         return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", self._uri().toASCIIString()))
 
+    def reading_settings(self) -> dict[str, object]:
+        """Settings for reading many small files from here. Spark's own start one task for each path it lists."""
+        if self._filesystem.getUri().getScheme() != "file":
+            return {f"{_DISCOVERY}.parallelism": self.spark.sparkContext.defaultParallelism}
+        # On a mounted file system, opening a file is cheap, while a listing task starts a process for each.
+        return {f"{_DISCOVERY}.threshold": 2**31 - 1, "spark.sql.files.openCostInBytes": "16k"}
+
     def uri_path(self) -> str:
         """The absolute path, escaped as in the file paths that Spark reports."""
         return self._uri().getRawPath()

@@ -32,6 +32,7 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self.folder = Location(spark, path)
 
     def read(self) -> DataFrame:
         """The records of all files that are in the folder now."""
@@ -44,7 +45,7 @@ class LandingFolder:
         # If one name in a micro-batch has a wildcard character, as in "events[1].csv", Spark reads all other
         # files of that batch twice. A recursive lookup does not, but its subfolders must be left out again.
         lines = reader.csv(self.path, recursiveFileLookup=True)
-        own_path = F.concat(F.lit(f"{Location(self.spark, self.path).uri_path()}/"), "_metadata.file_name")
+        own_path = F.concat(F.lit(f"{self.folder.uri_path()}/"), "_metadata.file_name")
         return self._decode(lines.where(F.col("_metadata.file_path").endswith(own_path)))
 
     def files(self) -> DataFrame:
@@ -57,7 +58,7 @@ class LandingFolder:
             self.spark.createDataFrame(names, "name string")
             .join(contents, "name", "left")
             .select(
-                *self._from_name(_unescape(F.col("name"))),
+                *self._from_name(unescape_name(F.col("name"))),
                 F.col("modificationTime").alias("landed_at"),
                 F.coalesce(F.col("content").cast("string"), F.lit("")).alias("content"),
             )
@@ -68,7 +69,7 @@ class LandingFolder:
         return [name.alias("file_name")]
 
     def _decode(self, lines: DataFrame) -> DataFrame:
-        source = self._from_name(_unescape(F.col("_metadata.file_name")))
+        source = self._from_name(unescape_name(F.col("_metadata.file_name")))
         landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
         return decode_lines(lines.select(*source, landed_at, "line"))
 
@@ -100,6 +101,6 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unescape(name: Column) -> Column:
-    """Spark reports file names as they appear in a URI, where a plus sign stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def unescape_name(name: Column) -> Column:
+    """Undo the escapes of a URI, the form in which Spark reports file names. A plus sign stands for itself."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

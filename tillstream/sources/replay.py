@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.schema import FEED_ORDER
 from tillstream.sources.files import Location
-from tillstream.sources.landing import LandingFolder
+from tillstream.sources.landing import LandingFolder, unescape_name
 
 # A replayed micro-batch is spread over the cores, but its tasks are kept between these sizes in rows.
 MIN_ROWS_PER_TASK = 10_000
@@ -30,13 +30,13 @@ class RestoredLanding(LandingFolder):
 
     def restore(self, archive: DataFrame) -> int:
         """Write the archived files, each complete or not at all, and return how many of them are ``*.csv``."""
-        folder = Location(self.spark, self.path)
-        folder.make_folder()
-        filesystem, directory = folder.for_tasks()
+        self.folder.make_folder()
+        filesystem, directory = self.folder.for_tasks()
         is_mounted = isinstance(filesystem, LocalFileSystem)
         # Escaping the name keeps a slash in it from leading out of the folder.
+        escaped = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
         files = archive.select(
-            F.concat_ws("~", F.unix_micros("arrived_at"), F.url_encode("file_name")).alias("name"),
+            F.concat_ws("~", F.unix_micros("arrived_at"), escaped).alias("name"),
             F.unix_millis("landed_at").alias("landed_ms"),
             F.col("content").cast("binary"),
         )
@@ -57,12 +57,12 @@ class RestoredLanding(LandingFolder):
         if not is_mounted:
             # Arrow cannot set the time of a remote file, and a stream takes its order from it.
             for name, landed_ms in files.select("name", "landed_ms").toLocalIterator():
-                (folder / name).set_modified(landed_ms)
+                (self.folder / name).set_modified(landed_ms)
         return published
 
     def _from_name(self, name: Column) -> list[Column]:
         return [
-            F.url_decode(F.substring_index(name, "~", -1)).alias("file_name"),
+            unescape_name(F.substring_index(name, "~", -1)).alias("file_name"),
             F.timestamp_micros(F.substring_index(name, "~", 1).cast("long")).alias("arrived_at"),
         ]
 
@@ -73,7 +73,8 @@ class FeedReplay:
     def __init__(self, feed: DataFrame, folder: str, micro_batches: int = 4):
         self.spark = feed.sparkSession
         self.schema = feed.schema
-        rows = feed.count() / micro_batches
+        self.row_count = feed.count()
+        rows = self.row_count / micro_batches
         on_all_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
         self.tasks_per_batch = max(2, on_all_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
 

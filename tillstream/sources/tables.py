@@ -15,7 +15,7 @@ A table has one writer at a time. Of two that race, the later fails with ``FileE
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
@@ -23,16 +23,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.session import listing_settings, scoped_settings
+from tillstream.session import estimated_bytes, scoped_settings, size_setting
 from tillstream.sources.files import Location
 
 STATE_FILE = "_state.json"
-WRITE_SETTINGS = {
-    # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Opening a file costs more than filling a small one, so spread even a small load over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+
+# The state file marks a finished load, so Hadoop's own marker is not needed.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# A load is spread over this many tasks even if Spark would make do with fewer, as long as each gets this much.
+MIN_WRITE_TASKS = 16
+MIN_TASK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -100,9 +101,21 @@ class ParquetTable:
     def read(self, state: TableState | None = None) -> DataFrame:
         """The rows as of ``state``, by default the newest, each with the ``load_no`` that wrote it."""
         state = state or self.state()
-        with scoped_settings(self.spark, listing_settings(self.spark)):
-            rows = self.spark.read.schema(state.schema.add("load_no", "long")).parquet(self.folder.path)
-        return rows.where(f"load_no between {state.overwritten_by} and {state.load_no}")
+        loads = range(state.overwritten_by, state.load_no + 1)
+        # After an overwrite only a few loads count, and the many before them need not even be listed.
+        folders = map(self._load_folder, loads) if state.overwritten_by else [self.folder]
+        return self._scan(folders, state).where(f"load_no <= {state.load_no}")
+
+    def superseded_files(self) -> list[str]:
+        """Data files that the newest state no longer reads, for a retention policy to dispose of."""
+        state = self.state()
+
+        def is_superseded(path: str) -> bool:
+            partition = dict(part.split("=", 1) for part in path.split("/") if "=" in part)
+            rewritten_by = state.dates_rewritten_by.get(partition.get("event_date"), 0)
+            return int(partition["load_no"]) < max(state.overwritten_by, rewritten_by)
+
+        return sorted(filter(is_superseded, self._scan([self.folder], state).inputFiles()))
 
     def append(self, rows: DataFrame, batch: MicroBatch | None = None, based_on: TableState | None = None) -> int:
         """Add the table's columns of ``rows`` and return how many rows that were.
@@ -133,13 +146,13 @@ class ParquetTable:
         options: dict[str, str] | None = None,
         **changes: object,
     ) -> int:
-        observation = Observation()
+        settings, observation = _write_settings(rows), Observation()
         measures = {"rows": F.expr("count(*)"), **self._measures(state)}
         rows = rows.selectExpr(*(f"`{name}`" for name in state.schema.names)).to(state.schema)
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
         with self.folder.staging() as staging:
-            with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-                writer = rows.write.mode("append").options(**(options or {}))
+            with scoped_settings(rows.sparkSession, settings):
+                writer = rows.write.mode("append").options(**WRITE_OPTIONS, **(options or {}))
                 writer.partitionBy(*self.partition_columns).parquet(staging.path)
             measured = observation.get
             written = measured.pop("rows")
@@ -157,16 +170,10 @@ class ParquetTable:
     def _load_folder(self, load_no: int) -> Location:
         return self.folder / f"load_no={load_no:010d}"
 
-    def superseded_files(self) -> list[str]:
-        """Data files that the newest state no longer reads, for a retention policy to dispose of."""
-        state = self.state()
-
-        def is_superseded(path: str) -> bool:
-            partition = dict(part.split("=", 1) for part in path.split("/") if "=" in part)
-            rewritten_by = state.dates_rewritten_by.get(partition.get("event_date"), 0)
-            return int(partition["load_no"]) < max(state.overwritten_by, rewritten_by)
-
-        return sorted(filter(is_superseded, self.read(state).inputFiles()))
+    def _scan(self, folders: Iterable[Location], state: TableState) -> DataFrame:
+        reader = self.spark.read.schema(state.schema.add("load_no", "long")).option("basePath", self.folder.path)
+        with scoped_settings(self.spark, self.folder.reading_settings()):
+            return reader.parquet(*(folder.path for folder in folders))
 
 
 class DatedTable(ParquetTable):
@@ -228,6 +235,18 @@ class UpsertTable(ParquetTable):
         return written
 
 
+def _write_settings(rows: DataFrame) -> dict[str, object]:
+    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    even_share = max(MIN_TASK_BYTES, estimated_bytes(rows) // MIN_WRITE_TASKS)
+    return {
+        # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Opening a file costs more than filling a small one, so spread even tiny dates over the cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        task_size: min(even_share, size_setting(rows.sparkSession, task_size)),
+    }
+
+
 def dates_of(rows: DataFrame) -> list[str]:
     """The distinct values of ``event_date`` as text. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(F.col("event_date").cast("string")).distinct().collect())

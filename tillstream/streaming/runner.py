@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tillstream.session import listing_settings, scoped_settings
+from tillstream.session import scoped_settings
 from tillstream.sources.tables import MicroBatch, ParquetTable
 from tillstream.streaming.reporting import PROGRESS_MESSAGE
 
@@ -25,7 +25,18 @@ PROGRESS_SCHEMA = StructType(
     ]
 )
 POLL_SECONDS = 1
-REPORTS_KEPT = 1000
+
+COMMON_SETTINGS = {
+    "spark.sql.streaming.numRecentProgressUpdates": 1000,
+    # Merge a user's events into visits before the shuffle, so that a very busy account overloads no task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+STATE_ON_DISK_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -35,13 +46,16 @@ class StreamSettings:
     Attributes:
         checkpoint: The folder in which progress and state are saved.
         trigger_interval: How often to look for new input. None works off what is there and then stops.
-        state_partitions: The number of state stores, by default the session's shuffle partitions. The first
-            run fixes it for the life of the checkpoint.
+        state_partitions: The number of state stores, by default the session's shuffle partitions.
+        state_on_disk: Keep state in RocksDB, where it can outgrow the executors' memory.
+
+    The first run fixes the last two for the life of the checkpoint.
     """
 
     checkpoint: str
     trigger_interval: str | None = "10 seconds"
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
 
 def start(
@@ -49,6 +63,7 @@ def start(
     handle: Callable[[DataFrame, MicroBatch], object],
     settings: StreamSettings,
     output_mode: str = "append",
+    spark_settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Start calling ``handle`` for each micro-batch. If it raises, the stream stops; a restart redoes the batch."""
     spark = stream.sparkSession
@@ -59,10 +74,9 @@ def start(
         handle(rows, MicroBatch(stream_id.result(), batch_no))
 
     # A stream copies the session's settings when it starts and keeps them from then on.
-    stream_settings = listing_settings(spark) | {
-        "spark.sql.streaming.numRecentProgressUpdates": REPORTS_KEPT,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+    stream_settings = {**COMMON_SETTINGS, **(spark_settings or {})}
+    if settings.state_on_disk:
+        stream_settings |= STATE_ON_DISK_SETTINGS
     if settings.state_partitions:
         stream_settings["spark.sql.shuffle.partitions"] = settings.state_partitions
     with scoped_settings(spark, stream_settings):
