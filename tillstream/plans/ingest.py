@@ -109,8 +109,8 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     def note_files(rows: DataFrame, batch: MicroBatch) -> None:
         admitted.append(per_file(rows, batch.batch_no), batch)
 
-    query = runner.start(records, note_files, settings, spark_settings=landing.folder.reading_settings())
-    runner.follow(query, progress)
+    with landing.folder.reading_many_files():
+        runner.follow(runner.start(records, note_files, settings), progress)
     about_batch = (F.col("batch_no").alias("micro_batch_id"), "input_rows", "processed_rows_per_sec")
     return admitted.read().join(progress.read(), "batch_no").select("file_name", "file_records", *about_batch)
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+from tillstream.session import scoped_settings
+
 _DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
 
 
@@ -91,12 +93,17 @@ class Location:
         """This location as a file system and a path that can be sent to Python tasks."""
         return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", self._uri().toASCIIString()))
 
-    def reading_settings(self) -> dict[str, object]:
-        """Settings for reading many small files from here. Spark's own start one task for each path it lists."""
-        if self._filesystem.getUri().getScheme() != "file":
-            return {f"{_DISCOVERY}.parallelism": self.spark.sparkContext.defaultParallelism}
-        # On a mounted file system, opening a file is cheap, while a listing task starts a process for each.
-        return {f"{_DISCOVERY}.threshold": 2**31 - 1, "spark.sql.files.openCostInBytes": "16k"}
+    def is_mounted(self) -> bool:
+        """Whether this is a local or network-mounted path, as opposed to one on HDFS or the like."""
+        return self._filesystem.getUri().getScheme() == "file"
+
+    def reading_many_files(self) -> AbstractContextManager[None]:
+        """Tune the session for many small files from here. By default Spark starts a task for each path it lists."""
+        settings = {f"{_DISCOVERY}.parallelism": self.spark.sparkContext.defaultParallelism}
+        if self.is_mounted():
+            # Opening a file is cheap here, while a listing task would start a process for each.
+            settings = {f"{_DISCOVERY}.threshold": 2**31 - 1, "spark.sql.files.openCostInBytes": "16k"}
+        return scoped_settings(self.spark, settings)
 
     def uri_path(self) -> str:
         """The absolute path, escaped as in the file paths that Spark reports."""

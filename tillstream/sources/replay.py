@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ class RestoredLanding(LandingFolder):
         """Write the archived files, each complete or not at all, and return how many of them are ``*.csv``."""
         self.folder.make_folder()
         filesystem, directory = self.folder.for_tasks()
-        is_mounted = isinstance(filesystem, LocalFileSystem)
+        is_mounted = self.folder.is_mounted()
         # Escaping the name keeps a slash in it from leading out of the folder.
         escaped = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
         files = archive.select(

@@ -138,6 +138,10 @@ class ParquetTable:
         """Aggregates over the rows of a load that become fields of the next state."""
         return {}
 
+    def _write_settings(self, rows: DataFrame) -> dict[str, object]:
+        # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
+        return {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
     def _write(
         self,
         rows: DataFrame,
@@ -146,7 +150,7 @@ class ParquetTable:
         options: dict[str, str] | None = None,
         **changes: object,
     ) -> int:
-        settings, observation = _write_settings(rows), Observation()
+        settings, observation = self._write_settings(rows), Observation()
         measures = {"rows": F.expr("count(*)"), **self._measures(state)}
         rows = rows.selectExpr(*(f"`{name}`" for name in state.schema.names)).to(state.schema)
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
@@ -172,7 +176,7 @@ class ParquetTable:
 
     def _scan(self, folders: Iterable[Location], state: TableState) -> DataFrame:
         reader = self.spark.read.schema(state.schema.add("load_no", "long")).option("basePath", self.folder.path)
-        with scoped_settings(self.spark, self.folder.reading_settings()):
+        with self.folder.reading_many_files():
             return reader.parquet(*(folder.path for folder in folders))
 
 
@@ -200,6 +204,15 @@ class DatedTable(ParquetTable):
         # Unlike repartitioning by date, rebalancing splits a date that is too large for one task.
         return rows.hint("rebalance", "event_date")
 
+    def _write_settings(self, rows: DataFrame) -> dict[str, object]:
+        task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+        even_share = max(MIN_TASK_BYTES, estimated_bytes(rows) // MIN_WRITE_TASKS)
+        return super()._write_settings(rows) | {
+            task_size: min(even_share, size_setting(rows.sparkSession, task_size)),
+            # Opening a file costs more than filling a small one, so spread even tiny dates over the cores.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+
     @staticmethod
     def _rewriting(dates: Collection[str], state: TableState) -> dict[str, object]:
         if not dates:
@@ -235,18 +248,6 @@ class UpsertTable(ParquetTable):
         return written
 
 
-def _write_settings(rows: DataFrame) -> dict[str, object]:
-    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    even_share = max(MIN_TASK_BYTES, estimated_bytes(rows) // MIN_WRITE_TASKS)
-    return {
-        # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Opening a file costs more than filling a small one, so spread even tiny dates over the cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        task_size: min(even_share, size_setting(rows.sparkSession, task_size)),
-    }
-
-
 def dates_of(rows: DataFrame) -> list[str]:
     """The distinct values of ``event_date`` as text. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(F.col("event_date").cast("string")).distinct().collect())

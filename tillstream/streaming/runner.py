@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tillstream.session import scoped_settings
+from tillstream.sources.files import Location
 from tillstream.sources.tables import MicroBatch, ParquetTable
 from tillstream.streaming.reporting import PROGRESS_MESSAGE
 
@@ -25,18 +26,7 @@ PROGRESS_SCHEMA = StructType(
     ]
 )
 POLL_SECONDS = 1
-
-COMMON_SETTINGS = {
-    "spark.sql.streaming.numRecentProgressUpdates": 1000,
-    # Merge a user's events into visits before the shuffle, so that a very busy account overloads no task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-STATE_ON_DISK_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -63,7 +53,6 @@ def start(
     handle: Callable[[DataFrame, MicroBatch], object],
     settings: StreamSettings,
     output_mode: str = "append",
-    spark_settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Start calling ``handle`` for each micro-batch. If it raises, the stream stops; a restart redoes the batch."""
     spark = stream.sparkSession
@@ -74,18 +63,33 @@ def start(
         handle(rows, MicroBatch(stream_id.result(), batch_no))
 
     # A stream copies the session's settings when it starts and keeps them from then on.
-    stream_settings = {**COMMON_SETTINGS, **(spark_settings or {})}
-    if settings.state_on_disk:
-        stream_settings |= STATE_ON_DISK_SETTINGS
-    if settings.state_partitions:
-        stream_settings["spark.sql.shuffle.partitions"] = settings.state_partitions
-    with scoped_settings(spark, stream_settings):
+    with scoped_settings(spark, _spark_settings(spark, settings)):
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
         query = writer.start(checkpointLocation=settings.checkpoint)
     stream_id.set_result(str(query.id))
     return query
 
 
+def _spark_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, object]:
+    chosen = {
+        "streaming.numRecentProgressUpdates": 1000,
+        # Merge a user's events into visits before the shuffle, so that a very busy account overloads no task.
+        "streaming.sessionWindow.merge.sessions.in.local.partition": True,
+        # Every micro-batch is planned anew, and this step is slow on the long validation filter.
+        "constraintPropagation.enabled": False,
+    }
+    if settings.state_partitions:
+        chosen["shuffle.partitions"] = settings.state_partitions
+    if settings.state_on_disk:
+        chosen["streaming.stateStore.providerClass"] = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
+        chosen["streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = True
+    if Location(spark, settings.checkpoint).is_mounted():
+        # The default manager ends in the same rename here, but starts several processes for each file first.
+        manager = f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        chosen["streaming.checkpointFileManagerClass"] = manager
+    return {f"spark.sql.{name}": value for name, value in chosen.items()}
+
+
 def follow(query: StreamingQuery, progress: ParquetTable | None = None, stop: threading.Event | None = None) -> None:
     """Wait until the stream ends or ``stop`` is set, and leave it stopped. If it fails, raise its error.
 
