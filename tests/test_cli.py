@@ -1,9 +1,11 @@
 import pytest
 
-from tests.building import event, land, purchase, rows, stored
+from tests.building import at, event, feed, land, purchase, rows, stored
 from tillstream import cli
+from tillstream.session import scoped_settings
 from tillstream.sources.database import Database
 from tillstream.sources.event_table import EventTable
+from tillstream.sources.tables import ParquetTable
 
 
 @pytest.fixture
@@ -42,6 +44,26 @@ def test_ingest_into_a_database_and_export_from_it(spark, run, tmp_path):
     assert len(list((tmp_path / "out").iterdir())) == 2
 
 
+def test_a_feed_is_watched_and_merged(spark, run, tmp_path):
+    sent = [purchase(event_key="k"), purchase(event_key="k", price=5), event(event_timestamp=at(days=-2))]
+    feed(spark, *sent).write.parquet(f"{tmp_path}/feed")
+    source, table = ("--feed", tmp_path / "feed"), ("--table", tmp_path / "events")
+    folders = ("--result", tmp_path / "revenue", "--checkpoint", tmp_path / "c")
+    assert run("watch", "revenue", *source, *folders, "--once", "--state-partitions", 2, columns=["revenue"]) == [(25,)]
+    run("merge", *source, *table, "--newest-wins", "--quarantine", tmp_path / "bad", "--late-events", tmp_path / "late")
+    run("merge", *source, *table)
+    assert run("report", "revenue", *table, columns=["revenue"]) == [(5,)]
+    assert [ParquetTable(spark, tmp_path / name).read().count() for name in ("bad", "late")] == [1, 1]
+
+
+def test_a_long_log_file_keeps_its_line_numbers_across_tasks(spark, run, tmp_path):
+    lines = [f"2025-03-03 10:00:00 | ERROR    | ingest | Write of batch {n} failed: x\n\n" for n in range(300)]
+    (tmp_path / "ingest.log").write_text("".join(lines))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        failures = run("logs", tmp_path, "--failures", columns=["line_no", "batch_no"])
+    assert failures == [(2 * n + 1, n) for n in range(300)]
+
+
 def test_load_prints_its_account(run, tmp_path, capsys):
     land(tmp_path / "in", "a.csv", event(), event(user_id=None))
     run("load", "--landing", tmp_path / "in", "--table", tmp_path / "events", "--quarantine", tmp_path / "bad")

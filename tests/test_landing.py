@@ -1,8 +1,13 @@
+import csv
+import io
 import re
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -45,6 +50,14 @@ def test_damaged_records_are_kept_with_their_raw_line(spark, tmp_path):
     assert records.where(F.isnotnull("corrupt_record")).count() == sum(damaged for _, _, damaged in LINES)
 
 
+def test_quoting_is_undone_exactly(spark, tmp_path):
+    texts = list(map("".join, product(["", "a", " ", '"', ",", "\\", "\t", "#", "\0", "\u2028"], repeat=4)))
+    edges = ("user_id", "product_name", "device_type")
+    land(tmp_path, "a.csv", *(event(**dict.fromkeys(edges, text)) for text in texts))
+    decoded = rows(LandingFolder(spark, tmp_path).read(), *edges, "corrupt_record")
+    assert [(text, row) for text, row in zip(texts, decoded, strict=True) if row != (*[text or None] * 3, None)] == []
+
+
 def test_only_finished_csv_files_are_read(spark, tmp_path):
     for name in ("a b+c.csv", "b.csv.tmp", "c.txt"):
         land(tmp_path, name, event())
@@ -123,6 +136,18 @@ def test_published_files_are_numbered_limited_and_readable_by_the_ingest(spark,
     assert column(records, "price") == list(range(25))
 
 
+@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@given(st.lists(st.text(max_size=6), min_size=30, max_size=30))
+def test_any_text_survives_the_export(spark, tmp_path_factory, texts):
+    folder = tmp_path_factory.mktemp("export")
+    texts += map("".join, product(["", "a", " ", '"', ",", "\\", "\r", "\n", "\t", "#", "\0", "\ufeff"], repeat=3))
+    edges = ("user_id", "product_name", "device_type")
+    publish_events(stored(spark, *(event(**dict.fromkeys(edges, text)) for text in texts)), folder, rows_per_file=500)
+    assert Counter(rows(read_published(spark, folder), *edges)) == Counter((text or None,) * 3 for text in texts)
+    files = [io.StringIO(path.read_bytes().decode(), newline="") for path in folder.iterdir()]
+    assert Counter(row["product_name"] for file in files for row in csv.DictReader(file)) == Counter(texts)
+
+
 def test_exports_never_overwrite_each_other_or_publish_empty_files(spark, tmp_path):
     events = stored(spark, event())
     assert [publish_events(each, tmp_path) for each in (events, events.repartition(4), events.limit(0))] == [1, 1, 0]

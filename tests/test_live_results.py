@@ -7,13 +7,14 @@ import pytest
 from tests.building import NOON, at, column, event, feed, purchase, rows, stored
 from tillstream.schema import EVENT_KEY
 from tillstream.sources.event_table import EventTable
+from tillstream.sources.feed import stream_feed
 from tillstream.sources.replay import FeedReplay
-from tillstream.sources.tables import ParquetTable, UpsertTable
 from tillstream.streaming import aggregates, runner
 from tillstream.streaming.alerts import RejectAlerts
+from tillstream.streaming.dedup import DistinctEvents
 from tillstream.streaming.drills import CrashOnce, run_through_crash
-from tillstream.streaming.feed_ingest import start_dedup, start_keyed_ingest
-from tillstream.streaming.journeys import UserVisits, start_view_purchase_join
+from tillstream.streaming.feed_ingest import start_keyed_ingest
+from tillstream.streaming.journeys import UserVisits, ViewPurchasePairs
 
 NEXT_NOON = at(days=1)
 
@@ -33,9 +34,8 @@ def send(spark, tmp_path):
     """Adds a delivery to the feed and returns the feed as a stream."""
 
     def deliver(*events):
-        delivery = feed(spark, *events)
-        delivery.write.parquet(f"{tmp_path}/feed", mode="append")
-        return spark.readStream.schema(delivery.schema).parquet(f"{tmp_path}/feed")
+        feed(spark, *events).write.parquet(f"{tmp_path}/feed", mode="append")
+        return stream_feed(spark, f"{tmp_path}/feed")
 
     return deliver
 
@@ -56,10 +56,10 @@ def test_a_replay_delivers_the_feed_in_order_of_arrival(spark, tmp_path, setting
 
 
 def test_hours_take_events_a_full_day_late_and_are_then_forgotten(spark, tmp_path, settings, send):
-    table = UpsertTable(spark, tmp_path / "hours", ["hour"])
+    table = aggregates.HourlyCounts(spark, tmp_path / "hours", settings)
 
     def deliver(*events):
-        return run(aggregates.maintain(aggregates.hourly_counts(send(*events)), table, settings))
+        return run(table.start(send(*events)))
 
     deliver(event(), event(event_timestamp=at(days=400)), happening(NEXT_NOON))
     deliver(event(arrived_at=NEXT_NOON))
@@ -69,30 +69,30 @@ def test_hours_take_events_a_full_day_late_and_are_then_forgotten(spark, tmp_pat
 
 
 def test_a_replayed_batch_does_not_change_totals(spark, tmp_path, settings, send):
-    table = UpsertTable(spark, tmp_path / "users", ["user_id"])
-    table.upsert = CrashOnce(table.upsert, after_writing=True)
-    totals = aggregates.user_totals(send(purchase(product_id="latest")))
-    assert run_through_crash(lambda _: aggregates.maintain(totals, table, settings), table.upsert)
-    send(purchase(product_id="late", event_timestamp=at(hours=-1), batch_id=2))
-    run(aggregates.maintain(totals, table, settings))
+    table = aggregates.UserTotals(spark, tmp_path / "users", settings)
+    table.write = CrashOnce(table.write, after_writing=True)
+    stream = send(purchase(product_id="latest"))
+    assert run_through_crash(lambda _: table.start(stream), table.write)
+    run(table.start(send(purchase(product_id="late", event_timestamp=at(hours=-1), batch_id=2))))
     assert rows(table.read()) == [("user_1", 0, 2, Decimal(40), at(hours=-1), NOON, "latest")]
 
 
 def test_a_product_that_was_never_stored_as_a_leader_can_overtake_one(spark, tmp_path, settings, send):
-    trending = aggregates.TrendingProducts(spark, tmp_path / "trending", places=1)
+    trending = aggregates.TrendingProducts(spark, tmp_path / "trending", settings)
+    trending.places = 1
     for products in ("AAABB", "BB"):
-        run(trending.start(send(*(event(product_id=product) for product in products)), settings))
+        run(trending.start(send(*(event(product_id=product) for product in products))))
     assert sorted(rows(trending.read())) == [(at(minutes=-before), 1, "B", 4) for before in (45, 30, 15, 0)]
 
 
 def test_copies_are_dropped_across_batches_and_a_crash(spark, tmp_path, settings, send):
-    table = ParquetTable(spark, tmp_path / "distinct")
-    table.append = CrashOnce(table.append, after_writing=True)
+    table = DistinctEvents(spark, tmp_path / "distinct", settings)
+    table.write = CrashOnce(table.write, after_writing=True)
     stream = send(event(event_key="a"), event(event_key="a"), happening(NEXT_NOON, event_key="a"))
-    assert run_through_crash(lambda _: start_dedup(stream, table, settings), table.append)
+    assert run_through_crash(lambda _: table.start(stream), table.write)
     send(event(event_key="a", arrived_at=NEXT_NOON), event(event_key="", arrived_at=NEXT_NOON))
     send(happening(at(days=5), event_key="z"), happening(at(days=5), event_key=None))
-    assert run(start_dedup(stream, table, settings)) == 1
+    assert run(table.start(stream)) == 1
     expected = [("", NOON), ("a", NOON), ("a", NEXT_NOON), ("z", at(days=5))]
     assert sorted(rows(table.read(), "event_key", "event_timestamp")) == expected
 
@@ -116,18 +116,17 @@ def test_a_late_event_joins_two_visits(spark, tmp_path, settings, send):
     run(visits.start(send(event(event_timestamp=at(minutes=-30)))))
     assert rows(visits.still_open()) == rows(visits.read()) == [joined]
     assert run(visits.start(send(happening(at(days=5))))) == 1
-    assert rows(visits.closed.read().drop("load_no")) == [joined]
+    assert rows(visits.closed()) == [joined]
 
 
 def test_a_view_that_arrives_after_its_purchase_still_pairs(spark, tmp_path, settings, send):
-    table = ParquetTable(spark, tmp_path / "pairs")
+    table = ViewPurchasePairs(spark, tmp_path / "pairs", settings)
     bought = purchase(row_no=1, event_key="k")
-    run(start_view_purchase_join(send(bought, bought), table, settings))
+    run(table.start(send(bought, bought)))
     times = [NOON, at(minutes=-30), at(minutes=-30, microseconds=-1), at(microseconds=1)]
     send(*(event(event_timestamp=time, batch_id=2, arrived_at=at(hours=23)) for time in times), bought)
     much_later = [happening(at(days=5), event_type=kind, product_id=kind, batch_id=3) for kind in ("view", "purchase")]
-    query = start_view_purchase_join(send(*much_later), table, settings)
-    assert run(query) <= 5
+    assert run(table.start(send(*much_later))) <= 5
     assert sorted(rows(table.read(), "view_row_no", "seconds_between")) == [(1, 0.0), (2, 1800.0)]
 
 

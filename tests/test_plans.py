@@ -1,5 +1,7 @@
 """Every plan that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -24,19 +26,29 @@ OPEN_COLUMNS = {
 }
 
 
-def check(spark, name, data_dir):
-    plan = PLANS[name]
-    assert_matches_sql(plan(spark, data_dir), data_dir, stated_sql(plan), OPEN_COLUMNS.get(name, ()))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward, small_data):
+    """Runs the selected comparisons side by side, each in a session of its own. Alone, one leaves most cores idle."""
 
+    def compare(name, dataset):
+        session, data_dir = spark.newSession(), small_data
+        if dataset == "awkward":
+            # These tables stand in for large ones, of which nothing could be broadcast.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+            data_dir = awkward
+        plan = PLANS[name]
+        assert_matches_sql(plan(session, data_dir), data_dir, stated_sql(plan), OPEN_COLUMNS.get(name, ()))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_too_large_to_broadcast(spark, no_broadcast, awkward, name):
-    check(spark, name, awkward)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("dataset", ["awkward", "shop traffic"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_shop_traffic(spark, small_data, name):
-    check(spark, name, small_data)
+def test_plan_matches_its_sql(comparisons, name, dataset):
+    comparisons[name, dataset].result()
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])

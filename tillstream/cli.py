@@ -10,21 +10,29 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import groupby
+from logging.handlers import WatchedFileHandler
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import maintenance
 from tillstream.jobs.backfill import account_for_files, backfill
+from tillstream.jobs.merge import insert_absent, upsert_newest
+from tillstream.jobs.quarantine import quarantine_rejects, recover_late_events
 from tillstream.operators import audience, landing_audit, latency, reports, revenue, sessions, throughput
+from tillstream.operators.logs import batch_metrics, failure_recovery
+from tillstream.operators.validation import validate_feed
 from tillstream.plans.index import all_plans
-from tillstream.schema import FILE_NAME
+from tillstream.schema import EVENT_KEY, FILE_NAME
 from tillstream.session import build_session
 from tillstream.sources.database import Database, DatabaseEventTable, ReplaySafeDatabaseTable
 from tillstream.sources.event_table import EventTable
+from tillstream.sources.feed import read_feed, stream_feed
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.landing_export import publish_events
+from tillstream.sources.log_files import read_log_files
 from tillstream.sources.synthetic import synthetic_events
 from tillstream.sources.tables import DatedTable, ParquetTable
+from tillstream.streaming import aggregates, alerts, dedup, journeys, runner
 from tillstream.streaming.ingest import IngestJob, IngestSettings, Overlong, batch_timings, metrics_table
 from tillstream.streaming.reporting import line_formatter
 
@@ -49,6 +57,18 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "active-users": audience.rolling_active_users,
 }
 
+LIVE_RESULTS = {
+    "hours": aggregates.HourlyCounts,
+    "summary": aggregates.DailySummary,
+    "revenue": aggregates.CategoryRevenue,
+    "users": aggregates.UserTotals,
+    "trending": aggregates.TrendingProducts,
+    "distinct-events": dedup.DistinctEvents,
+    "visits": journeys.UserVisits,
+    "view-purchase-pairs": journeys.ViewPurchasePairs,
+    "reject-alerts": alerts.RejectAlerts,
+}
+
 log = logging.getLogger("tillstream")
 
 
@@ -63,7 +83,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = IngestSettings(
         checkpoint=args.checkpoint,
         side_tables=args.side_tables,
-        trigger_interval=None if args.once else args.trigger_interval,
+        trigger_interval=args.trigger_interval,
         files_per_batch=args.files_per_batch,
         max_file_age=args.max_file_age,
         clock="landed_at" if args.clock == "landed" else None,
@@ -82,6 +102,30 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return account_for_files(landing.files(), table.read(), quarantine.read())
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a result current from a feed until interrupted, then show it."""
+    settings = runner.StreamSettings(
+        checkpoint=args.checkpoint, trigger_interval=args.trigger_interval, state_partitions=args.state_partitions
+    )
+    result = LIVE_RESULTS[args.name](spark, args.result, settings)
+    with _stop_on_signal() as stop:
+        runner.follow(result.start(stream_feed(spark, args.feed, args.files_per_batch)), stop=stop)
+    return result.read()
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a feed into a Parquet event table by the producer's key."""
+    feed, table = read_feed(spark, args.feed), EventTable(spark, args.table).create([EVENT_KEY])
+    if args.newest_wins:
+        log.info("Inserted or updated %d events", upsert_newest(table, validate_feed(feed)).count())
+    else:
+        log.info("Inserted %d events", insert_absent(table, validate_feed(feed)))
+    if args.quarantine:
+        log.info("Quarantined %d rows", quarantine_rejects(feed, ParquetTable(spark, args.quarantine)))
+    if args.late_events:
+        log.info("Recovered %d late events", recover_late_events(feed, ParquetTable(spark, args.late_events)))
+
+
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish made-up events of the current time into a landing folder, for a load test."""
     catalog = spark.read.parquet(args.catalog)
@@ -115,6 +159,12 @@ def runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return throughput.run_report(batch_timings(metrics_table(spark, args.side_tables).read()))
 
 
+def logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Extract the batch metrics, or the failed writes and their recovery, from the ingest's log files."""
+    lines = read_log_files(spark, args.path)
+    return failure_recovery(lines) if args.failures else batch_metrics(lines)
+
+
 def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean up, compact or summarise a Parquet event table. Stop its ingest before changing it."""
     table = EventTable(spark, args.table)
@@ -147,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-file", help="also append the log to this local file")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
@@ -156,11 +207,8 @@ def build_parser() -> argparse.ArgumentParser:
             add_to(options)
         return options
 
-    options = command(ingest, _landing_option, _target_options)
-    options.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    options = command(ingest, _landing_option, _target_options, _stream_options)
     options.add_argument("--side-tables", required=True, help="folder for batch metrics and overlong events")
-    options.add_argument("--trigger-interval", default=IngestSettings.trigger_interval, help="default: %(default)s")
-    options.add_argument("--once", action="store_true", help="work off the files that are there, then stop")
     options.add_argument("--files-per-batch", type=int, default=IngestSettings.files_per_batch)
     options.add_argument("--max-file-age", default=IngestSettings.max_file_age, help="ignore older files, e.g. 7d")
     options.add_argument("--clock", choices=["now", "landed"], default="now", help="when events count as ingested")
@@ -171,6 +219,17 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(load, _landing_option, _table_option, _output_options)
     options.add_argument("--quarantine", required=True, help="folder of the table for records that are not stored")
 
+    options = command(watch, _feed_option, _stream_options, _output_options)
+    options.add_argument("name", choices=LIVE_RESULTS)
+    options.add_argument("--result", required=True, help="folder of the table that holds the result")
+    options.add_argument("--files-per-batch", type=int, help="default: all that are new")
+    options.add_argument("--state-partitions", type=int, help="default: the session's shuffle partitions")
+
+    options = command(merge, _feed_option, _table_option)
+    options.add_argument("--newest-wins", action="store_true", help="let corrections replace stored events")
+    options.add_argument("--quarantine", help="folder of a table for the invalid rows")
+    options.add_argument("--late-events", help="folder of a table for the rows whose only fault is their age")
+
     options = command(generate, _landing_option, _file_size_option)
     options.add_argument("--catalog", required=True, help="Parquet: product_category, slot, product_name, price")
     options.add_argument("--events", type=int, default=200)
@@ -182,6 +241,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(sql, _target_options, _output_options).add_argument("query")
     command(runs, _output_options).add_argument("--side-tables", required=True, help="as given to the ingest")
 
+    options = command(logs, _output_options)
+    options.add_argument("path", help="a log file, a folder of them or a glob")
+    options.add_argument("--failures", action="store_true")
+
     options = command(maintain, _table_option)
     options.add_argument("--purge-test-rows", action="store_true", help="delete the events of test accounts")
     options.add_argument("--remove-copies", action="store_true", help="delete rows that differ only in their id")
@@ -211,9 +274,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.run is plans:
         return plans()
-    handler = logging.StreamHandler()
-    handler.setFormatter(line_formatter())
-    logging.basicConfig(level=args.log_level, handlers=[handler])
+    handlers = [logging.StreamHandler(), *([WatchedFileHandler(args.log_file)] if args.log_file else [])]
+    for handler in handlers:
+        handler.setFormatter(line_formatter())
+    logging.basicConfig(level=args.log_level, handlers=handlers)
     # At DEBUG, the bridge to the JVM would log every argument it passes, passwords included.
     logging.getLogger("py4j").setLevel(logging.WARNING)
     with build_session(args.master) as spark:
@@ -228,6 +292,19 @@ def _landing_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--landing", required=True, help="folder of CSV event files")
 
 
+def _feed_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--feed", required=True, help="folder into which the feed's Parquet files are delivered")
+
+
+def _stream_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    pace = options.add_mutually_exclusive_group()
+    pace.add_argument("--trigger-interval", default=IngestSettings.trigger_interval, help="default: %(default)s")
+    pace.add_argument(
+        "--once", dest="trigger_interval", action="store_const", const=None, help="work off what is there, then stop"
+    )
+
+
 def _table_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--table", required=True, help="folder of the Parquet event table")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.events import is_purchase, is_view
 from tillstream.operators.sessions import in_sessions
 from tillstream.operators.skew import lookup_join
-from tillstream.session import parallelism
+from tillstream.session import estimated_bytes, parallelism
 from tillstream.workspace import materialize
 
 # A basket with more items than this is long, and is worked on in blocks of about this size.
@@ -73,10 +73,12 @@ def candidate_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataF
     (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). That hides at most one basket of a pair, the
     shorter of its two items' longest, and pairs that show up elsewhere are then looked up in it.
     """
+    # The join multiplies its rows, so it gets more tasks than Spark would choose for the size of its input.
     spark = members.sparkSession
+    tasks = min(parallelism(spark), max(spark.sparkContext.defaultParallelism, estimated_bytes(members) >> 20))
     long_baskets = members.groupBy("basket").count().where(F.col("count") > block_items)
     if long_baskets.isEmpty():
-        by_basket = members.repartition(parallelism(spark), "basket")
+        by_basket = members.repartition(tasks, "basket")
         return _pair_up(by_basket, by_basket, ["basket"])
 
     sized = lookup_join(members, materialize(long_baskets), ["basket"], spread_by=["item"], how="left")
@@ -93,7 +95,7 @@ def candidate_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataF
 
     def in_cells(row: Column, column: Column) -> DataFrame:
         placed = offered.select("basket", row.alias("row"), column.alias("column"), "item")
-        return placed.repartition(parallelism(spark), *cell)
+        return placed.repartition(tasks, *cell)
 
     found = materialize(_pair_up(in_cells(own, every), in_cells(every, own), cell))
     pairs = found.select("a", "b").distinct()

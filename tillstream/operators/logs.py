@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import parse_utc
 from tillstream.operators.skew import scan_in_order
+from tillstream.workspace import materialize
 
 # The shapes of the log lines that carry figures. Levels are padded to eight characters.
 _TIME = r"\A(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"
@@ -47,19 +48,20 @@ def batch_metrics(log: DataFrame) -> DataFrame:
 
 def failure_recovery(log: DataFrame) -> DataFrame:
     """One row per failed write, with the time at which that batch next succeeded in the same log."""
+    failed = F.col("line_text").rlike(FAILURE_LINE)
 
-    def attempts(pattern: str, reason: Column) -> DataFrame:
-        return _matching(log, pattern).select(
-            "log_id",
-            "line_no",
-            parse_utc(_group(pattern, 1)).alias("logged_at"),
-            _number(pattern, 2).alias("batch_no"),
-            reason.alias("reason"),
-        )
+    def either(index: int) -> Column:
+        return F.when(failed, _group(FAILURE_LINE, index)).otherwise(_group(SUCCESS_LINE, index))
 
-    lines = attempts(FAILURE_LINE, _group(FAILURE_LINE, 3)).union(attempts(SUCCESS_LINE, F.lit(None)))
+    attempts = _matching(log, f"{SUCCESS_LINE}|{FAILURE_LINE}").select(
+        "log_id",
+        "line_no",
+        parse_utc(either(1)).alias("logged_at"),
+        either(2).try_cast("long").alias("batch_no"),
+        F.when(failed, _group(FAILURE_LINE, 3)).alias("reason"),
+    )
     backwards = scan_in_order(
-        lines.where(F.isnotnull("logged_at")).distinct(),
+        materialize(attempts.distinct()).where(F.isnotnull("logged_at")),
         keys=["log_id", "batch_no"],
         order=[-F.col("line_no").cast("long")],
         recovered_at=F.when(F.isnull("reason"), F.col("logged_at")),

@@ -9,6 +9,7 @@ from tillstream.functions.clock import floor_time, micros_between, seconds_betwe
 from tillstream.functions.events import is_purchase, is_view, price_total
 from tillstream.operators.latency import mean_seconds
 from tillstream.operators.skew import lookup_join, scan_in_order
+from tillstream.workspace import materialize
 
 EVENT_ORDER = ("event_timestamp", "event_id")
 
@@ -102,11 +103,8 @@ def burst_sessions(
     slots of a session, and simultaneous events travel as one row.
     """
     rows = in_sessions(events).select("session_id", "event_id", "event_timestamp", "product_id")
-    large = (
-        rows.groupBy("session_id")
-        .agg(F.count("*").alias("event_count"))
-        .where(F.col("event_count") >= min_events)
-    )
+    sessions = rows.groupBy("session_id").agg(F.count("*").alias("event_count"))
+    large = materialize(sessions.where(F.col("event_count") >= min_events))
     rows = lookup_join(rows, large, ["session_id"], spread_by=["event_id"])
     changes = F.array(
         F.struct(F.col("event_timestamp").alias("at"), F.col("count").alias("change")),

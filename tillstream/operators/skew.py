@@ -2,7 +2,8 @@
 
 Both start from a sample of fixed size, which shows the groups that would overfill a task. Only those are
 cut into pieces; without any, the plan is a plain join or window. The sample decides where the work is done
-and never which rows take part, so results are exact.
+and never which rows take part, so results are exact. The input is read more than once: materialize it
+first if it is costly or not repeatable.
 """
 
 from collections.abc import Sequence

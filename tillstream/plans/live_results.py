@@ -1,18 +1,27 @@
 """Results that a stream keeps current, as they stand after the recorded feed has been played to its end."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans.inputs import FIELDS_SQL, IS_VALID_SQL, MICRO_BATCHES, VALID_FEED_SQL, feed_stream, waiting_feed
-from tillstream.sources.tables import ParquetTable, UpsertTable
-from tillstream.streaming import aggregates
+from tillstream.plans.inputs import FIELDS_SQL, IS_VALID_SQL, MICRO_BATCHES, VALID_FEED_SQL, waiting_feed
+from tillstream.streaming.aggregates import CategoryRevenue, DailySummary, HourlyCounts, TrendingProducts, UserTotals
 from tillstream.streaming.alerts import RejectAlerts
-from tillstream.streaming.feed_ingest import start_dedup
-from tillstream.streaming.journeys import UserVisits, start_view_purchase_join
+from tillstream.streaming.dedup import DistinctEvents
+from tillstream.streaming.journeys import UserVisits, ViewPurchasePairs
+from tillstream.streaming.live import LiveResult
 from tillstream.streaming.runner import follow
 from tillstream.workspace import scratch_dir
 
+
+def _play(spark: SparkSession, data_dir: str, kind: type[LiveResult], restart: bool = False) -> LiveResult:
+    """Stream the recorded feed into a new result of this kind; with ``restart``, stop halfway and resume."""
+    replay, settings = waiting_feed(spark, data_dir)
+    result = kind(spark, scratch_dir(spark, "result"), settings)
+    for micro_batches in (MICRO_BATCHES // 2, None) if restart else (None,):
+        replay.deliver(micro_batches)
+        follow(result.start(replay.stream()))
+    return result
+
+
 STREAM_EVENTS_PER_HOUR_SQL = f"""
 SELECT date_trunc('hour', event_timestamp) AS hour, count(*) AS event_count FROM {VALID_FEED_SQL} GROUP BY ALL
 """
@@ -20,7 +29,7 @@ SELECT date_trunc('hour', event_timestamp) AS hour, count(*) AS event_count FROM
 
 def stream_events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event counts, including events that come up to a day late."""
-    return _maintained(spark, data_dir, aggregates.hourly_counts, ["hour"])
+    return _play(spark, data_dir, HourlyCounts).read()
 
 
 STREAM_EVENT_SUMMARY_SQL = f"""
@@ -31,7 +40,7 @@ FROM {VALID_FEED_SQL} GROUP BY ALL
 
 def stream_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, with an estimate of the distinct users."""
-    return _maintained(spark, data_dir, aggregates.daily_summary, ["event_type", "event_date"])
+    return _play(spark, data_dir, DailySummary).read()
 
 
 STREAM_REVENUE_BY_CATEGORY_SQL = f"""
@@ -43,7 +52,7 @@ FROM {VALID_FEED_SQL} WHERE event_type = 'purchase' GROUP BY ALL
 
 def stream_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue per category, carried across a restart."""
-    return _maintained(spark, data_dir, aggregates.category_revenue, ["product_category"], restart=True)
+    return _play(spark, data_dir, CategoryRevenue, restart=True).read()
 
 
 STREAM_USER_TOTALS_SQL = f"""
@@ -58,23 +67,7 @@ FROM {VALID_FEED_SQL} GROUP BY ALL
 
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per user, right under late events and across a restart."""
-    return _maintained(spark, data_dir, aggregates.user_totals, ["user_id"], restart=True)
-
-
-def _maintained(
-    spark: SparkSession,
-    data_dir: str,
-    aggregate: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    restart: bool = False,
-) -> DataFrame:
-    """Keep ``aggregate`` of the feed in a table; with ``restart``, stop halfway and resume."""
-    replay, settings = waiting_feed(spark, data_dir)
-    totals, table = aggregate(replay.stream()), UpsertTable(spark, scratch_dir(spark, "totals"), keys)
-    for micro_batches in (MICRO_BATCHES // 2, None) if restart else (None,):
-        replay.deliver(micro_batches)
-        follow(aggregates.maintain(totals, table, settings))
-    return table.read()
+    return _play(spark, data_dir, UserTotals, restart=True).read()
 
 
 STREAM_TRENDING_PRODUCTS_SQL = f"""
@@ -91,9 +84,7 @@ FROM (
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed products of the last hour, every fifteen minutes."""
-    trending = aggregates.TrendingProducts(spark, scratch_dir(spark, "trending"))
-    follow(trending.start(*feed_stream(spark, data_dir)))
-    return trending.read()
+    return _play(spark, data_dir, TrendingProducts).read()
 
 
 STREAM_DEDUP_EVENTS_SQL = f"""
@@ -104,10 +95,7 @@ QUALIFY row_number() OVER (PARTITION BY event_key, event_timestamp ORDER BY arri
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid event once, however often it was sent."""
-    feed, settings = feed_stream(spark, data_dir)
-    table = ParquetTable(spark, scratch_dir(spark, "distinct-events"))
-    follow(start_dedup(feed, table, settings))
-    return table.read().drop("load_no")
+    return _play(spark, data_dir, DistinctEvents).read()
 
 
 STREAM_USER_VISITS_SQL = f"""
@@ -128,10 +116,7 @@ FROM numbered GROUP BY user_id, visit
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, which end after 30 minutes without an event."""
-    feed, settings = feed_stream(spark, data_dir)
-    visits = UserVisits(spark, scratch_dir(spark, "visits"), settings)
-    follow(visits.start(feed))
-    return visits.read()
+    return _play(spark, data_dir, UserVisits).read()
 
 
 STREAM_VIEW_PURCHASE_JOIN_SQL = f"""
@@ -146,10 +131,7 @@ WHERE p.event_type = 'purchase' AND v.event_type = 'view' AND seconds_between BE
 
 def stream_view_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases paired with the views of their product in the half hour before, whichever arrived first."""
-    feed, settings = feed_stream(spark, data_dir)
-    table = ParquetTable(spark, scratch_dir(spark, "view-purchase-pairs"))
-    follow(start_view_purchase_join(feed, table, settings))
-    return table.read().drop("load_no")
+    return _play(spark, data_dir, ViewPurchasePairs).read()
 
 
 STREAM_REJECT_ALERTS_SQL = f"""
@@ -161,8 +143,6 @@ FROM incoming_events GROUP BY 1 HAVING 5 * rejected_rows > input_rows
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each hour in which validation dropped more than a fifth of the feed."""
-    feed, settings = feed_stream(spark, data_dir)
-    alerts = RejectAlerts(spark, scratch_dir(spark, "alerts"), settings)
-    follow(alerts.start(feed))
+    alerts = _play(spark, data_dir, RejectAlerts)
     alerts.finish()
     return alerts.read()

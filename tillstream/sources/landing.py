@@ -12,7 +12,7 @@ LINE_SCHEMA = "line string"
 LINE_OPTIONS = {"header": "true", "sep": "\r", "quote": "\n", "pathGlobFilter": "*.csv"}
 
 # How producers write fields: a quote within a quoted field is doubled, and times are UTC.
-FIELD_OPTIONS = {"escape": '"', "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
+FIELD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
 
 # Spark's own default would silently skip files that are a week older than the newest it has seen.
 NO_AGE_LIMIT = "36500d"

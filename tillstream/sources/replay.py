@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.schema import FEED_ORDER
+from tillstream.sources.feed import stream_feed
 from tillstream.sources.files import Location
 from tillstream.sources.landing import LandingFolder, unescape_name
 
@@ -71,7 +72,6 @@ class FeedReplay:
 
     def __init__(self, feed: DataFrame, folder: str, micro_batches: int = 4):
         self.spark = feed.sparkSession
-        self.schema = feed.schema
         self.row_count = feed.count()
         rows = self.row_count / micro_batches
         on_all_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
@@ -95,5 +95,4 @@ class FeedReplay:
             file.move_to(self._inbox / file.name)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.tasks_per_batch)
-        return reader.parquet(self._inbox.path)
+        return stream_feed(self.spark, self._inbox.path, self.tasks_per_batch)

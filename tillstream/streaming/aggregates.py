@@ -1,71 +1,69 @@
-"""Results that are kept current from a feed.
-
-Each function describes a streaming aggregate; ``maintain`` runs one into a table. A micro-batch delivers the
-new totals of the groups it touched, never increments, so writing it twice does no harm.
-"""
+"""Counts, totals and rankings that are kept current from a feed."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import interval_text, utc_date
 from tillstream.functions.events import is_purchase, is_view, mean_price, price_total
 from tillstream.operators.sketches import user_sketch
-from tillstream.operators.validation import validate_feed
 from tillstream.schema import FEED_ROW
-from tillstream.sources.tables import UpsertTable
-from tillstream.streaming import runner
-from tillstream.streaming.watermark import watermarked
-
-
-def maintain(totals: DataFrame, table: UpsertTable, settings: runner.StreamSettings) -> StreamingQuery:
-    """After each micro-batch, upsert the groups of the streaming aggregate ``totals`` that have changed."""
-    return runner.start(totals, table.create(totals.schema).upsert, settings, "update")
-
-
-def hourly_counts(feed: DataFrame) -> DataFrame:
-    """Valid events per ``hour``. An hour is forgotten once no valid event can fall into it any more."""
-    hours = watermarked(validate_feed(feed)).groupBy(F.window("event_timestamp", "1 hour")).count()
-    return hours.select(F.col("window.start").alias("hour"), F.col("count").alias("event_count"))
-
-
-def daily_summary(feed: DataFrame) -> DataFrame:
-    """Events, estimated users and mean price per ``event_type`` and ``event_date``, in state of fixed size."""
-    measures = {
-        "event_count": F.count("*"),
-        "unique_users": F.hll_sketch_estimate(user_sketch()),
-        "avg_price": mean_price(),
-    }
-    return (
-        watermarked(validate_feed(feed))
-        .groupBy("event_type", F.window("event_timestamp", "1 day"))
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select("event_type", utc_date("window.start").alias("event_date"), *measures)
-    )
-
-
-def category_revenue(feed: DataFrame) -> DataFrame:
-    """Purchases and revenue so far per ``product_category``."""
-    return (
-        validate_feed(feed)
-        .where(is_purchase())
-        .groupBy("product_category")
-        .agg(
+from tillstream.sources.tables import MicroBatch
+from tillstream.streaming.live import RunningTotals
+
+
+class HourlyCounts(RunningTotals):
+    """Valid events per hour. An hour is forgotten once no valid event can fall into it any more."""
+
+    keys = ("hour",)
+
+    def derive(self, feed: DataFrame) -> DataFrame:
+        hours = self._watermarked(self._valid(feed)).groupBy(F.window("event_timestamp", "1 hour")).count()
+        return hours.select(F.col("window.start").alias("hour"), F.col("count").alias("event_count"))
+
+
+class DailySummary(RunningTotals):
+    """Events, estimated users and mean price per event type and date. A group's state has a fixed size."""
+
+    keys = ("event_type", "event_date")
+
+    def derive(self, feed: DataFrame) -> DataFrame:
+        measures = {
+            "event_count": F.count("*"),
+            "unique_users": F.hll_sketch_estimate(user_sketch()),
+            "avg_price": mean_price(),
+        }
+        return (
+            self._watermarked(self._valid(feed))
+            .groupBy("event_type", F.window("event_timestamp", "1 day"))
+            .agg(*(measure.alias(name) for name, measure in measures.items()))
+            .select("event_type", utc_date("window.start").alias("event_date"), *measures)
+        )
+
+
+class CategoryRevenue(RunningTotals):
+    """Purchases and revenue so far per product category."""
+
+    keys = ("product_category",)
+
+    def derive(self, feed: DataFrame) -> DataFrame:
+        categories = self._valid(feed).where(is_purchase()).groupBy(*self.keys)
+        return categories.agg(
             F.count("*").alias("purchases"),
             price_total().alias("revenue"),
             F.max("event_timestamp").alias("last_purchase_at"),
         )
-    )
 
 
-def user_totals(feed: DataFrame) -> DataFrame:
-    """One profile per ``user_id``. The last product goes by event time, so a late event cannot displace it."""
-    return (
-        validate_feed(feed)
-        .groupBy("user_id")
-        .agg(
+class UserTotals(RunningTotals):
+    """One profile per user. The last product goes by event time, so a late event cannot displace it."""
+
+    keys = ("user_id",)
+
+    def derive(self, feed: DataFrame) -> DataFrame:
+        users = self._valid(feed).groupBy(*self.keys)
+        return users.agg(
             F.count_if(is_view()).alias("views"),
             F.count_if(is_purchase()).alias("purchases"),
             price_total(is_purchase()).alias("revenue"),
@@ -73,41 +71,35 @@ def user_totals(feed: DataFrame) -> DataFrame:
             F.max("event_timestamp").alias("last_seen"),
             F.max_by("product_id", F.struct("event_timestamp", *FEED_ROW)).alias("last_product_id"),
         )
-    )
 
 
-class TrendingProducts:
-    """The most viewed products of each sliding window.
+class TrendingProducts(RunningTotals):
+    """The most viewed products of each sliding window, numbered by ``place``.
 
     Counts only ever rise. A product that ends among a window's leaders was therefore also a leader among the
     counts that changed together with its last change, and only those few are stored for each micro-batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, places: int = 3):
-        self.contenders = UpsertTable(spark, path, keys=["window_start", "product_id"])
-        self.places = places
-
-    def start(
-        self,
-        feed: DataFrame,
-        settings: runner.StreamSettings,
-        length: timedelta = timedelta(hours=1),
-        every: timedelta = timedelta(minutes=15),
-    ) -> StreamingQuery:
-        counts = (
-            watermarked(validate_feed(feed).where(is_view()))
-            .groupBy(F.window("event_timestamp", interval_text(length), interval_text(every)), "product_id")
+    keys = ("window_start", "product_id")
+    places = 3
+    length = timedelta(hours=1)
+    every = timedelta(minutes=15)
+
+    def derive(self, feed: DataFrame) -> DataFrame:
+        return (
+            self._watermarked(self._valid(feed).where(is_view()))
+            .groupBy(F.window("event_timestamp", interval_text(self.length), interval_text(self.every)), "product_id")
             .agg(F.count("*").alias("views"))
             .select(F.col("window.start").alias("window_start"), "product_id", "views")
         )
-        table = self.contenders.create(counts.schema)
-        return runner.start(counts, lambda rows, batch: table.upsert(self._top(rows), batch), settings, "update")
+
+    def write(self, rows: DataFrame, batch: MicroBatch) -> None:
+        super().write(self._leaders(rows), batch)
 
     def read(self) -> DataFrame:
-        """The leaders of every window so far, numbered by ``place``."""
-        return self._top(self.contenders.read())
+        return self._leaders(super().read())
 
-    def _top(self, counts: DataFrame) -> DataFrame:
+    def _leaders(self, counts: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("views"), "product_id"))
         ranked = counts.select("window_start", place.alias("place"), "product_id", "views")
         return ranked.where(F.col("place") <= self.places)

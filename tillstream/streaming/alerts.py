@@ -2,56 +2,44 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import interval_text
-from tillstream.functions.rules import DEFAULT_RULES
 from tillstream.operators.validation import stamp
-from tillstream.sources.tables import MicroBatch, ParquetTable
+from tillstream.sources.tables import MicroBatch
 from tillstream.streaming import runner
-from tillstream.streaming.watermark import MARGIN
+from tillstream.streaming.live import WATERMARK_MARGIN, LiveResult
 
 
-class RejectAlerts:
-    """Writes one alert for each hour of arrival in which more than the ``tolerated`` share was rejected.
+class RejectAlerts(LiveResult):
+    """One alert for each hour of arrival in which more than a fifth of the rows was rejected.
 
     An hour is assessed only when it is complete, which the stream learns from the arrivals that follow it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, settings: runner.StreamSettings, tolerated: Fraction = Fraction(1, 5)
-    ):
-        self.table = ParquetTable(spark, path)
-        self.settings = settings
-        self.tolerated = tolerated
+    tolerated = Fraction(1, 5)
 
-    def start(self, feed: DataFrame) -> StreamingQuery:
-        alerts = self._alerts(
+    def derive(self, feed: DataFrame) -> DataFrame:
+        return self._alerts(
             stamp(feed, "arrived_at")
-            .select("arrived_at", DEFAULT_RULES.is_valid().alias("valid"))
-            .withWatermark("arrived_at", interval_text(MARGIN))
+            .select("arrived_at", self.rules.is_valid().alias("valid"))
+            .withWatermark("arrived_at", interval_text(WATERMARK_MARGIN))
             .groupBy(F.window("arrived_at", "1 hour"))
             .agg(F.count("*").alias("input_rows"), F.count_if(~F.col("valid")).alias("rejected_rows"))
         )
-        self.table.create(alerts.schema)
-        return runner.start(alerts, self._record, self.settings)
 
-    def finish(self) -> None:
-        """At the end of the feed, with the stream stopped, decide on the hours that nothing has followed."""
-        state = runner.saved_state(self.table.spark, self.settings.checkpoint, ["input_rows", "rejected_rows"])
-        self._record(self._alerts(state.select("key.*", "value.*")))
+    def write(self, rows: DataFrame, batch: MicroBatch | None) -> None:
+        # An hour that ``finish`` has assessed comes again if the feed goes on after all.
+        self.table.append(rows.join(self.read(), "hour", "left_anti"), batch)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("load_no")
+    def finish(self) -> None:
+        """At the end of the feed, with the stream stopped, assess the hours that nothing has followed."""
+        state = runner.saved_state(self.spark, self.settings.checkpoint, ["input_rows", "rejected_rows"])
+        self.write(self._alerts(state.select("key.*", "value.*")), batch=None)
 
     def _alerts(self, counts: DataFrame) -> DataFrame:
         rows, rejected = F.col("input_rows"), F.col("rejected_rows")
         alarming = counts.where(rejected * self.tolerated.denominator > rows * self.tolerated.numerator)
         hour = F.col("window.start").alias("hour")
         return alarming.select(hour, rows, rejected, (rejected / rows).alias("reject_rate"))
-
-    def _record(self, alerts: DataFrame, batch: MicroBatch | None = None) -> None:
-        # An hour that ``finish`` has assessed comes again if the feed goes on after all.
-        self.table.append(alerts.join(self.read(), "hour", "left_anti"), batch)

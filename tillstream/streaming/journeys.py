@@ -2,56 +2,55 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import interval_text, seconds_between, slot_number
-from tillstream.functions.events import MONEY, is_purchase
-from tillstream.operators.validation import validate_feed
+from tillstream.functions.events import MONEY, is_purchase, is_view
 from tillstream.schema import FEED_ROW
-from tillstream.sources.tables import ParquetTable
 from tillstream.streaming import runner
-from tillstream.streaming.watermark import watermarked
+from tillstream.streaming.live import LiveResult
 
-HALF_AN_HOUR = timedelta(minutes=30)
 
-
-class UserVisits:
-    """Groups each user's events into visits, which end after a pause of more than ``pause``.
+class UserVisits(LiveResult):
+    """Each user's events grouped into visits, which end after a pause of more than half an hour.
 
     A visit stays in the stream's state while a late event could still extend it or join it to another.
     Then it is appended to the table and forgotten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: runner.StreamSettings):
-        self.closed = ParquetTable(spark, path)
-        self.settings = settings
-        # Each of these keeps a single running value, so the saved state has the same columns as a result.
-        self._measures = {
-            "started_at": F.min("event_timestamp"),
-            "ended_at": F.max("event_timestamp"),
-            "event_count": F.count("*"),
-            "purchases": F.count_if(is_purchase()),
-            "cents": F.sum(F.when(is_purchase(), (F.col("price") * 100).cast("long"))),
-        }
+    pause = timedelta(minutes=30)
 
-    def start(self, feed: DataFrame, pause: timedelta = HALF_AN_HOUR) -> StreamingQuery:
-        visits = self._present(
-            watermarked(validate_feed(feed))
-            .groupBy(F.session_window("event_timestamp", interval_text(pause)), "user_id")
-            .agg(*(measure.alias(name) for name, measure in self._measures.items()))
+    def derive(self, feed: DataFrame) -> DataFrame:
+        return self._present(
+            self._watermarked(self._valid(feed))
+            .groupBy(F.session_window("event_timestamp", interval_text(self.pause)), "user_id")
+            .agg(*(measure.alias(name) for name, measure in self._measures().items()))
         )
-        return runner.start(visits, self.closed.create(visits.schema).append, self.settings)
+
+    def closed(self) -> DataFrame:
+        """The visits that can no longer change."""
+        return super().read()
 
     def still_open(self) -> DataFrame:
         """The visits that may yet change, as of the last finished micro-batch."""
-        columns = ["session_window", "user_id", *self._measures]
-        return self._present(runner.saved_state(self.closed.spark, self.settings.checkpoint, columns).select("value.*"))
+        columns = ["session_window", "user_id", *self._measures()]
+        return self._present(runner.saved_state(self.spark, self.settings.checkpoint, columns).select("value.*"))
 
     def read(self) -> DataFrame:
-        """All visits, closed and open. The two parts fit together once the stream has stopped cleanly."""
-        return self.closed.read().drop("load_no").unionByName(self.still_open())
+        """All visits, closed and open. The two parts fit together between micro-batches, not during one."""
+        return self.closed().unionByName(self.still_open())
+
+    @staticmethod
+    def _measures() -> dict[str, Column]:
+        # Each of these keeps a single running value, so the saved state has the same columns as a result.
+        return {
+            "started_at": F.min("event_timestamp"),
+            "ended_at": F.max("event_timestamp"),
+            "event_count": F.count("*"),
+            "purchases": F.count_if(is_purchase()),
+            "cents": F.sum(F.when(is_purchase(), (F.col("price") * 100).cast("long"))),
+        }
 
     @staticmethod
     def _present(visits: DataFrame) -> DataFrame:
@@ -59,31 +58,30 @@ class UserVisits:
         return visits.withColumn("revenue", revenue).drop("session_window", "cents")
 
 
-def start_view_purchase_join(
-    feed: DataFrame, table: ParquetTable, settings: runner.StreamSettings, within: timedelta = HALF_AN_HOUR
-) -> StreamingQuery:
-    """Append each pair of a purchase and a view of its product, in its session, at most ``within`` before it.
+class ViewPurchasePairs(LiveResult):
+    """Each purchase with the views of its product, in its session, in the half hour before it.
 
     Either side may arrive first. The join key includes a time slot of that length, with each view offered
     to its own slot and the next. That spreads an endless session over the tasks, and keeps a purchase from
     being compared with a whole day of views.
     """
-    valid = validate_feed(feed).where(F.isnotnull("session_id"))
-
-    def side(event_type: str) -> DataFrame:
-        events = valid.where(F.col("event_type") == event_type)
-        return watermarked(events.select("session_id", "product_id", "event_timestamp", *FEED_ROW)).distinct()
-
-    slot = slot_number("event_timestamp", within)
-    purchases = side("purchase").withColumn("slot", slot).alias("purchase")
-    views = side("view").withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("view")
-    viewed_at, bought_at = F.col("view.event_timestamp"), F.col("purchase.event_timestamp")
-    same_key = [F.col(f"purchase.{key}") == F.col(f"view.{key}") for key in ("session_id", "product_id", "slot")]
-    in_time = bought_at.between(viewed_at, viewed_at + F.lit(within))
-    pairs = purchases.join(views, [*same_key, in_time]).select(
-        *(F.col(f"{kind}.{name}").alias(f"{kind}_{name}") for kind in ("purchase", "view") for name in FEED_ROW),
-        "purchase.session_id",
-        "purchase.product_id",
-        seconds_between(viewed_at, bought_at).alias("seconds_between"),
-    )
-    return runner.start(pairs, table.create(pairs.schema).append, settings)
+
+    within = timedelta(minutes=30)
+
+    def derive(self, feed: DataFrame) -> DataFrame:
+        look, slot = ("session_id", "product_id"), slot_number("event_timestamp", self.within)
+        valid = self._valid(feed).where(F.isnotnull("session_id"))
+
+        def side(belongs: Column) -> DataFrame:
+            return self._watermarked(valid.where(belongs).select(*look, "event_timestamp", *FEED_ROW)).distinct()
+
+        purchases = side(is_purchase()).withColumn("slot", slot).alias("purchase")
+        views = side(is_view()).withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("view")
+        viewed_at, bought_at = F.col("view.event_timestamp"), F.col("purchase.event_timestamp")
+        same_key = [F.col(f"purchase.{key}") == F.col(f"view.{key}") for key in (*look, "slot")]
+        in_time = bought_at.between(viewed_at, viewed_at + F.lit(self.within))
+        return purchases.join(views, [*same_key, in_time]).select(
+            *(F.col(f"{kind}.{name}").alias(f"{kind}_{name}") for kind in ("purchase", "view") for name in FEED_ROW),
+            *(f"purchase.{name}" for name in look),
+            seconds_between(viewed_at, bought_at).alias("seconds_between"),
+        )
