@@ -1,5 +1,6 @@
 import logging
 import threading
+import time
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -20,6 +21,7 @@ from tillstream.streaming.drills import CrashOnce
 from tillstream.streaming.ingest import IngestJob, IngestSettings, Overlong, batch_timings
 from tillstream.streaming.load_test import delay_until_queryable, run_under_load
 from tillstream.streaming.reporting import line_formatter
+from tillstream.streaming.runner import POLL_SECONDS
 
 OVERLONG = event(user_id="u" * 51)
 INVALID = event(event_type="click")
@@ -149,11 +151,21 @@ def test_the_log_reports_understand_the_jobs_own_log(spark, folder, events, make
     assert reason == "planned crash before the write" and downtime >= 0
 
 
-def test_a_timed_stream_stops_on_request(spark, make_job):
-    stop = threading.Event()
-    stop.set()
-    make_job(trigger_interval="10 seconds").run(stop)
+def test_a_stop_lets_the_running_batch_finish(spark, folder, events, make_job):
+    land(folder, "a.csv", event())
+    land(folder, "b.csv", event())
+    stop, append = threading.Event(), events.append
+
+    def slow_append(*arguments):
+        stop.set()
+        time.sleep(1.5 * POLL_SECONDS)
+        append(*arguments)
+
+    events.append = slow_append
+    job = make_job(trigger_interval="1 day")
+    job.run(stop)
     assert not spark.streams.active
+    assert column(events.read(), "file_name") == column(job.metrics.read(), "file_name") == ["a.csv"]
 
 
 def test_files_that_land_while_the_stream_runs_become_queryable(spark, events, make_job):

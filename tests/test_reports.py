@@ -75,7 +75,8 @@ def test_a_run_report_and_a_rate_that_ends_on_an_exact_half(spark):
     timings = table(spark, "batch_timings", batches + batches[:2])
     rates = rows(throughput.batch_rates(timings).orderBy("batch_no"), "records_per_sec", "overran")
     assert rates == [(1.01, True), (2010.0, False), (None, False), (670.0, False)]
-    assert rows(throughput.run_report(timings)) == [(1, 804, 4, 30.0, 26.8, 0, 200_000, 50_100.0, 200.0, 7, 5, 1340.0)]
+    [report] = rows(throughput.run_report(timings))
+    assert report == (1, NOON, 804, 4, 30.0, 26.8, 0, 200_000, 50_100.0, 200.0, 7, 5, 1340.0)
 
 
 def test_revenue_reads_three_columns_and_filters_in_the_scan(spark, small_data):

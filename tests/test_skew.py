@@ -24,7 +24,7 @@ def unmerged_tasks(spark):
 
 def skewed(spark, hot_key):
     """Half of the rows share one key and one time. Few rows have a value, and none in the middle."""
-    return spark.range(ROWS).selectExpr(
+    return spark.range(0, ROWS, 1, 8).selectExpr(
         "id",
         f"if(id % 2 = 0, {hot_key}, id % 701) as key",
         "if(id % 2 = 0, 0, id % 3) as time",
@@ -40,16 +40,22 @@ def largest_task(result) -> int:
 @pytest.mark.parametrize("hot_key", ["7", "null"])
 def test_lookup_join_spreads_a_hot_key(spark, no_broadcast, how, hot_key):
     events, table = skewed(spark, hot_key), spark.range(600).selectExpr("id % 300 as key", "id as found")
-    joined = lookup_join(events, table, ["key"], spread_by=["id"], how=how)
+    joined = lookup_join(events, table, ["key"], how=how)
     assert Counter(rows(joined)) == Counter(rows(events.join(table, "key", how)))
     assert largest_task(joined) < ROWS / 2
 
 
+def test_lookup_join_spreads_exact_copies(spark, no_broadcast):
+    copies = spark.range(0, ROWS, 1, 8).selectExpr("id div 1000000 as key")
+    joined = lookup_join(copies, spark.range(5).toDF("key"), ["key"])
+    assert joined.count() == ROWS and largest_task(joined) < ROWS / 2
+
+
 def test_a_small_table_is_broadcast_and_even_keys_are_not_salted(spark):
     events, table = skewed(spark, "id"), spark.range(600).toDF("key")
-    assert "BroadcastHashJoin" in plan_of(lookup_join(events, table, ["key"], spread_by=["id"]))
+    assert "BroadcastHashJoin" in plan_of(lookup_join(events, table, ["key"]))
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100}):
-        plan = plan_of(lookup_join(events, table, ["key"], spread_by=["id"]))
+        plan = plan_of(lookup_join(events, table, ["key"]))
     assert "Broadcast" not in plan and "_piece" not in plan
 
 

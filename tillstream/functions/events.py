@@ -1,5 +1,7 @@
 """Predicates and aggregates that many reports on events have in common."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def is_real_user() -> Column:
     return F.col("user_id").like(REAL_USER_PATTERN)
 
 
+def fingerprint(fields: Sequence[str]) -> Column:
+    """A 64-bit hash that equal rows share. Spark's hashes skip nulls, so their positions are hashed too."""
+    return F.xxhash64(*fields, *map(F.isnull, fields)).alias("fingerprint")
+
+
 def price_total(where: Column | None = None) -> Column:
     """Exact sum of the known prices, of all rows or of those that meet ``where``; null without any."""
     return F.sum("price" if where is None else F.when(where, F.col("price"))).cast(MONEY)

@@ -47,7 +47,7 @@ def insert_outcomes(feed: DataFrame, stored_before: DataFrame) -> DataFrame:
         .when(F.col("arrival") == F.col("first_arrival"), "inserted")
         .otherwise("repeat")
     )
-    assessed = lookup_join(rows.distinct(), keys, ["event_key"], spread_by=FEED_ROW, how="left")
+    assessed = lookup_join(rows.distinct(), keys, ["event_key"], how="left")
     return assessed.select(*FEED_ROW, "event_key", outcome.alias("outcome"))
 
 

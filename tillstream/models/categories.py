@@ -42,14 +42,14 @@ def predict_categories(events: DataFrame, smoothing: float = 2.0) -> DataFrame:
     labelled = F.isnotnull("known_category")
     model = materialize(words.where(labelled).groupBy("word", F.col("known_category").alias("category")).count())
     sizes = model.where(F.col("word") == ANY_NAME).select("category", F.col("count").alias("size"))
-    model = materialize(lookup_join(model, sizes, ["category"], spread_by=["word"]))
+    model = materialize(lookup_join(model, sizes, ["category"]))
 
     own = F.col("category").eqNullSafe(F.col("known_category")).cast("long")
     count = F.col("count") - own
     prior = (F.col("size") - own) / (names.where(labelled).count() - labelled.cast("long"))
     evidence = F.when(F.col("word") == ANY_NAME, F.log(prior)).otherwise(F.log1p(count / (smoothing * prior)))
     predictions = (
-        lookup_join(words, model, ["word"], spread_by=["product_name"])
+        lookup_join(words, model, ["word"])
         .where(count > 0)
         .groupBy("product_name", "category")
         # Decimals add up to the same in any order, so ties do not depend on the partitioning.

@@ -36,7 +36,7 @@ def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
 
     by_category = counts.groupBy("product_category", "week").agg(F.sum("count").alias("count"))
     shares = (
-        lookup_join(by_category, week_totals, ["week"], spread_by=["product_category"])
+        lookup_join(by_category, week_totals, ["week"])
         .groupBy("product_category")
         .agg(_median_over_weeks(F.col("count") / F.col("week_total"), weeks).alias("share"))
     )

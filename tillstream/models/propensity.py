@@ -30,7 +30,7 @@ def label_views(events: DataFrame) -> DataFrame:
     last_purchases = purchases.agg(F.max("event_timestamp").alias("last_purchase"))
     views = in_sessions(events).where(is_view())
     bought = F.coalesce(F.col("last_purchase") >= F.col("event_timestamp"), F.lit(False))
-    labelled = lookup_join(views, last_purchases, look, spread_by=["event_id"], how="left")
+    labelled = lookup_join(views, last_purchases, look, how="left")
     return labelled.select(*views.columns, bought.alias("bought"))
 
 
@@ -59,7 +59,7 @@ class PropensityModel:
 
     def score(self, views: DataFrame) -> DataFrame:
         """Add the ``probability`` of a purchase. Nulls and values never seen before count as average."""
-        known = lookup_join(views, self.user_offsets, ["user_id"], spread_by=["event_id"], how="left")
+        known = lookup_join(views, self.user_offsets, ["user_id"], how="left")
         log_odds = self.regression.log_odds() + F.coalesce("user_offset", F.lit(0.0))
         return _with_numbers(known).select(*views.columns, _probability(log_odds).alias("probability"))
 

@@ -26,7 +26,7 @@ def recommend(history: DataFrame, places: int = 10, smoothing: float = 15.0) ->
     shelves = F.explode(F.array("category", F.lit(WHOLE_SHOP))).alias("shelf")
 
     totals = products.groupBy("category").agg(F.sum("users").alias("category_users"))
-    listed = lookup_join(products, totals, ["category"], spread_by=["product_id"]).select("*", shelves)
+    listed = lookup_join(products, totals, ["category"]).select("*", shelves)
     in_category = F.when(F.col("shelf") != WHOLE_SHOP, F.col("users") / F.col("category_users")).otherwise(0.0)
     ranking = materialize(
         scan_in_order(listed, ["shelf"], [-F.col("users"), "product_id"]).select(
@@ -38,7 +38,7 @@ def recommend(history: DataFrame, places: int = 10, smoothing: float = 15.0) ->
         )
     )
     wanted = (
-        lookup_join(seen, products, ["product_id"], spread_by=["user_id"])
+        lookup_join(seen, products, ["product_id"])
         .select("user_id", shelves)
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("picks"))
@@ -46,7 +46,7 @@ def recommend(history: DataFrame, places: int = 10, smoothing: float = 15.0) ->
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup_join(wanted, ranking, ["shelf", "position"], spread_by=["user_id"])
+        lookup_join(wanted, ranking, ["shelf", "position"])
         .groupBy("user_id", "product_id")
         .agg(F.max(F.col("base") + F.col("picks") * F.col("per_pick")).alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")

@@ -29,7 +29,7 @@ def viewed_together(events: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFr
     )
     for side in ("a", "b"):
         counts = products.toDF(f"product_{side}", f"sessions_{side}")
-        pairs = lookup_join(pairs, counts, [f"product_{side}"], spread_by=["product_a", "product_b"])
+        pairs = lookup_join(pairs, counts, [f"product_{side}"])
     lift = F.col("sessions_both") * float(sessions) / (F.col("sessions_a").cast("double") * F.col("sessions_b"))
     return pairs.select("product_a", "product_b", "sessions_both", "sessions_a", "sessions_b", lift.alias("lift"))
 
@@ -81,7 +81,7 @@ def candidate_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataF
         by_basket = members.repartition(tasks, "basket")
         return _pair_up(by_basket, by_basket, ["basket"])
 
-    sized = lookup_join(members, materialize(long_baskets), ["basket"], spread_by=["item"], how="left")
+    sized = lookup_join(members, materialize(long_baskets), ["basket"], how="left")
     in_long = materialize(sized.where(F.isnotnull("count")))
     longest = materialize(in_long.groupBy("item").agg(F.max(F.struct("count", "basket")).alias("longest")))
     offered = sized.join(longest.select("item", "longest.basket"), ["item", "basket"], "left_anti")
@@ -89,7 +89,7 @@ def candidate_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataF
     # The pairs of a long basket form a grid of blocks, and each cell of it is a join key of its own.
     offered = materialize(offered.drop("count"))
     grids = offered.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
-    offered = lookup_join(offered, grids, ["basket"], spread_by=["item"])
+    offered = lookup_join(offered, grids, ["basket"])
     own, every = F.pmod(F.xxhash64("item"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cell = ["basket", "row", "column"]
 
@@ -100,7 +100,7 @@ def candidate_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataF
     found = materialize(_pair_up(in_cells(own, every), in_cells(every, own), cell))
     pairs = found.select("a", "b").distinct()
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, longest.toDF(side, f"longest_{side}"), [side], spread_by=["a", "b"])
+        pairs = lookup_join(pairs, longest.toDF(side, f"longest_{side}"), [side])
     hidden = pairs.select(
         F.least("longest_a", "longest_b").getField("basket").alias("basket"),
         F.when(F.col("longest_a") < F.col("longest_b"), F.col("b")).otherwise(F.col("a")).alias("item"),
@@ -126,4 +126,4 @@ def _frequent(members: DataFrame, threshold: int) -> DataFrame:
 
 
 def _only(members: DataFrame, frequent: DataFrame) -> DataFrame:
-    return lookup_join(members, frequent.select("item"), ["item"], spread_by=["basket"], how="left_semi")
+    return lookup_join(members, frequent.select("item"), ["item"], how="left_semi")

@@ -15,7 +15,7 @@ def match_catalog(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("slot").alias("slot"), F.min_by("price", "slot").alias("list_price")
     )
     priced = events.select("event_id", "price", *product)
-    return lookup_join(priced, entries, product, spread_by=["event_id"], how="left").select(
+    return lookup_join(priced, entries, product, how="left").select(
         "event_id",
         "slot",
         "list_price",

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.events import fingerprint
 from tillstream.operators.skew import lookup_join
 from tillstream.schema import EVENT_FIELDS, FEED_ORDER, FEED_ROW
 from tillstream.workspace import materialize
@@ -34,17 +35,18 @@ def replayed_copies(events: DataFrame) -> DataFrame:
     """The stored rows that equal a row with a lower id in all nine fields and in ``inserted_at``.
 
     Returns their ``event_id`` and ``event_timestamp``, the ``kept_event_id`` of the original and the number
-    of ``copies``, the original included.
+    of ``copies``, the original included. A first pass counts fingerprints alone, so that only the rows which
+    share theirs are compared in full.
     """
+    compared = (*EVENT_FIELDS, "inserted_at")
     # Structs compare their null fields as equal.
-    rows = events.select("event_id", F.struct(*EVENT_FIELDS, "inserted_at").alias("content"))
-    repeated = (
-        rows.groupBy("content")
-        .agg(F.min("event_id").alias("kept_event_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    rows = events.select("event_id", fingerprint(compared), F.struct(*compared).alias("content"))
+    shared = materialize(rows.groupBy("fingerprint").count().where(F.col("count") > 1))
+    suspects = materialize(lookup_join(rows, shared, ["fingerprint"], how="left_semi"))
+    identity = ["fingerprint", "content"]
+    sets = suspects.groupBy(*identity).agg(F.min("event_id").alias("kept_event_id"), F.count("*").alias("copies"))
     return (
-        lookup_join(rows, materialize(repeated), ["content"], spread_by=["event_id"])
+        lookup_join(suspects, sets, identity)
         .where(F.col("event_id") != F.col("kept_event_id"))
         .select("event_id", "content.event_timestamp", "kept_event_id", "copies")
     )
@@ -57,4 +59,4 @@ def stored_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def without_keys(events: DataFrame, known: DataFrame) -> DataFrame:
     """The events that match no row of ``known`` in its columns, such as those of files not yet loaded."""
-    return lookup_join(events, known, known.columns, spread_by=events.columns, how="left_anti")
+    return lookup_join(events, known, known.columns, how="left_anti")

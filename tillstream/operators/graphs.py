@@ -32,7 +32,7 @@ def linked_user_groups(events: DataFrame) -> DataFrame:
         .where(F.col("users") > 1)
     )
     # Linking a session's users to one of them connects them all, without forming their pairs.
-    links = lookup_join(in_sessions(visits), shared, ["session_id"], spread_by=["user_id"])
+    links = lookup_join(in_sessions(visits), shared, ["session_id"])
     roots = connected_components(links.select(F.col("user_id").alias("high"), "low").where("high > low"))
     members = (
         visits.select("user_id")
@@ -41,7 +41,7 @@ def linked_user_groups(events: DataFrame) -> DataFrame:
         .select("user_id", F.coalesce("root", "user_id").alias("group_id"))
     )
     sizes = roots.groupBy(F.col("root").alias("group_id")).count()
-    return lookup_join(members, sizes, ["group_id"], spread_by=["user_id"], how="left").select(
+    return lookup_join(members, sizes, ["group_id"], how="left").select(
         "user_id", "group_id", (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
     )
 
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def with_lowest(edges: DataFrame, end: str) -> DataFrame:
         lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-        return lookup_join(edges, lowest, [end], spread_by=["high", "low"], how="left")
+        return lookup_join(edges, lowest, [end], how="left")
 
     def large_star(edges: DataFrame) -> DataFrame:
         return with_lowest(edges, "low").select("high", F.coalesce("lowest", "low"), F.isnotnull("lowest"))
@@ -101,7 +101,7 @@ def product_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e
         .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
     )
     leaving = products.select(F.col("product_id").alias("source"), "moves_out")
-    links = lookup_join(moves, leaving, ["source"], spread_by=["target"]).select(
+    links = lookup_join(moves, leaving, ["source"]).select(
         "source", "target", (F.col("moves") / F.col("moves_out")).alias("share")
     )
     scores = page_rank(products.select(F.col("product_id").alias("node")), links, damping, tolerance)

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import seconds_between, utc_hour
+from tillstream.functions.events import fingerprint
 from tillstream.operators.skew import lookup_join
-from tillstream.schema import EVENT_FIELDS
+from tillstream.schema import CSV_HEADER, EVENT_FIELDS
 from tillstream.workspace import materialize
 
-# The name and the first line that producers give a file.
+# The name that producers give a file.
 FILE_NAME_PATTERN = r"\Aevents_\d{8}_\d{6}_\d+\.csv\z"
-HEADER = ",".join(EVENT_FIELDS)
 
-_STARTS_WITH_HEADER = rf"\A(?:[ \r\n]*[\r\n])?{HEADER}(?:[\r\n]|\z)"
+_STARTS_WITH_HEADER = rf"\A(?:[ \r\n]*[\r\n])?{CSV_HEADER}(?:[\r\n]|\z)"
 _NON_BLANK_LINE = r"[^ \r\n][^\r\n]*"
 
 
@@ -49,7 +49,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .agg(F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original"))
     )
     copy_of = F.nullif("original", "file_name")
-    return lookup_join(facts, originals, ["digest"], spread_by=["file_name"], how="left").select(
+    return lookup_join(facts, originals, ["digest"], how="left").select(
         "file_name", "status", "name_ok", "header_ok", "records", copy_of.alias("copy_of")
     )
 
@@ -60,11 +60,9 @@ def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
     ``missing_rows`` were lost or altered, and ``surplus_rows`` doubled or altered. Events are compared by a
     64-bit fingerprint of their nine fields, so only file names and numbers are shuffled.
     """
-    # The hash skips nulls, so their positions are hashed too.
-    fingerprint = F.xxhash64(*EVENT_FIELDS, *map(F.isnull, EVENT_FIELDS)).alias("fingerprint")
 
     def side(events: DataFrame, is_stored: bool) -> DataFrame:
-        return events.select("file_name", fingerprint, F.lit(is_stored).alias("is_stored"))
+        return events.select("file_name", fingerprint(EVENT_FIELDS), F.lit(is_stored).alias("is_stored"))
 
     wanted, found = F.col("wanted"), F.col("found")
     return (

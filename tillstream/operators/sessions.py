@@ -57,7 +57,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         .select(*look, F.col("event_id").alias("purchase_id"), F.col("event_timestamp").alias("bought_at"))
     )
     conversions = (
-        lookup_join(purchases, looks, look, spread_by=["purchase_id"])
+        lookup_join(purchases, looks, look)
         .groupBy(*look, *segment)
         .agg(F.min(F.when(F.expr("bought_at >= viewed_at"), micros_between("viewed_at", "bought_at"))).alias("wait"))
     )
@@ -105,7 +105,7 @@ def burst_sessions(
     rows = in_sessions(events).select("session_id", "event_id", "event_timestamp", "product_id")
     sessions = rows.groupBy("session_id").agg(F.count("*").alias("event_count"))
     large = materialize(sessions.where(F.col("event_count") >= min_events))
-    rows = lookup_join(rows, large, ["session_id"], spread_by=["event_id"])
+    rows = lookup_join(rows, large, ["session_id"])
     changes = F.array(
         F.struct(F.col("event_timestamp").alias("at"), F.col("count").alias("change")),
         F.struct(shift("event_timestamp", within).alias("at"), (-F.col("count")).alias("change")),

@@ -101,7 +101,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     )
     for side in ("a", "b"):
         audience = numbered.toDF(f"category_{side}", f"users_{side}", side)
-        cells = lookup_join(cells, audience, [side], spread_by=["a", "b"])
+        cells = lookup_join(cells, audience, [side])
     return cells.select(
         "category_a",
         "category_b",

@@ -27,7 +27,7 @@ def distinct_batches(timings: DataFrame) -> DataFrame:
 def mark_warmup(timings: DataFrame) -> DataFrame:
     """The distinct batches with ``is_warmup``, true for the lowest-numbered batch of each run."""
     starts = timings.groupBy("run_id").agg(F.min("batch_no").alias("first_batch"))
-    marked = lookup_join(timings.select(*TIMING_FIELDS), starts, ["run_id"], spread_by=["batch_no"])
+    marked = lookup_join(timings.select(*TIMING_FIELDS), starts, ["run_id"])
     is_warmup = F.col("batch_no") == F.col("first_batch")
     return marked.select(*TIMING_FIELDS, is_warmup.alias("is_warmup")).distinct()
 
@@ -94,6 +94,9 @@ def steady_throughput(timings: DataFrame) -> DataFrame:
 
 
 def run_report(timings: DataFrame) -> DataFrame:
-    """The performance of each run in one row: its throughput, its batch times and its rate after warm-up."""
+    """One row per run, oldest first: its throughput, its batch times and its rate after warm-up."""
     steady = steady_throughput(timings).select("run_id", F.col("avg_rate").alias("steady_records_per_sec"))
-    return run_throughput(timings).join(batch_time_stats(timings), "run_id").join(steady, "run_id", "left")
+    runs = timings.groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+    for figures in (run_throughput(timings), batch_time_stats(timings), steady):
+        runs = runs.join(figures, "run_id", "left")
+    return runs.orderBy("started_at")

@@ -20,7 +20,7 @@ from tillstream.plans.inputs import (
     restored_landing,
     stored_events,
 )
-from tillstream.schema import EVENT_FIELDS
+from tillstream.schema import CSV_HEADER, EVENT_FIELDS
 from tillstream.sources.datasets import read_table
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.landing_export import publish_events, read_published
@@ -78,7 +78,7 @@ SELECT file_name,
     CASE WHEN suffix(file_name, '.csv') THEN 'published' WHEN suffix(file_name, '.csv.tmp') THEN 'unfinished'
         ELSE 'foreign' END AS status,
     regexp_full_match(file_name, 'events_\d{{8}}_\d{{6}}_\d+\.csv') AS name_ok,
-    coalesce(lines[1] = '{landing_audit.HEADER}', false) AS header_ok, greatest(len(lines) - 1, 0) AS records,
+    coalesce(lines[1] = '{CSV_HEADER}', false) AS header_ok, greatest(len(lines) - 1, 0) AS records,
     CASE WHEN records > 0 THEN
         nullif(first(file_name) OVER (PARTITION BY content ORDER BY landed_at, file_name), file_name)
     END AS copy_of

@@ -17,6 +17,7 @@ EVENT_SCHEMA = StructType(
     ]
 )
 EVENT_FIELDS = tuple(EVENT_SCHEMA.names)
+CSV_HEADER = ",".join(EVENT_FIELDS)
 
 # A stored event also has an id and the time at which the ingest took it in.
 STORED_SCHEMA = StructType(

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schema import EVENT_FIELDS, EVENT_SCHEMA, TIME_FORMAT
+from tillstream.schema import CSV_HEADER, EVENT_FIELDS, EVENT_SCHEMA, TIME_FORMAT
 from tillstream.sources.files import Location
 
 # The reader splits files into lines and drops blank lines and the header. No line can hold the separator
 # or the quote given here, so each arrives whole. Unfinished "*.csv.tmp" files are not matched.
-LINE_SCHEMA = "line string"
+# The one column is named like the right header, so that Spark warns only of files with another.
+LINE_SCHEMA = f"`{CSV_HEADER}` string"
 LINE_OPTIONS = {"header": "true", "sep": "\r", "quote": "\n", "pathGlobFilter": "*.csv"}
 
 # How producers write fields: a quote within a quoted field is doubled, and times are UTC.
@@ -71,7 +72,7 @@ class LandingFolder:
     def _decode(self, lines: DataFrame) -> DataFrame:
         source = self._from_name(unescape_name(F.col("_metadata.file_name")))
         landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-        return decode_lines(lines.select(*source, landed_at, "line"))
+        return decode_lines(lines.select(*source, landed_at, F.col(CSV_HEADER).alias("line")))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import scan_in_order
-from tillstream.schema import EVENT_FIELDS, EVENT_SCHEMA
+from tillstream.schema import CSV_HEADER, EVENT_FIELDS, EVENT_SCHEMA
 from tillstream.sources.files import Location
 from tillstream.sources.landing import FIELD_OPTIONS
 from tillstream.workspace import materialize
@@ -25,7 +25,7 @@ FILE_OPTIONS = FIELD_OPTIONS | {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_HEADER_BYTES = len(",".join(EVENT_FIELDS) + "\n")
+_HEADER_BYTES = len(f"{CSV_HEADER}\n")
 
 
 def publish_events(

@@ -68,7 +68,7 @@ class RestoredLanding(LandingFolder):
 
 
 class FeedReplay:
-    """A recorded feed, played back as a stream of ``micro_batches`` equal parts in order of arrival."""
+    """A feed that was recorded in files, played back in ``micro_batches`` equal parts in order of arrival."""
 
     def __init__(self, feed: DataFrame, folder: str, micro_batches: int = 4):
         self.spark = feed.sparkSession
@@ -78,7 +78,10 @@ class FeedReplay:
         self.tasks_per_batch = max(2, on_all_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
 
         waiting = Location(self.spark, folder) / "waiting"
-        feed.repartitionByRange(self.tasks_per_batch * micro_batches, *FEED_ORDER).write.parquet(waiting.path)
+        # A row's place in the recorded files breaks ties, so that even a flood of exact copies is divided.
+        placed = feed.withColumn("place", F.monotonically_increasing_id())
+        parts = placed.repartitionByRange(self.tasks_per_batch * micro_batches, *FEED_ORDER, "place")
+        parts.drop("place").write.parquet(waiting.path)
         self._waiting = sorted(waiting.glob("part-*"), key=lambda file: int(file.name.split("-")[1]))
         self._inbox = Location(self.spark, folder) / "inbox"
         self._inbox.make_folder()

@@ -48,10 +48,10 @@ def synthetic_events(
 
     events = catalog.sparkSession.range(count).toDF("event_no")
     events = events.withColumn("category_no", draw("product_category", category_count))
-    events = lookup_join(events, categories, ["category_no"], spread_by=["event_no"])
+    events = lookup_join(events, categories, ["category_no"])
     events = events.withColumn("slot_no", draw("slot", F.col("slots")))
     entries = catalog.withColumn("slot_no", slot_no)
-    events = lookup_join(events, entries, ["product_category", "slot_no"], spread_by=["event_no"])
+    events = lookup_join(events, entries, ["product_category", "slot_no"])
 
     elapsed = F.call_function("div", F.col("event_no"), F.lit(events_per_tick)) * micros(tick)
     drawn = {

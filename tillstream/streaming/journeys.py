@@ -1,7 +1,9 @@
 """Following shoppers through a feed: their visits, and the views that led to their purchases."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,8 @@ class ViewPurchasePairs(LiveResult):
         valid = self._valid(feed).where(F.isnotnull("session_id"))
 
         def side(belongs: Column) -> DataFrame:
-            return self._watermarked(valid.where(belongs).select(*look, "event_timestamp", *FEED_ROW)).distinct()
+            events = valid.where(belongs).select(*look, "event_timestamp", *FEED_ROW)
+            return self._watermarked(_thin_out_copies(events)).distinct()
 
         purchases = side(is_purchase()).withColumn("slot", slot).alias("purchase")
         views = side(is_view()).withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("view")
@@ -85,3 +88,13 @@ class ViewPurchasePairs(LiveResult):
             *(f"purchase.{name}" for name in look),
             seconds_between(viewed_at, bought_at).alias("seconds_between"),
         )
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows that lie close together. On a stream, ``distinct`` would shuffle every single copy."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge, rows.schema)

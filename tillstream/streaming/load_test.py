@@ -35,7 +35,7 @@ def delay_until_queryable(stored: DataFrame, metrics: DataFrame) -> DataFrame:
     files = metrics.select("file_name", "started_at", written_at.alias("written_at"))
     delay = micros_between("event_timestamp", "written_at")
     elapsed = seconds_between(F.min("started_at"), F.max("written_at"))
-    return lookup_join(stored, files, ["file_name"], spread_by=["event_id"]).agg(
+    return lookup_join(stored, files, ["file_name"]).agg(
         F.count("*").alias("events"),
         F.count_distinct("started_at").alias("micro_batches"),
         elapsed.alias("elapsed_s"),

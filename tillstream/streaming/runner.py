@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -25,7 +26,10 @@ PROGRESS_SCHEMA = StructType(
         StructField("processed_rows_per_sec", DoubleType()),
     ]
 )
+
+# Spark keeps the last 100 progress reports, far more than can come between two looks.
 POLL_SECONDS = 1
+
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
@@ -72,7 +76,6 @@ def start(
 
 def _spark_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, object]:
     chosen = {
-        "streaming.numRecentProgressUpdates": 1000,
         # Merge a user's events into visits before the shuffle, so that a very busy account overloads no task.
         "streaming.sessionWindow.merge.sessions.in.local.partition": True,
         # Every micro-batch is planned anew, and this step is slow on the long validation filter.
@@ -91,35 +94,52 @@ def _spark_settings(spark: SparkSession, settings: StreamSettings) -> dict[str,
 
 
 def follow(query: StreamingQuery, progress: ParquetTable | None = None, stop: threading.Event | None = None) -> None:
-    """Wait until the stream ends or ``stop`` is set, and leave it stopped. If it fails, raise its error.
+    """Wait until the stream ends, and raise its error if it fails. Once ``stop`` is set, stop it between batches.
 
     The progress report of every micro-batch is logged and, if a table is given, appended to it.
     """
     reported = -1
-
-    def report() -> None:
-        nonlocal reported
-        latest = query.lastProgress
-        if latest is None or latest.batchId <= reported:
-            return
-        # An idle stream also reports, under the number of the batch it is waiting for.
-        done = [each for each in query.recentProgress if each.batchId > reported and "addBatch" in each.durationMs]
-        rows = [(each.batchId, each.numInputRows, float(each.processedRowsPerSecond)) for each in done]
-        for row in rows:
-            logging.getLogger("StreamProgress").info(PROGRESS_MESSAGE, *row)
-            reported = row[0]
-        if progress and rows:
-            named = [dict(zip(PROGRESS_SCHEMA.names, (str(query.runId), *row))) for row in rows]
-            progress.append(progress.spark.createDataFrame(pa.Table.from_pylist(named)).coalesce(1))
-
     try:
         if progress:
             progress.create(PROGRESS_SCHEMA)
-        while not query.awaitTermination(POLL_SECONDS) and not (stop and stop.is_set()):
-            report()
+        while not query.awaitTermination(POLL_SECONDS):
+            reported = _report_progress(query, reported, progress)
+            if stop and stop.is_set():
+                stop_between_batches(query)
     finally:
         query.stop()
-        report()
+        _report_progress(query, reported, progress)
+
+
+def stop_between_batches(query: StreamingQuery, patience_s: float = 60.0) -> None:
+    """Let the running micro-batch finish, then stop. One that takes too long is redone by the next run."""
+    deadline, finished = time.monotonic() + patience_s, _last_report_time(query)
+    while query.status["isTriggerActive"] and _last_report_time(query) == finished and time.monotonic() < deadline:
+        time.sleep(0.005)
+    query.stop()
+
+
+def _last_report_time(query: StreamingQuery) -> str | None:
+    latest = query.lastProgress
+    return latest.timestamp if latest else None
+
+
+def _report_progress(query: StreamingQuery, reported: int, table: ParquetTable | None) -> int:
+    """Report the micro-batches that have finished since number ``reported``, and return the last one's number."""
+    latest = query.lastProgress
+    # An idle stream also reports, under the number of the batch it is waiting for.
+    if latest is None or latest.batchId - ("addBatch" not in latest.durationMs) <= reported:
+        return reported
+    rows = [
+        (str(query.runId), each.batchId, each.numInputRows, float(each.processedRowsPerSecond))
+        for each in query.recentProgress
+        if each.batchId > reported and "addBatch" in each.durationMs
+    ]
+    for _, reported, input_rows, rate in rows:
+        logging.getLogger("StreamProgress").info(PROGRESS_MESSAGE, reported, input_rows, rate)
+    if table and rows:
+        table.append(table.spark.createDataFrame(pa.table(list(zip(*rows)), names=PROGRESS_SCHEMA.names)).coalesce(1))
+    return reported
 
 
 def saved_state(spark: SparkSession, checkpoint: str, value_names: Sequence[str]) -> DataFrame:
