@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import plan_of, rows
 from tillstream.operators.quantiles import nearest_rank, values_at_ranks
-from tillstream.operators.skew import lookup_join, scan_in_order
+from tillstream.operators.skew import count_up, lookup_join, scan_in_order
 from tillstream.session import scoped_settings
 
 ROWS = 6000
@@ -70,6 +70,12 @@ def test_scan_in_order_equals_a_plain_window(spark, hot_key, keys):
     assert largest_task(scanned) < ROWS / 2
 
 
+def test_a_long_count_is_shared_among_tasks(spark):
+    counted = count_up(spark.range(3).selectExpr("id * id * 250 as last"), F.col("last"), "number", step=7)
+    assert sorted(rows(counted)) == [(last, number) for last in (250, 1000) for number in range(1, last + 1)]
+    assert largest_task(counted) < 500
+
+
 def test_ranks_are_exact_across_bins_ties_and_signs(spark):
     draw, groups = random.Random(3), defaultdict(list)
     for _ in range(2000):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_purchase, is_view
-from tillstream.operators.skew import lookup_join, scan_in_order
+from tillstream.operators.skew import count_up, lookup_join, scan_in_order
 from tillstream.workspace import materialize
 
 WHOLE_SHOP = "shop"
@@ -37,13 +37,13 @@ def recommend(history: DataFrame, places: int = 10, smoothing: float = 15.0) ->
             in_category.alias("per_pick"),
         )
     )
-    wanted = (
+    interests = (
         lookup_join(seen, products, ["product_id"])
         .select("user_id", shelves)
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("picks"))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("picks") + places)))
     )
+    wanted = count_up(materialize(interests), F.col("picks") + places, "position")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         lookup_join(wanted, ranking, ["shelf", "position"])

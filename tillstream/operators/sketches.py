@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import as_seconds, event_date
 from tillstream.operators.latency import with_latency
-from tillstream.operators.skew import lookup_join, scan_in_order
+from tillstream.operators.skew import count_up, lookup_join, scan_in_order
 from tillstream.session import parallelism
 from tillstream.workspace import materialize
 
@@ -94,11 +94,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("users"))
     )
     numbered = scan_in_order(sketches, keys=[], order=["product_category"])
-    cells = (
-        numbered.where(F.col("position") > 1)
-        .select(F.col("position").alias("b"), F.explode(F.sequence(F.lit(1), F.col("position") - 1)).alias("a"))
-        .repartition(parallelism(events.sparkSession), "a", "b")
-    )
+    cells = count_up(numbered.select(F.col("position").alias("b")), F.col("b") - 1, "a")
     for side in ("a", "b"):
         audience = numbered.toDF(f"category_{side}", f"users_{side}", side)
         cells = lookup_join(cells, audience, [side])

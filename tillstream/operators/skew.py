@@ -8,8 +8,10 @@ first if it is costly or not repeatable.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 from pyspark.sql.window import WindowSpec
 
 from tillstream.session import fits_broadcast, parallelism
@@ -17,6 +19,8 @@ from tillstream.session import fits_broadcast, parallelism
 PIECES_PER_TASK = 2
 SAMPLED_ROWS_PER_PIECE = 50
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows for each key.
@@ -29,7 +33,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = _hot_groups(rows, keys)
-    if hot is None:
+    if not hot:
         return rows.join(table, keys, how)
 
     def dealt(side: DataFrame, piece: Column) -> DataFrame:
@@ -54,69 +58,92 @@ def scan_in_order(
     """
     columns = rows.columns
     key = F.struct(*keys) if keys else F.lit(True)
-    rows = rows.withColumns({"_key": key, "_order": F.struct(*order), **previous})
-    cuts = F.filter(
-        F.sort_array(F.collect_list("_order")), lambda _, index: (index + 1) % SAMPLED_ROWS_PER_PIECE == 0
-    )
-    hot = _hot_groups(rows, ["_key"], cuts.alias("_cuts"))
-    if hot is None:
-        group = Window.partitionBy(*(keys or ["_key"])).orderBy(*order)
-        return rows.select(
+    terms = [F.xxhash64(key), *(F.col(term) if isinstance(term, str) else term for term in order)]
+    sort_key = F.struct(*(term.alias(f"by_{index}") for index, term in enumerate(terms)))
+    rows = rows.withColumns({"_key": key, "_order": sort_key, **previous})
+
+    def scanned(window: WindowSpec) -> dict[str, Column]:
+        window = window.orderBy(*order)
+        latest = {name: _latest_before(name, window) for name in previous}
+        return {"position": F.row_number().over(window).cast("long"), **latest}
+
+    hot = _hot_groups(rows, ["_key"], _sampled_cuts().alias("cuts"))
+    if not hot:
+        whole_groups = Window.partitionBy(*(keys or ["_key"]))
+        return rows.withColumns(scanned(whole_groups)).select(*columns, "position", *previous)
+
+    piece = F.when(F.isnotnull("_pieces"), _cuts_passed(hot, rows.schema["_order"].dataType))
+    rows = _mark_hot(rows, ["_key"], hot).withColumn("_piece", piece)
+    carried = _carried_into_pieces(rows.where(F.isnotnull("_pieces")), list(previous))
+    return (
+        rows.withColumns(scanned(Window.partitionBy(*keys, "_piece")))
+        .withColumn("_key", key)
+        .join(F.broadcast(carried), ["_key", "_piece"], "left")
+        .select(
             *columns,
-            F.row_number().over(group).cast("long").alias("position"),
-            *(_latest_before(name, group).alias(name) for name in previous),
+            (F.col("position") + F.coalesce("_rows_before", F.lit(0))).alias("position"),
+            *(F.coalesce(name, f"_carried_{name}").alias(name) for name in previous),
         )
-
-    rows = _mark_hot(rows, ["_key"], hot).withColumn("_piece", _cuts_passed(rows)).drop("_cuts", "_pieces")
-    piece = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    scanned = rows.withColumns(
-        {"position": F.row_number().over(piece), **{name: _latest_before(name, piece) for name in previous}}
-    )
-    carried = _carried_into_pieces(rows.where(F.isnotnull("_piece")), list(previous))
-    return scanned.withColumn("_key", key).join(F.broadcast(carried), ["_key", "_piece"], "left").select(
-        *columns,
-        (F.col("position") + F.coalesce("_rows_before", F.lit(0))).alias("position"),
-        *(F.coalesce(name, f"_carried_{name}").alias(name) for name in previous),
     )
 
 
+def count_up(rows: DataFrame, last: Column, name: str, step: int = 10_000) -> DataFrame:
+    """Repeat each row with ``name`` running from 1 to ``last``. A long run is shared out in steps among tasks."""
+    starts = rows.where(last >= 1).withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(step))))
+    spread = starts.repartition(parallelism(rows.sparkSession), *starts.columns)
+    return spread.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + step - 1, last))))
+
+
 def _piece_budget(rows: DataFrame) -> int:
     return PIECES_PER_TASK * parallelism(rows.sparkSession)
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame | None:
-    """The hashed keys that fill two or more pieces, with ``measures`` taken on their sampled rows.
+def _hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> list[Row]:
+    """Each ``group`` (hashed keys) that fills two or more ``pieces``, with ``measures`` of its sampled rows.
 
-    The sample, and with it the result, grows with the session's parallelism and not with the data. Keys
-    with equal hashes share their cuts, which is harmless: any group may be cut anywhere.
+    The sample, and with it the result, grows with the session's parallelism and not with the data. Fetching
+    the result pins it, so that every use, and every retried task, cuts in the same places. Keys with equal
+    hashes share their cuts, which is harmless: any group may be cut anywhere.
     """
     total = rows.count()
     if total < 2 * SAMPLED_ROWS_PER_PIECE:
-        return None
-    hot = (
+        return []
+    return sorted(
         rows.sample(min(1.0, _piece_budget(rows) * SAMPLED_ROWS_PER_PIECE / total), seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_group"))
-        .agg(F.floor(F.count("*") / SAMPLED_ROWS_PER_PIECE).alias("_pieces"), *measures)
-        .where(F.col("_pieces") >= 2)
+        .groupBy(F.xxhash64(*keys).alias("group"))
+        .agg(F.floor(F.count("*") / SAMPLED_ROWS_PER_PIECE).alias("pieces"), *measures)
+        .where(F.col("pieces") >= 2)
+        .collect()
     )
-    # Fetching the result pins it, so that every use, and every retried task, cuts in the same places.
-    pinned = hot.toArrow()
-    return rows.sparkSession.createDataFrame(pinned, hot.schema) if pinned.num_rows else None
 
 
-def _mark_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    return rows.withColumn("_group", F.xxhash64(*keys)).join(F.broadcast(hot), "_group", "left").drop("_group")
+def _mark_hot(rows: DataFrame, keys: Sequence[str], hot: list[Row]) -> DataFrame:
+    """Add the number of ``_pieces`` of each row's group, null unless it is hot."""
+    groups = pa.table({"_group": [each.group for each in hot], "_pieces": [each.pieces for each in hot]})
+    marks = F.broadcast(rows.sparkSession.createDataFrame(groups))
+    return rows.withColumn("_group", F.xxhash64(*keys)).join(marks, "_group", "left").drop("_group")
+
+
+def _sampled_cuts() -> Column:
+    """The values of ``_order`` that divide a group's sampled rows into pieces, as JSON."""
+    rising = F.sort_array(F.collect_list("_order"))
+    cuts = F.filter(rising, lambda _, index: (index + 1) % SAMPLED_ROWS_PER_PIECE == 0)
+    return F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_TIMES))
 
 
-def _cuts_passed(rows: DataFrame) -> Column:
-    """Binary search for the number of ``_cuts`` that lie before a row's ``_order``; null without cuts."""
+def _cuts_passed(hot: list[Row], order_type: DataType) -> Column:
+    """Binary search for the number of cuts that lie before a row's ``_order``.
+
+    All cuts form one constant array. Joined to the rows instead, they would be copied into each.
+    """
+    listed = [cut for group in hot for cut in group.cuts]
+    cuts = F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(order_type), _EXACT_TIMES)
 
     def advance(passed: Column, stride: Column) -> Column:
-        beyond = F.get("_cuts", passed + stride - 1) < F.col("_order")
-        return F.when(beyond, passed + stride).otherwise(passed)
+        return F.when(F.get(cuts, passed + stride - 1) < F.col("_order"), passed + stride).otherwise(passed)
 
-    strides = [2**power for power in range(_piece_budget(rows).bit_length(), -1, -1)]
-    return F.when(F.isnotnull("_cuts"), F.aggregate(F.lit(strides), F.lit(0), advance))
+    strides = [2**power for power in reversed(range(len(listed).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def _carried_into_pieces(hot_rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -47,7 +47,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings that have no per-operation option, and put the caller's back afterwards."""
+    """Apply SQL settings that have no per-operation option, and put the caller's back afterwards.
+
+    They hold for the whole session meanwhile, so jobs that run side by side should each use ``newSession()``.
+    """
     previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -126,20 +126,20 @@ def _last_report_time(query: StreamingQuery) -> str | None:
 
 def _report_progress(query: StreamingQuery, reported: int, table: ParquetTable | None) -> int:
     """Report the micro-batches that have finished since number ``reported``, and return the last one's number."""
+    # An idle stream also reports, under the number of the batch that it is waiting for.
     latest = query.lastProgress
-    # An idle stream also reports, under the number of the batch it is waiting for.
-    if latest is None or latest.batchId - ("addBatch" not in latest.durationMs) <= reported:
+    if latest is None or latest.batchId <= (reported if "addBatch" in latest.durationMs else reported + 1):
         return reported
     rows = [
         (str(query.runId), each.batchId, each.numInputRows, float(each.processedRowsPerSecond))
         for each in query.recentProgress
         if each.batchId > reported and "addBatch" in each.durationMs
     ]
-    for _, reported, input_rows, rate in rows:
-        logging.getLogger("StreamProgress").info(PROGRESS_MESSAGE, reported, input_rows, rate)
+    for _, *figures in rows:
+        logging.getLogger("StreamProgress").info(PROGRESS_MESSAGE, *figures)
     if table and rows:
         table.append(table.spark.createDataFrame(pa.table(list(zip(*rows)), names=PROGRESS_SCHEMA.names)).coalesce(1))
-    return reported
+    return max((batch_no for _, batch_no, _, _ in rows), default=reported)
 
 
 def saved_state(spark: SparkSession, checkpoint: str, value_names: Sequence[str]) -> DataFrame:
