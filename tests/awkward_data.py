@@ -19,10 +19,10 @@ TICK = timedelta(microseconds=1)
 DAY = timedelta(days=1)
 
 # The last two are in opposite order by code point and by UTF-16 unit.
-PRODUCTS = ["P1", "P2", "P3", "P4", "P5", "p1", "P1 ", "", "～", "\U0001f33f"]
+PRODUCTS = ["P1", "P2", "P3", "P4", "P5", "p1", "P1 ", "", "\uff5e", "\U0001f33f"]
 USERS = ["user_1", "user_2", "user-7", "user", "USER_7", "probe_user_7", " ", "user\U0001f33f", "u" * 50]
 NAMES = ["Lamp", "Rake", 'Pot 12", boxed', " Lamp ", "back\\slash\\", '"', "#1", "", "\U0001f33f" * 200, None]
-CATEGORIES = ["Home", "Cycling", "cycling", "Café", "Café", "Bags, Cases", "", None]
+CATEGORIES = ["Home", "Cycling", "cycling", "Caf\u00e9", "Cafe\u0301", "Bags, Cases", "", None]
 PRICES = [Decimal(text) for text in ("20.00", "20.00", "0.00", "0.01", "7.35", "99999999.99")] + [None]
 FAULTS = [
     {"user_id": ""},
@@ -135,7 +135,7 @@ def _files(draw: random.Random) -> list[dict]:
     faults = FAULTS + NULLS + [{"price": text} for text in prices] + [{"event_timestamp": text} for text in times]
 
     def content(arrived_at: datetime, records: int) -> str:
-        lines = [draw.choice([HEADER] * 4 + ["﻿" + HEADER, " " + HEADER, "  \n" + HEADER, HEADER + ",", ""])]
+        lines = [draw.choice([HEADER] * 4 + ["\ufeff" + HEADER, " " + HEADER, "  \n" + HEADER, HEADER + ",", ""])]
         for _ in range(records):
             line = csv_line(_event(draw, arrived_at - _age(draw), faults))
             lines.append(draw.choice([line] * 20 + [line + ",spare", line.rpartition(",")[0], "", "  ", HEADER, "a;b"]))
@@ -143,7 +143,7 @@ def _files(draw: random.Random) -> list[dict]:
         return ending.join(lines) + draw.choice([ending, ""])
 
     names = [f"events_20250303_000000_{number}.csv" for number in range(14)]
-    names += ["_hidden.csv", ".dot.csv", "a b+c%41~é.csv", "x:y[1]*.csv", "../up.csv", "k=v.csv"]
+    names += ["_hidden.csv", ".dot.csv", "a b+c%41~\u00e9.csv", "x:y[1]*.csv", "../up.csv", "k=v.csv"]
     names += ["events_20250303_000000_1.csv.tmp", "UPPER.CSV", "notes.txt"]
     files = []
     for number, name in enumerate(names):

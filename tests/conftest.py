@@ -1,5 +1,7 @@
 import os
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,6 +29,14 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def hadoop_only(spark: SparkSession, tmp_path: Path) -> str:
+    """The address of ``tmp_path`` on a file system that, like HDFS, Python's file functions cannot open."""
+    name = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./shared", tmp_path.as_uri())
+    return f"viewfs://{name}/shared"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

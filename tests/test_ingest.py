@@ -8,15 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import NOON, column, event, land, rows, stored, table
+from tests.building import HEADER, NOON, column, csv_line, event, land, rows, stored, table
 from tillstream.operators import logs
 from tillstream.operators.throughput import run_report
 from tillstream.plans.ingest import stream_progress
 from tillstream.plans.inputs import archived_files
-from tillstream.schema import FILE_NAME
+from tillstream.schema import EVENT_FIELDS, FILE_NAME
 from tillstream.sources.database import Database, DatabaseEventTable
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.landing import LandingFolder
+from tillstream.sources.landing_export import publish_events, read_published
+from tillstream.sources.replay import RestoredLanding
 from tillstream.streaming.drills import CrashOnce
 from tillstream.streaming.ingest import IngestJob, IngestSettings, Overlong, batch_timings
 from tillstream.streaming.load_test import delay_until_queryable, run_under_load
@@ -177,6 +179,17 @@ def test_files_that_land_while_the_stream_runs_become_queryable(spark, events, m
     assert 0 < report.min_delay_s <= report.avg_delay_s <= report.max_delay_s < 120
 
 
+def test_restore_ingest_and_export_on_a_file_system_that_is_not_mounted(spark, hadoop_only):
+    file = {"file_name": "a b.csv", "landed_at": NOON, "arrived_at": NOON, "content": f"{HEADER}\n{csv_line(event())}"}
+    landing, events = RestoredLanding(spark, f"{hadoop_only}/in"), EventTable(spark, f"{hadoop_only}/events").create()
+    assert landing.restore(table(spark, "landing_files", [file, file | {"file_name": "c.csv", "content": ""}])) == 2
+    assert rows(landing.read(), "file_name", "landed_at") == [("a b.csv", NOON)]
+    folders = {"checkpoint": f"{hadoop_only}/progress", "side_tables": f"{hadoop_only}/side"}
+    IngestJob(landing, events, IngestSettings(**folders, trigger_interval=None, clock="arrived_at")).run()
+    assert publish_events(events.read(), f"{hadoop_only}/out") == 1
+    assert rows(read_published(spark, f"{hadoop_only}/out"), *EVENT_FIELDS) == [tuple(event().values())]
+
+
 def test_progress_respects_the_file_limit_and_the_order_of_landing(spark, awkward):
     files = archived_files(spark, awkward).where(F.col("file_name").endswith(".csv"))
     batches = (

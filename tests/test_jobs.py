@@ -44,6 +44,19 @@ def test_insert_absent_takes_the_first_valid_row_of_unknown_keys(spark, holding)
     assert outcomes == ["already_stored", "invalid", "inserted", "repeat", "no_key", "inserted"]
 
 
+def test_the_search_for_keys_can_be_confined_to_the_offered_dates(spark, holding):
+    table = holding(event(event_key="today"), event(event_key="used before", event_timestamp=at(days=-9)))
+    offered = validate_feed(feed(spark, event(event_key="today"), event(event_key="used before")))
+    assert [merge.insert_absent(table, offered, same_dates_only=confined) for confined in (False, True)] == [0, 1]
+
+
+def test_a_delivery_too_large_to_broadcast_is_merged_alike(spark, holding, no_broadcast, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
+    table = holding(event(event_key="k1"))
+    merge.insert_absent(table, validate_feed(feed(spark, event(), event(), event(event_key="k2"))))
+    assert column(table.read(), "event_key") == ["k1", "k2"]
+
+
 def test_upsert_keeps_ids_moves_dates_and_leaves_other_dates_alone(spark, holding):
     earlier = at(hours=-1)
     table = holding(

@@ -4,13 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, duckdb_over
 from tillstream.plans.index import all_plans, stated_sql
 
 PLANS = all_plans()
 STATED = [name for name, plan in PLANS.items() if stated_sql(plan)]
 
-# Columns that may differ from run to run. The tests of the jobs themselves check the laws that they obey.
+# Columns that may differ from run to run, and so can only be held to laws.
 OPEN_COLUMNS = {
     "stream_ingest_to_table": ("event_id",),
     "stream_ingest_to_database": ("event_id",),
@@ -25,6 +25,36 @@ OPEN_COLUMNS = {
     "stream_event_summary": ("unique_users",),
 }
 
+UNIQUE_IDS = "SELECT count(DISTINCT event_id) = count(*)"
+LAWS = {
+    "stream_ingest_to_table": f"{UNIQUE_IDS} FROM result",
+    "stream_ingest_to_database": f"{UNIQUE_IDS} FROM result",
+    "stream_idempotent_sink": f"{UNIQUE_IDS} FROM result",
+    "event_table_setup": f"{UNIQUE_IDS} AND min(event_id) > (SELECT max(event_id) FROM user_events) FROM result",
+    "stream_keyed_ingest": f"""
+        {UNIQUE_IDS} AND min(event_id) FILTER (is_new) > max(old_id) AND bool_and(event_id = old_id)
+        FROM result LEFT JOIN (SELECT event_key, event_id AS old_id FROM keyed_events) USING (event_key)
+    """,
+    "event_table_append": f"""
+        {UNIQUE_IDS} AND list(append_no ORDER BY event_id) = list(append_no ORDER BY append_no)
+            AND bool_and(event_id IN (SELECT event_id FROM user_events)) FILTER (append_no = 0)
+        FROM result
+    """,
+    "stream_batch_metrics": """
+        SELECT count(*) = count(DISTINCT micro_batch_id) AND count(*) > 1
+            AND bool_and(abs(records_per_sec - records * 1000 / processing_time_ms) < 0.00501)
+        FROM (SELECT micro_batch_id, processing_time_ms, records_per_sec, sum(record_count) AS records
+              FROM result GROUP BY ALL)
+    """,
+    "csv_landing_export": r"""
+        SELECT max(records) <= 10000 AND list(number ORDER BY number) = generate_series(1, count(*))
+        FROM (SELECT regexp_extract(file_name, '^events_\d{8}_\d{6}_(\d+)\.csv$', 1)::BIGINT AS number,
+                  count(*) AS records
+              FROM result GROUP BY file_name)
+    """,
+    "event_table_compaction": "SELECT bool_and(files_after = 1) AND max(files_before) > 1 FROM result",
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward, small_data):
@@ -37,7 +67,11 @@ def comparisons(request, spark, awkward, small_data):
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
             data_dir = awkward
         plan = PLANS[name]
-        assert_matches_sql(plan(session, data_dir), data_dir, stated_sql(plan), OPEN_COLUMNS.get(name, ()))
+        result, database = plan(session, data_dir).toArrow(), duckdb_over(data_dir)
+        stated = result.drop_columns(list(OPEN_COLUMNS.get(name, ())))
+        assert_same_table(stated, database.sql(stated_sql(plan)).to_arrow_table())
+        database.register("result", result)
+        assert database.sql(LAWS.get(name, "SELECT true")).fetchall() == [(True,)]
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)

@@ -3,25 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import event_date
 from tillstream.functions.rules import DEFAULT_RULES
 from tillstream.operators.dedup import first_per_key, last_per_key
 from tillstream.operators.skew import lookup_join
 from tillstream.operators.validation import stamp
 from tillstream.schema import EVENT_FIELDS, FEED_ORDER, FEED_ROW
-from tillstream.session import fits_broadcast
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.tables import MicroBatch, dates_of, on_dates
 from tillstream.workspace import materialize
 
+# A delivery of up to this many rows is broadcast as 8-byte hashes, which spares the table's keys a shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
 
-def insert_absent(table: EventTable, valid: DataFrame, batch: MicroBatch | None = None) -> int:
-    """Store the first of the ``valid`` rows of each key that the table lacks, and return their number."""
+
+def insert_absent(
+    table: EventTable, valid: DataFrame, batch: MicroBatch | None = None, same_dates_only: bool = False
+) -> int:
+    """Store the first of the ``valid`` rows of each key that the table lacks, and return their number.
+
+    That takes a scan of the table's whole key column. If producers never use a key again for an event on
+    another date, set ``same_dates_only``: then only the dates that are offered are searched.
+    """
     state = table.state()
-    stored = table.read(state).select("event_key")
-    offered = valid.select("event_key")
-    if fits_broadcast(offered):
-        # A small delivery is carried to the table, whose keys then need no shuffle.
-        stored = stored.join(F.broadcast(offered), "event_key", "left_semi")
+    stored = table.read(state)
+    if same_dates_only:
+        stored = stored.where(on_dates(dates_of(valid.select(event_date()))))
+    if valid.count() <= MAX_BROADCAST_KEYS:
+        hashed = F.xxhash64("event_key").alias("hashed")
+        stored = stored.select("event_key", hashed).join(F.broadcast(valid.select(hashed)), "hashed", "left_semi")
     absent = first_per_key(valid).join(stored, "event_key", "left_anti")
     return table.append(stamp(absent, "arrived_at"), batch, based_on=state)
 

@@ -75,7 +75,9 @@ class EventTable(DatedTable):
         # Task t of at most n hands out the ids t, t + n, t + 2n and so on, so tasks need not coordinate.
         # It happens after the last shuffle: a task that is retried replaces all of its own output.
         row_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-        new_id = F.expr(f"{state.last_id + 1} + ({row_in_task}) * {MAX_WRITE_TASKS} + spark_partition_id()")
+        # As a plain number, the first id would be compiled in, and each load would need its code compiled anew.
+        first_id = f"get(array({state.last_id + 1}L), least(spark_partition_id(), 0))"
+        new_id = F.expr(f"{first_id} + ({row_in_task}) * {MAX_WRITE_TASKS} + spark_partition_id()")
         return (
             super()
             ._arrange(rows.withColumn("event_date", event_date()), state)

@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
 
-import pyarrow.fs
 from pyspark.sql import SparkSession
 
 from tillstream.session import scoped_settings
@@ -89,18 +88,15 @@ class Location:
         finally:
             self._filesystem.delete(folder._hadoop_path, True)
 
-    def for_tasks(self) -> tuple[pyarrow.fs.FileSystem, str]:
-        """This location as a file system and a path that can be sent to Python tasks."""
-        return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", self._uri().toASCIIString()))
-
-    def is_mounted(self) -> bool:
-        """Whether this is a local or network-mounted path, as opposed to one on HDFS or the like."""
-        return self._filesystem.getUri().getScheme() == "file"
+    def mounted_path(self) -> str | None:
+        """The path for Python's own file functions; None on HDFS and the like, which only Hadoop can reach."""
+        uri = self._uri()
+        return uri.getPath() if uri.getScheme() == "file" else None
 
     def reading_many_files(self) -> AbstractContextManager[None]:
         """Tune the session for many small files from here. By default Spark starts a task for each path it lists."""
         settings = {f"{_DISCOVERY}.parallelism": self.spark.sparkContext.defaultParallelism}
-        if self.is_mounted():
+        if self.mounted_path():
             # Opening a file is cheap here, while a listing task would start a process for each.
             settings = {f"{_DISCOVERY}.threshold": 2**31 - 1, "spark.sql.files.openCostInBytes": "16k"}
         return scoped_settings(self.spark, settings)

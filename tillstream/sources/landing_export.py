@@ -2,11 +2,12 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from tillstream.workspace import materialize
 
 log = logging.getLogger("export")
 
+Result = TypeVar("Result")
+
 FILE_OPTIONS = FIELD_OPTIONS | {
     "header": "true",
     "lineSep": "\n",
@@ -34,23 +37,24 @@ def publish_events(
     """Write the nine fields of ``events`` as ``events_<date>_<time>_<n>.csv`` and return the number of files.
 
     Spark writes all files into a hidden subfolder, and each is then renamed into place, so a reader sees it
-    complete or not at all. A write that fails is discarded and tried again. Times lose their fractions of a
-    second, and empty text reads back as null.
+    complete or not at all. Either step is tried again if it fails, and nothing of a failed write is published.
+    Times lose their fractions of a second, and empty text reads back as null.
     """
-    landing = Location(events.sparkSession, folder)
-    writer = events.select(*EVENT_FIELDS).write.options(**FILE_OPTIONS, maxRecordsPerFile=rows_per_file)
-    while True:
-        with landing.staging() as staging:
+
+    def retried(step: Callable[[], Result]) -> Result:
+        for attempts_left in range(attempts - 1, 0, -1):
             try:
-                writer.csv(staging.path, mode="append")
+                return step()
             except Exception:
-                attempts -= 1
-                if attempts <= 0:
-                    raise
-                log.exception("Export to %s failed; %d more attempts", folder, attempts)
-            else:
-                return _move_into_place(staging, landing)
-        time.sleep(retry_delay_s)
+                log.exception("Export to %s failed; %d more attempts", folder, attempts_left)
+                time.sleep(retry_delay_s)
+        return step()
+
+    landing = Location(events.sparkSession, folder)
+    with landing.staging() as staging:
+        written = retried(lambda: _write_files(events, staging, rows_per_file))
+        moves = _choose_names(written, landing)
+        return retried(lambda: _move_files(moves, written, landing))
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,30 +63,45 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(str(folder)).select("_metadata.file_name", *EVENT_FIELDS)
 
 
-def _move_into_place(staging: Location, landing: Location) -> int:
-    """Number the staged files and rename them in parallel."""
-    spark = staging.spark
-    staged = (
-        spark.read.format("binaryFile")
-        .load(staging.path)
-        .where(F.col("length") > _HEADER_BYTES)
-        .select("_metadata.file_name")
-    )
-    # The numbers are fixed before anything moves, so that a retried task picks the same names.
-    numbered = materialize(scan_in_order(staged, keys=[], order=["file_name"]))
-    filesystem, target_dir = landing.for_tasks()
-    source_dir, prefix = f"{target_dir}/{staging.name}", _unused_prefix(landing)
+def _write_files(events: DataFrame, parent: Location, rows_per_file: int) -> Location:
+    """Write the files into a subfolder of ``parent`` that exists only if all of them were written."""
+    with parent.staging() as attempt:
+        writer = events.select(*EVENT_FIELDS).write.options(**FILE_OPTIONS, maxRecordsPerFile=rows_per_file)
+        writer.csv(attempt.path, mode="append")
+        attempt.move_to(parent / "written")
+    return parent / "written"
+
+
+def _choose_names(written: Location, landing: Location) -> DataFrame:
+    """Each written ``file_name`` with its final ``name``, fixed before anything moves so that retries agree."""
+    with written.reading_many_files():
+        files = written.spark.read.format("binaryFile").load(written.path)
+    with_events = files.where(F.col("length") > _HEADER_BYTES).select("_metadata.file_name")
+    name = F.concat(F.lit(f"{_unused_prefix(landing)}_"), F.col("position").cast("string"), F.lit(".csv"))
+    return materialize(scan_in_order(with_events, keys=[], order=["file_name"]).select("file_name", name.alias("name")))
+
+
+def _move_files(moves: DataFrame, written: Location, landing: Location) -> int:
+    """Rename the files that are not in place yet, and return the number of all."""
+    source_dir, target_dir = written.mounted_path(), landing.mounted_path()
+    if not target_dir:
+        # As in Spark's own job commit, only names pass through this process.
+        for source, target in moves.toLocalIterator():
+            if (written / source).exists():
+                (written / source).move_to(landing / target)
+        return moves.count()
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.to_pylist():
-                target = f"{target_dir}/{prefix}_{file['position']}.csv"
-                if filesystem.get_file_info(target).type == FileType.NotFound:
-                    filesystem.move(f"{source_dir}/{file['file_name']}", target)
+            for source, target in zip(*batch.to_pydict().values()):
+                if not Path(target_dir, target).exists():
+                    Path(source_dir, source).rename(Path(target_dir, target))
+                elif Path(source_dir, source).exists():
+                    raise FileExistsError(f"Another export has taken the name {target}")
             yield batch
 
-    tasks = spark.sparkContext.defaultParallelism
-    return numbered.repartition(tasks, "position").mapInArrow(rename, numbered.schema).count()
+    tasks = landing.spark.sparkContext.defaultParallelism
+    return moves.repartition(tasks, "name").mapInArrow(rename, moves.schema).count()
 
 
 def _unused_prefix(landing: Location) -> str:

@@ -5,6 +5,7 @@ import os
 import time
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,34 +32,39 @@ class RestoredLanding(LandingFolder):
     def restore(self, archive: DataFrame) -> int:
         """Write the archived files, each complete or not at all, and return how many of them are ``*.csv``."""
         self.folder.make_folder()
-        filesystem, directory = self.folder.for_tasks()
-        is_mounted = self.folder.is_mounted()
         # Escaping the name keeps a slash in it from leading out of the folder.
         escaped = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
         files = archive.select(
             F.concat_ws("~", F.unix_micros("arrived_at"), escaped).alias("name"),
             F.unix_millis("landed_at").alias("landed_ms"),
-            F.col("content").cast("binary"),
+            "content",
         )
+        directory = self.folder.mounted_path()
+        written = self._write_directly(files, directory) if directory else self._write_through_hadoop(files)
+        return written.where(F.col("name").endswith(".csv")).count()
 
+    def _write_directly(self, files: DataFrame, directory: str) -> DataFrame:
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            unfinished = f"{directory}/.{uuid.uuid4().hex}.tmp"
+            unfinished = Path(directory, f".{uuid.uuid4().hex}.tmp")
             for batch in batches:
                 for name, landed_ms, content in zip(*batch.columns):
-                    with filesystem.open_output_stream(unfinished) as stream:
-                        stream.write(content.as_buffer())
-                    if is_mounted:
-                        os.utime(unfinished, ns=(landed_ms.as_py() * 1_000_000,) * 2)
-                    filesystem.move(unfinished, f"{directory}/{name.as_py()}")
+                    unfinished.write_bytes(content.as_buffer())
+                    os.utime(unfinished, ns=(landed_ms.as_py() * 1_000_000,) * 2)
+                    unfinished.replace(Path(directory, name.as_py()))
                 yield batch.select(["name"])
 
-        spread = files.repartition(self.spark.sparkContext.defaultParallelism, "name")
-        published = spread.mapInArrow(write, "name string").where(F.col("name").endswith(".csv")).count()
-        if not is_mounted:
-            # Arrow cannot set the time of a remote file, and a stream takes its order from it.
-            for name, landed_ms in files.select("name", "landed_ms").toLocalIterator():
-                (self.folder / name).set_modified(landed_ms)
-        return published
+        return files.mapInArrow(write, "name string")
+
+    def _write_through_hadoop(self, files: DataFrame) -> DataFrame:
+        """Let Spark write each content, plus a line break, into a folder of its own, then rename the files."""
+        files = files.withColumn("slot", F.sha2("name", 256))
+        with self.folder.staging() as staging:
+            files.select("slot", "content").write.partitionBy("slot").mode("append").text(staging.path)
+            for slot, name, landed_ms in files.select("slot", "name", "landed_ms").toLocalIterator():
+                file = staging.last(f"slot={slot}/part-*")
+                file.set_modified(landed_ms)
+                file.move_to(self.folder / name)
+        return files
 
     def _from_name(self, name: Column) -> list[Column]:
         return [

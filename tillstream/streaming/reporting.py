@@ -41,4 +41,5 @@ def reporting_failure(batch: MicroBatch, records: int) -> Iterator[None]:
     except Exception as error:
         reason = str(error).strip().partition("\n")[0]
         log.error(FAILURE_MESSAGE, batch.batch_no, reason)
+        log.error("Batch %d had %d rows; a restart will redo it", batch.batch_no, records)
         raise BatchWriteError(f"Write of batch {batch.batch_no} with {records} rows failed: {reason}") from error

@@ -86,7 +86,7 @@ def _spark_settings(spark: SparkSession, settings: StreamSettings) -> dict[str,
     if settings.state_on_disk:
         chosen["streaming.stateStore.providerClass"] = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
         chosen["streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = True
-    if Location(spark, settings.checkpoint).is_mounted():
+    if Location(spark, settings.checkpoint).mounted_path():
         # The default manager ends in the same rename here, but starts several processes for each file first.
         manager = f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         chosen["streaming.checkpointFileManagerClass"] = manager
