@@ -20,7 +20,7 @@ from tillstream.sources.landing import LandingFolder
 from tillstream.sources.landing_export import publish_events, read_published
 from tillstream.sources.replay import RestoredLanding
 from tillstream.streaming.drills import CrashOnce
-from tillstream.streaming.ingest import IngestJob, IngestSettings, Overlong, batch_timings
+from tillstream.streaming.ingest import IngestJob, IngestSettings, Overlong
 from tillstream.streaming.load_test import delay_until_queryable, run_under_load
 from tillstream.streaming.reporting import line_formatter
 from tillstream.streaming.runner import POLL_SECONDS
@@ -57,6 +57,7 @@ def test_one_file_per_batch_with_metrics_and_rising_ids(folder, events, make_job
     land(folder, "y.csv", INVALID)
     land(folder, "x.csv", event())
     land(folder, "w.csv.tmp", event())
+    (folder / "empty.csv").touch()
     job = make_job()
     job.run()
 
@@ -68,7 +69,7 @@ def test_one_file_per_batch_with_metrics_and_rising_ids(folder, events, make_job
     assert rows(metrics, *counts) == [(0, 4, 1, 1, 2, 1, 2), (2, 1, 0, 0, 1, 0, 1)]
     for records, millis, rate in rows(metrics, "record_count", "processing_time_ms", "records_per_sec"):
         assert rate == pytest.approx(records * 1000 / millis, abs=0.00501)
-    assert rows(run_report(batch_timings(metrics)), "events", "batches") == [(5, 2)]
+    assert rows(run_report(metrics), "events", "batches") == [(5, 2)]
 
 
 def test_wildcards_in_names_and_subfolders_do_not_add_rows(folder, events, make_job):
@@ -88,13 +89,14 @@ def test_a_resumed_stream_reads_only_new_files_however_old(folder, events, make_
     assert column(events.read(), "file_name") == ["a.csv", "long ago.csv"]
 
 
-def test_without_saved_progress_stored_files_are_passed_over(tmp_path, folder, events, make_job):
+def test_without_saved_progress_stored_files_are_passed_over(no_broadcast, tmp_path, folder, events, make_job):
     land(folder, "a.csv", event(), OVERLONG)
     land(folder, "only overlong.csv", OVERLONG)
     make_job(files_per_batch=10).run()
     land(folder, "copy of a.csv", event(), OVERLONG)
-    job = make_job(files_per_batch=10, checkpoint=f"{tmp_path}/anew", skip_stored_files=True)
-    job.run()
+    for attempt in ("with a new file", "with nothing new"):
+        job = make_job(files_per_batch=10, checkpoint=f"{tmp_path}/{attempt}", skip_stored_files=True)
+        job.run()
     assert column(events.read(), "file_name") == ["a.csv", "copy of a.csv"]
     assert column(job.overlong.read(), "file_name") == ["a.csv", "copy of a.csv", "only overlong.csv"]
 
@@ -104,13 +106,13 @@ def test_a_crash_stops_the_stream_and_a_restart_stores_each_row_once(folder, eve
     for name in ("a.csv", "b.csv", "c.csv"):
         land(folder, name, event(), OVERLONG)
     events.append = CrashOnce(events.append, after_writing, at_call=2)
-    job = make_job()
+    job = make_job(count_per_file=True)
     with pytest.raises(StreamingQueryException, match="Write of batch 1 with 2 rows failed: planned crash"):
         job.run()
     assert events.read().count() == (2 if after_writing else 1)
     job.run()
-    for written in (events, job.overlong, job.metrics):
-        assert column(written.read(), "file_name") == ["a.csv", "b.csv", "c.csv"]
+    for written in (events.read(), job.overlong.read(), job.file_metrics()):
+        assert column(written, "file_name") == ["a.csv", "b.csv", "c.csv"]
 
 
 def test_a_plain_database_append_repeats_a_replayed_batch(spark, folder, make_job):
@@ -164,17 +166,17 @@ def test_a_stop_lets_the_running_batch_finish(spark, folder, events, make_job):
         append(*arguments)
 
     events.append = slow_append
-    job = make_job(trigger_interval="1 day")
+    job = make_job(trigger_interval="1 day", count_per_file=True)
     job.run(stop)
     assert not spark.streams.active
-    assert column(events.read(), "file_name") == column(job.metrics.read(), "file_name") == ["a.csv"]
+    assert column(events.read(), "file_name") == column(job.file_metrics(), "file_name") == ["a.csv"]
 
 
 def test_files_that_land_while_the_stream_runs_become_queryable(spark, events, make_job):
-    job = make_job(trigger_interval="100 milliseconds", clock=None, files_per_batch=5)
+    job = make_job(trigger_interval="100 milliseconds", clock=None, files_per_batch=5, count_per_file=True)
     fresh = stored(spark, *[event(event_timestamp=datetime.now(UTC))] * 4, event())
     run_under_load(job, [fresh, fresh], rows_per_file=10)
-    report = delay_until_queryable(events.read(), job.metrics.read()).first()
+    report = delay_until_queryable(events.read(), job.file_metrics()).first()
     assert report.events == 8 and report.events_per_s > 0
     assert 0 < report.min_delay_s <= report.avg_delay_s <= report.max_delay_s < 120
 

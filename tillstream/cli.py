@@ -33,7 +33,7 @@ from tillstream.sources.log_files import read_log_files
 from tillstream.sources.synthetic import synthetic_events
 from tillstream.sources.tables import DatedTable, ParquetTable
 from tillstream.streaming import aggregates, alerts, dedup, journeys, runner
-from tillstream.streaming.ingest import IngestJob, IngestSettings, Overlong, batch_timings, metrics_table
+from tillstream.streaming.ingest import IngestJob, IngestSettings, Overlong, metrics_table
 from tillstream.streaming.reporting import line_formatter
 
 PASSWORD_VARIABLE = "TILLSTREAM_JDBC_PASSWORD"
@@ -156,7 +156,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the throughput and the batch times of each past run of the ingest."""
-    return throughput.run_report(batch_timings(metrics_table(spark, args.side_tables).read()))
+    return throughput.run_report(metrics_table(spark, args.side_tables).read())
 
 
 def logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -26,11 +26,11 @@ from tillstream.plans.inputs import (
     restored_landing,
 )
 from tillstream.schema import EVENT_FIELDS, FEED_ROW, FILE_NAME, STORED_FIELDS
-from tillstream.sources.tables import MicroBatch, ParquetTable
+from tillstream.sources.tables import MicroBatch, ParquetTable, RecordTable
 from tillstream.streaming import runner
 from tillstream.streaming.drills import CrashOnce, run_through_crash
 from tillstream.streaming.feed_ingest import start_feed_ingest, start_keyed_ingest
-from tillstream.streaming.ingest import SCORE_COLUMNS, IngestJob, Overlong, batch_timings
+from tillstream.streaming.ingest import SCORE_COLUMNS, IngestJob, Overlong
 from tillstream.workspace import scratch_dir
 
 CLEAN_STOP_AT = datetime(2025, 3, 24, tzinfo=UTC)
@@ -71,7 +71,7 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, files = restored_landing(spark, data_dir)
     job = IngestJob(landing, empty_table(spark), backlog_settings(spark, files))
     job.run()
-    return run_report(batch_timings(job.metrics.read()))
+    return run_report(job.metrics.read())
 
 
 STREAM_BATCH_METRICS_SQL = f"""
@@ -84,10 +84,11 @@ FROM (SELECT file_name, {SCORE_SQL} AS score FROM {VALID_RECORDS_SQL}) GROUP BY
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest and return what it recorded: counts and scores per file, time and rate per batch."""
     landing, files = restored_landing(spark, data_dir)
-    job = IngestJob(landing, empty_table(spark), backlog_settings(spark, files, overlong=Overlong.STORE))
+    settings = backlog_settings(spark, files, overlong=Overlong.STORE, count_per_file=True)
+    job = IngestJob(landing, empty_table(spark), settings)
     job.run()
     about_batch = (F.col("batch_no").alias("micro_batch_id"), "processing_time_ms", "records_per_sec")
-    return job.metrics.read().select("file_name", "record_count", *SCORE_COLUMNS, *about_batch)
+    return job.file_metrics().select("file_name", "record_count", *SCORE_COLUMNS, *about_batch)
 
 
 STREAM_PROGRESS_SQL = f"SELECT file_name, count(*) AS file_records FROM {LANDING_RECORDS_SQL} GROUP BY ALL"
@@ -104,7 +105,7 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         return counts.withColumn("batch_no", F.lit(batch_no).cast("long"))
 
     admitted = ParquetTable(spark, f"{settings.side_tables}/files").create(per_file(records, 0).schema)
-    progress = ParquetTable(spark, f"{settings.side_tables}/progress")
+    progress = RecordTable(spark, f"{settings.side_tables}/progress")
 
     def note_files(rows: DataFrame, batch: MicroBatch) -> None:
         admitted.append(per_file(rows, batch.batch_no), batch)

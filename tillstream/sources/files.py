@@ -56,14 +56,14 @@ class Location:
         escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self._filesystem.globStatus(Location(self.spark, f"{escaped}/{pattern}")._hadoop_path) or []
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         with closing(self._filesystem.open(self._hadoop_path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It must not exist yet."""
         with closing(self._filesystem.create(self._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def set_modified(self, epoch_millis: int) -> None:
         self._filesystem.setTimes(self._hadoop_path, epoch_millis, -1)

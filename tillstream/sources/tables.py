@@ -14,13 +14,17 @@ A table has one writer at a time. Of two that race, the later fails with ``FileE
 
 from __future__ import annotations
 
+import io
 import json
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.session import estimated_bytes, scoped_settings, size_setting
@@ -68,6 +72,13 @@ class TableState:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
+    def holds(self, batch: MicroBatch | None) -> bool:
+        return batch is not None and batch.is_replay(self.last_batches.get(batch.stream_id))
+
+    def after_load(self, batch: MicroBatch | None, **changes: object) -> TableState:
+        stored = {batch.stream_id: batch.batch_no} if batch else {}
+        return replace(self, load_no=self.load_no + 1, last_batches=self.last_batches | stored, **changes)
+
 
 class ParquetTable:
     """A table that grows by numbered loads."""
@@ -95,7 +106,7 @@ class ParquetTable:
             newest = self.folder.last("load_no=*")
             if newest is None:
                 raise FileNotFoundError(f"There is no table at {self.folder.path}")
-            self._state = TableState(**json.loads((newest / STATE_FILE).read_text()))
+            self._state = TableState(**json.loads((newest / STATE_FILE).read_bytes()))
         return self._state
 
     def read(self, state: TableState | None = None) -> DataFrame:
@@ -124,7 +135,7 @@ class ParquetTable:
         the state that was read as ``based_on``; the write then fails if the table has changed since.
         """
         state = based_on or self.state()
-        if batch and batch.is_replay(state.last_batches.get(batch.stream_id)):
+        if state.holds(batch):
             # A stateful stream saves its state only while a batch is being computed.
             rows.write.format("noop").mode("append").save()
             return 0
@@ -161,13 +172,11 @@ class ParquetTable:
             measured = observation.get
             written = measured.pop("rows")
             if written or changes:
-                if batch:
-                    changes["last_batches"] = {**state.last_batches, batch.stream_id: batch.batch_no}
-                self._publish(staging, replace(state, load_no=state.load_no + 1, **measured, **changes))
+                self._publish(staging, state.after_load(batch, **measured, **changes))
         return written
 
     def _publish(self, staging: Location, state: TableState) -> None:
-        (staging / STATE_FILE).write_text(json.dumps(asdict(state)))
+        (staging / STATE_FILE).write_bytes(json.dumps(asdict(state)).encode())
         staging.move_to(self._load_folder(state.load_no))
         self._state = state
 
@@ -248,6 +257,19 @@ class UpsertTable(ParquetTable):
         return written
 
 
+class RecordTable(ParquetTable):
+    """A table of what a job notes about itself, a row or two at a time."""
+
+    def record(self, rows: Sequence[dict], batch: MicroBatch | None = None) -> None:
+        """Add ``rows`` from this process. A Spark job for them would take longer than a small micro-batch."""
+        state, content = self.state(), io.BytesIO()
+        if rows and not state.holds(batch):
+            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(state.schema)), content)
+            with self.folder.staging() as staging:
+                (staging / "records.parquet").write_bytes(content.getvalue())
+                self._publish(staging, state.after_load(batch))
+
+
 def dates_of(rows: DataFrame) -> list[str]:
     """The distinct values of ``event_date`` as text. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(F.col("event_date").cast("string")).distinct().collect())

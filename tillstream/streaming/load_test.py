@@ -25,14 +25,14 @@ def run_under_load(job: IngestJob, deliveries: Iterable[DataFrame], rows_per_fil
         query.stop()
 
 
-def delay_until_queryable(stored: DataFrame, metrics: DataFrame) -> DataFrame:
+def delay_until_queryable(stored: DataFrame, file_metrics: DataFrame) -> DataFrame:
     """One row: the sustained rate of an ingest, and the time from an event to the end of its write.
 
-    ``inserted_at`` only marks the start of a micro-batch. Its end comes from the ingest's metrics, which are
+    ``inserted_at`` only marks the start of a micro-batch. Its end comes from the ingest's ``file_metrics``,
     matched to the stored events by ``file_name``.
     """
     written_at = F.timestamp_micros(F.unix_micros("started_at") + F.col("processing_time_ms") * 1000)
-    files = metrics.select("file_name", "started_at", written_at.alias("written_at"))
+    files = file_metrics.select("file_name", "started_at", written_at.alias("written_at"))
     delay = micros_between("event_timestamp", "written_at")
     elapsed = seconds_between(F.min("started_at"), F.max("written_at"))
     return lookup_join(stored, files, ["file_name"]).agg(

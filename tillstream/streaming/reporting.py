@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from decimal import ROUND_HALF_UP, Decimal
 
 from tillstream.sources.tables import MicroBatch
 
@@ -28,8 +29,13 @@ def line_formatter() -> logging.Formatter:
     return formatter
 
 
+def batch_rate(records: int, millis: int) -> float | None:
+    """Records per second to two decimals, halves going up; None at 0 ms."""
+    return float((Decimal(records * 1000) / millis).quantize(Decimal("0.01"), ROUND_HALF_UP)) if millis else None
+
+
 def report_success(batch: MicroBatch, records: int, millis: int) -> None:
-    rate = records * 1000 / millis if millis else 0.0
+    rate = batch_rate(records, millis) or 0.0
     logging.getLogger("BatchMetrics").info(METRICS_MESSAGE, batch.batch_no, records, millis, rate)
 
 

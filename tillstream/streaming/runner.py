@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tillstream.session import scoped_settings
 from tillstream.sources.files import Location
-from tillstream.sources.tables import MicroBatch, ParquetTable
+from tillstream.sources.tables import MicroBatch, RecordTable
 from tillstream.streaming.reporting import PROGRESS_MESSAGE
 
 PROGRESS_SCHEMA = StructType(
@@ -80,6 +79,9 @@ def _spark_settings(spark: SparkSession, settings: StreamSettings) -> dict[str,
         "streaming.sessionWindow.merge.sessions.in.local.partition": True,
         # Every micro-batch is planned anew, and this step is slow on the long validation filter.
         "constraintPropagation.enabled": False,
+        # Unless these two are set so, Spark copies the whole session to cache a micro-batch.
+        "optimizer.canChangeCachedPlanOutputPartitioning": True,
+        "sources.bucketing.autoBucketedScan.enabled": False,
     }
     if settings.state_partitions:
         chosen["shuffle.partitions"] = settings.state_partitions
@@ -93,7 +95,7 @@ def _spark_settings(spark: SparkSession, settings: StreamSettings) -> dict[str,
     return {f"spark.sql.{name}": value for name, value in chosen.items()}
 
 
-def follow(query: StreamingQuery, progress: ParquetTable | None = None, stop: threading.Event | None = None) -> None:
+def follow(query: StreamingQuery, progress: RecordTable | None = None, stop: threading.Event | None = None) -> None:
     """Wait until the stream ends, and raise its error if it fails. Once ``stop`` is set, stop it between batches.
 
     The progress report of every micro-batch is logged and, if a table is given, appended to it.
@@ -124,22 +126,19 @@ def _last_report_time(query: StreamingQuery) -> str | None:
     return latest.timestamp if latest else None
 
 
-def _report_progress(query: StreamingQuery, reported: int, table: ParquetTable | None) -> int:
+def _report_progress(query: StreamingQuery, reported: int, table: RecordTable | None) -> int:
     """Report the micro-batches that have finished since number ``reported``, and return the last one's number."""
     # An idle stream also reports, under the number of the batch that it is waiting for.
     latest = query.lastProgress
     if latest is None or latest.batchId <= (reported if "addBatch" in latest.durationMs else reported + 1):
         return reported
-    rows = [
-        (str(query.runId), each.batchId, each.numInputRows, float(each.processedRowsPerSecond))
-        for each in query.recentProgress
-        if each.batchId > reported and "addBatch" in each.durationMs
-    ]
-    for _, *figures in rows:
-        logging.getLogger("StreamProgress").info(PROGRESS_MESSAGE, *figures)
-    if table and rows:
-        table.append(table.spark.createDataFrame(pa.table(list(zip(*rows)), names=PROGRESS_SCHEMA.names)).coalesce(1))
-    return max((batch_no for _, batch_no, _, _ in rows), default=reported)
+    finished = [each for each in query.recentProgress if each.batchId > reported and "addBatch" in each.durationMs]
+    figures = [(each.batchId, each.numInputRows, each.processedRowsPerSecond) for each in finished]
+    for row in figures:
+        logging.getLogger("StreamProgress").info(PROGRESS_MESSAGE, *row)
+    if table:
+        table.record([dict(zip(PROGRESS_SCHEMA.names, (str(query.runId), *row))) for row in figures])
+    return finished[-1].batchId if finished else reported
 
 
 def saved_state(spark: SparkSession, checkpoint: str, value_names: Sequence[str]) -> DataFrame:

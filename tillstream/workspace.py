@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.sources.files import Location
 
@@ -52,3 +53,15 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def measure(rows: DataFrame, *aggregates: Column) -> dict[str, object]:
+    """Aliased ``aggregates`` over all of ``rows``. It takes one stage where ``agg`` takes up to three."""
+    observation = Observation()
+    rows.observe(observation, *aggregates).write.format("noop").mode("append").save()
+    return observation.get
+
+
+def count_rows(rows: DataFrame) -> int:
+    """Like ``count``, with less overhead, which matters in a small micro-batch."""
+    return measure(rows, F.expr("count(*) as rows"))["rows"]
