@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import slot_number
 from tillstream.functions.events import is_purchase, is_view
 from tillstream.operators.sessions import in_sessions
 from tillstream.operators.skew import lookup_join
@@ -23,9 +25,12 @@ VALUES_PER_LABEL = 100
 MAX_LOG_ODDS = 15.0
 
 
-def label_views(events: DataFrame) -> DataFrame:
-    """The views in sessions, with ``bought``: whether the session buys the product then or later."""
-    look = ["session_id", "product_id"]
+def label_views(events: DataFrame, within_same: Sequence[str] = ()) -> DataFrame:
+    """The views in sessions, with ``bought``: whether the session buys the product then or later.
+
+    A purchase counts only if it also agrees with the view in the columns ``within_same``.
+    """
+    look = ["session_id", "product_id", *within_same]
     purchases = in_sessions(events).where(is_purchase()).groupBy(*look)
     last_purchases = purchases.agg(F.max("event_timestamp").alias("last_purchase"))
     views = in_sessions(events).where(is_view())
@@ -45,10 +50,15 @@ class PropensityModel:
     user_offsets: DataFrame
 
     @classmethod
-    def fit(cls, events: DataFrame, shrinkage: float = 4.0) -> PropensityModel:
-        """Learn from ``events``. A higher ``shrinkage`` asks for more views before a user stands out."""
+    def fit(cls, events: DataFrame, period: timedelta = timedelta(weeks=1), shrinkage: float = 4.0) -> PropensityModel:
+        """Learn from ``events``. A higher ``shrinkage`` asks for more views before a user stands out.
+
+        The history is cut into stretches as long as the ``period`` that will be scored. Otherwise a session
+        that never ends would have far more time to buy in the history, and its views would be overrated.
+        """
+        labelled = label_views(events.withColumn("period", slot_number("event_timestamp", period)), ["period"])
         label = F.col("bought").cast("double").alias("label")
-        views = materialize(_with_numbers(label_views(events)).select("user_id", label, *LABELS, *NUMBERS))
+        views = materialize(_with_numbers(labelled).select("user_id", label, *LABELS, *NUMBERS))
         regression = Regression.fit(views)
 
         # One Newton step on a user's own intercept, under a ridge penalty.
