@@ -45,8 +45,9 @@ def test_lookup_join_spreads_a_hot_key(spark, no_broadcast, how, hot_key):
     assert largest_task(joined) < ROWS / 2
 
 
-def test_lookup_join_spreads_exact_copies(spark, no_broadcast):
-    copies = spark.range(0, ROWS, 1, 8).selectExpr("id div 1000000 as key")
+@pytest.mark.parametrize(("input_tasks", "differing"), [(1, ["id"]), (8, [])])
+def test_lookup_join_spreads_copies(spark, no_broadcast, input_tasks, differing):
+    copies = spark.range(0, ROWS, 1, input_tasks).selectExpr("id div 1000000 as key", *differing)
     joined = lookup_join(copies, spark.range(5).toDF("key"), ["key"])
     assert joined.count() == ROWS and largest_task(joined) < ROWS / 2
 

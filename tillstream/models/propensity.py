@@ -56,7 +56,8 @@ class PropensityModel:
         The history is cut into stretches as long as the ``period`` that will be scored. Otherwise a session
         that never ends would have far more time to buy in the history, and its views would be overrated.
         """
-        labelled = label_views(events.withColumn("period", slot_number("event_timestamp", period)), ["period"])
+        history = events.withColumn("period", slot_number("event_timestamp", period))
+        labelled = label_views(history.drop("product_name", "inserted_at"), ["period"])
         label = F.col("bought").cast("double").alias("label")
         views = materialize(_with_numbers(labelled).select("user_id", label, *LABELS, *NUMBERS))
         regression = Regression.fit(views)

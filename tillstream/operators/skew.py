@@ -25,9 +25,9 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UT
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows for each key.
 
-    A table that is small enough is broadcast. Otherwise a hot key's rows are dealt out by the input task they
-    come from, which also parts exact copies and stays the same on a retry. The table's rows for that key are
-    copied to each piece. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A table that is small enough is broadcast. Otherwise a hot key's rows are dealt out by their content and
+    their input task, both of which stay the same on a retry, and the table's rows for that key are copied to
+    each piece. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -40,7 +40,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return _mark_hot(side, keys, hot).select(*side.columns, piece.alias("_piece"))
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    left = dealt(rows, F.pmod(F.spark_partition_id(), pieces))
+    left = dealt(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces))
     right = dealt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return left.join(right, [*keys, "_piece"], how).drop("_piece")
 

@@ -52,18 +52,12 @@ class LandingFolder:
     def files(self) -> DataFrame:
         """One row for each file of any name, with its ``content``. An empty file has no ``landed_at``."""
         found = self.spark.read.format("binaryFile").load(self.path)
-        # Scans skip empty files, so the names are taken from the listing that Spark already holds.
-        names = [(path.rpartition("/")[2],) for path in found.inputFiles()]
-        contents = found.select(F.col("_metadata.file_name").alias("name"), "modificationTime", "content")
-        return (
-            self.spark.createDataFrame(names, "name string")
-            .join(contents, "name", "left")
-            .select(
-                *self._from_name(unescape_name(F.col("name"))),
-                F.col("modificationTime").alias("landed_at"),
-                F.coalesce(F.col("content").cast("string"), F.lit("")).alias("content"),
-            )
-        )
+        filled = found.select("_metadata.file_name", "modificationTime", F.col("content").cast("string"))
+        # Scans skip empty files, so those are taken from the listing that Spark already holds.
+        listed = [(path.rpartition("/")[2], None, "") for path in found.inputFiles()]
+        empty = self.spark.createDataFrame(listed, filled.schema).join(filled, "file_name", "left_anti")
+        source = self._from_name(unescape_name(F.col("file_name")))
+        return filled.union(empty).select(*source, F.col("modificationTime").alias("landed_at"), "content")
 
     def _from_name(self, name: Column) -> list[Column]:
         """The columns that a file's name supplies."""
