@@ -79,9 +79,9 @@ class Location:
             raise FileExistsError(target.path)
 
     @contextmanager
-    def staging(self) -> Iterator[Location]:
-        """A new subfolder that Spark's readers ignore. What is left of it afterwards is removed."""
-        folder = self / f"_staging-{uuid.uuid4().hex}"
+    def staging(self, prefix: str = "_staging") -> Iterator[Location]:
+        """A new subfolder, by default one that Spark's readers ignore. What is left of it afterwards is removed."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
         try:
             yield folder

@@ -1,9 +1,12 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PACKAGE_ARCHIVE = "tillstream-code.zip"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,16 +37,44 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def passing_dir(spark: SparkSession, purpose: str) -> AbstractContextManager[Location]:
+    """A new folder under the shared root that is removed at the end of the block."""
+    return Location(spark, shared_root(spark)).staging(f"tillstream-{purpose}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, fixes the rows for all later
     readers, and gives the planner their true size.
     """
-    spark = rows.sparkSession
-    path = scratch_dir(spark, "rows")
+    return _written(rows, scratch_dir(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the space is given back at the end of the block."""
+    with passing_dir(rows.sparkSession, "rows") as folder:
+        yield _written(rows, folder.path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, even on machines where it is not installed."""
+    context = spark.sparkContext
+    if any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+    target = Location(spark, scratch_dir(spark, "code")) / PACKAGE_ARCHIVE
+    target.write_bytes(content.getvalue())
+    context.addPyFile(target.path)
 
 
 @contextmanager
