@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.execution import annotate
@@ -41,7 +41,8 @@ class Profile:
         order = np.argsort(hashes)
         firsts = np.flatnonzero(run_starts(hashes[order]))
         language = pc.index_in(frequencies["lang"], pa.array(languages, pa.string())).to_numpy()
-        gain = np.maximum(frequencies["log_frequency"].to_numpy() - ABSENT, 0)
+        counts = frequencies["n"].to_numpy()
+        gain = np.maximum(np.log10(counts / np.bincount(language, counts)[language]) - ABSENT, 0)
         return cls(pd.Index(hashes[order[firsts]]), np.append(firsts, len(order)), language[order], gain[order])
 
 
@@ -105,8 +106,7 @@ def fit_languages(documents: DataFrame, max_order: int = 4, sample_bytes: int =
     tokens = annotate(sample, normalise, "words string").select("lang", F.explode(F.split("words", " ")).alias("word"))
     with materialized(tokens.where(F.col("word") != "").groupBy("lang", "word").count()) as words:
         counts = _with_character_grams(words, max_order).groupBy("lang", "order", "unit").agg(F.sum("count").alias("n"))
-        total = F.sum("n").over(Window.partitionBy("lang", "order"))
-        table = counts.withColumn("log_frequency", F.log10(F.col("n") / total)).toArrow()
+        table = counts.toArrow()
     languages = sorted(pc.unique(table["lang"]).to_pylist())
     profiles = [Profile.of(table.filter(pc.field("order") == order), languages) for order in range(max_order + 1)]
     return LanguageModel(languages, profiles)
