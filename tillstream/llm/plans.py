@@ -7,7 +7,6 @@ from tillstream.llm import stages
 from tillstream.llm.chunk_dedup import remove_repeated_passages
 from tillstream.llm.datasets import PIECE_VOCABULARY, read_table
 from tillstream.llm.decontamination import find_contamination
-from tillstream.llm.execution import in_steps
 from tillstream.llm.language_id import fit_languages, identify_language
 from tillstream.llm.nearest_neighbours import build_index, search
 from tillstream.llm.ppm import PpmModel
@@ -15,9 +14,8 @@ from tillstream.llm.scoring import WordModel, score
 from tillstream.llm.simhash import near_duplicate_groups
 from tillstream.llm.suffix_dedup import remove_repeated_bytes
 from tillstream.llm.token_counts import count_tokens
-from tillstream.llm.toxicity import fit_severity_to_flags, predict_severity
+from tillstream.llm.toxicity import fit_severity_to_flags, predict_severity, with_labels
 from tillstream.llm.vocabularies import installed_vocabulary
-from tillstream.workspace import materialized
 
 CONTEXT_TOKENS = 4096
 
@@ -105,10 +103,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How abusive every document is, from 0 to 3, learned from the documents that have a label."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").distinct()
-    with in_steps(spark), materialized(documents.join(labels, "doc_id")) as flagged:
-        model = fit_severity_to_flags(flagged)
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_severity_to_flags(with_labels(documents, labels.select("doc_id", "toxic")))
     return predict_severity(documents, model).select(
         "doc_id", (F.col("grade") > 0).alias("toxic"), "toxic_probability", "grade", "severity"
     )

@@ -20,8 +20,9 @@ from tillstream.llm.execution import annotate, in_steps
 from tillstream.llm.hashing import RollingHash
 from tillstream.llm.sampling import sample_per_label
 from tillstream.llm.texts import Ragged, letter_words, run_starts
-from tillstream.workspace import materialized
+from tillstream.workspace import materialize, materialized
 
+SAMPLE_ROWS = 100_000
 SAMPLE_BYTES = 2**25
 MAX_FEATURES = 4096
 STEM_LETTERS = (4, 5)
@@ -64,6 +65,15 @@ class _Sample:
     weight: np.ndarray
 
 
+def with_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The ``text`` for each of at most ``sample_rows`` distinct ``labels``, chosen by a hash of their ``doc_id``.
+
+    That bound lets the labels be broadcast, so the corpus is not shuffled. Labels without a document are left out.
+    """
+    sample = labels.distinct().orderBy(F.xxhash64("doc_id"), F.xxhash64("*")).limit(sample_rows)
+    return documents.select("doc_id", "text").join(F.broadcast(materialize(sample.drop("text"))), "doc_id")
+
+
 def fit_severity(graded: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> SeverityModel:
     """Learn from rows with a ``text`` and an integer ``grade``: 0 for harmless, and higher for worse.
 
