@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.execution import KEY_TYPE, keyed_texts, prepare_workers
-from tillstream.llm.texts import Ragged, offsets_of
+from tillstream.llm.texts import BLOCK_BYTES, Ragged, blocks, offsets_of
 from tillstream.llm.vocabularies import read_vocabulary
 
 LEAF_BYTES = 2**15
@@ -139,26 +139,43 @@ def _share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
-def encode(documents: DataFrame, vocabulary_path: str, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def _as_lists(rows: list[np.ndarray]) -> pa.Array:
+    return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows])).to_arrow()
+
+
+def encode(
+    documents: DataFrame, vocabulary_path: str, leaf_bytes: int = LEAF_BYTES, round_trip: bool = False
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row, exactly as if each text were encoded in one piece.
 
     No special token is added, and one that is spelled out in a text gets its id. A null or empty text has no
     ids. Repeated rows and null ids are encoded like any other. Only texts over ``leaf_bytes`` are shuffled.
+
+    ``round_trip`` adds the ``text`` that ``decode`` would give, without a second Python worker for each task.
     """
     definition = _share_vocabulary(documents.sparkSession, vocabulary_path)
+    result_type = "token_ids array<int>, text string" if round_trip else "token_ids array<int>"
 
-    def as_lists(rows: list[np.ndarray]) -> pa.Array:
-        return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows])).to_arrow()
+    def encode_each(texts: pa.Array) -> list[np.ndarray]:
+        return list(map(_codec(definition.value).encode, texts.cast(pa.large_binary()).to_pylist()))
 
-    @F.arrow_udf("array<int>")
-    def encode_leaves(texts: pa.Array) -> pa.Array:
-        codec = _codec(definition.value)
-        return as_lists([codec.encode(text) for text in texts.cast(pa.large_binary()).to_pylist()])
+    def as_results(rows: list[np.ndarray]) -> pa.Array:
+        ids = _as_lists(rows)
+        decoded = {"text": _codec(definition.value).decode(ids)} if round_trip else {}
+        return pa.record_batch({"token_ids": ids, **decoded}).to_struct_array()
+
+    @F.arrow_udf(result_type)
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([as_results(encode_each(texts[rows])) for rows, _ in blocks(texts, BLOCK_BYTES)])
 
     @F.arrow_udf("array<int>")
+    def encode_leaves(leaves: pa.Array) -> pa.Array:
+        return _as_lists(encode_each(leaves))
+
+    @F.arrow_udf(result_type)
     def concatenate(texts: pa.Array) -> pa.Array:
         codec = _codec(definition.value)
-        return as_lists([codec.concatenate([leaf.values.to_numpy() for leaf in text.values]) for text in texts])
+        return as_results([codec.concatenate([leaf.values.to_numpy() for leaf in text.values]) for text in texts])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,18 +185,18 @@ def encode(documents: DataFrame, vocabulary_path: str, leaf_bytes: int = LEAF_BY
             yield pa.record_batch({"key": batch["key"].take(row), "number": number, "leaf": leaves.flatten()})
 
     texts, is_long = keyed_texts(documents), F.octet_length("text") > leaf_bytes
-    short = texts.where(~is_long).select("key.doc_id", encode_leaves("text").alias("token_ids"))
+    short = texts.where(~is_long).select("key.doc_id", encode_whole("text").alias("result"))
     # The grouping deals the leaves of a text out to many tasks. It also merges repeated rows, to be restored below.
     leaves = texts.where(is_long).mapInArrow(split, f"key {KEY_TYPE}, number bigint, leaf binary")
     encoded = leaves.groupBy("key", "number", "leaf").count().withColumn("ids", encode_leaves("leaf"))
     long = (
         encoded.groupBy("key", "count")
         .agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("leaves"))
-        .select("key.doc_id", concatenate("leaves.ids").alias("token_ids"), "count")
+        .select("key.doc_id", concatenate("leaves.ids").alias("result"), "count")
         .withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
         .drop("count")
     )
-    return short.union(long)
+    return short.union(long).select("doc_id", "result.*")
 
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ def sample_per_label(rows: DataFrame, label: str, max_bytes: int) -> DataFrame:
             last_tier[value] = number
             taken[value] += count
 
-    plan = [(value, number, present[value] / taken[value]) for value, number in last_tier.items()]
     schema = texts.select(label).schema.add("last_tier", "long").add("weight", "double")
-    sampled = hashed.join(F.broadcast(rows.sparkSession.createDataFrame(plan, schema).coalesce(1)), label)
+    weights = [present[value] / taken[value] for value in last_tier]
+    plan = pa.table([list(last_tier), list(last_tier.values()), weights], schema.names)
+    sampled = hashed.join(F.broadcast(rows.sparkSession.createDataFrame(plan, schema)), label)
     return materialize(sampled.where(tier <= F.col("last_tier")).select(label, "text", "weight").distinct())

@@ -73,8 +73,7 @@ def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFr
     Returns ``doc_id``, ``n_tokens`` and ``token_ids``, with SHA-256 digests of the ids, joined by commas, and of
     the decoded text, by which a reader can check both.
     """
-    vocabulary = installed_vocabulary(BYTE_VOCABULARY)
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.encode(documents, installed_vocabulary(BYTE_VOCABULARY), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
