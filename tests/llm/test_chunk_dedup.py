@@ -50,9 +50,9 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 def test_passages_of_over_fifty_words_go_and_short_boilerplate_stays(spark):
     passages = [prose(seed, 51) for seed in range(200)]
     firsts = [f"{prose(1000 + seed, 40)} {passage} {prose(2000 + seed, 40)}" for seed, passage in enumerate(passages)]
-    seconds = [f"{prose(3000 + seed, 40)}\n{passage}\n{prose(4000 + seed, 40)}" for seed, passage in enumerate(passages)]
+    later = [f"{prose(3000 + seed, 40)}\n{passage}\n{prose(4000 + seed, 40)}" for seed, passage in enumerate(passages)]
     clean = [f"{prose(9000, 20)}\n{prose(5000 + seed, 100)}" for seed in range(50)]
-    result = remove_repeated_passages(documents(spark, enumerate([*clean, *firsts, *seconds]))).orderBy("doc_id")
+    result = remove_repeated_passages(documents(spark, enumerate([*clean, *firsts, *later]))).orderBy("doc_id")
     texts = [row.text for row in result.collect()]
     assert texts[:250] == [*clean, *firsts]
     for seed, text in enumerate(texts[250:]):

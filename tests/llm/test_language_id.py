@@ -69,10 +69,11 @@ def test_without_labels_no_language_is_named(spark):
 
 
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
-    common = spark.range(5000).select(F.lit("common").alias("lang"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    common = spark.range(5000).selectExpr("'common' as lang", "sha2(string(id), 256) as text")
     rows = common.union(spark.createDataFrame([("rare", "just one")] * 50))
     sample = sample_per_label(rows, "lang", max_bytes=20_000)
-    sizes = {lang: rest for lang, *rest in sample.groupBy("lang").agg(F.sum(F.length("text")), F.sum("weight")).collect()}
+    totals = sample.groupBy("lang").agg(F.sum(F.length("text")), F.sum("weight"))
+    sizes = {lang: rest for lang, *rest in totals.collect()}
     assert sizes["rare"] == [8, 1]
     assert 7000 < sizes["common"][0] <= 10_000
     assert sizes["common"][1] == pytest.approx(5000)

@@ -60,7 +60,8 @@ def test_pivots_bound_the_distance_from_below_and_discard_unrelated_pairs():
 def test_groups_of_copies_and_odd_rows_equal_brute_force(spark, no_broadcast):
     original = prose(0, 1500)
     near = [f"{original} {prose(seed, seed % 9)}" for seed in range(40)]
-    rows = [*enumerate([*near, *[prose(1, 20).upper()] * 150, "one", "Two  words"], 1000), *odd_rows(), (None, original)]
+    copies = [prose(1, 20).upper()] * 150
+    rows = [*enumerate([*near, *copies, "one", "Two  words"], 1000), *odd_rows(), (None, original)]
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert as_multiset((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == as_multiset(
         brute_force(rows)

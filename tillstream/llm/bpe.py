@@ -53,7 +53,8 @@ class Codec:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
+        tokens = {"mergeable_ranks": self._ranks, "special_tokens": self._special}
+        return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, **tokens)
 
     @cached_property
     def _spelling_table(self) -> pa.Array:

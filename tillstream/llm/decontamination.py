@@ -64,8 +64,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
         with materialized(shared) as occurrences:
             spans = spans_per_document(merge_spans(occurrences))
             named = occurrences.select("key", "window").distinct().join(windows, "window")
-            listed = named.select("key", F.explode("items").alias("item")).groupBy("key")
-            found = materialize(spans.join(listed.agg(F.sort_array(F.collect_set("item")).alias("items")), "key", "left"))
+            pairs = named.select("key", F.explode("items").alias("item"))
+            listed = pairs.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))
+            found = materialize(spans.join(listed, "key", "left"))
     spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     return rows.join(found, "key", "left").select(
         "key.doc_id",
@@ -92,7 +93,9 @@ def _winnowed(words: Words, window_sizes: Iterable[int]) -> Iterator[tuple[int,
 
 def _listed(words: Words, picked: list[tuple[int, Picks, np.ndarray]]) -> dict[str, object]:
     """Each text's fingerprints, each with the ``phrase`` that its windows cover and the word at which it starts."""
-    rows = [[*picks, np.full_like(picks.text, size), grams[picks.position].view(np.int64)] for size, picks, grams in picked]
+    rows = [
+        [*picks, np.full_like(picks.text, size), grams[picks.position].view(np.int64)] for size, picks, grams in picked
+    ]
     columns = np.hstack([np.empty((6, 0), np.int64), *rows])
     text, _, first, last, size, fingerprint = columns[:, np.argsort(columns[0], kind="stable")]
     entries = pa.record_batch(

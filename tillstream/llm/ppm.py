@@ -103,7 +103,7 @@ def _escapes(trie: DataFrame) -> DataFrame:
     A shorter context has seen every byte that a longer one has. So the excluded bytes are just those of the context
     that was left last, and leaving them out scales all that remains in the shorter one by a known factor.
     """
-    shorter = trie.select(F.col("node").alias("suffix"), F.col("count").alias("count_below"), F.col("mass").alias("below"))
+    shorter = trie.select("node", "count", "mass").toDF("suffix", "count_below", "below")
     below, excluded = F.nvl(F.max("below"), F.lit(ALPHABET)), F.sum(F.nvl("count_below", F.lit(1)))
     return (
         trie.withColumn("suffix", _suffix("node", F.col("length") - 1))

@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.execution import annotate, gathered, in_steps, map_texts
@@ -31,7 +31,7 @@ BROADCAST_UNITS = 750_000
 
 _COUNTING_BLOCK_BYTES = 2**21
 _COUNTING_RUN_ROWS = 2**21
-_PARTIAL_SCORE = "struct<n_units: bigint, n_known: bigint, log10: double, rest: array<struct<unit: bigint, times: int>>>"
+_PARTIAL_SCORE = "struct<n_units: long, n_known: long, log10: double, rest: array<struct<unit: long, times: int>>>"
 
 
 @dataclass(frozen=True)
@@ -109,14 +109,13 @@ def score(documents: DataFrame, models: dict[str, CountModel], broadcast_units:
         # The numbers are written together with the rows, so they hold whichever task is run again later.
         rows = materialize(scored.select("doc_id", F.monotonically_increasing_id().alias("_row"), *models))
         rests = [_score_rest(rows, name, model) for name, model in models.items()]
-    totals = [
-        F.struct(
-            F.col(name)["n_units"].alias("n_units"),
-            *((F.col(name)[part] + F.nvl(F.col(f"_{name}")[part], F.lit(0))).alias(part) for part in ("n_known", "log10")),
-        ).alias(name)
-        for name in models
-    ]
-    return reduce(lambda left, rest: left.join(rest, "_row", "left"), rests, rows).select("doc_id", *totals)
+    joined = reduce(lambda left, rest: left.join(rest, "_row", "left"), rests, rows)
+    return joined.select("doc_id", *(_total(F.col(name), F.col(f"_{name}")).alias(name) for name in models))
+
+
+def _total(in_place: Column, rest: Column) -> Column:
+    sums = ((in_place[part] + F.nvl(rest[part], F.lit(0))).alias(part) for part in ("n_known", "log10"))
+    return F.struct(in_place["n_units"].alias("n_units"), *sums)
 
 
 def _most_frequent(table: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]:

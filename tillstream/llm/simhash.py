@@ -72,10 +72,11 @@ def near_duplicate_groups(
     """
     with in_steps(documents.sparkSession):
         rows = materialize(fingerprint(keyed_texts(documents), shingle_words).drop("text"))
-        seniority = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
+        first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first")
         # Copies, however many, are one node from here on.
-        classes = materialize(rows.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("rows")))
-        roots = connected_components(link_fingerprints(classes, max_distance, max_cell_rows)).toDF("fingerprint", "root")
+        classes = materialize(rows.groupBy("fingerprint").agg(first, F.count("*").alias("rows")))
+        edges = link_fingerprints(classes, max_distance, max_cell_rows)
+        roots = connected_components(edges).toDF("fingerprint", "root")
         members = roots.union(roots.select("root", "root").distinct())
         grouped = classes.join(members, "fingerprint", "left").where(F.isnotnull("root") | (F.col("rows") > 1))
         grouped = materialize(grouped.withColumn("root", F.coalesce("root", "fingerprint")))
@@ -83,7 +84,11 @@ def near_duplicate_groups(
         leader_of = materialize(grouped.join(leaders, "root").select("fingerprint", "leader"))
     leader = F.coalesce("leader", "key")
     return lookup_join(rows, leader_of, ["fingerprint"], "left").select(
-        "key.doc_id", "key", "fingerprint", leader["doc_id"].alias("component_id"), (leader == F.col("key")).alias("leads")
+        "key.doc_id",
+        "key",
+        "fingerprint",
+        leader["doc_id"].alias("component_id"),
+        (leader == F.col("key")).alias("leads"),
     )
 
 
