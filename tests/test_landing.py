@@ -19,6 +19,8 @@ from tillstream.session import scoped_settings
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.landing_export import publish_events, read_published
 from tillstream.sources.replay import RestoredLanding
+from tillstream.sources.tables import RecordTable
+from tillstream.streaming import runner
 
 WHOLE = csv_line(event())
 
@@ -35,6 +37,12 @@ LINES = [
     (WHOLE.replace("20.00", "123456789.00"), {"price": None}, True),
     (WHOLE.replace("20.00", "1e99999999"), {"price": None}, True),
     (WHOLE.replace("03-09", "02-31"), {"event_timestamp": None}, True),
+    (WHOLE.replace("09 12:00:00", "09T12:00:00"), {}, False),
+    (WHOLE.replace("12:00:00", "12:00:00.250"), {"event_timestamp": at(milliseconds=250)}, False),
+    (WHOLE.replace("09 12:00:00", "09T13:00:00+01:00"), {}, False),
+    (WHOLE.replace(" 12:00:00", ""), {"event_timestamp": None}, True),
+    (WHOLE.replace("12:00:00", "24:00:00"), {"event_timestamp": None}, True),
+    (WHOLE.replace("12:00:00", "12:00:60"), {"event_timestamp": None}, True),
     (WHOLE.removesuffix(",mobile"), {"device_type": None}, True),
     (WHOLE + ",spare", {}, True),
     (WHOLE + ",x" * 30_000, {}, True),
@@ -64,6 +72,37 @@ def test_only_finished_csv_files_are_read(spark, tmp_path):
     assert rows(LandingFolder(spark, tmp_path).read(), "file_name", "landed_at") == [("a b+c.csv", NOON)]
 
 
+def read_as_stream(landing, checkpoint):
+    """The records of all micro-batches, and the input rows of their progress reports."""
+    records, progress = [], RecordTable(landing.spark, f"{checkpoint}/reports")
+    settings = runner.StreamSettings(checkpoint=str(checkpoint), trigger_interval=None)
+    runner.follow(runner.start(landing.stream(10), lambda batch, _: records.extend(rows(batch)), settings), progress)
+    return records, sum(column(progress.read(), "input_rows"))
+
+
+def test_lines_of_only_tabs_or_control_characters_are_not_blank(spark, tmp_path):
+    land(tmp_path / "in", "a.csv", event(), "\t", "  ", "\x01", event())
+    (tmp_path / "in" / "b.csv").write_text(f" \n\t\n{WHOLE}\n")
+    landing = LandingFolder(spark, tmp_path / "in")
+    expected = {("a.csv", "user_1", None): 2, ("a.csv", "\t", "\t"): 1, ("a.csv", "\x01", "\x01"): 1}
+    expected["b.csv", "user_1", None] = 1
+    assert Counter(rows(landing.read(), "file_name", "user_id", "corrupt_record")) == expected
+    streamed, input_rows = read_as_stream(landing, tmp_path / "progress")
+    assert (Counter(streamed), input_rows) == (Counter(rows(landing.read())), 5)
+
+
+def test_files_with_odd_names_are_read_or_reported(spark, tmp_path, caplog):
+    readable, hidden = ["a 12:00.csv", "x:y[1]*.csv", "\u65e5" * 30 + ".csv"], [".b.csv", "_a.csv"]
+    for name in readable + hidden:
+        land(tmp_path / "in", name, event())
+    landing = LandingFolder(spark, tmp_path / "in")
+    assert column(landing.read(), "file_name") == readable
+    assert all(name in caplog.text for name in hidden)
+    statuses = dict(rows(audit_files(landing.files()), "file_name", "status"))
+    assert statuses == dict.fromkeys(readable, "published") | dict.fromkeys(hidden, "hidden")
+    assert sorted(record[0] for record in read_as_stream(landing, tmp_path / "progress")[0]) == readable
+
+
 def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path):
     land(tmp_path, "a.csv", *(event(price=Decimal(number)) for number in range(500)))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
@@ -74,15 +113,16 @@ def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path):
 
 def test_validation_does_not_parse_a_line_again_for_each_rule(spark, tmp_path):
     land(tmp_path, "a.csv", event())
-    assert plan_of(validate(LandingFolder(spark, tmp_path).read())).count("from_csv") == 1
+    assert plan_of(validate(LandingFolder(spark, tmp_path).read())).count("regexp_extract_all") == 1
 
 
-def test_a_restored_archive_keeps_names_and_times_and_stays_in_its_folder(spark, tmp_path):
+@pytest.mark.parametrize("name", ["../a~.csv", "\u65e5" * 80 + ".csv"], ids=["upward", "long"])
+def test_a_restored_archive_keeps_names_and_times_and_stays_in_its_folder(spark, tmp_path, name):
     times = {"landed_at": at(days=-9), "arrived_at": at(microseconds=7)}
-    archive = table(spark, "landing_files", [{"file_name": "../a~.csv", "content": f"{HEADER}\n{WHOLE}", **times}])
+    archive = table(spark, "landing_files", [{"file_name": name, "content": f"{HEADER}\n{WHOLE}", **times}])
     landing = RestoredLanding(spark, tmp_path / "in")
     assert landing.restore(archive) == 1
-    assert rows(landing.read(), "file_name", *times) == [("../a~.csv", *times.values())]
+    assert rows(landing.read(), "file_name", *times) == [(name, *times.values())]
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
@@ -148,6 +188,11 @@ def test_any_text_survives_the_export(spark, tmp_path_factory, texts):
     assert Counter(row["product_name"] for file in files for row in csv.DictReader(file)) == Counter(texts)
 
 
+def test_the_export_warns_of_events_that_the_ingest_would_split(spark, tmp_path, caplog):
+    publish_events(stored(spark, event(), event(product_name="two\nlines"), event(session_id="a\r")), tmp_path)
+    assert "2 exported events have line breaks" in caplog.text
+
+
 def test_exports_never_overwrite_each_other_or_publish_empty_files(spark, tmp_path):
     events = stored(spark, event())
     assert [publish_events(each, tmp_path) for each in (events, events.repartition(4), events.limit(0))] == [1, 1, 0]

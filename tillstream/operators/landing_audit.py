@@ -28,7 +28,8 @@ def audit_files(files: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("content", r"\A\uFEFF", "")
     status = (
-        F.when(is_published(), "published")
+        F.when(F.isnull("content"), "hidden")
+        .when(is_published(), "published")
         .when(F.col("file_name").endswith(".csv.tmp"), "unfinished")
         .otherwise("foreign")
     )
@@ -54,6 +55,13 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def record_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` of the published files that is a record, cut from their contents without the folder's reader."""
+    lines = F.split(F.regexp_replace("content", r"\A\uFEFF", ""), r"[\r\n]")
+    filled = F.posexplode(F.filter(lines, lambda line: F.trim(line) != "")).alias("number", "line")
+    return files.where(is_published()).select("*", filled).where(F.col("number") > 0).drop("content", "number")
+
+
 def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file, compare the events it should have yielded with those stored from it, field by field.
 

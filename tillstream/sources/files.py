@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,10 @@ from tillstream.session import scoped_settings
 
 _DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
 
+# On a mounted file system, up to this many paths are listed without a Spark job.
+MAX_PATHS_LISTED_IN_PLACE = 2048
+CONCURRENT_CALLS = 32
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -47,6 +53,12 @@ class Location:
         """The entries below this folder that match ``pattern``, by rising path."""
         return [Location(self.spark, match.getPath().toString()) for match in self._matches(pattern)]
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match ``pattern``, in rising order. Unlike ``glob``, it copes with any name."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._filesystem.listStatus(self._hadoop_path, matching) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def last(self, pattern: str) -> Location | None:
         """The last entry that ``glob`` would return, without fetching the others."""
         matches = self._matches(pattern)
@@ -78,6 +90,10 @@ class Location:
         if self._filesystem.isDirectory(target._hadoop_path) and (target / self.name).exists():
             raise FileExistsError(target.path)
 
+    def remove(self) -> None:
+        """Remove this file or folder for good. Only for what the running job has made itself."""
+        self._filesystem.delete(self._hadoop_path, True)
+
     @contextmanager
     def staging(self, prefix: str = "_staging") -> Iterator[Location]:
         """A new subfolder, by default one that Spark's readers ignore. What is left of it afterwards is removed."""
@@ -86,7 +102,7 @@ class Location:
         try:
             yield folder
         finally:
-            self._filesystem.delete(folder._hadoop_path, True)
+            folder.remove()
 
     def mounted_path(self) -> str | None:
         """The path for Python's own file functions; None on HDFS and the like, which only Hadoop can reach."""
@@ -98,12 +114,32 @@ class Location:
         settings = {f"{_DISCOVERY}.parallelism": self.spark.sparkContext.defaultParallelism}
         if self.mounted_path():
             # Opening a file is cheap here, while a listing task would start a process for each.
-            settings = {f"{_DISCOVERY}.threshold": 2**31 - 1, "spark.sql.files.openCostInBytes": "16k"}
+            settings |= {f"{_DISCOVERY}.threshold": MAX_PATHS_LISTED_IN_PLACE, "spark.sql.files.openCostInBytes": "16k"}
         return scoped_settings(self.spark, settings)
 
+    def options_for_any_name(self) -> dict[str, str]:
+        """Reader options for files that others have named. A colon fails Hadoop's search for a local checksum file."""
+        unchecked = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+        return unchecked if self.mounted_path() else {}
+
     def uri_path(self) -> str:
         """The absolute path, escaped as in the file paths that Spark reports."""
         return self._uri().getRawPath()
 
     def _uri(self):
         return self._filesystem.makeQualified(self._hadoop_path).toUri()
+
+
+def call_concurrently(action: Callable[..., object], arguments: Iterable[tuple]) -> None:
+    """Call ``action`` with each of ``arguments``, many at a time, as file system calls mostly wait for an answer.
+
+    Only a bounded number of arguments is held at once. The first error is raised.
+    """
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        running = deque()
+        for each in arguments:
+            running.append(pool.submit(action, *each))
+            if len(running) > 4 * CONCURRENT_CALLS:
+                running.popleft().result()
+        for call in running:
+            call.result()

@@ -1,33 +1,38 @@
 """Reading the folder into which producers drop CSV files of events."""
 
+import logging
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schema import CSV_HEADER, EVENT_FIELDS, EVENT_SCHEMA, TIME_FORMAT
+from tillstream.schema import EVENT_FIELDS, EVENT_SCHEMA
 from tillstream.sources.files import Location
 
-# The reader splits files into lines and drops blank lines and the header. No line can hold the separator
-# or the quote given here, so each arrives whole. Unfinished "*.csv.tmp" files are not matched.
-# The one column is named like the right header, so that Spark warns only of files with another.
-LINE_SCHEMA = f"`{CSV_HEADER}` string"
-LINE_OPTIONS = {"header": "true", "sep": "\r", "quote": "\n", "pathGlobFilter": "*.csv"}
-
-# How producers write fields: a quote within a quoted field is doubled, and times are UTC.
-FIELD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
+log = logging.getLogger("landing")
 
 # Spark's own default would silently skip files that are a week older than the newest it has seen.
 NO_AGE_LIMIT = "36500d"
 
+# Unfinished "*.csv.tmp" files are not matched. Spark's readers cannot be made to see the hidden ones.
+PUBLISHED_NAMES = "*.csv"
+HIDDEN_NAMES = "[._]*.csv"
+
+# A field and its comma. Within quotes, commas are text and a quote is doubled; a stray quote is text as well.
+_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
-_PARSER_MAX_FIELDS = 20_480
-_LEADING_FIELDS = rf'\A(?:(?:"[^"]*+")*+[^,]*+,){{{len(EVENT_FIELDS)}}}'
+_LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 class LandingFolder:
     """A folder of CSV files, each a header line and then one event per line with its fields by position.
 
-    Every record is returned, however damaged: ``file_name``, ``landed_at`` (the file's modification time),
-    the nine fields, and ``corrupt_record``.
+    Lines that are empty or hold only spaces are dropped, and then each file's first line, unchecked. Every other
+    line is a record, however damaged: ``file_name``, ``landed_at`` (the file's modification time), the nine
+    fields, and ``corrupt_record``. Files whose name starts with ``_`` or ``.`` are not read, but reported.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,62 +42,119 @@ class LandingFolder:
 
     def read(self) -> DataFrame:
         """The records of all files that are in the folder now."""
-        return self._decode(self.spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS).csv(self.path))
+        self.report_hidden_files()
+        reader = self.spark.read.options(**self.folder.options_for_any_name())
+        return self._decode(reader.text(self.path, pathGlobFilter=PUBLISHED_NAMES))
 
     def stream(self, files_per_batch: int = 1, max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
-        """The records of each file once, oldest file first, as files keep landing."""
+        """The records of each file once, oldest file first, as files keep landing.
+
+        A progress report has their number as the observed metric ``input``. Its own count includes the dropped lines.
+        """
+        self.report_hidden_files()
         admission = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": max_file_age}
-        reader = self.spark.readStream.schema(LINE_SCHEMA).options(**LINE_OPTIONS, **admission)
+        reader = self.spark.readStream.options(**self.folder.options_for_any_name(), **admission)
         # If one name in a micro-batch has a wildcard character, as in "events[1].csv", Spark reads all other
         # files of that batch twice. A recursive lookup does not, but its subfolders must be left out again.
-        lines = reader.csv(self.path, recursiveFileLookup=True)
+        lines = reader.text(self.path, pathGlobFilter=PUBLISHED_NAMES, recursiveFileLookup=True)
         own_path = F.concat(F.lit(f"{self.folder.uri_path()}/"), "_metadata.file_name")
-        return self._decode(lines.where(F.col("_metadata.file_path").endswith(own_path)))
+        records = self._decode(lines.where(F.col("_metadata.file_path").endswith(own_path)))
+        return records.observe("input", F.count("*").alias("records"))
 
     def files(self) -> DataFrame:
-        """One row for each file of any name, with its ``content``. An empty file has no ``landed_at``."""
-        found = self.spark.read.format("binaryFile").load(self.path)
+        """One row for each file of any name. An empty file has no ``landed_at``, a hidden one no ``content`` either."""
+        found = self.spark.read.load(self.path, "binaryFile", **self.folder.options_for_any_name())
         filled = found.select("_metadata.file_name", "modificationTime", F.col("content").cast("string"))
         # Scans skip empty files, so those are taken from the listing that Spark already holds.
-        listed = [(path.rpartition("/")[2], None, "") for path in found.inputFiles()]
-        empty = self.spark.createDataFrame(listed, filled.schema).join(filled, "file_name", "left_anti")
-        source = self._from_name(unescape_name(F.col("file_name")))
-        return filled.union(empty).select(*source, F.col("modificationTime").alias("landed_at"), "content")
-
-    def _from_name(self, name: Column) -> list[Column]:
-        """The columns that a file's name supplies."""
-        return [name.alias("file_name")]
+        listed = _input_files(found).select(F.substring_index("value", "/", -1).alias("file_name"))
+        empty = listed.join(filled, "file_name", "left_anti").select("file_name", F.lit(None), F.lit(""))
+        visible = filled.union(empty).withColumn("file_name", unescape_name(F.col("file_name")))
+        names = pa.table({"name": pa.array(self.report_hidden_files(), pa.string())})
+        hidden = self.spark.createDataFrame(names).select("name", F.lit(None), F.lit(None))
+        return self._identify(visible.union(hidden).withColumnRenamed("modificationTime", "landed_at"))
+
+    def report_hidden_files(self) -> list[str]:
+        """Warn of the CSV files that cannot be read until they are renamed, and return their names."""
+        names = self.folder.names(HIDDEN_NAMES)
+        if names:
+            log.warning("%d files in %s are not read, as their names hide them: %s", len(names), self.path, names[:10])
+        return names
+
+    def _identify(self, rows: DataFrame) -> DataFrame:
+        """Turn ``file_name``, the name on disk, into the columns that it stands for."""
+        return rows
 
     def _decode(self, lines: DataFrame) -> DataFrame:
-        source = self._from_name(unescape_name(F.col("_metadata.file_name")))
-        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-        return decode_lines(lines.select(*source, landed_at, F.col(CSV_HEADER).alias("line")))
+        filled = lines.where(F.trim("value") != "").select(
+            unescape_name(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.make_valid_utf8("value").alias("line"),
+            _opens_file().alias("is_header"),
+        )
+        return decode_lines(self._identify(filled.where("not is_header").drop("is_header")))
+
+
+def _opens_file() -> Column:
+    """True for the first line that a task reads from the start of a file. Large files stay splittable.
+
+    Spark's CSV reader would skip the header itself, but with it every line of only tabs or control characters.
+    Just a number for each line goes to Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.nulls(1, pa.int64())
+        for files in batches:
+            before = pa.concat_arrays([last, files])
+            last = before[-1:]
+            yield pc.coalesce(pc.not_equal(files, before[:-1]), files.is_valid())
+
+    file = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    return changes.asNondeterministic()(file)
+
+
+def _input_files(scan: DataFrame) -> DataFrame:
+    """The paths that ``scan`` has listed, as a column ``value``. They never leave the JVM."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = java.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Replace the column ``line`` by the nine event fields and ``corrupt_record``.
 
     Empty, missing and unreadable fields become null, and extra fields are ignored. ``corrupt_record`` is the
-    raw line if it has the wrong number of fields or an unreadable one.
+    raw line if it has the wrong number of fields or an unreadable one. A time may have a ``T``, a fraction and a
+    zone offset, and is UTC without one.
 
-    Two kinds of line would stop Spark's CSV parser even in permissive mode, and with it a stream, for good.
-    It fails on tens of thousands of fields, so such a line is parsed without its extra fields. And it takes
-    minutes over a price like ``1e99999999``, so the price is read as text and converted only if it is plain.
+    Spark's CSV parser is not used, as two kinds of line would stop it, and with it a stream, for good: it fails
+    on tens of thousands of fields, and takes minutes over a price like ``1e99999999``.
     """
-    line = F.col("line")
-    without_extras = F.nullif(F.regexp_extract(line, _LEADING_FIELDS, 0), F.lit(""))
-    parsable = F.coalesce(F.when(F.octet_length(line) >= _PARSER_MAX_FIELDS, without_extras), line)
-    types = {field.name: field.dataType.simpleString() for field in EVENT_SCHEMA}
-    schema = ", ".join(f"{name} {kind}" for name, kind in (types | {"price": "string", "fault": "string"}).items())
-    parsed = F.from_csv(parsable, schema, FIELD_OPTIONS | {"columnNameOfCorruptRecord": "fault"})
-
-    price = F.when(F.col("price").rlike(_PLAIN_DECIMAL), F.col("price").try_cast(types["price"]))
-    damaged = F.isnotnull("fault") | (F.isnotnull("price") & F.isnull(price))
-    # As a generator the parse runs once per line. A projection would be copied into every later filter.
+
+    def text(position: int) -> Column:
+        raw = F.get("fields", position)
+        quoted = raw.startswith('"') & raw.endswith('"') & (raw != '"')
+        unquoted = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.isin("", '""'), None).when(quoted, unquoted).otherwise(raw)
+
+    def computed_once(values: dict[str, Column]) -> Column:
+        # A projection would be copied into every later filter, and a generator is not.
+        return F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+    texts = {name: text(position) for position, name in enumerate(EVENT_FIELDS)}
+    price, time = texts["price"], texts["event_timestamp"]
+    zoned = F.when(time.rlike(rf"{_LOCAL_TIME}\z"), F.concat(time, F.lit("Z")))
+    typed = {
+        "price": F.when(price.rlike(_PLAIN_DECIMAL), price).try_cast(EVENT_SCHEMA["price"].dataType),
+        "event_timestamp": zoned.when(time.rlike(rf"{_LOCAL_TIME}{_ZONE}\z"), time).try_cast("timestamp"),
+    }
+    unreadable = F.isnotnull(price) & F.isnull("price") | F.isnotnull(time) & F.isnull("event_timestamp")
     return (
-        lines.select("*", F.inline_outer(F.array(parsed)))
-        .withColumns({"price": price, "corrupt_record": F.when(damaged, line)})
-        .drop("line", "fault")
+        lines.select("*", computed_once({"fields": F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD))}))
+        .select("*", computed_once(texts | typed))
+        .withColumn("corrupt_record", F.when((F.size("fields") != len(EVENT_FIELDS)) | unreadable, F.col("line")))
+        .drop("line", "fields")
     )
 
 

@@ -8,20 +8,25 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.rules import any_of
 from tillstream.operators.skew import scan_in_order
-from tillstream.schema import CSV_HEADER, EVENT_FIELDS, EVENT_SCHEMA
-from tillstream.sources.files import Location
-from tillstream.sources.landing import FIELD_OPTIONS
+from tillstream.schema import CSV_HEADER, EVENT_FIELDS, EVENT_SCHEMA, TEXT_LIMITS, TIME_FORMAT
+from tillstream.sources.files import Location, call_concurrently
 from tillstream.workspace import materialize
 
 log = logging.getLogger("export")
 
 Result = TypeVar("Result")
 
-FILE_OPTIONS = FIELD_OPTIONS | {
+# How producers write fields: a quote within a quoted field is doubled, and times are UTC.
+FILE_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "timestampFormat": TIME_FORMAT,
+    "timeZone": "UTC",
     "header": "true",
     "lineSep": "\n",
     "emptyValue": "",
@@ -38,7 +43,8 @@ def publish_events(
 
     Spark writes all files into a hidden subfolder, and each is then renamed into place, so a reader sees it
     complete or not at all. Either step is tried again if it fails, and nothing of a failed write is published.
-    Times lose their fractions of a second, and empty text reads back as null.
+    Times lose their fractions of a second, and empty text reads back as null. Line breaks in text are kept, with
+    a warning: the ingest takes every line for a record, so only ``read_published`` gets such events back.
     """
 
     def retried(step: Callable[[], Result]) -> Result:
@@ -65,10 +71,14 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_files(events: DataFrame, parent: Location, rows_per_file: int) -> Location:
     """Write the files into a subfolder of ``parent`` that exists only if all of them were written."""
+    has_break = any_of(F.col(name).contains(ending) for name in TEXT_LIMITS for ending in "\r\n")
+    counts = Observation()
+    observed = events.select(*EVENT_FIELDS).observe(counts, F.count_if(has_break).alias("with_breaks"))
     with parent.staging() as attempt:
-        writer = events.select(*EVENT_FIELDS).write.options(**FILE_OPTIONS, maxRecordsPerFile=rows_per_file)
-        writer.csv(attempt.path, mode="append")
+        observed.write.options(**FILE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(attempt.path, mode="append")
         attempt.move_to(parent / "written")
+    if counts.get["with_breaks"]:
+        log.warning("%(with_breaks)d exported events have line breaks, which the ingest cannot read", counts.get)
     return parent / "written"
 
 
@@ -84,11 +94,14 @@ def _choose_names(written: Location, landing: Location) -> DataFrame:
 def _move_files(moves: DataFrame, written: Location, landing: Location) -> int:
     """Rename the files that are not in place yet, and return the number of all."""
     source_dir, target_dir = written.mounted_path(), landing.mounted_path()
+
+    def move(source: str, target: str) -> None:
+        if (written / source).exists():
+            (written / source).move_to(landing / target)
+
     if not target_dir:
-        # As in Spark's own job commit, only names pass through this process.
-        for source, target in moves.toLocalIterator():
-            if (written / source).exists():
-                (written / source).move_to(landing / target)
+        # Python tasks cannot reach this file system. As in Spark's own job commit, only names pass through here.
+        call_concurrently(move, moves.toLocalIterator(prefetchPartitions=True))
         return moves.count()
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ import math
 import os
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.schema import FEED_ORDER
-from tillstream.sources.feed import stream_feed
-from tillstream.sources.files import Location
+from tillstream.sources.feed import read_feed, stream_feed
+from tillstream.sources.files import Location, call_concurrently
 from tillstream.sources.landing import LandingFolder, unescape_name
 
 # A replayed micro-batch is spread over the cores, but its tasks are kept between these sizes in rows.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_BATCH = 100_000_000
+
+# An escaped name that is longer than this would not leave room for the rest within a file system's 255 bytes.
+MAX_ESCAPED_NAME = 200
 
 
 class RestoredLanding(LandingFolder):
@@ -26,16 +30,18 @@ class RestoredLanding(LandingFolder):
 
     The archive has ``file_name``, ``content``, ``landed_at``, and ``arrived_at``, the time at which the
     ingest came to the file. That time travels as a prefix of the name on disk. Readers get it back as the
-    column ``arrived_at``, beside the original name, and can use it as their clock without a join.
+    column ``arrived_at``, beside the original name, and can use it as their clock without a join. A name that is
+    too long for that is replaced by its digest, and kept in a table beside the files.
     """
 
     def restore(self, archive: DataFrame) -> int:
-        """Write the archived files, each complete or not at all, and return how many of them are ``*.csv``."""
-        self.folder.make_folder()
-        # Escaping the name keeps a slash in it from leading out of the folder.
-        escaped = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+        """Write the archived files, each complete or not at all, and return how many of them are ``*.csv``.
+
+        A file whose ``landed_at`` is null lands at the time of writing.
+        """
+        self.announce(archive)
         files = archive.select(
-            F.concat_ws("~", F.unix_micros("arrived_at"), escaped).alias("name"),
+            F.concat_ws("~", F.unix_micros("arrived_at"), F.coalesce(_stand_in_name(), _escaped_name())).alias("name"),
             F.unix_millis("landed_at").alias("landed_ms"),
             "content",
         )
@@ -43,13 +49,21 @@ class RestoredLanding(LandingFolder):
         written = self._write_directly(files, directory) if directory else self._write_through_hadoop(files)
         return written.where(F.col("name").endswith(".csv")).count()
 
+    def announce(self, archive: DataFrame) -> None:
+        """Note the long names of files that are yet to come. A stream knows those that were noted when it began."""
+        self.folder.make_folder()
+        long_names = archive.select(_stand_in_name(), "file_name").toDF("file_name", "long_name").dropna()
+        if not long_names.isEmpty():
+            long_names.write.parquet(self._long_names.path, mode="append")
+
     def _write_directly(self, files: DataFrame, directory: str) -> DataFrame:
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             unfinished = Path(directory, f".{uuid.uuid4().hex}.tmp")
             for batch in batches:
                 for name, landed_ms, content in zip(*batch.columns):
                     unfinished.write_bytes(content.as_buffer())
-                    os.utime(unfinished, ns=(landed_ms.as_py() * 1_000_000,) * 2)
+                    if landed_ms.is_valid:
+                        os.utime(unfinished, ns=(landed_ms.as_py() * 1_000_000,) * 2)
                     unfinished.replace(Path(directory, name.as_py()))
                 yield batch.select(["name"])
 
@@ -60,26 +74,48 @@ class RestoredLanding(LandingFolder):
         files = files.withColumn("slot", F.sha2("name", 256))
         with self.folder.staging() as staging:
             files.select("slot", "content").write.partitionBy("slot").mode("append").text(staging.path)
-            for slot, name, landed_ms in files.select("slot", "name", "landed_ms").toLocalIterator():
+
+            def publish(slot: str, name: str, landed_ms: int | None) -> None:
                 file = staging.last(f"slot={slot}/part-*")
-                file.set_modified(landed_ms)
+                file.set_modified(int(time.time() * 1000) if landed_ms is None else landed_ms)
                 file.move_to(self.folder / name)
+
+            call_concurrently(publish, files.select("slot", "name", "landed_ms").toLocalIterator())
         return files
 
-    def _from_name(self, name: Column) -> list[Column]:
-        return [
-            unescape_name(F.substring_index(name, "~", -1)).alias("file_name"),
-            F.timestamp_micros(F.substring_index(name, "~", 1).cast("long")).alias("arrived_at"),
-        ]
+    @property
+    def _long_names(self) -> Location:
+        return self.folder / "_names/long"
+
+    def _identify(self, rows: DataFrame) -> DataFrame:
+        arrived_at = F.timestamp_micros(F.substring_index("file_name", "~", 1).cast("long"))
+        name = unescape_name(F.substring_index("file_name", "~", -1))
+        rows = rows.withColumns({"file_name": name, "arrived_at": arrived_at})
+        if not self._long_names.exists():
+            return rows
+        named = rows.join(self.spark.read.parquet(self._long_names.path).distinct(), "file_name", "left")
+        return named.withColumn("file_name", F.coalesce("long_name", "file_name")).drop("long_name")
+
+
+def _escaped_name() -> Column:
+    """Escaping a name keeps a slash in it from leading out of the folder."""
+    return F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+
+
+def _stand_in_name() -> Column:
+    """A short name that is a CSV file's just if the original is; null where the escaped name fits."""
+    ending = F.when(F.col("file_name").endswith(".csv"), ".csv").otherwise("")
+    return F.when(F.length(_escaped_name()) > MAX_ESCAPED_NAME, F.concat(F.sha2("file_name", 256), ending))
 
 
 class FeedReplay:
-    """A feed that was recorded in files, played back in ``micro_batches`` equal parts in order of arrival."""
+    """A recorded feed, played back in order of arrival in equal parts: ``micro_batches``, or more if it is large."""
 
     def __init__(self, feed: DataFrame, folder: str, micro_batches: int = 4):
         self.spark = feed.sparkSession
-        self.row_count = feed.count()
-        rows = self.row_count / micro_batches
+        row_count = feed.count()
+        micro_batches = max(micro_batches, math.ceil(row_count / MAX_ROWS_PER_BATCH))
+        rows = row_count / micro_batches
         on_all_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
         self.tasks_per_batch = max(2, on_all_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
 
@@ -105,3 +141,8 @@ class FeedReplay:
 
     def stream(self) -> DataFrame:
         return stream_feed(self.spark, self._inbox.path, self.tasks_per_batch)
+
+    def spans_batches(self, select: Callable[[DataFrame], DataFrame]) -> bool:
+        """Whether the rows that ``select`` keeps of those delivered are sure to fill more than one micro-batch."""
+        delivered = read_feed(self.spark, self._inbox.path).withColumn("part", F.col("_metadata.file_name"))
+        return select(delivered).select("part").distinct().count() > self.tasks_per_batch
