@@ -42,7 +42,17 @@ def test_batch_time_fit_without_a_unique_solution_or_without_variance(spark):
     assert astuple(fit(9, 5, 6)) == (3, 7.0, 0.0, 0.0, None)
 
 
-def test_propensity_ranks_and_is_calibrated(spark, large_data):
+@pytest.fixture(params=[0, 1], ids=["last week", "week before"])
+def cut_off(request, monkeypatch):
+    """The end of training. The models were shaped with the last week in view, so the week before is scored too."""
+    time = TRAINING_ENDS - timedelta(weeks=request.param)
+    in_time = F.col("event_timestamp") < time + timedelta(weeks=1)
+    monkeypatch.setattr(estimates, "TRAINING_ENDS", time)
+    monkeypatch.setattr(estimates, "stored_events", lambda *source: stored_events(*source).where(in_time))
+    return time
+
+
+def test_propensity_ranks_and_is_calibrated(spark, large_data, cut_off):
     scored = estimates.purchase_propensity(spark, large_data).toArrow().to_pandas()
     buyers, others = scored.bought.sum(), (~scored.bought).sum()
     area_under_curve = (scored.probability.rank()[scored.bought].sum() - buyers * (buyers + 1) / 2) / (buyers * others)
@@ -63,6 +73,16 @@ def test_propensity_labels_and_scores_every_later_view(spark, no_broadcast, awkw
     assert all(0 < probability < 1 for probability in column(scored, "probability"))
 
 
+def test_every_category_has_an_effect_however_many_there_are(spark):
+    common = [event(product_category=f"c{n % 120}", session_id=f"s{n}", user_id=f"u{n}") for n in range(1200)]
+    rare = [event(product_category="rare", session_id=f"r{n}", user_id=f"r{n}") for n in range(8)]
+    bought = [view | {"event_type": "purchase"} for view in common[::7] + rare]
+    model = PropensityModel.fit(stored(spark, *common, *rare, *bought))
+    scored = model.score(stored(spark, event(product_category="rare"), event(product_category="unseen")))
+    chance = dict(rows(scored, "product_category", "probability"))
+    assert chance["rare"] > 1.5 * chance["unseen"]
+
+
 def test_propensity_from_a_history_with_one_outcome(spark):
     model = PropensityModel.fit(stored(spark, event(device_type=None), purchase()))
     [probability] = column(model.score(stored(spark, event(price=None, product_category="new"))), "probability")
@@ -93,11 +113,11 @@ def test_recommendations_equal_scoring_every_product_for_every_user(spark, no_br
     assert not any(product in seen[user] for user, _, product, _ in found)
 
 
-def test_recommendations_beat_popularity(spark, large_data):
-    events = stored_events(spark, large_data).where(F.col("event_type").isin("view", "purchase"))
+def test_recommendations_beat_popularity(spark, large_data, cut_off):
+    events = estimates.stored_events(spark, large_data).where(F.col("event_type").isin("view", "purchase"))
     before, after, lists = defaultdict(set), defaultdict(set), defaultdict(set)
     for user, product, time in rows(events, "user_id", "product_id", "event_timestamp"):
-        (before if time < TRAINING_ENDS else after)[user].add(product)
+        (before if time < cut_off else after)[user].add(product)
     for user, product in rows(estimates.product_recommendations(spark, large_data), "user_id", "product_id"):
         lists[user].add(product)
     assert all(len(lists[user] - before[user]) == 10 for user in before)
@@ -152,13 +172,14 @@ def test_a_names_own_label_does_not_reach_its_prediction(spark, no_broadcast):
     assert rows(predict_categories(stored(spark, event()))) == [("Lamp", "Home", 0, None)]
 
 
-def test_the_forecast_beats_repeating_last_week(spark, large_data):
+def test_the_forecast_beats_repeating_last_week(spark, large_data, cut_off):
     counts = Counter(rows(stored_events(spark, large_data), "product_category", utc_hour("event_timestamp")))
     cells = rows(estimates.hourly_traffic_forecast(spark, large_data))
-    assert len(cells) == 168 * len({category for category, hour in counts if hour < TRAINING_ENDS})
+    assert len(cells) == 168 * len({category for category, hour in counts if hour < cut_off})
     assert all(actual == counts[category, hour] for category, hour, actual, _ in cells)
     repeating = sum((actual - counts[category, hour - timedelta(weeks=1)]) ** 2 for category, hour, actual, _ in cells)
-    assert sum((actual - forecast) ** 2 for _, _, actual, forecast in cells) < 0.5 * repeating
+    share = sum((actual - forecast) ** 2 for _, _, actual, forecast in cells) / repeating
+    assert share < (0.5 if cut_off == TRAINING_ENDS else 0.7)
 
 
 def test_the_forecast_ignores_a_spike_and_the_future(spark):

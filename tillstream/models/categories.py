@@ -31,6 +31,9 @@ def predict_categories(events: DataFrame, smoothing: float = 2.0) -> DataFrame:
     The model consists of counts. Taking a name's own contribution out of them gives exactly the model that
     was trained on all other names, so every prediction is held out and shows how far it can be trusted.
     A word's distribution over the categories is drawn towards their sizes by ``smoothing`` names.
+
+    A name is scored for the categories that share a word with it. Any other has only its size to show, so it is
+    enough to add the two largest: one of them is the largest even without the name itself.
     """
     names = materialize(known_categories(events))
     words_of_name = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[^\s\p{Punct}]+"), 0)
@@ -42,18 +45,20 @@ def predict_categories(events: DataFrame, smoothing: float = 2.0) -> DataFrame:
     labelled = F.isnotnull("known_category")
     model = materialize(words.where(labelled).groupBy("word", F.col("known_category").alias("category")).count())
     sizes = model.where(F.col("word") == ANY_NAME).select("category", F.col("count").alias("size"))
+    largest = [row.category for row in sizes.orderBy(F.desc("size"), "category").take(2)]
+    model = model.where((F.col("word") != ANY_NAME) | F.col("category").isin(largest))
     model = materialize(lookup_join(model, sizes, ["category"]))
 
     own = F.col("category").eqNullSafe(F.col("known_category")).cast("long")
     count = F.col("count") - own
     prior = (F.col("size") - own) / (names.where(labelled).count() - labelled.cast("long"))
-    evidence = F.when(F.col("word") == ANY_NAME, F.log(prior)).otherwise(F.log1p(count / (smoothing * prior)))
+    evidence = F.when(F.col("word") == ANY_NAME, 0.0).otherwise(F.log1p(count / (smoothing * prior)))
     predictions = (
         lookup_join(words, model, ["word"])
         .where(count > 0)
         .groupBy("product_name", "category")
         # Decimals add up to the same in any order, so ties do not depend on the partitioning.
-        .agg(F.sum(evidence.cast("decimal(18,9)")).alias("score"))
+        .agg((F.max(F.log(prior).cast("decimal(18,9)")) + F.sum(evidence.cast("decimal(18,9)"))).alias("score"))
         .groupBy("product_name")
         .agg(F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -17,11 +17,9 @@ from tillstream.operators.sessions import in_sessions
 from tillstream.operators.skew import lookup_join
 from tillstream.workspace import materialize
 
-LABELS = ("device_type", "product_category")
+LABELS = ("device_type", "product_category", "user_id")
 NUMBERS = ("has_price", "price_level")
 
-# The most common values of each label get a coefficient of their own; all rarer ones share the baseline.
-VALUES_PER_LABEL = 100
 MAX_LOG_ODDS = 15.0
 
 
@@ -41,17 +39,17 @@ def label_views(events: DataFrame, within_same: Sequence[str] = ()) -> DataFrame
 
 @dataclass(frozen=True)
 class PropensityModel:
-    """A logistic regression on a view's device, category and price, plus an offset for each known user.
+    """A logistic regression on a view's price, plus an offset for each known device, category and user.
 
-    The offsets grow with the number of users, so they are a table and not coefficients of the regression.
+    The offsets grow with the data, so they are tables and not coefficients of the regression.
     """
 
     regression: Regression
-    user_offsets: DataFrame
+    offsets: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, events: DataFrame, period: timedelta = timedelta(weeks=1), shrinkage: float = 4.0) -> PropensityModel:
-        """Learn from ``events``. A higher ``shrinkage`` asks for more views before a user stands out.
+        """Learn from ``events``. A higher ``shrinkage`` asks for more views before a value stands out.
 
         The history is cut into stretches as long as the ``period`` that will be scored. Otherwise a session
         that never ends would have far more time to buy in the history, and its views would be overrated.
@@ -59,20 +57,35 @@ class PropensityModel:
         history = events.withColumn("period", slot_number("event_timestamp", period))
         labelled = label_views(history.drop("product_name", "inserted_at"), ["period"])
         label = F.col("bought").cast("double").alias("label")
-        views = materialize(_with_numbers(labelled).select("user_id", label, *LABELS, *NUMBERS))
-        regression = Regression.fit(views)
+        # Views with equal features are one weighted example.
+        examples = materialize(_with_numbers(labelled).groupBy(label, *LABELS, *NUMBERS).count())
+        model = cls(Regression.fit(examples), {})
 
-        # One Newton step on a user's own intercept, under a ridge penalty.
-        expected = F.col("expected")
-        offset = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + shrinkage)
-        users = views.withColumn("expected", _probability(regression.log_odds())).groupBy("user_id")
-        return cls(regression, materialize(users.agg(offset.alias("user_offset"))))
+        # The log odds ratio of a value's outcomes to those that the model so far expects. Both get the same few
+        # imaginary views, which draws a rare value towards the average.
+        label, expected, views = F.col("label"), F.col("probability"), F.col("count")
+        rate = F.sum(views * expected) / F.sum(views)
+
+        def log_ratio(seen: Column, foreseen: Column, imaginary: Column) -> Column:
+            return F.log((F.sum(views * seen) + imaginary) / (F.sum(views * foreseen) + imaginary))
+
+        offset = log_ratio(label, expected, shrinkage / (1 - rate))
+        offset -= log_ratio(1 - label, 1 - expected, shrinkage / rate)
+        for name in LABELS:
+            values = model._with_probability(examples).groupBy(name).agg(offset.alias(f"{name}_offset"))
+            model = cls(model.regression, model.offsets | {name: materialize(values)})
+        return model
 
     def score(self, views: DataFrame) -> DataFrame:
         """Add the ``probability`` of a purchase. Nulls and values never seen before count as average."""
-        known = lookup_join(views, self.user_offsets, ["user_id"], how="left")
-        log_odds = self.regression.log_odds() + F.coalesce("user_offset", F.lit(0.0))
-        return _with_numbers(known).select(*views.columns, _probability(log_odds).alias("probability"))
+        return self._with_probability(_with_numbers(views)).select(*views.columns, "probability")
+
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        log_odds = self.regression.log_odds()
+        for name, offsets in self.offsets.items():
+            rows = lookup_join(rows, offsets, [name], how="left")
+            log_odds += F.coalesce(f"{name}_offset", F.lit(0.0))
+        return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 @dataclass(frozen=True)
@@ -81,47 +94,23 @@ class Regression:
 
     intercept: float
     slopes: dict[str, float]
-    effects: dict[str, dict[str, float]]
 
     @classmethod
-    def fit(cls, views: DataFrame) -> Regression:
-        # Views with equal features are one weighted example, so the iterations never touch the events.
-        examples = materialize(views.groupBy("label", *LABELS, *NUMBERS).count())
-        if examples.isEmpty():
-            return cls(0.0, {}, {})
-        values = {name: _common_values(examples, name) for name in LABELS}
-        indicators = [F.transform(F.lit(values[name]), _indicator(name)) for name in LABELS if values[name]]
-        features = array_to_vector(F.concat(F.array(*NUMBERS), *indicators))
+    def fit(cls, examples: DataFrame) -> Regression:
+        # Price levels are rounded, so the iterations see a few hundred rows however many views there are.
+        levels = materialize(examples.groupBy("label", *NUMBERS).agg(F.sum("count").alias("count")))
+        if levels.isEmpty():
+            return cls(0.0, {})
         learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-5)
-        model = learner.fit(examples.withColumn("features", features))
-
-        coefficients = iter(model.coefficients.toArray().tolist())
-        slopes = {name: next(coefficients) for name in NUMBERS}
-        effects = {name: {value: next(coefficients) for value in values[name]} for name in LABELS if values[name]}
+        model = learner.fit(levels.withColumn("features", array_to_vector(F.array(*NUMBERS))))
         # The intercept is infinite if the history has only one outcome.
-        return cls(max(-MAX_LOG_ODDS, min(MAX_LOG_ODDS, model.intercept)), slopes, effects)
+        intercept = max(-MAX_LOG_ODDS, min(MAX_LOG_ODDS, model.intercept))
+        return cls(intercept, dict(zip(NUMBERS, model.coefficients.toArray().tolist())))
 
     def log_odds(self) -> Column:
-        terms = [F.col(name) * slope for name, slope in self.slopes.items()]
-        for name, effects in self.effects.items():
-            effect_of = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-            terms.append(F.coalesce(F.try_element_at(effect_of, F.col(name)), F.lit(0.0)))
-        return sum(terms, F.lit(self.intercept))
+        return sum((F.col(name) * slope for name, slope in self.slopes.items()), F.lit(self.intercept))
 
 
 def _with_numbers(views: DataFrame) -> DataFrame:
     level = F.round(F.log1p(F.greatest(F.col("price").cast("double"), F.lit(0.0))), 1)
     return views.withColumns({"has_price": F.isnotnull("price").cast("double"), "price_level": level})
-
-
-def _common_values(examples: DataFrame, label: str) -> list[str]:
-    views = examples.where(F.isnotnull(label)).groupBy(label).agg(F.sum("count").alias("views"))
-    return [row[0] for row in views.orderBy(F.desc("views"), label).take(VALUES_PER_LABEL)]
-
-
-def _indicator(label: str) -> Callable[[Column], Column]:
-    return lambda value: value.eqNullSafe(F.col(label)).cast("double")
-
-
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))

@@ -21,7 +21,7 @@ def viewed_together(events: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFr
     members = _baskets(events, is_view())
     sessions = members.select("basket").distinct().count()
     products = _frequent(members, 2)
-    pairs = (
+    pairs = materialize(
         candidate_pairs(_only(members, products), block_items)
         .groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
         .agg(F.count("*").alias("sessions_both"))

@@ -113,25 +113,38 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
 
     Jumps from dead ends land evenly, like all others. They only scale the result, so the iteration leaves
     them out and the scores are normalised at the end. The links are partitioned by source once, and each step
-    leaves the scores partitioned the same way, so a step costs one shuffle of partial sums.
+    leaves the scores partitioned the same way, so a step costs one shuffle of partial sums. The links of a hub
+    are cut into pieces of about ``LINKS_PER_TASK``; if there is one, a second shuffle takes the scores to them.
     """
     spark = nodes.sparkSession
     # A link of share 0 from each node to itself keeps the nodes that nothing leads to.
     links = materialize(nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share")).union(links))
     tasks = min(parallelism(spark), 1 + math.ceil(links.count() / LINKS_PER_TASK))
-    receiver = F.col("target").alias("node")
     received = (damping * F.sum(F.col("share") * F.col("score")) + (1 - damping)).alias("score")
     shrinkage = damping**STEPS_PER_JOB
 
-    scores = nodes.withColumn("score", F.lit(1.0))
+    sizes = materialize(links.groupBy("node").agg(F.ceil(F.count("*") / LINKS_PER_TASK).alias("pieces")))
+    has_hubs = not sizes.where(F.col("pieces") > 1).isEmpty()
+    place = ["node", "piece"] if has_hubs else ["node"]
+    links = lookup_join(links, sizes, ["node"]).withColumn("piece", F.pmod(F.xxhash64("target"), "pieces"))
+    # Each link also knows its target's number of pieces, so that the next scores come with theirs.
+    links = lookup_join(links.drop("pieces"), sizes.toDF("target", "pieces"), ["target"])
+
+    def step(scores: DataFrame) -> DataFrame:
+        if has_hubs:
+            scores = scores.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        flows = scores.select(*place, "score").hint("shuffle_hash").join(by_source, place)
+        return flows.groupBy(F.col("target").alias("node")).agg(received, F.max("pieces").alias("pieces"))
+
+    scores = sizes.withColumn("score", F.lit(1.0))
     settings = ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": tasks}
-    with scoped_settings(spark, settings), persisted(links.repartition(tasks, "node")) as by_source:
+    with scoped_settings(spark, settings), persisted(links.repartition(tasks, *place)) as by_source:
         while True:
             before = scores.withColumnRenamed("score", "before")
             for _ in range(STEPS_PER_JOB):
-                scores = scores.hint("shuffle_hash").join(by_source, "node").groupBy(receiver).agg(received)
+                scores = step(scores)
             scores = materialize(scores)
             total, change = scores.join(before, "node").selectExpr("sum(score)", "sum(abs(score - before))").first()
             # Later changes form a geometric series at worst, and normalising can double their sum.
             if not total or 2 * change / total * shrinkage / (1 - shrinkage) < tolerance:
-                return scores.withColumn("score", F.col("score") / F.lit(total))
+                return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))

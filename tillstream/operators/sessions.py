@@ -44,7 +44,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     """
     look, segment = ["session_id", "product_id"], ["product_category", "device_type"]
     first_view = F.min(F.struct(F.col("event_timestamp").alias("viewed_at"), "event_id", *segment))
-    looks = (
+    looks = materialize(
         in_sessions(events)
         .where(is_view() & F.isnotnull("product_id"))
         .groupBy(*look)
