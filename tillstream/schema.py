@@ -29,6 +29,9 @@ STORED_FIELDS = tuple(STORED_SCHEMA.names)
 EVENT_KEY = StructField("event_key", StringType())
 FILE_NAME = StructField("file_name", StringType())
 
+# The characters of a UUID, the longest key that a database table takes.
+EVENT_KEY_LIMIT = 36
+
 # A feed is a sequence of deliveries of decoded events. These columns identify and order its rows.
 FEED_ROW = ("batch_id", "row_no")
 FEED_ORDER = ("arrived_at", *FEED_ROW)
