@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.building import COLUMNS, HEADER, arrow_table, csv_line
+from tests.building import COLUMNS, HEADER, arrow_table, csv_line, event
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
@@ -20,13 +20,14 @@ DAY = timedelta(days=1)
 
 # The last two are in opposite order by code point and by UTF-16 unit.
 PRODUCTS = ["P1", "P2", "P3", "P4", "P5", "p1", "P1 ", "", "\uff5e", "\U0001f33f"]
-USERS = ["user_1", "user_2", "user-7", "user", "USER_7", "probe_user_7", " ", "user\U0001f33f", "u" * 50]
+USERS = ["user_1", "user_1 ", "user-7", "user", "USER_7", "probe_user_7", " ", "user\U0001f33f", "u" * 50]
 NAMES = ["Lamp", "Rake", 'Pot 12", boxed', " Lamp ", "back\\slash\\", '"', "#1", "", "\U0001f33f" * 200, None]
 CATEGORIES = ["Home", "Cycling", "cycling", "Caf\u00e9", "Cafe\u0301", "Bags, Cases", "", None]
 PRICES = [Decimal(text) for text in ("20.00", "20.00", "0.00", "0.01", "7.35", "99999999.99")] + [None]
 FAULTS = [
     {"user_id": ""},
     {"event_type": "View"},
+    {"event_type": "view "},
     {"event_type": "click"},
     {"price": Decimal("-0.01")},
     {"device_type": "tv"},
@@ -57,6 +58,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "job_log": _logs(draw),
     }
     made["keyed_events"] = _keyed(draw, made["incoming_events"])
+    made["loaded_events"] = _loaded(draw, made["landing_files"])
     for rows in made.values():
         draw.shuffle(rows)
     return made
@@ -113,7 +115,7 @@ def _feed(draw: random.Random) -> list[dict]:
     rows = []
     for row_no in range(1500):
         batch = _skewed(draw, 0, draw.randrange(len(arrivals)))
-        key = _skewed(draw, "again", draw.choice([None, "", "K1"] + [f"k{draw.randrange(400)}"] * 12))
+        key = _skewed(draw, "again", draw.choice([None, "", " ", "K1", "k" * 37] + [f"k{draw.randrange(400)}"] * 12))
         fields = _event(draw, arrivals[batch] - _age(draw), FAULTS + NULLS)
         rows.append(fields | {"batch_id": 7 * batch, "row_no": row_no, "arrived_at": arrivals[batch], "event_key": key})
     return _with_repeats(draw, rows)
@@ -135,16 +137,17 @@ def _files(draw: random.Random) -> list[dict]:
     faults = FAULTS + NULLS + [{"price": text} for text in prices] + [{"event_timestamp": text} for text in times]
 
     def content(arrived_at: datetime, records: int) -> str:
-        lines = [draw.choice([HEADER] * 4 + ["\ufeff" + HEADER, " " + HEADER, "  \n" + HEADER, HEADER + ",", ""])]
+        lines = [draw.choice([HEADER] * 4 + ["\ufeff" + HEADER, " " + HEADER, "  \n" + HEADER, HEADER + ",", "", "\t"])]
         for _ in range(records):
             line = csv_line(_event(draw, arrived_at - _age(draw), faults))
-            lines.append(draw.choice([line] * 20 + [line + ",spare", line.rpartition(",")[0], "", "  ", HEADER, "a;b"]))
+            damaged = [line + ",spare", line.rpartition(",")[0], "", "  ", "\t", " \x01", HEADER, "a;b"]
+            lines.append(draw.choice([line] * 20 + damaged))
         ending = draw.choice(["\n", "\r\n", "\r"])
         return ending.join(lines) + draw.choice([ending, ""])
 
     names = [f"events_20250303_000000_{number}.csv" for number in range(14)]
     names += ["_hidden.csv", ".dot.csv", "a b+c%41~\u00e9.csv", "x:y[1]*.csv", "../up.csv", "k=v.csv"]
-    names += ["events_20250303_000000_1.csv.tmp", "UPPER.CSV", "notes.txt"]
+    names += ["events_20250303_000000_1.csv.tmp", "UPPER.CSV", "notes.txt", "\u65e5" * 80 + ".csv", "\u672c" * 80]
     files = []
     for number, name in enumerate(names):
         arrived_at = _time(draw)
@@ -156,6 +159,19 @@ def _files(draw: random.Random) -> list[dict]:
     return files + [files[1] | {"file_name": name, "content": text} for name, text in extras.items()]
 
 
+def _loaded(draw: random.Random, files: list[dict]) -> list[dict]:
+    """Adds a file whose events were lost, doubled or altered on their way into the table, or booked elsewhere."""
+    events = _with_repeats(draw, [_event(draw, START, FAULTS) for _ in range(150)])
+    events += [event(event_timestamp=START, product_name=None)] * 200
+    content = "\n".join([HEADER, *map(csv_line, events)])
+    files.append({"file_name": "loaded.csv", "landed_at": START, "arrived_at": START, "content": content})
+    mishaps = [{}] * 12 + [{"file_name": name} for name in (None, "gone.csv", "empty.csv", "notes.txt")] + FAULTS[:3]
+    return [
+        draw.choice(events) | {"event_id": number, "file_name": "loaded.csv"} | draw.choice(mishaps)
+        for number in range(-5, 700)
+    ]
+
+
 def _statements(draw: random.Random) -> list[dict]:
     return [
         _event(draw, START, FAULTS + NULLS)

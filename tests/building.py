@@ -21,6 +21,7 @@ _UNTIMED_EVENT = {name: kind for name, kind in _EVENT.items() if name != "event_
 COLUMNS = {
     "user_events": {"event_id": LONG, **_EVENT, "inserted_at": TIME},
     "keyed_events": {"event_key": TEXT, "event_id": LONG, **_EVENT, "inserted_at": TIME},
+    "loaded_events": {"event_id": LONG, "file_name": TEXT, **_EVENT, "inserted_at": TIME},
     "incoming_events": {"batch_id": LONG, "row_no": INT, "arrived_at": TIME, "event_key": TEXT, **_EVENT},
     "landing_files": {"file_name": TEXT, "landed_at": TIME, "arrived_at": TIME, "content": TEXT},
     "direct_inserts": {

@@ -56,6 +56,17 @@ def test_a_feed_is_watched_and_merged(spark, run, tmp_path):
     assert [ParquetTable(spark, tmp_path / name).read().count() for name in ("bad", "late")] == [1, 1]
 
 
+@pytest.mark.parametrize("store", ["files", "database"])
+def test_a_feed_is_followed_by_key_and_reported_by_time_and_user(spark, run, tmp_path, store):
+    sent = [event(event_key="k"), purchase(event_key="k"), event(user_id="probe"), event(event_timestamp=at(hours=-2))]
+    feed(spark, *sent).write.parquet(f"{tmp_path}/feed")
+    target = ("--table", tmp_path / "events") if store == "files" else ("--jdbc-url", Database.embedded(spark).url)
+    run("follow", "--feed", tmp_path / "feed", *target, "--checkpoint", tmp_path / "c", "--once", "--connections", 2)
+    selection = ("--real-users", "--since", "2025-03-09T11:00")
+    assert run("report", "types", *target, columns=["event_type", "event_count"]) == [("view", 3)]
+    assert run("report", "types", *target, *selection, columns=["event_type", "event_count"]) == [("view", 1)]
+
+
 def test_a_long_log_file_keeps_its_line_numbers_across_tasks(spark, run, tmp_path):
     lines = [f"2025-03-03 10:00:00 | ERROR    | ingest | Write of batch {n} failed: x\n\n" for n in range(300)]
     (tmp_path / "ingest.log").write_text("".join(lines))

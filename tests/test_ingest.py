@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.building import HEADER, NOON, column, csv_line, event, land, rows, stored, table
+from tests.comparing import duckdb_over
 from tillstream.operators import logs
 from tillstream.operators.throughput import run_report
-from tillstream.plans.ingest import stream_progress
-from tillstream.plans.inputs import archived_files
+from tillstream.plans.ingest import STREAM_INGEST_TO_TABLE_SQL, ingest_run_report, live_ingest_latency, stream_progress
+from tillstream.plans.inputs import VALID_RECORDS_SQL, archived_files
 from tillstream.schema import EVENT_FIELDS, FILE_NAME
 from tillstream.sources.database import Database, DatabaseEventTable
 from tillstream.sources.event_table import EventTable
@@ -175,9 +176,9 @@ def test_a_stop_lets_the_running_batch_finish(spark, folder, events, make_job):
 def test_files_that_land_while_the_stream_runs_become_queryable(spark, events, make_job):
     job = make_job(trigger_interval="100 milliseconds", clock=None, files_per_batch=5, count_per_file=True)
     fresh = stored(spark, *[event(event_timestamp=datetime.now(UTC))] * 4, event())
-    run_under_load(job, [fresh, fresh], rows_per_file=10)
-    report = delay_until_queryable(events.read(), job.file_metrics()).first()
-    assert report.events == 8 and report.events_per_s > 0
+    run_under_load(job, [fresh, fresh], lambda delivery: publish_events(delivery, job.landing.path))
+    report = delay_until_queryable(job.landing.files(), job.file_metrics()).first()
+    assert report.events == events.read().count() == 8 and report.events_per_s > 0
     assert 0 < report.min_delay_s <= report.avg_delay_s <= report.max_delay_s < 120
 
 
@@ -204,3 +205,18 @@ def test_progress_respects_the_file_limit_and_the_order_of_landing(spark, awkwar
     assert numbers == (0, 1, 2, 3) and input_rows == records
     assert max(sizes) <= -(-files.count() // 4)
     assert all(last <= first for last, first in zip(lasts, firsts[1:]))
+
+
+def test_every_sound_event_becomes_queryable_under_live_load(spark, awkward):
+    [report] = live_ingest_latency(spark, awkward).collect()
+    assert report.events == duckdb_over(awkward).sql(STREAM_INGEST_TO_TABLE_SQL).to_arrow_table().num_rows
+    assert report.micro_batches > 4
+    assert report.events_per_s == pytest.approx(report.events / report.elapsed_s)
+    assert 0 < report.min_delay_s <= report.avg_delay_s <= report.max_delay_s <= report.elapsed_s
+
+
+def test_the_run_report_counts_every_valid_record(spark, awkward):
+    [report] = ingest_run_report(spark, awkward).collect()
+    assert [(report.events,)] == duckdb_over(awkward).sql(f"SELECT count(*) FROM {VALID_RECORDS_SQL}").fetchall()
+    assert report.batches == 4
+    assert 0 < report.min_ms <= report.median_ms <= report.max_ms

@@ -1,4 +1,5 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from tillstream.jobs import maintenance, merge
 from tillstream.jobs.backfill import account_for_files, backfill
 from tillstream.jobs.inserts import insert_writes, refused
 from tillstream.jobs.quarantine import quarantine_rejects, recover_late_events
+from tillstream.jobs.repair import repair
 from tillstream.operators.reports import event_summary
 from tillstream.operators.validation import stamp, validate_feed
-from tillstream.schema import EVENT_KEY, STORED_FIELDS
+from tillstream.schema import EVENT_KEY, FILE_NAME, STORED_FIELDS
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.files import Location
+from tillstream.sources.key_index import KeyIndex
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.tables import DatedTable, ParquetTable
 
@@ -44,14 +47,32 @@ def test_insert_absent_takes_the_first_valid_row_of_unknown_keys(spark, holding)
     assert outcomes == ["already_stored", "invalid", "inserted", "repeat", "no_key", "inserted"]
 
 
-def test_the_search_for_keys_can_be_confined_to_the_offered_dates(spark, holding):
-    table = holding(event(event_key="today"), event(event_key="used before", event_timestamp=at(days=-9)))
-    offered = validate_feed(feed(spark, event(event_key="today"), event(event_key="used before")))
-    assert [merge.insert_absent(table, offered, same_dates_only=confined) for confined in (False, True)] == [0, 1]
+def test_a_small_delivery_opens_few_files_of_the_key_index(spark, holding):
+    table = holding(*(event(event_key=f"k{number}", event_timestamp=at(days=-(number % 9))) for number in range(200)))
+    index = KeyIndex(table, buckets=8)
+    index.catch_up()
+    offered = validate_feed(feed(spark, event(event_key="k7"), event(event_key="new")))
+    assert len(index.candidates(offered, table.state()).inputFiles()) <= 2 < len(index.read().inputFiles())
+    assert [merge.insert_absent(table, offered, index=index) for _ in range(2)] == [1, 0]
 
 
-def test_a_delivery_too_large_to_broadcast_is_merged_alike(spark, holding, no_broadcast, monkeypatch):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
+def test_the_key_index_stays_exact_through_deletes_and_merges_of_its_files(spark, holding):
+    table = holding(event(event_key="stays"), event(event_key="purged", user_id="probe"))
+    index = KeyIndex(table, buckets=1, lag=2)
+
+    def offer(*keys):
+        index.catch_up()
+        offered = feed(spark, *(event(event_key=key) for key in keys))
+        return merge.insert_absent(table, validate_feed(offered), index=index)
+
+    assert offer("purged", "a") == 1
+    maintenance.purge_test_rows(table)
+    assert [offer("stays", "purged", "a"), offer("b"), offer("stays", "purged", "a", "b", "c")] == [1, 1, 1]
+    assert len(index.read().inputFiles()) == 1
+    assert column(table.read(), "event_key") == ["a", "b", "c", "purged", "stays"]
+
+
+def test_a_delivery_too_large_to_broadcast_is_merged_alike(spark, holding, no_broadcast):
     table = holding(event(event_key="k1"))
     merge.insert_absent(table, validate_feed(feed(spark, event(), event(), event(event_key="k2"))))
     assert column(table.read(), "event_key") == ["k1", "k2"]
@@ -113,7 +134,7 @@ def test_backfill_can_be_repeated_after_a_crash_and_after_new_files(spark, tmp_p
     assert rows(account) == [("a.csv", 4, 2, 1, 1), ("b.csv", 1, 1, 0, 0), ("empty.csv", 0, 0, 0, 0)]
 
 
-def test_purging_empties_a_date_and_touches_no_other(holding):
+def test_purging_empties_a_date_and_touches_no_other(spark, holding):
     table = holding(
         event(user_id="user-7"),
         event(user_id="user"),
@@ -122,6 +143,37 @@ def test_purging_empties_a_date_and_touches_no_other(holding):
     )
     assert [maintenance.purge_test_rows(table) for _ in range(2)] == [[YESTERDAY, TODAY], []]
     assert rows(table.read().orderBy("event_id"), "event_id", "load_no") == [(1, 2), (4, 1)]
+    table.remove_superseded()
+    assert column(spark.read.parquet(table.folder.path), "user_id") == ["user-7", "user_1"]
+    assert not list(Path(table.folder.path).glob(f"*/event_date={YESTERDAY}"))
+
+
+def test_after_many_appends_and_a_compaction_only_the_merged_file_is_listed(spark, holding):
+    table, more = holding(event()), stored(spark, event()).drop("event_id")
+    for _ in range(49):
+        table.append(more)
+    maintenance.compact(table)
+    reopened = EventTable(spark, table.folder.path)
+    assert (reopened.read().count(), len(reopened.read().inputFiles())) == (50, 1)
+    assert table.superseded_files().count() == table.remove_superseded() == 50
+    assert len(list(Path(table.folder.path).rglob("*.parquet"))) == 1
+
+
+def test_a_repair_keeps_sound_rows_and_can_be_interrupted_and_repeated(spark, tmp_path, monkeypatch):
+    lost, doubled, altered = (event(user_id=name, price=None) for name in ("lost", "doubled", "altered"))
+    land(tmp_path / "in", "a.csv", lost, lost, doubled, altered)
+    table, landing = EventTable(spark, tmp_path / "events").create([FILE_NAME]), LandingFolder(spark, tmp_path / "in")
+    loaded = stored(spark, lost, doubled, doubled, altered | {"price": Decimal(1)}, event(user_id="by hand"))
+    table.append(loaded.withColumn("file_name", F.when(F.col("user_id") != "by hand", "a.csv")))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", interrupted)
+        repair(table, landing)
+    assert column(table.read(), "event_id") == [1, 2, 3, 4, 5]
+
+    assert [rows(repair(table, landing)) for _ in range(2)] == [[("a.csv", 2, 2)], []]
+    assert column(table.read().where("event_id <= 5"), "event_id") == [1, 2, 5]
+    assert column(table.read().where("event_id > 5 AND price IS NULL"), "user_id") == ["altered", "lost"]
+    assert table.state().load_no == 2
 
 
 def test_a_delete_keeps_rows_whose_condition_is_unknown(holding):

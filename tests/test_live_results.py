@@ -93,6 +93,8 @@ def test_copies_are_dropped_across_batches_and_a_crash(spark, tmp_path, settings
     send(event(event_key="a", arrived_at=NEXT_NOON), event(event_key="", arrived_at=NEXT_NOON))
     send(happening(at(days=5), event_key="z"), happening(at(days=5), event_key=None))
     assert run(table.start(stream)) == 1
+    remembered = runner.saved_state(spark, settings.checkpoint, ["copies"])
+    assert rows(remembered, "key.*", "value.*") == [("z", at(days=5), 1)]
     expected = [("", NOON), ("a", NOON), ("a", NEXT_NOON), ("z", at(days=5))]
     assert sorted(rows(table.read(), "event_key", "event_timestamp")) == expected
 
@@ -126,7 +128,8 @@ def test_a_view_that_arrives_after_its_purchase_still_pairs(spark, tmp_path, set
     times = [NOON, at(minutes=-30), at(minutes=-30, microseconds=-1), at(microseconds=1)]
     send(*(event(event_timestamp=time, batch_id=2, arrived_at=at(hours=23)) for time in times), bought)
     much_later = [happening(at(days=5), event_type=kind, product_id=kind, batch_id=3) for kind in ("view", "purchase")]
-    assert run(table.start(send(*much_later))) <= 5
+    # Only the last two events are left: twice each to drop copies, the view in two slots, the purchase in every lane.
+    assert run(table.start(send(*much_later))) <= 4 + 2 + table.lanes
     assert sorted(rows(table.read(), "view_row_no", "seconds_between")) == [(1, 0.0), (2, 1800.0)]
 
 

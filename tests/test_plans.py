@@ -16,6 +16,8 @@ OPEN_COLUMNS = {
     "stream_ingest_to_database": ("event_id",),
     "stream_idempotent_sink": ("event_id",),
     "stream_keyed_ingest": ("event_id",),
+    "database_keyed_ingest": ("event_id",),
+    "event_table_repair": ("event_id",),
     "event_table_append": ("event_id",),
     "event_table_setup": ("event_id",),
     "stream_batch_metrics": ("micro_batch_id", "processing_time_ms", "records_per_sec"),
@@ -26,14 +28,21 @@ OPEN_COLUMNS = {
 }
 
 UNIQUE_IDS = "SELECT count(DISTINCT event_id) = count(*)"
+NEW_IDS_ABOVE_OLD = f"""
+    {UNIQUE_IDS} AND min(event_id) FILTER (is_new) > max(old_id) AND bool_and(event_id = old_id)
+    FROM result LEFT JOIN (SELECT event_key, event_id AS old_id FROM keyed_events) USING (event_key)
+"""
 LAWS = {
     "stream_ingest_to_table": f"{UNIQUE_IDS} FROM result",
     "stream_ingest_to_database": f"{UNIQUE_IDS} FROM result",
     "stream_idempotent_sink": f"{UNIQUE_IDS} FROM result",
     "event_table_setup": f"{UNIQUE_IDS} AND min(event_id) > (SELECT max(event_id) FROM user_events) FROM result",
-    "stream_keyed_ingest": f"""
-        {UNIQUE_IDS} AND min(event_id) FILTER (is_new) > max(old_id) AND bool_and(event_id = old_id)
-        FROM result LEFT JOIN (SELECT event_key, event_id AS old_id FROM keyed_events) USING (event_key)
+    "stream_keyed_ingest": NEW_IDS_ABOVE_OLD,
+    "database_keyed_ingest": NEW_IDS_ABOVE_OLD,
+    "event_table_repair": f"""
+        {UNIQUE_IDS}
+            AND bool_and(coalesce(event_id = kept_event_id, event_id > (SELECT max(event_id) FROM loaded_events)))
+        FROM result
     """,
     "event_table_append": f"""
         {UNIQUE_IDS} AND list(append_no ORDER BY event_id) = list(append_no ORDER BY append_no)
@@ -87,4 +96,4 @@ def test_plan_matches_its_sql(comparisons, name, dataset):
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])
 def test_plans_without_sql_accept_empty_tables(spark, no_data, name):
-    assert PLANS[name](spark, no_data).toArrow().num_rows == (1 if name == "batch_time_model" else 0)
+    assert PLANS[name](spark, no_data).toArrow().num_rows == (name in ("batch_time_model", "live_ingest_latency"))

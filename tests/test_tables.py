@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tests.building import NOON, at, column, event, plan_of, rows, stored
 from tillstream.schema import FILE_NAME, STORED_FIELDS
 from tillstream.session import scoped_settings
-from tillstream.sources.event_table import ConstraintViolation, EventTable, find_events
+from tillstream.sources.event_table import ConstraintViolation, EventTable
 from tillstream.sources.files import Location
-from tillstream.sources.tables import MicroBatch, UpsertTable
+from tillstream.sources.tables import MicroBatch, RecordTable, UpsertTable
 
 
 @pytest.fixture
@@ -92,16 +92,16 @@ def test_a_rewrite_fails_if_the_table_has_moved_on(spark, table):
     state = table.state()
     EventTable(spark, table.folder.path).append(new_events(spark))
     with pytest.raises(FileExistsError):
-        table.replace_dates([str(NOON.date())], table.read(state), based_on=state)
+        table.replace([str(NOON.date())], table.read(state), based_on=state)
     assert table.read().count() == 3
 
 
 def test_an_earlier_read_survives_a_rewrite(spark, table):
     table.append(new_events(spark))
     before = table.read()
-    table.replace_dates([str(NOON.date())], before.limit(0), based_on=table.state())
+    table.replace([str(NOON.date())], before.limit(0), based_on=table.state())
     assert (before.count(), table.read().count()) == (3, 2)
-    [superseded] = table.superseded_files()
+    [superseded] = column(table.superseded_files(), "path")
     assert f"event_date={NOON.date()}" in superseded
 
 
@@ -119,11 +119,12 @@ def test_inserted_at_has_a_default_but_an_explicit_null_stays(spark, table):
 
 def test_a_time_lookup_does_not_open_other_dates(spark, table):
     table.append(new_events(spark, 5))
-    found = find_events(table.read(), since=at(days=-2), until=at(days=-1), user_id="user_1")
+    found = table.find(since=at(days=-2), until=at(days=-1), user_id="user_1")
     for days in (0, -3, -4):
         [path] = Path(table.folder.path).glob(f"*/event_date={at(days=days).date()}/*.parquet")
         path.write_text("deliberately corrupted for the test")
     assert column(found, "event_timestamp") == [at(days=-2)]
+    assert len(found.inputFiles()) == 2
     assert "EqualTo(user_id,user_1)" in plan_of(found)
 
 
@@ -137,4 +138,40 @@ def test_upserts_keep_the_newest_row_of_each_key_across_folds(spark, tmp_path):
     table.upsert(totals(("a", 99)), MicroBatch("s", 1))
     table.upsert(totals((None, 5)), MicroBatch("s", 2))
     assert dict(rows(table.read())) == {"a": None, "b": 3, None: 5}
-    assert table.superseded_files()
+    assert not table.superseded_files().isEmpty()
+    table.remove_superseded()
+    assert table.superseded_files().isEmpty()
+    assert table.read().count() == 3
+
+
+def test_a_reader_of_records_lists_few_folders_however_many_were_written(spark, tmp_path):
+    table = RecordTable(spark, tmp_path).create(spark.range(0).schema)
+    table.fold_every = 30
+    for number in range(32):
+        table.record([{"id": number}])
+    assert column(table.read(), "id") == list(range(32))
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+
+
+def test_a_view_follows_every_write_of_the_session(spark, table):
+    def shown():
+        return spark.sql("SELECT sum(event_count) FROM followed").first()[0]
+
+    table.define_summary_view("followed")
+    assert shown() is None
+    table.append(new_events(spark))
+    assert shown() == 3
+    EventTable(spark, table.folder.path).append(new_events(spark, 2))
+    assert shown() == 5
+    table.replace([str(NOON.date())], table.read().limit(0), based_on=table.state())
+    table.remove_superseded()
+    assert shown() == 3
+
+
+def test_only_what_the_same_run_wrote_is_ever_removed(spark, table):
+    EventTable(spark, table.folder.path).append(new_events(spark, 1))
+    table.append(new_events(spark, 1))
+    table.replace([str(NOON.date())], table.read().limit(0), based_on=table.state())
+    assert table.remove_superseded() == 1
+    [left] = column(table.superseded_files(), "path")
+    assert "load_no=0000000001" in left

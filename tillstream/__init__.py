@@ -1,3 +1,3 @@
 """Ingest, store and analyse the view and purchase events of an online shop on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -14,25 +14,29 @@ from logging.handlers import WatchedFileHandler
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.events import is_real_user
 from tillstream.jobs import maintenance
 from tillstream.jobs.backfill import account_for_files, backfill
 from tillstream.jobs.merge import insert_absent, upsert_newest
 from tillstream.jobs.quarantine import quarantine_rejects, recover_late_events
+from tillstream.jobs.repair import repair as repair_table
 from tillstream.operators import audience, landing_audit, latency, reports, revenue, sessions, throughput
 from tillstream.operators.logs import batch_metrics, failure_recovery
 from tillstream.operators.validation import validate_feed
 from tillstream.plans.index import all_plans
 from tillstream.schema import EVENT_KEY, FILE_NAME
 from tillstream.session import build_session
-from tillstream.sources.database import Database, DatabaseEventTable, ReplaySafeDatabaseTable
+from tillstream.sources.database import Database, DatabaseEventTable, KeyedDatabaseTable, ReplaySafeDatabaseTable
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.feed import read_feed, stream_feed
+from tillstream.sources.key_index import KeyIndex
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.landing_export import publish_events
 from tillstream.sources.log_files import read_log_files
 from tillstream.sources.synthetic import synthetic_events
 from tillstream.sources.tables import DatedTable, ParquetTable
 from tillstream.streaming import aggregates, alerts, dedup, journeys, runner
+from tillstream.streaming.feed_ingest import keyed_database_write, start_feed_ingest, start_keyed_ingest
 from tillstream.streaming.ingest import IngestJob, IngestSettings, Overlong, metrics_table
 from tillstream.streaming.reporting import line_formatter
 
@@ -78,7 +82,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         target = EventTable(spark, args.table).create([FILE_NAME])
     else:
         kind = DatabaseEventTable if args.plain_append else ReplaySafeDatabaseTable
-        target = kind(spark, _database(args), args.jdbc_table, limit_text=args.overlong != Overlong.STORE)
+        target = kind(spark, _database(args), args.jdbc_table, args.overlong != Overlong.STORE, args.connections)
         target.create([FILE_NAME] if args.skip_stored_files else [])
     settings = IngestSettings(
         checkpoint=args.checkpoint,
@@ -126,6 +130,26 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
         log.info("Recovered %d late events", recover_late_events(feed, ParquetTable(spark, args.late_events)))
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the first valid event of each producer key from a feed, until interrupted."""
+    feed = stream_feed(spark, args.feed, args.files_per_batch)
+    settings = runner.StreamSettings(checkpoint=args.checkpoint, trigger_interval=args.trigger_interval)
+    if args.table:
+        table = EventTable(spark, args.table).create([EVENT_KEY])
+        query = start_keyed_ingest(feed, table, settings, KeyIndex(table, args.key_buckets))
+    else:
+        table = KeyedDatabaseTable(spark, _database(args), args.jdbc_table, connections=args.connections).create()
+        overlong = ParquetTable(spark, f"{args.side_tables or args.checkpoint}/overlong")
+        query = start_feed_ingest(feed, keyed_database_write(table, overlong), settings)
+    with _stop_on_signal() as stop:
+        runner.follow(query, stop=stop)
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restore lost events and remove doubled or altered ones, going by the files of the landing folder."""
+    return repair_table(EventTable(spark, args.table), LandingFolder(spark, args.landing))
+
+
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish made-up events of the current time into a landing folder, for a load test."""
     catalog = spark.read.parquet(args.catalog)
@@ -177,7 +201,8 @@ def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.summary:
         log.info("Summarised %d dates", len(maintenance.refresh_summary(table, DatedTable(spark, args.summary))))
     if args.list_superseded:
-        print(*table.superseded_files(), sep="\n")
+        for file in table.superseded_files().toLocalIterator():
+            print(file.path)
 
 
 def plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -230,15 +255,22 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--quarantine", help="folder of a table for the invalid rows")
     options.add_argument("--late-events", help="folder of a table for the rows whose only fault is their age")
 
+    options = command(follow, _feed_option, _target_options, _stream_options)
+    options.add_argument("--files-per-batch", type=int, help="default: all that are new")
+    options.add_argument("--key-buckets", type=int, default=1024, help="of a Parquet table's key index")
+    options.add_argument("--side-tables", help="folder for events too long for a database; default: the checkpoint")
+
+    command(repair, _landing_option, _table_option, _output_options)
+
     options = command(generate, _landing_option, _file_size_option)
     options.add_argument("--catalog", required=True, help="Parquet: product_category, slot, product_name, price")
     options.add_argument("--events", type=int, default=200)
     options.add_argument("--seed", type=int, default=0)
 
-    command(export, _target_options, _landing_option, _file_size_option)
+    command(export, _target_options, _selection_options, _landing_option, _file_size_option)
     command(audit, _landing_option, _output_options)
-    command(report, _target_options, _output_options).add_argument("name", choices=REPORTS)
-    command(sql, _target_options, _output_options).add_argument("query")
+    command(report, _target_options, _selection_options, _output_options).add_argument("name", choices=REPORTS)
+    command(sql, _target_options, _selection_options, _output_options).add_argument("query")
     command(runs, _output_options).add_argument("--side-tables", required=True, help="as given to the ingest")
 
     options = command(logs, _output_options)
@@ -320,6 +352,18 @@ def _target_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--jdbc-table", default="user_events")
     options.add_argument("--jdbc-user")
     options.add_argument("--jdbc-class", help="needed if the database's jar is given with --jars")
+    options.add_argument("--connections", type=int, default=8, help="parallel readers or writers of the database")
+
+
+def _selection_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--since", type=_utc_time, help="the earliest event time, such as 2025-03-03T11:00")
+    options.add_argument("--until", type=_utc_time, help="the first event time to leave out")
+    options.add_argument("--real-users", action="store_true", help="leave out the events of test accounts")
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
 def _output_options(options: argparse.ArgumentParser) -> None:
@@ -333,8 +377,11 @@ def _database(args: argparse.Namespace) -> Database:
 
 def _stored(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.table:
-        return EventTable(spark, args.table).read().drop("load_no")
-    return DatabaseEventTable(spark, _database(args), args.jdbc_table).read()
+        events = EventTable(spark, args.table).find(args.since, args.until).drop("load_no")
+    else:
+        table = DatabaseEventTable(spark, _database(args), args.jdbc_table, connections=args.connections)
+        events = table.read(since=args.since, until=args.until)
+    return events.where(is_real_user()) if args.real_users else events
 
 
 @contextmanager

@@ -9,29 +9,29 @@ from tillstream.operators.dedup import first_per_key, last_per_key
 from tillstream.operators.skew import lookup_join
 from tillstream.operators.validation import stamp
 from tillstream.schema import EVENT_FIELDS, FEED_ORDER, FEED_ROW
+from tillstream.session import size_setting
 from tillstream.sources.event_table import EventTable
-from tillstream.sources.tables import MicroBatch, dates_of, on_dates
+from tillstream.sources.key_index import KeyIndex
+from tillstream.sources.tables import MicroBatch, partitions_of
 from tillstream.workspace import materialize
 
-# A delivery of up to this many rows is broadcast as 8-byte hashes, which spares the table's keys a shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
+BYTES_PER_BROADCAST_KEY = 16
 
 
 def insert_absent(
-    table: EventTable, valid: DataFrame, batch: MicroBatch | None = None, same_dates_only: bool = False
+    table: EventTable, valid: DataFrame, batch: MicroBatch | None = None, index: KeyIndex | None = None
 ) -> int:
     """Store the first of the ``valid`` rows of each key that the table lacks, and return their number.
 
-    That takes a scan of the table's whole key column. If producers never use a key again for an event on
-    another date, set ``same_dates_only``: then only the dates that are offered are searched.
+    Without an ``index``, that takes a scan of the table's whole key column, which suits one large merge.
     """
     state = table.state()
-    stored = table.read(state)
-    if same_dates_only:
-        stored = stored.where(on_dates(dates_of(valid.select(event_date()))))
-    if valid.count() <= MAX_BROADCAST_KEYS:
+    stored = index.candidates(valid, state) if index else table.read(state)
+    if valid.count() * BYTES_PER_BROADCAST_KEY <= size_setting(table.spark, "spark.sql.autoBroadcastJoinThreshold"):
+        # The hashes of a small delivery go to the stored keys, which spares those a shuffle.
         hashed = F.xxhash64("event_key").alias("hashed")
-        stored = stored.select("event_key", hashed).join(F.broadcast(valid.select(hashed)), "hashed", "left_semi")
+        offered = F.broadcast(valid.select(hashed).distinct())
+        stored = stored.select("event_key", hashed).join(offered, "hashed", "left_semi")
     absent = first_per_key(valid).join(stored, "event_key", "left_anti")
     return table.append(stamp(absent, "arrived_at"), batch, based_on=state)
 
@@ -69,8 +69,7 @@ def upsert_newest(table: EventTable, valid: DataFrame) -> DataFrame:
     ``action``, inserted or updated, of every change.
     """
     state = table.state()
-    stored = table.read(state)
-    current = stored.select(
+    current = table.read(state).select(
         "event_key", "event_id", "event_date", "inserted_at", F.struct(*EVENT_FIELDS).alias("stored_fields")
     )
     is_newer = F.isnull("inserted_at") | (F.col("inserted_at") < F.col("arrived_at"))
@@ -84,7 +83,7 @@ def upsert_newest(table: EventTable, valid: DataFrame) -> DataFrame:
         .select("event_key", "event_id", "event_date", *EVENT_FIELDS, "inserted_at", "action")
     )
     replaced = changes.where(F.col("action") == "updated")
-    dates = dates_of(replaced)
-    neighbours = stored.where(on_dates(dates)).join(replaced, "event_id", "left_anti")
-    table.replace_dates(dates, neighbours.unionByName(changes, allowMissingColumns=True), based_on=state)
+    dates = partitions_of(replaced)
+    neighbours = table.read(state, dates).join(replaced, "event_id", "left_anti")
+    table.replace(dates, neighbours.unionByName(changes, allowMissingColumns=True), based_on=state)
     return changes.select("event_key", "action")

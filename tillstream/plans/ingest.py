@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import price_total
-from tillstream.operators.landing_audit import is_published, reconcile
+from tillstream.operators.landing_audit import is_published, reconcile, record_lines
 from tillstream.operators.throughput import run_report
 from tillstream.operators.validation import validate
 from tillstream.plans.inputs import (
@@ -22,19 +22,24 @@ from tillstream.plans.inputs import (
     empty_landing,
     empty_table,
     feed_stream,
+    files_per_batch,
+    ingest_through_crash,
     keyed_table,
+    recorded_feed,
     restored_landing,
 )
 from tillstream.schema import EVENT_FIELDS, FEED_ROW, FILE_NAME, STORED_FIELDS
+from tillstream.sources.landing import decode_lines
 from tillstream.sources.tables import MicroBatch, ParquetTable, RecordTable
 from tillstream.streaming import runner
-from tillstream.streaming.drills import CrashOnce, run_through_crash
-from tillstream.streaming.feed_ingest import start_feed_ingest, start_keyed_ingest
+from tillstream.streaming.feed_ingest import start_keyed_ingest
 from tillstream.streaming.ingest import SCORE_COLUMNS, IngestJob, Overlong
+from tillstream.streaming.load_test import delay_until_queryable, run_under_load
 from tillstream.workspace import scratch_dir
 
 CLEAN_STOP_AT = datetime(2025, 3, 24, tzinfo=UTC)
 PROGRESS_LOST_AT = datetime(2025, 3, 31, tzinfo=UTC)
+LIVE_DELIVERIES = 10
 
 STREAM_INGEST_TO_TABLE_SQL = f"""
 SELECT {FIELDS_SQL}, arrived_at AS inserted_at FROM {VALID_RECORDS_SQL} WHERE NOT {IS_OVERLONG_SQL}
@@ -63,7 +68,9 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     job = IngestJob(landing, table, backlog_settings(spark, files))
     job.run()
     kept = table.read().unionByName(job.overlong.read(), allowMissingColumns=True)
-    return reconcile(validate(landing.read(), clock="arrived_at"), kept)
+    # What is expected comes from the archive, so that a line which the folder's reader loses shows up as missing.
+    expected = decode_lines(record_lines(archived_files(spark, data_dir)))
+    return reconcile(validate(expected, clock="arrived_at"), kept)
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +81,24 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(job.metrics.read())
 
 
+def live_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the files land while the ingest runs, and measure its rate and the delay from landing to being queryable.
+
+    Landing, triggers and delays go by the real clock. Events are validated by their recorded one, as in all plans.
+    """
+    archive = archived_files(spark, data_dir).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    landing, files = empty_landing(spark), archive.count()
+    landing.announce(archive)
+    pace = {"trigger_interval": "250 milliseconds", "files_per_batch": files_per_batch(files, LIVE_DELIVERIES)}
+    job = IngestJob(landing, empty_table(spark), replace(backlog_settings(spark, files, count_per_file=True), **pace))
+
+    arrival = F.unix_seconds("arrived_at")
+    first, last = archive.agg(F.nvl(F.min(arrival), F.lit(0)), F.nvl(F.max(arrival), F.lit(0))).first()
+    delivery = F.floor((arrival - first) * LIVE_DELIVERIES / (last - first + 1))
+    run_under_load(job, (archive.where(delivery == number) for number in range(LIVE_DELIVERIES)), landing.restore)
+    return delay_until_queryable(landing.files(), job.file_metrics())
+
+
 STREAM_BATCH_METRICS_SQL = f"""
 SELECT file_name, count(*) AS record_count, count(*) FILTER (score = 0.8) AS score_08,
     count(*) FILTER (score = 0.9) AS score_09, count(*) FILTER (score = 1.0) AS score_10
@@ -166,10 +191,8 @@ FROM {VALID_FEED_SQL} GROUP BY ALL
 
 def stream_failure_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let one write be refused, restart, and count what the table holds: nothing is lost."""
-    feed, settings = feed_stream(spark, data_dir)
     table = empty_table(spark)
-    refusing = CrashOnce(table.append, after_writing=False)
-    run_through_crash(lambda write: start_feed_ingest(feed, write, settings), refusing)
+    ingest_through_crash(spark, data_dir, table.append, after_writing=False)
     groups = table.read().groupBy("event_date", "event_type")
     return groups.agg(F.count("*").alias("stored_rows"), price_total().alias("price_total"))
 
@@ -181,10 +204,8 @@ SELECT batch_id, row_no, {FIELDS_SQL}, arrived_at AS inserted_at FROM {VALID_FEE
 
 def stream_idempotent_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash between a write and its progress record, restart, and return the table: nothing is doubled."""
-    feed, settings = feed_stream(spark, data_dir)
-    table = empty_table(spark, [feed.schema[name] for name in FEED_ROW])
-    crashing = CrashOnce(table.append, after_writing=True)
-    run_through_crash(lambda write: start_feed_ingest(feed, write, settings), crashing)
+    table = empty_table(spark, recorded_feed(spark, data_dir).select(*FEED_ROW).schema.fields)
+    ingest_through_crash(spark, data_dir, table.append, after_writing=True)
     return table.read().select("event_id", *FEED_ROW, *EVENT_FIELDS, "inserted_at")
 
 

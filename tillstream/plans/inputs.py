@@ -6,17 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
+from tillstream.operators.validation import validate_feed
 from tillstream.schema import EVENT_FIELDS, EVENT_KEY, TEXT_LIMITS
 from tillstream.sources.datasets import read_table
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.replay import FeedReplay, RestoredLanding
+from tillstream.streaming.drills import CrashOnce, run_through_crash
+from tillstream.streaming.feed_ingest import Write, start_feed_ingest
 from tillstream.streaming.ingest import IngestSettings
 from tillstream.streaming.runner import StreamSettings
 from tillstream.workspace import scratch_dir
 
-# Recorded input is played back in this many micro-batches, each of which grows with the dataset.
+# Recorded input is played back in at least this many micro-batches, and in more if they would get too large.
 MICRO_BATCHES = 4
-MAX_ROWS_FOR_STATE_IN_MEMORY = 1_000_000
+MAX_FILES_PER_BATCH = 10_000
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +59,10 @@ def restored_landing(spark: SparkSession, data_dir: str) -> tuple[RestoredLandin
     return landing, landing.restore(archived_files(spark, data_dir))
 
 
+def files_per_batch(files: int, micro_batches: int) -> int:
+    return min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / micro_batches)))
+
+
 def backlog_settings(spark: SparkSession, files: int, **changes: object) -> IngestSettings:
     """Settings that work off a restored folder of that many files by the recorded clock, and then stop."""
     return IngestSettings(
@@ -63,7 +70,7 @@ def backlog_settings(spark: SparkSession, files: int, **changes: object) -> Inge
         side_tables=scratch_dir(spark, "side-tables"),
         trigger_interval=None,
         clock="arrived_at",
-        files_per_batch=max(1, math.ceil(files / MICRO_BATCHES)),
+        files_per_batch=files_per_batch(files, MICRO_BATCHES),
         **changes,
     )
 
@@ -71,13 +78,8 @@ def backlog_settings(spark: SparkSession, files: int, **changes: object) -> Inge
 def waiting_feed(spark: SparkSession, data_dir: str) -> tuple[FeedReplay, StreamSettings]:
     """The recorded feed, of which nothing has been delivered yet, and settings for a stream that reads it."""
     replay = FeedReplay(recorded_feed(spark, data_dir), scratch_dir(spark, "feed"), MICRO_BATCHES)
-    settings = StreamSettings(
-        checkpoint=scratch_dir(spark, "checkpoint"),
-        trigger_interval=None,
-        state_partitions=replay.tasks_per_batch,
-        state_on_disk=replay.row_count > MAX_ROWS_FOR_STATE_IN_MEMORY,
-    )
-    return replay, settings
+    checkpoint = scratch_dir(spark, "checkpoint")
+    return replay, StreamSettings(checkpoint=checkpoint, trigger_interval=None, state_partitions=replay.tasks_per_batch)
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StreamSettings]:
@@ -87,6 +89,14 @@ def feed_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StreamSe
     return replay.stream(), settings
 
 
+def ingest_through_crash(spark: SparkSession, data_dir: str, write: Write, after_writing: bool) -> None:
+    """Stream the valid events of the feed to ``write``, which fails once: the second time, if there is one."""
+    replay, settings = waiting_feed(spark, data_dir)
+    replay.deliver()
+    crashing = CrashOnce(write, after_writing, at_call=2 if replay.spans_batches(validate_feed) else 1)
+    run_through_crash(lambda wrapped: start_feed_ingest(replay.stream(), wrapped, settings), crashing)
+
+
 FIELDS_SQL = ", ".join(EVENT_FIELDS)
 
 SOUND_BUT_FOR_AGE_SQL = """(

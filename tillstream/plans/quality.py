@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs.quarantine import quarantine_rejects, recover_late_events
-from tillstream.operators import dedup, validation
+from tillstream.operators import dedup, drift, validation
 from tillstream.operators.validation import validate_feed
 from tillstream.plans.inputs import (
     FIELDS_SQL,
@@ -137,3 +137,33 @@ QUALIFY row_number() OVER (PARTITION BY event_key ORDER BY arrived_at, batch_id,
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first event of each producer key, and how often the key was sent."""
     return dedup.first_per_key(recorded_feed(spark, data_dir))
+
+
+FEED_DISTRIBUTION_DRIFT_SQL = """
+WITH counts AS (
+    SELECT field, arrived_at::DATE AS day, value, count(*) AS n FROM (
+        SELECT arrived_at, unnest(['event_type', 'device_type', 'product_category']) AS field,
+            unnest([event_type, device_type, product_category]) AS value
+        FROM incoming_events
+    ) GROUP BY ALL
+), sides AS (
+    SELECT field, arrival_date, value, sum(if(day = arrival_date, n, 0))::BIGINT AS own,
+        sum(if(day < arrival_date, n, 0))::BIGINT AS earlier
+    FROM (SELECT DISTINCT day AS arrival_date FROM counts) JOIN counts ON arrival_date - day BETWEEN 0 AND 7
+    GROUP BY ALL
+), shares AS (
+    SELECT *, (sum(own) OVER whole)::BIGINT AS day_rows, (sum(earlier) OVER whole)::BIGINT AS baseline_rows
+    FROM sides WINDOW whole AS (PARTITION BY field, arrival_date)
+)
+SELECT field, arrival_date, day_rows, baseline_rows,
+    sum(abs(own / day_rows - earlier / nullif(baseline_rows, 0))) / 2 AS distance,
+    CASE WHEN baseline_rows > 0 THEN count(*) FILTER (earlier = 0) END AS new_values,
+    CASE WHEN baseline_rows > 0 THEN sum(if(earlier = 0, own, 0))::BIGINT END AS new_value_rows,
+    CASE WHEN baseline_rows > 0 THEN count(*) FILTER (own = 0) END AS vanished_values
+FROM shares GROUP BY field, arrival_date, day_rows, baseline_rows
+"""
+
+
+def feed_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's mix of event types, devices and categories differs from that of the week before."""
+    return drift.distribution_drift(recorded_feed(spark, data_dir))

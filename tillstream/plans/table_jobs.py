@@ -10,24 +10,27 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import DAY, HOUR, slot_number
 from tillstream.functions.events import price_total
 from tillstream.jobs import inserts, maintenance, merge
-from tillstream.operators.reports import define_summary_view, summary_changes
+from tillstream.jobs.repair import repair
+from tillstream.operators.reports import summary_changes
 from tillstream.operators.validation import stamp, validate_feed
 from tillstream.plans.inputs import (
     FIELDS_SQL,
     IS_OVERLONG_SQL,
     IS_VALID_SQL,
     VALID_FEED_SQL,
+    VALID_RECORDS_SQL,
     empty_table,
     keyed_table,
     recorded_feed,
+    restored_landing,
     stored_events,
     table_holding,
 )
-from tillstream.schema import EVENT_FIELDS, STORED_FIELDS
+from tillstream.schema import EVENT_FIELDS, FILE_NAME, STORED_FIELDS
 from tillstream.sources.datasets import read_table
-from tillstream.sources.event_table import EventTable, find_events
+from tillstream.sources.event_table import EventTable
 from tillstream.sources.tables import DatedTable
-from tillstream.workspace import scratch_dir
+from tillstream.workspace import materialize, scratch_dir
 
 log = logging.getLogger("tables")
 
@@ -77,13 +80,12 @@ def event_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_holding(old_rows, origin.fields).folder.path
 
     table = EventTable(spark, path).create(origin.fields)
+    table.define_summary_view()
     loaded = table.state().load_no
     refused = inserts.refused(inserts.run_statements(table, statements))
     refused.createOrReplaceTempView("refused_statements")
     log.info("Refused %d statements", refused.count())
-    stored = table.read()
-    define_summary_view(stored)
-    return stored.where(F.col("load_no") > loaded).select(*origin.names, *STORED_FIELDS)
+    return table.read(after=loaded).select(*origin.names, *STORED_FIELDS)
 
 
 COLUMN_CONTRACT_SQL = f"""
@@ -127,13 +129,13 @@ UNION ALL SELECT 'category', * FROM stored WHERE product_category = '{LOOKUP_CAT
 
 def event_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch events from the stored table by user, by type, by time range and by category."""
-    stored = table_holding(stored_events(spark, data_dir)).read()
-    newest_user = stored.agg(F.max_by("user_id", "event_id")).first()[0]
+    table = table_holding(stored_events(spark, data_dir))
+    newest_user = table.read().agg(F.max_by("user_id", "event_id")).first()[0]
     lookups = {
-        "user": find_events(stored, user_id=newest_user),
-        "type": find_events(stored, event_type="purchase"),
-        "time": find_events(stored, since=LOOKUP_SINCE, until=LOOKUP_UNTIL),
-        "category": find_events(stored, product_category=LOOKUP_CATEGORY),
+        "user": table.find(user_id=newest_user),
+        "type": table.find(event_type="purchase"),
+        "time": table.find(since=LOOKUP_SINCE, until=LOOKUP_UNTIL),
+        "category": table.find(product_category=LOOKUP_CATEGORY),
     }
     named = (found.select(F.lit(name).alias("lookup"), *STORED_FIELDS) for name, found in lookups.items())
     return reduce(DataFrame.union, named)
@@ -177,6 +179,7 @@ def upsert_corrected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-sent and corrected events into the keyed table, so that the newest version of each wins."""
     table = keyed_table(spark, data_dir)
     actions = merge.upsert_newest(table, validate_feed(recorded_feed(spark, data_dir)))
+    table.remove_superseded()
     merged = table.read().join(actions, "event_key", "left").fillna("unchanged", "action")
     return merged.select("event_key", *EVENT_FIELDS, "inserted_at", "action")
 
@@ -189,7 +192,38 @@ WINDOW same AS (PARTITION BY {FIELDS_SQL}, inserted_at) QUALIFY event_id > kept_
 
 def replay_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the copies that replayed batches left in the table, and list them."""
-    return maintenance.remove_replayed_copies(table_holding(stored_events(spark, data_dir)))
+    table = table_holding(stored_events(spark, data_dir))
+    copies = maintenance.remove_replayed_copies(table)
+    table.remove_superseded()
+    return copies
+
+
+EVENT_TABLE_REPAIR_SQL = f"""
+WITH stored AS (
+    SELECT *, row(file_name, {FIELDS_SQL}) AS event, row_number() OVER (PARTITION BY event ORDER BY event_id) AS copy
+    FROM loaded_events
+), expected AS (
+    SELECT *, row(file_name, {FIELDS_SQL}) AS event, row_number() OVER (PARTITION BY event) AS copy
+    FROM {VALID_RECORDS_SQL} WHERE NOT {IS_OVERLONG_SQL}
+)
+SELECT event_id AS kept_event_id, file_name, {FIELDS_SQL}, inserted_at
+FROM stored SEMI JOIN expected USING (event, copy)
+UNION ALL
+SELECT event_id, file_name, {FIELDS_SQL}, inserted_at
+FROM stored ANTI JOIN (SELECT file_name FROM landing_files WHERE suffix(file_name, '.csv')) USING (file_name)
+UNION ALL
+SELECT NULL, file_name, {FIELDS_SQL}, arrived_at FROM expected ANTI JOIN stored USING (event, copy)
+"""
+
+
+def event_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the lost events of a badly loaded table and remove its doubled or altered rows, then return it."""
+    landing, _ = restored_landing(spark, data_dir)
+    table = table_holding(read_table(spark, data_dir, "loaded_events"), [FILE_NAME])
+    kept_id = F.when(F.col("event_id") <= table.state().last_id, F.col("event_id"))
+    repair(table, landing, clock="arrived_at")
+    table.remove_superseded()
+    return table.read().select("event_id", kept_id.alias("kept_event_id"), "file_name", *EVENT_FIELDS, "inserted_at")
 
 
 PURGE_TEST_ROWS_SQL = """
@@ -203,8 +237,9 @@ FROM user_events GROUP BY ALL
 def purge_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the rows of test accounts from the table, and compare each date before and after."""
     table = table_holding(stored_events(spark, data_dir))
-    before = table.read().groupBy("event_date").count()
+    before = materialize(table.read().groupBy("event_date").count())
     maintenance.purge_test_rows(table)
+    table.remove_superseded()
     kept = (F.count("*").alias("kept_rows"), price_total().alias("kept_price_total"))
     dates = before.join(table.read().groupBy("event_date").agg(*kept), "event_date", "left").fillna(0, "kept_rows")
     deleted = F.col("count") - F.col("kept_rows")
@@ -245,17 +280,18 @@ def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     hour_of_day = slot_number("event_timestamp", HOUR) - 24 * slot_number("event_timestamp", DAY)
     for first_hour in range(0, 24, 6):
         table.append(events.where(hour_of_day.between(first_hour, first_hour + 5)))
-    before = table.read()
-    maintenance.compact(table)
-    after = table.read()
 
-    dates = after.groupBy("event_date").agg(
+    def count_files(name: str) -> DataFrame:
+        return materialize(maintenance.files_per_date(table.read()).select("event_date", F.col("files").alias(name)))
+
+    before = count_files("files_before")
+    maintenance.compact(table)
+    table.remove_superseded()
+    by_date = table.read().groupBy("event_date")
+    dates = by_date.agg(
         F.count("*").alias("event_count"),
         F.min("event_id").alias("min_event_id"),
         F.max("event_id").alias("max_event_id"),
         price_total().alias("price_total"),
     )
-    for name, stored in (("files_before", before), ("files_after", after)):
-        files = maintenance.files_per_date(stored).select("event_date", F.col("files").alias(name))
-        dates = dates.join(files, "event_date")
-    return dates
+    return dates.join(before, "event_date").join(count_files("files_after"), "event_date")

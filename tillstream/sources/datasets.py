@@ -17,6 +17,8 @@ TABLE_COLUMNS = {
     # The stored events, and a second such table that keeps the producer's key, which is unique in it.
     "user_events": f"event_id bigint, {_event_columns()}, inserted_at timestamp",
     "keyed_events": f"event_key string, event_id bigint, {_event_columns()}, inserted_at timestamp",
+    # A stored table that names the landing file of each row, and may have lost, doubled or altered some.
+    "loaded_events": f"event_id bigint, file_name string, {_event_columns()}, inserted_at timestamp",
     # The rows of hand-written insert statements.
     "direct_inserts": (
         f"statement_id bigint, row_no int, issued_at timestamp, {_event_columns(without='event_timestamp')}, "

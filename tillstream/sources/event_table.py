@@ -1,17 +1,18 @@
 """The stored event table: ids, constraints, defaults and lookups on top of date-partitioned Parquet."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstream.functions.clock import event_date, utc_date
+from tillstream.functions.clock import event_date
+from tillstream.operators.reports import event_summary
 from tillstream.operators.validation import check_constraints, stamp
 from tillstream.schema import STORED_SCHEMA
-from tillstream.sources.tables import DatedTable, TableState, on_dates
+from tillstream.sources.tables import DatedTable, TableState
 
 # Files are sorted this way so that Parquet's statistics can stand in for indexes on these columns.
 FILE_ORDER = ("event_date", "event_type", "product_category", "user_id")
@@ -58,18 +59,33 @@ class EventTable(DatedTable):
         require_constraints(events)
         return self.append(events if "inserted_at" in events.columns else stamp(events, clock))
 
+    def find(self, since: datetime | None = None, until: datetime | None = None, **equal_to: object) -> DataFrame:
+        """The rows with the given column values, from ``since`` up to but excluding ``until``.
+
+        Only the folders of those dates are listed, and Parquet's statistics prune within them.
+        """
+        state = self.state()
+        first, last = (time and str(time.astimezone(UTC).date()) for time in (since, until))
+        found = self.read(state, [date for date in state.loads if (first or date) <= date <= (last or date)])
+        for name, value in equal_to.items():
+            found = found.where(F.col(name) == F.lit(value))
+        found = found.where(F.col("event_timestamp") >= since) if since else found
+        return found.where(F.col("event_timestamp") < until) if until else found
+
+    def define_summary_view(self, name: str = "event_summary") -> None:
+        """Offer the daily summary to Spark SQL under ``name``, and keep it current through appends and deletes."""
+        self.define_view(name, event_summary)
+
     def repack(self, files_per_date: Mapping[str, int], based_on: TableState) -> int:
         """Rewrite each of the given dates, unchanged, into at most the given number of files."""
         wanted = F.map_from_arrays(F.lit(list(files_per_date)), F.lit(list(files_per_date.values())))
         file_no = F.pmod(F.xxhash64("event_id"), wanted[F.col("event_date").cast("string")])
         rows = (
-            self.read(based_on)
-            .where(on_dates(files_per_date))
+            self.read(based_on, files_per_date)
             .repartition(sum(files_per_date.values()), "event_date", file_no)
             .sortWithinPartitions(*FILE_ORDER)
         )
-        changes = self._rewriting(files_per_date, based_on)
-        return self._write(rows, based_on, options=COMPACTED_FILE_OPTIONS, **changes)
+        return self._write(rows, based_on, options=COMPACTED_FILE_OPTIONS, replaced=set(files_per_date))
 
     def _arrange(self, rows: DataFrame, state: TableState) -> DataFrame:
         # Task t of at most n hands out the ids t, t + n, t + 2n and so on, so tasks need not coordinate.
@@ -88,20 +104,3 @@ class EventTable(DatedTable):
 
     def _measures(self, state: TableState) -> dict[str, Column]:
         return {"last_id": F.expr(f"greatest(max(event_id), {state.last_id})")}
-
-
-def find_events(
-    stored: DataFrame, since: datetime | None = None, until: datetime | None = None, **equal_to: object
-) -> DataFrame:
-    """The rows of a stored table with the given column values, from ``since`` up to but excluding ``until``.
-
-    Spark does not derive a date from a time range, so the bounds are repeated on the partition column.
-    """
-    conditions = [F.col(name) == F.lit(value) for name, value in equal_to.items()]
-    if since:
-        conditions += [F.col("event_timestamp") >= since, F.col("event_date") >= utc_date(F.lit(since))]
-    if until:
-        conditions += [F.col("event_timestamp") < until, F.col("event_date") <= utc_date(F.lit(until))]
-    for condition in conditions:
-        stored = stored.where(condition)
-    return stored

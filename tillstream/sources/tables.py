@@ -5,9 +5,9 @@ Spark writes each load into a hidden staging folder, and a single rename publish
     <table>/load_no=0000000007/_state.json
     <table>/load_no=0000000007/event_date=2025-03-03/part-....parquet
 
-The note in the newest load tells which micro-batches are stored and which dates were rewritten. Published
-files are never changed or removed, so a DataFrame from ``read`` stays valid while the table moves on. Like
-Spark's streaming checkpoints, this needs a file system that renames atomically.
+The note in the newest load tells which micro-batches are stored and which folders hold current rows, so a reader
+lists only those. A rewrite retires files but leaves them in place, and a DataFrame from ``read`` stays valid until
+they are removed. Like Spark's streaming checkpoints, this needs a file system that renames atomically.
 
 A table has one writer at a time. Of two that race, the later fails with ``FileExistsError`` and stores nothing.
 """
@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import io
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,9 +29,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.session import estimated_bytes, scoped_settings, size_setting
-from tillstream.sources.files import Location
+from tillstream.sources.files import Location, call_concurrently
 
 STATE_FILE = "_state.json"
+_DATA_FILE = r"/load_no=(\d+)/(?:\w+=([^/]*)/)?[^/]+\z"
 
 # The state file marks a finished load, so Hadoop's own marker is not needed.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -39,6 +41,9 @@ WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 MIN_WRITE_TASKS = 16
 MIN_TASK_BYTES = 4 << 20
 
+# Per session and view name: the folder of the table that the view follows, and how to define the view anew.
+_VIEWS: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable[[], None]]]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -59,14 +64,19 @@ class MicroBatch:
 
 @dataclass(frozen=True)
 class TableState:
-    """A table as of one load. Its size depends on the number of dates and streams, not on that of loads."""
+    """A table as of one load.
+
+    For each partition, ``loads`` has the first and last number of each run of loads with current rows of it, and
+    ``rewritten_by`` the load that last replaced it.
+    """
 
     schema_json: str
     load_no: int = 0
     last_id: int = 0
     last_batches: dict[str, int] = field(default_factory=dict)
     overwritten_by: int = 0
-    dates_rewritten_by: dict[str, int] = field(default_factory=dict)
+    loads: dict[str, list[list[int]]] = field(default_factory=dict)
+    rewritten_by: dict[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -75,24 +85,49 @@ class TableState:
     def holds(self, batch: MicroBatch | None) -> bool:
         return batch is not None and batch.is_replay(self.last_batches.get(batch.stream_id))
 
-    def after_load(self, batch: MicroBatch | None, **changes: object) -> TableState:
-        stored = {batch.stream_id: batch.batch_no} if batch else {}
-        return replace(self, load_no=self.load_no + 1, last_batches=self.last_batches | stored, **changes)
+    def is_current(self, load_no: Column, partition: Column) -> Column:
+        """False if what that load wrote to that partition has been replaced since."""
+        rewritten_by = F.from_json(F.lit(json.dumps(self.rewritten_by)), "map<string,bigint>")
+        return load_no >= F.greatest(F.try_element_at(rewritten_by, partition), F.lit(self.overwritten_by))
+
+    def loads_of(self, partition: str, after: int = 0) -> list[int]:
+        runs = self.loads.get(partition, [])
+        return [number for first, last in runs for number in range(max(first, after + 1), last + 1)]
+
+    def after_load(
+        self, batch: MicroBatch | None, filled: Collection[str] = (), replaced: Collection[str] = (), **changes: object
+    ) -> TableState:
+        """The state once the next load has ``replaced`` some partitions and has ``filled`` some with rows."""
+        number = self.load_no + 1
+        loads = {partition: runs for partition, runs in self.loads.items() if partition not in replaced}
+        for partition in filled:
+            runs = loads.get(partition, [])
+            continues = runs and runs[-1][1] == self.load_no
+            loads[partition] = [*runs[:-1], [runs[-1][0], number]] if continues else [*runs, [number, number]]
+        return replace(
+            self,
+            load_no=number,
+            last_batches=self.last_batches | ({batch.stream_id: batch.batch_no} if batch else {}),
+            loads=loads,
+            rewritten_by=self.rewritten_by | dict.fromkeys(replaced, number),
+            **changes,
+        )
 
 
 class ParquetTable:
     """A table that grows by numbered loads."""
 
-    partition_columns: tuple[str, ...] = ()
+    partition_column: str | None = None
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
         self._state: TableState | None = None
+        self._published: set[tuple[int, str | None]] = set()
 
     def create(self, schema: StructType) -> Self:
         """Create the table unless it exists. An existing one keeps its rows and must have these columns."""
-        if self.folder.last("load_no=*") is None:
+        if self._state is None and self.folder.last("load_no=*") is None:
             with self.folder.staging() as staging:
                 self._publish(staging, TableState(schema.toNullable().json()))
         missing = set(schema.names) - set(self.state().schema.names)
@@ -102,7 +137,7 @@ class ParquetTable:
 
     def state(self) -> TableState:
         """The table as of its newest load."""
-        if self._state is None or self._load_folder(self._state.load_no + 1).exists():
+        if self._state is None or self._folder_of(self._state.load_no + 1).exists():
             newest = self.folder.last("load_no=*")
             if newest is None:
                 raise FileNotFoundError(f"There is no table at {self.folder.path}")
@@ -112,21 +147,39 @@ class ParquetTable:
     def read(self, state: TableState | None = None) -> DataFrame:
         """The rows as of ``state``, by default the newest, each with the ``load_no`` that wrote it."""
         state = state or self.state()
-        loads = range(state.overwritten_by, state.load_no + 1)
-        # After an overwrite only a few loads count, and the many before them need not even be listed.
-        folders = map(self._load_folder, loads) if state.overwritten_by else [self.folder]
-        return self._scan(folders, state).where(f"load_no <= {state.load_no}")
+        return self._scan([self._path_of(number) for number in range(state.overwritten_by, state.load_no + 1)], state)
+
+    def define_view(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Offer what ``derive`` makes of the rows to Spark SQL. It follows every write of this session to the table."""
+
+        def define() -> None:
+            derive(self.read()).createOrReplaceTempView(name)
+
+        define()
+        _VIEWS.setdefault(self.spark, {})[name] = (self.folder.uri_path(), define)
 
-    def superseded_files(self) -> list[str]:
-        """Data files that the newest state no longer reads, for a retention policy to dispose of."""
+    def superseded_files(self) -> DataFrame:
+        """The ``path`` of each data file that the newest state no longer reads, for a retention policy."""
         state = self.state()
+        with self.folder.reading_many_files():
+            files = self.spark.read.load(self.folder.path, "binaryFile", recursiveFileLookup=True).select("path")
+        load_no, partition = (F.regexp_extract("path", _DATA_FILE, group) for group in (1, 2))
+        return files.where(~state.is_current(load_no.try_cast("long"), partition))
 
-        def is_superseded(path: str) -> bool:
-            partition = dict(part.split("=", 1) for part in path.split("/") if "=" in part)
-            rewritten_by = state.dates_rewritten_by.get(partition.get("event_date"), 0)
-            return int(partition["load_no"]) < max(state.overwritten_by, rewritten_by)
+    def remove_superseded(self) -> int:
+        """Remove the retired folders that this object has itself written, and return their number.
 
-        return sorted(filter(is_superseded, self._scan([self.folder], state).inputFiles()))
+        DataFrames from before the rewrite stop working. What other runs wrote is never touched.
+        """
+        state = self.state()
+        retired = {
+            (number, partition)
+            for number, partition in self._published
+            if number < max(state.overwritten_by, state.rewritten_by.get(partition, 0))
+        }
+        call_concurrently(self._remove_data, retired)
+        self._published -= retired
+        return len(retired)
 
     def append(self, rows: DataFrame, batch: MicroBatch | None = None, based_on: TableState | None = None) -> int:
         """Add the table's columns of ``rows`` and return how many rows that were.
@@ -168,50 +221,72 @@ class ParquetTable:
         with self.folder.staging() as staging:
             with scoped_settings(rows.sparkSession, settings):
                 writer = rows.write.mode("append").options(**WRITE_OPTIONS, **(options or {}))
-                writer.partitionBy(*self.partition_columns).parquet(staging.path)
+                writer.parquet(staging.path, partitionBy=self.partition_column)
             measured = observation.get
             written = measured.pop("rows")
-            if written or changes:
-                self._publish(staging, state.after_load(batch, **measured, **changes))
+            if written or any(changes.values()):
+                filled = [name.partition("=")[2] for name in staging.names("*=*")] if self.partition_column else []
+                self._publish(staging, state.after_load(batch, filled, **measured, **changes), filled)
         return written
 
-    def _publish(self, staging: Location, state: TableState) -> None:
+    def _fold(self, every: int) -> None:
+        """After so many loads, write the current rows out as one, which bounds what a reader has to list."""
+        state = self.state()
+        if state.load_no - state.overwritten_by >= every:
+            self._write(self.read(state), state, overwritten_by=state.load_no + 1)
+
+    def _publish(self, staging: Location, state: TableState, filled: Collection[str] = ()) -> None:
         (staging / STATE_FILE).write_bytes(json.dumps(asdict(state)).encode())
-        staging.move_to(self._load_folder(state.load_no))
+        staging.move_to(self._folder_of(state.load_no))
         self._state = state
+        self._published.update((state.load_no, partition) for partition in filled or [None])
+        for folder, define in list(_VIEWS.get(self.spark, {}).values()):
+            if folder == self.folder.uri_path():
+                define()
+
+    def _remove_data(self, load_no: int, partition: str | None) -> None:
+        """The load's folder and its note stay, so that no writer can ever take its number again."""
+        load = self._folder_of(load_no)
+        for name in load.names("*.parquet") if partition is None else [f"{self.partition_column}={partition}"]:
+            (load / name).remove()
+
+    def _folder_of(self, load_no: int) -> Location:
+        return Location(self.spark, self._path_of(load_no))
 
-    def _load_folder(self, load_no: int) -> Location:
-        return self.folder / f"load_no={load_no:010d}"
+    def _path_of(self, load_no: int) -> str:
+        return f"{self.folder.path}/load_no={load_no:010d}"
 
-    def _scan(self, folders: Iterable[Location], state: TableState) -> DataFrame:
+    def _scan(self, folders: Sequence[str], state: TableState) -> DataFrame:
+        """The rows in ``folders``. Load 0, which made the table and has no rows, stands in if there is none."""
         reader = self.spark.read.schema(state.schema.add("load_no", "long")).option("basePath", self.folder.path)
         with self.folder.reading_many_files():
-            return reader.parquet(*(folder.path for folder in folders))
+            return reader.parquet(*folders or [self._path_of(0)])
 
 
-class DatedTable(ParquetTable):
-    """A table that is partitioned by ``event_date``, and whose dates can be rewritten one by one."""
+class PartitionedTable(ParquetTable):
+    """A table whose partitions, named by the text of their ``partition_column``, can be rewritten one by one."""
 
-    partition_columns = ("event_date",)
-
-    def read(self, state: TableState | None = None) -> DataFrame:
+    def read(
+        self, state: TableState | None = None, partitions: Collection[str] | None = None, after: int = 0
+    ) -> DataFrame:
+        """The rows of ``partitions``, by default all, from the loads ``after`` a number. No others are listed."""
         state = state or self.state()
-        rows = super().read(state)
-        if not state.dates_rewritten_by:
-            return rows
-        rewritten_by = F.from_json(F.lit(json.dumps(state.dates_rewritten_by)), "map<string,bigint>")
-        first_load = F.try_element_at(rewritten_by, F.col("event_date").cast("string"))
-        return rows.where(F.col("load_no") >= F.coalesce(first_load, F.lit(0)))
-
-    def replace_dates(
-        self, dates: Collection[str], rows: DataFrame, based_on: TableState, batch: MicroBatch | None = None
+        folders = [
+            f"{self._path_of(number)}/{self.partition_column}={partition}"
+            for partition in (state.loads if partitions is None else partitions)
+            for number in state.loads_of(partition, after)
+        ]
+        return self._scan(folders, state)
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, based_on: TableState, batch: MicroBatch | None = None
     ) -> int:
-        """In one step, drop what the table holds for ``dates`` and add ``rows``, which may be of any date."""
-        return self._write(self._arrange(rows, based_on), based_on, batch, **self._rewriting(dates, based_on))
+        """In one step, drop what the table holds of ``partitions`` and add ``rows``, which may belong to any."""
+        return self._write(self._arrange(rows, based_on), based_on, batch, replaced=set(partitions))
 
     def _arrange(self, rows: DataFrame, state: TableState) -> DataFrame:
-        # Unlike repartitioning by date, rebalancing splits a date that is too large for one task.
-        return rows.hint("rebalance", "event_date")
+        # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
+        return rows.hint("rebalance", self.partition_column)
 
     def _write_settings(self, rows: DataFrame) -> dict[str, object]:
         task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -222,11 +297,11 @@ class DatedTable(ParquetTable):
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
 
-    @staticmethod
-    def _rewriting(dates: Collection[str], state: TableState) -> dict[str, object]:
-        if not dates:
-            return {}
-        return {"dates_rewritten_by": state.dates_rewritten_by | dict.fromkeys(dates, state.load_no + 1)}
+
+class DatedTable(PartitionedTable):
+    """A table that is partitioned by ``event_date``."""
+
+    partition_column = "event_date"
 
 
 class UpsertTable(ParquetTable):
@@ -251,15 +326,15 @@ class UpsertTable(ParquetTable):
     def upsert(self, rows: DataFrame, batch: MicroBatch | None = None) -> int:
         """Make ``rows``, at most one for each key, the current rows of their keys."""
         written = self.append(rows, batch)
-        state = self.state()
-        if state.load_no - state.overwritten_by >= self.fold_every:
-            self._write(self.read(state), state, overwritten_by=state.load_no + 1)
+        self._fold(self.fold_every)
         return written
 
 
 class RecordTable(ParquetTable):
     """A table of what a job notes about itself, a row or two at a time."""
 
+    fold_every = 500
+
     def record(self, rows: Sequence[dict], batch: MicroBatch | None = None) -> None:
         """Add ``rows`` from this process. A Spark job for them would take longer than a small micro-batch."""
         state, content = self.state(), io.BytesIO()
@@ -268,13 +343,9 @@ class RecordTable(ParquetTable):
             with self.folder.staging() as staging:
                 (staging / "records.parquet").write_bytes(content.getvalue())
                 self._publish(staging, state.after_load(batch))
+            self._fold(self.fold_every)
 
 
-def dates_of(rows: DataFrame) -> list[str]:
-    """The distinct values of ``event_date`` as text. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(F.col("event_date").cast("string")).distinct().collect())
-
-
-def on_dates(dates: Collection[str]) -> Column:
-    """A filter for these dates that prunes the partitions of a ``DatedTable``."""
-    return F.col("event_date").cast("string").isin(list(dates))
+def partitions_of(rows: DataFrame, column: str = "event_date") -> list[str]:
+    """The distinct values of a partition column as text. The calendar, or a number of buckets, bounds them."""
+    return sorted(row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect())

@@ -6,26 +6,30 @@ from pyspark.sql import functions as F
 from tillstream.schema import EVENT_FIELDS, FEED_ORDER, FEED_ROW
 from tillstream.streaming.live import LiveResult
 
+IDENTITY = ("event_key", "event_timestamp")
+
 
 class DistinctEvents(LiveResult):
     """The first copy to arrive of each valid event. Copies share their ``event_key`` and their time.
 
-    An event is remembered only as long as a copy of it could still pass validation. Unlike
-    ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of them overloads no task.
+    The stream remembers only how often it has seen each key and time, and only as long as a copy could still pass
+    validation. An event is new if all its copies so far lie in the current micro-batch. Unlike ``dropDuplicates``,
+    aggregates merge copies before the shuffle, so a flood of them overloads no task.
     """
 
     output_mode = "update"
 
     def derive(self, feed: DataFrame) -> DataFrame:
-        identity = ["event_key", "event_timestamp"]
-        rest = F.struct(*(name for name in (*FEED_ORDER, *EVENT_FIELDS) if name not in identity))
+        keyed = self._watermarked(self._valid(feed).where(F.isnotnull("event_key")))
+        rest = F.struct(*(name for name in (*FEED_ORDER, *EVENT_FIELDS) if name not in IDENTITY))
+        totals = keyed.groupBy(*IDENTITY).agg(F.count("*").alias("copies_so_far"))
+        return totals.unionByName(keyed.select(*IDENTITY, rest.alias("rest")), allowMissingColumns=True)
+
+    def conclude(self, rows: DataFrame) -> DataFrame:
         return (
-            self._watermarked(self._valid(feed).where(F.isnotnull("event_key")))
-            # On a stream, the current time is that of the micro-batch and stays the same when it is replayed.
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy(*identity)
-            .agg(F.min(rest).alias("rest"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            rows.groupBy(*IDENTITY)
+            .agg(F.min("rest").alias("rest"), (F.count("rest") == F.max("copies_so_far")).alias("is_new"))
             .where("is_new")
-            .select(*identity, "rest.*")
+            .select(*IDENTITY, "rest.*")
             .select("event_key", *FEED_ROW, *EVENT_FIELDS)
         )

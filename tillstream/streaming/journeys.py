@@ -1,9 +1,7 @@
 """Following shoppers through a feed: their visits, and the views that led to their purchases."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +63,12 @@ class ViewPurchasePairs(LiveResult):
 
     Either side may arrive first. The join key includes a time slot of that length, with each view offered
     to its own slot and the next. That spreads an endless session over the tasks, and keeps a purchase from
-    being compared with a whole day of views.
+    being compared with a whole day of views. A burst within one slot is divided too: each view takes one of a
+    number of ``lanes``, and each purchase is offered to all. A checkpoint must keep the number it started with.
     """
 
     within = timedelta(minutes=30)
+    lanes = 8
 
     def derive(self, feed: DataFrame) -> DataFrame:
         look, slot = ("session_id", "product_id"), slot_number("event_timestamp", self.within)
@@ -76,12 +76,14 @@ class ViewPurchasePairs(LiveResult):
 
         def side(belongs: Column) -> DataFrame:
             events = valid.where(belongs).select(*look, "event_timestamp", *FEED_ROW)
-            return self._watermarked(_thin_out_copies(events)).distinct()
+            return _drop_copies(self._watermarked(events))
 
-        purchases = side(is_purchase()).withColumn("slot", slot).alias("purchase")
-        views = side(is_view()).withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("view")
+        every_lane, own_lane = F.explode(F.lit(list(range(self.lanes)))), F.pmod(F.hash(*FEED_ROW), F.lit(self.lanes))
+        purchases = side(is_purchase()).withColumn("slot", slot).withColumn("lane", every_lane).alias("purchase")
+        views = side(is_view()).withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        views = views.withColumn("lane", own_lane).alias("view")
         viewed_at, bought_at = F.col("view.event_timestamp"), F.col("purchase.event_timestamp")
-        same_key = [F.col(f"purchase.{key}") == F.col(f"view.{key}") for key in (*look, "slot")]
+        same_key = [F.col(f"purchase.{key}") == F.col(f"view.{key}") for key in (*look, "slot", "lane")]
         in_time = bought_at.between(viewed_at, viewed_at + F.lit(self.within))
         return purchases.join(views, [*same_key, in_time]).select(
             *(F.col(f"{kind}.{name}").alias(f"{kind}_{name}") for kind in ("purchase", "view") for name in FEED_ROW),
@@ -90,11 +92,12 @@ class ViewPurchasePairs(LiveResult):
         )
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that lie close together. On a stream, ``distinct`` would shuffle every single copy."""
+def _drop_copies(stream: DataFrame) -> DataFrame:
+    """Keep one of the rows that a feed repeats.
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(merge, rows.schema)
+    On a stream, ``dropDuplicates`` sends all copies to one task. So they are first dropped per input split: a flood
+    is shared by as many tasks as it has splits, and only one row of each meets the others.
+    """
+    identity = [*FEED_ROW, "event_timestamp"]
+    by_split = stream.withColumn("split", F.spark_partition_id()).dropDuplicates([*identity, "split"])
+    return by_split.drop("split").dropDuplicates(identity)

@@ -33,15 +33,19 @@ class LiveResult(ABC):
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume the stream in the background."""
         rows = self.derive(feed)
-        self.table.create(rows.schema)
+        self.table.create(self.conclude(rows).schema)
         return runner.start(rows, self.write, self.settings, self.output_mode)
 
     @abstractmethod
     def derive(self, feed: DataFrame) -> DataFrame:
         """The streaming transformation from the unvalidated feed to the rows of the result."""
 
+    def conclude(self, rows: DataFrame) -> DataFrame:
+        """A last step that needs no state, applied to what ``derive`` yields in each micro-batch."""
+        return rows
+
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self.table.append(rows, batch)
+        self.table.append(self.conclude(rows), batch)
 
     def read(self) -> DataFrame:
         """The result so far."""
@@ -73,7 +77,7 @@ class RunningTotals(LiveResult):
     keys: tuple[str, ...]
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self.table.upsert(rows, batch)
+        self.table.upsert(self.conclude(rows), batch)
 
     def _open(self, path: str) -> UpsertTable:
         return UpsertTable(self.spark, path, self.keys)

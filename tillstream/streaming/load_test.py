@@ -1,46 +1,46 @@
 """Measuring a running ingest: how much it takes in, and how soon an event can be queried."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import as_seconds, micros_between, seconds_between
-from tillstream.operators.latency import mean_seconds
-from tillstream.operators.skew import lookup_join
-from tillstream.sources.landing_export import publish_events
+from tillstream.functions.clock import seconds_between
 from tillstream.streaming.ingest import IngestJob
 
 
-def run_under_load(job: IngestJob, deliveries: Iterable[DataFrame], rows_per_file: int) -> None:
-    """Publish one delivery of events after another while ``job`` runs, and stop it once it has caught up."""
-    query = job.start()
-    try:
-        for events in deliveries:
-            publish_events(events, job.landing.path, rows_per_file)
-        query.processAllAvailable()
-        # The first wait may end on a look at the folder that began before the last file had landed.
-        query.processAllAvailable()
-    finally:
-        query.stop()
+def run_under_load(job: IngestJob, deliveries: Iterable[DataFrame], publish: Callable[[DataFrame], object]) -> None:
+    """Publish one delivery after another while ``job`` runs, and stop it once it has caught up."""
+    with job.landing.folder.reading_many_files():
+        query = job.start()
+        try:
+            for delivery in deliveries:
+                publish(delivery)
+            query.processAllAvailable()
+            # The first wait may end on a look at the folder that began before the last file had landed.
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
 
-def delay_until_queryable(stored: DataFrame, file_metrics: DataFrame) -> DataFrame:
-    """One row: the sustained rate of an ingest, and the time from an event to the end of its write.
+def delay_until_queryable(files: DataFrame, file_metrics: DataFrame) -> DataFrame:
+    """One row: the sustained rate of an ingest, and the time from a file's landing to the end of its write.
 
-    ``inserted_at`` only marks the start of a micro-batch. Its end comes from the ingest's ``file_metrics``,
-    matched to the stored events by ``file_name``.
+    ``files`` has each file's ``landed_at``, and ``file_metrics`` comes from the ingest. The mean is over events.
     """
     written_at = F.timestamp_micros(F.unix_micros("started_at") + F.col("processing_time_ms") * 1000)
-    files = file_metrics.select("file_name", "started_at", written_at.alias("written_at"))
-    delay = micros_between("event_timestamp", "written_at")
-    elapsed = seconds_between(F.min("started_at"), F.max("written_at"))
-    return lookup_join(stored, files, ["file_name"]).agg(
-        F.count("*").alias("events"),
-        F.count_distinct("started_at").alias("micro_batches"),
-        elapsed.alias("elapsed_s"),
-        F.try_divide(F.count("*"), elapsed).alias("events_per_s"),
-        as_seconds(F.min(delay)).alias("min_delay_s"),
-        mean_seconds(delay).alias("avg_delay_s"),
-        as_seconds(F.max(delay)).alias("max_delay_s"),
+    stored, delay = F.col("record_count") - F.col("overlong_rows"), seconds_between("landed_at", written_at)
+    elapsed = seconds_between(F.min("landed_at"), F.max(written_at))
+    return (
+        file_metrics.where(stored > 0)
+        .join(files.select("file_name", "landed_at"), "file_name")
+        .agg(
+            F.coalesce(F.sum(stored), F.lit(0)).alias("events"),
+            F.count_distinct("batch_no").alias("micro_batches"),
+            elapsed.alias("elapsed_s"),
+            F.try_divide(F.sum(stored), elapsed).alias("events_per_s"),
+            F.min(delay).alias("min_delay_s"),
+            F.try_divide(F.sum(delay * stored), F.sum(stored)).alias("avg_delay_s"),
+            F.max(delay).alias("max_delay_s"),
+        )
     )

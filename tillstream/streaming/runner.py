@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tillstream.session import scoped_settings
@@ -40,15 +41,12 @@ class StreamSettings:
         checkpoint: The folder in which progress and state are saved.
         trigger_interval: How often to look for new input. None works off what is there and then stops.
         state_partitions: The number of state stores, by default the session's shuffle partitions.
-        state_on_disk: Keep state in RocksDB, where it can outgrow the executors' memory.
-
-    The first run fixes the last two for the life of the checkpoint.
+            The first run fixes it for the life of the checkpoint.
     """
 
     checkpoint: str
     trigger_interval: str | None = "10 seconds"
     state_partitions: int | None = None
-    state_on_disk: bool = True
 
 
 def start(
@@ -75,6 +73,9 @@ def start(
 
 def _spark_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, object]:
     chosen = {
+        # In RocksDB, state can outgrow the executors' memory.
+        "streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
+        "streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         # Merge a user's events into visits before the shuffle, so that a very busy account overloads no task.
         "streaming.sessionWindow.merge.sessions.in.local.partition": True,
         # Every micro-batch is planned anew, and this step is slow on the long validation filter.
@@ -85,9 +86,6 @@ def _spark_settings(spark: SparkSession, settings: StreamSettings) -> dict[str,
     }
     if settings.state_partitions:
         chosen["shuffle.partitions"] = settings.state_partitions
-    if settings.state_on_disk:
-        chosen["streaming.stateStore.providerClass"] = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
-        chosen["streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = True
     if Location(spark, settings.checkpoint).mounted_path():
         # The default manager ends in the same rename here, but starts several processes for each file first.
         manager = f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -133,7 +131,7 @@ def _report_progress(query: StreamingQuery, reported: int, table: RecordTable |
     if latest is None or latest.batchId <= (reported if "addBatch" in latest.durationMs else reported + 1):
         return reported
     finished = [each for each in query.recentProgress if each.batchId > reported and "addBatch" in each.durationMs]
-    figures = [(each.batchId, each.numInputRows, each.processedRowsPerSecond) for each in finished]
+    figures = list(map(_figures, finished))
     for row in figures:
         logging.getLogger("StreamProgress").info(PROGRESS_MESSAGE, *row)
     if table:
@@ -141,6 +139,13 @@ def _report_progress(query: StreamingQuery, reported: int, table: RecordTable |
     return finished[-1].batchId if finished else reported
 
 
+def _figures(report: StreamingQueryProgress) -> tuple[int, int, float]:
+    """Batch number, input rows and their rate. A source that skips lines counts its records itself."""
+    counted = report.observedMetrics.get("input")
+    rows = counted.records if counted else report.numInputRows
+    return report.batchId, rows, report.processedRowsPerSecond * rows / max(report.numInputRows, 1)
+
+
 def saved_state(spark: SparkSession, checkpoint: str, value_names: Sequence[str]) -> DataFrame:
     """The ``key`` and ``value`` of what a stream with one aggregate remembered after its last batch.
 
