@@ -104,7 +104,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How abusive every document is, from 0 to 3, learned from the documents that have a label."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = fit_severity_to_flags(with_labels(documents, labels.select("doc_id", "toxic")))
+    model = fit_severity_to_flags(with_labels(documents, labels, "toxic"))
     return predict_severity(documents, model).select(
         "doc_id", (F.col("grade") > 0).alias("toxic"), "toxic_probability", "grade", "severity"
     )

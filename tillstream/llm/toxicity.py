@@ -65,13 +65,13 @@ class _Sample:
     weight: np.ndarray
 
 
-def with_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The ``text`` for each of at most ``sample_rows`` distinct ``labels``, chosen by a hash of their ``doc_id``.
+def with_labels(documents: DataFrame, labels: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text`` and ``label`` for at most ``sample_rows`` distinct ``labels``, chosen by a hash of their ``doc_id``.
 
     That bound lets the labels be broadcast, so the corpus is not shuffled. Labels without a document are left out.
     """
-    sample = labels.distinct().orderBy(F.xxhash64("doc_id"), F.xxhash64("*")).limit(sample_rows)
-    return documents.select("doc_id", "text").join(F.broadcast(materialize(sample.drop("text"))), "doc_id")
+    sample = labels.select("doc_id", label).distinct().orderBy(F.xxhash64("doc_id"), label).limit(sample_rows)
+    return documents.select("doc_id", "text").join(F.broadcast(materialize(sample)), "doc_id")
 
 
 def fit_severity(graded: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> SeverityModel:
