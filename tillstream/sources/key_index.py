@@ -40,6 +40,7 @@ class KeyIndex(PartitionedTable):
             kept = self.read(state, crowded).where(_is_current(events_state)).drop("load_no")
             entries = kept.unionByName(self._entries(self.events.read(events_state, after=seen)))
             self.replace(crowded, entries, based_on=state, batch=MicroBatch(INDEXED_LOADS, events_state.load_no))
+            self.remove_superseded()
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("event_key"), F.lit(self.buckets)).alias("bucket")
