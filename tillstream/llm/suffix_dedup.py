@@ -98,13 +98,13 @@ def _repeated_spans(stretches: DataFrame, widths: list[int], window: int) -> Dat
         spans = materialize(repeated.select("key", "start", "end"))
         if not narrower:
             return spans
-        in_doubt = variants.groupBy("core").agg(((F.count("*") > 1) & (F.min("total") == 1)).alias("in_doubt"))
+        cores = variants.groupBy("core").agg(((F.count("*") > 1) & (F.min("total") == 1)).alias("in_doubt"))
+        in_doubt = materialize(variants.join(materialize(cores.where("in_doubt")), "core", "left_semi"))
         # One copy of each repeated variant goes along, as it may hold the partner of another variant's window.
-        undecided = materialize(
-            stored.join(materialize(in_doubt.where("in_doubt")), "core", "left_semi")
-            .groupBy("core", "before", "after")
-            .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place"))
-        )
+        # The bytes are shuffled once, by variant, which spreads a hot core; the join reuses that shuffle.
+        one_copy = F.min(F.struct("key", "start", "before", "after")).alias("copy")
+        copies = stored.groupBy("core", "variant").agg(one_copy).join(in_doubt, ["core", "variant"])
+        undecided = materialize(copies.select("core", "copy.*", F.col("total").alias("copies")))
     return spans.union(_repeated_spans(_split(undecided, width, narrower[0], window), narrower, window))
 
 
@@ -119,9 +119,9 @@ def _split(stretches: DataFrame, width: int, narrower: int, window: int) -> Data
     start, end = F.greatest(core_start - narrower + 1, F.lit(0)), F.least(core_end + narrower - 1, F.length(after))
     gained = (_between(before, core_start, F.length(before)), _between(after, F.lit(0), core_end))
     return stretches.withColumn("part", F.explode(parts.cast("array<int>"))).select(
-        "place.key",
-        (F.col("place.start") + start).alias("start"),
-        (F.col("place.start") + F.length(before) + window - width + 1 + end).alias("end"),
+        "key",
+        (F.col("start") + start).alias("start"),
+        (F.col("start") + F.length(before) + window - width + 1 + end).alias("end"),
         "copies",
         _digest("core", *gained, part.cast("string").cast("binary")).alias("core"),
         _between(before, start, core_start).alias("before"),
