@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tillstream.llm import plans
 from tillstream.llm.datasets import read_table
-from tillstream.llm.toxicity import fit_severity, fit_severity_to_flags, predict_severity
+from tillstream.llm.toxicity import fit_severity, fit_severity_to_flags, predict_severity, with_labels
 
 # Made-up insults for the test, by grade.
 INSULTS = {0: [""], 1: ["dozzard", "fumbit"], 2: ["grulch", "snarbag"], 5: ["zyxoth"]}
@@ -53,6 +53,15 @@ def test_without_two_grades_all_texts_are_alike(spark, rows, grade):
     assert (row.grade, row.severity, row.toxic_probability) == (grade, grade, grade > 0)
 
 
+def test_labels_are_bounded_and_odd_ones_do_no_harm(spark):
+    texts = documents(spark, [(number, prose(number, 5)) for number in range(20)])
+    odd = [(0, 0), (None, 1), (1, None), (99, 1)]
+    labels = spark.createDataFrame([*((number, 0) for number in range(20)), *odd], "doc_id bigint, toxic int")
+    assert with_labels(texts, with_clashes(labels), "toxic").count() == 21
+    assert 3 <= with_labels(texts, labels, "toxic", sample_rows=5).count() <= 5
+    assert fit_severity_to_flags(with_labels(texts, labels.limit(0), "toxic")).grades.tolist() == [0]
+
+
 def test_flags_of_held_out_documents_are_predicted(spark, large_data):
     flagged = read_table(spark, large_data, "documents").join(read_table(spark, large_data, "labels"), "doc_id")
     held_out = F.col("doc_id") % 4 == 0
