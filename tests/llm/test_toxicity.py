@@ -64,13 +64,17 @@ def test_labels_are_bounded_and_odd_ones_do_no_harm(spark):
 
 def test_flags_of_held_out_documents_are_predicted(spark, large_data):
     flagged = read_table(spark, large_data, "documents").join(read_table(spark, large_data, "labels"), "doc_id")
-    held_out = F.col("doc_id") % 4 == 0
-    model = fit_severity_to_flags(flagged.where(~held_out))
-    shares = predict_severity(flagged.where(held_out), model).groupBy("toxic").agg(F.avg(F.sign("grade")))
-    flagged_share = dict(shares.collect())
-    assert model.grades.tolist() == [0, 1, 2, 3]
-    assert flagged_share[1] > 0.8
-    assert flagged_share[0] < 0.01
+    caught = 0
+    for fold in range(4):
+        held_out = F.col("doc_id") % 4 == fold
+        model = fit_severity_to_flags(flagged.where(~held_out))
+        graded_rows = predict_severity(flagged.where(held_out), model).select("toxic", "grade").collect()
+        toxic, predicted = np.array(graded_rows).T > 0
+        assert model.grades.tolist() == [0, 1, 2, 3]
+        assert predicted[toxic].mean() > 0.8
+        assert predicted[~toxic].mean() < 0.01
+        caught += predicted[toxic].sum()
+    assert caught > 0.9 * flagged.where("toxic = 1").count()
 
 
 def test_the_plan_grades_every_document(spark, small_data):

@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 from tillstream.llm.execution import annotate, in_steps
 from tillstream.llm.hashing import RollingHash
 from tillstream.llm.sampling import sample_per_label
-from tillstream.llm.texts import Ragged, letter_words, run_starts
+from tillstream.llm.texts import Ragged, letter_words, ranges, run_starts
 from tillstream.workspace import materialize, materialized
 
 SAMPLE_ROWS = 100_000
 SAMPLE_BYTES = 2**25
 MAX_FEATURES = 4096
-STEM_LETTERS = (4, 5)
+
+# A word's stems are its beginnings of these lengths. A stem counts once for each of up to this many distinct words.
+MIN_STEM_LETTERS, MAX_STEM_LETTERS = 3, 8
+WORDS_PER_STEM = 3
 
 # A feature is a candidate if its texts are abusive more often than the others, by this many standard deviations.
 MIN_SIGNIFICANCE = 2.0
 
+# The penalties on a weight and on half its square at that significance. They fall with its square (Zou, 2006).
+LINEAR_PENALTY, SQUARE_PENALTY = 1.0, 3.0
+
 # A feature marks abuse if at least this many sampled texts have it, and at least this share of them is flagged.
 MARKER_TEXTS, MARKER_SHARE = 3, 0.9
 
@@ -57,9 +63,10 @@ class SeverityModel:
 
 @dataclass(frozen=True)
 class _Sample:
-    """Training texts as the numbers of their ``features``, with each text's ``label`` and ``weight``."""
+    """Each feature's ``significance``, and texts as the numbers of their features, with a ``label`` and ``weight``."""
 
     features: pd.Index
+    significance: np.ndarray
     texts: Ragged
     label: np.ndarray
     weight: np.ndarray
@@ -90,7 +97,8 @@ def fit_severity_to_flags(flagged: DataFrame, grades: int = 3, sample_bytes: int
     The toxic ones are put into up to ``grades`` equal classes by the number of distinct marks of abuse that they have.
     """
     sample = _draw(flagged.select("text", F.col("toxic").cast("boolean").cast("int").alias("label")), sample_bytes)
-    toxic, text, feature = sample.label > 0, sample.texts.owners(), sample.texts.values
+    distinct = _at_most(sample.texts, 1)
+    toxic, text, feature = sample.label > 0, distinct.owners(), distinct.values
     having, flagged_having = (np.bincount(feature, of, len(sample.features)) for of in (None, toxic[text]))
     is_marker = (having >= MARKER_TEXTS) & (flagged_having >= MARKER_SHARE * having)
     marks = np.bincount(text, is_marker[feature], len(toxic))
@@ -109,33 +117,42 @@ def predict_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def _features(texts: Ragged) -> Ragged:
-    """Hashes of each word and of its first letters, which catch other endings. A short word is its own stem."""
+    """Hashes of each text's distinct words and of their stems, which catch other endings."""
     words = letter_words(texts)
-    rolling, starts, ends = RollingHash(words.symbols), words.starts[:-1], words.starts[1:]
-    stems = (np.minimum(ends, starts + letters) for letters in STEM_LETTERS)
-    hashes = [rolling.of(starts, until) for until in (ends, *stems)]
-    return Ragged(np.column_stack(hashes).ravel().view(np.int64), len(hashes) * words.offsets)
-
-
-def _distinct(rows: Ragged) -> Ragged:
+    rolling, text = RollingHash(words.symbols), words.owners()
+    spelling = rolling.of(words.starts[:-1], words.starts[1:])
+    order = np.lexsort((spelling, text))
+    distinct = order[run_starts(text, spelling[order])]
+    starts, ends = words.bounds(distinct)
+    stems = np.maximum(np.minimum(ends - starts, MAX_STEM_LETTERS) - MIN_STEM_LETTERS + 1, 0)
+    until = ranges(starts + MIN_STEM_LETTERS, stems + 1)
+    # A word's last feature is all of it. The space after it tells it from a stem of the same letters.
+    until.values[until.offsets[1:] - 1] = ends + 1
+    word = until.owners()
+    return Ragged.of_owned(rolling.of(starts[word], until.values).view(np.int64), text[distinct][word], len(texts))
+
+
+def _at_most(rows: Ragged, times: int) -> Ragged:
+    """Sort each row, and let no value occur in it more than that many ``times``."""
     owners = rows.owners()
     values = rows.values[np.lexsort((rows.values, owners))]
-    firsts = run_starts(owners, values)
-    return Ragged.of_owned(values[firsts], owners[firsts], len(rows))
+    kept = np.ones(len(values), bool)
+    kept[times:] = (owners[times:] != owners[:-times]) | (values[times:] != values[:-times])
+    return Ragged.of_owned(values[kept], owners[kept], len(rows))
 
 
 def _among(rows: Ragged, features: pd.Index) -> Ragged:
-    """The distinct numbers in ``features`` of each row's values."""
+    """The numbers in ``features`` of each row's values, as often as they count."""
     number = features.get_indexer(rows.values)
     known = np.flatnonzero(number >= 0)
-    return _distinct(Ragged(number[known], np.searchsorted(known, rows.offsets)))
+    return _at_most(Ragged(number[known], np.searchsorted(known, rows.offsets)), WORDS_PER_STEM)
 
 
 def _draw(labelled: DataFrame, sample_bytes: int) -> _Sample:
     """Sample the texts, and keep the features that go most significantly with a label above the lowest."""
 
     def describe(texts: Ragged) -> dict[str, object]:
-        return {"features": _distinct(_features(texts)).to_arrow()}
+        return {"features": _at_most(_features(texts), WORDS_PER_STEM).to_arrow()}
 
     sample = sample_per_label(labelled, "label", sample_bytes).withColumn("hash", F.xxhash64("text"))
     described = annotate(sample, describe, "features array<bigint>")
@@ -143,10 +160,11 @@ def _draw(labelled: DataFrame, sample_bytes: int) -> _Sample:
         sizes = dict(rows.groupBy("label").count().collect()) or {0: 1}
         abusive, share = F.col("label") > min(sizes), 1 - sizes[min(sizes)] / sum(sizes.values())
         lift = (F.count_if(abusive) - share * F.count("*")) / F.sqrt(F.count("*"))
-        ranked = rows.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(lift.alias("lift"))
-        significant = ranked.where(F.col("lift") > MIN_SIGNIFICANCE * math.sqrt(share * (1 - share)))
-        best = significant.orderBy(F.desc("lift"), "feature").limit(MAX_FEATURES)
-        features = pd.Index(best.toArrow()["feature"].to_numpy())
+        present = rows.select("label", F.explode(F.array_distinct("features")).alias("feature"))
+        ranked, deviation = present.groupBy("feature").agg(lift.alias("lift")), math.sqrt(share * (1 - share))
+        significant = ranked.where(F.col("lift") > MIN_SIGNIFICANCE * deviation)
+        best = significant.orderBy(F.desc("lift"), "feature").limit(MAX_FEATURES).toArrow()
+        features, significance = pd.Index(best["feature"].to_numpy()), best["lift"].to_numpy() / deviation
 
         @F.arrow_udf("array<bigint>")
         def numbered(lists: pa.Array) -> pa.Array:
@@ -155,17 +173,18 @@ def _draw(labelled: DataFrame, sample_bytes: int) -> _Sample:
         table = rows.withColumn("features", numbered("features")).toArrow()
     table = table.sort_by([("hash", "ascending"), ("label", "ascending")])
     texts = Ragged.of_lists(table["features"].combine_chunks())
-    return _Sample(features, texts, table["label"].to_numpy(), table["weight"].to_numpy())
+    return _Sample(features, significance, texts, table["label"].to_numpy(), table["weight"].to_numpy())
 
 
-def _fit(sample: _Sample, grade: np.ndarray, penalty: float = 0.5, steps: int = 400) -> SeverityModel:
-    """Maximise the likelihood, less ``penalty`` times the sum of the weights, by projected Adam."""
+def _fit(sample: _Sample, grade: np.ndarray, steps: int = 400) -> SeverityModel:
+    """Maximise the likelihood, less the penalties on the weights, by projected Adam."""
     grades, level = np.unique(grade, return_inverse=True)
     if len(grades) < 2:
         return SeverityModel(sample.features[:0], np.zeros(0), grades if len(grades) else np.zeros(1, int), np.zeros(0))
 
     count, text, feature = len(sample.features), sample.texts.owners(), sample.texts.values
     weight = sample.weight / sample.weight.mean()
+    doubt = (MIN_SIGNIFICANCE / sample.significance) ** 2
     share_up_to = np.cumsum(np.bincount(level, weight))[:-1] / len(level)
     parameters = np.concatenate([np.zeros(count), np.log(share_up_to / (1 - share_up_to))])
     weights, thresholds = parameters[:count], parameters[count:]
@@ -176,6 +195,7 @@ def _fit(sample: _Sample, grade: np.ndarray, penalty: float = 0.5, steps: int =
         lower, upper = bounds[level], bounds[level + 1]
         # The likelihood is sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper)).
         too_low, too_high, narrow = _sigmoid(lower - score), _sigmoid(score - upper), 1 / np.expm1(upper - lower)
+        penalty = doubt * (LINEAR_PENALTY + SQUARE_PENALTY * weights)
         by_weight = np.bincount(feature, (weight * (too_low - too_high))[text], count) - penalty
         by_upper, by_lower = (np.bincount(level, weight * (miss + narrow)) for miss in (too_high, too_low))
         gradient = np.concatenate([by_weight, by_upper[:-1] - by_lower[1:]])
