@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import block_of, documents, odd_rows, prose, with_clashes
 from tillstream.llm import plans
 from tillstream.llm.datasets import read_table
-from tillstream.llm.toxicity import fit_severity, fit_severity_to_flags, predict_severity, with_labels
+from tillstream.llm.toxicity import fit_severity, fit_severity_to_flags, predict_severity, text_features, with_labels
 
 # Made-up insults for the test, by grade.
 INSULTS = {0: [""], 1: ["dozzard", "fumbit"], 2: ["grulch", "snarbag"], 5: ["zyxoth"]}
@@ -28,6 +28,14 @@ def model(spark):
     return fit_severity(graded(spark, [*rows, *rows[:9], (None, 2), ("ungraded", None)]))
 
 
+@pytest.mark.parametrize(
+    ("text", "counts"),
+    [("ab", [1]), ("kalo Kalo kalo", [1, 1, 1]), ("kalo kali", [1, 1, 1, 1, 2]), ("kal kala kale kali", [1] * 7 + [3])],
+)
+def test_a_stem_counts_for_up_to_three_distinct_words(text, counts):
+    assert sorted(np.unique_counts(text_features(block_of([text])).values).counts) == counts
+
+
 def test_unseen_texts_get_their_grade(spark, model):
     grades = list(INSULTS) * 20
     rows = [(number, abusive(5000 + number, grade).title()) for number, grade in enumerate(grades)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.execution import gathered, in_steps, map_texts
 from tillstream.llm.hashing import scrambled, winnow, xxh64
 from tillstream.llm.spans import cut_out, merge_spans, spans_per_document
-from tillstream.llm.texts import SPACE, Ragged, run_starts
+from tillstream.llm.texts import SPACE, Ragged, byte_pieces, run_starts
 from tillstream.workspace import materialize
 
 # Each byte shifts the hash by one bit, so a hash of 16 bits covers that many bytes.
@@ -135,6 +135,17 @@ def chunks_of(texts: Ragged) -> Chunks:
 
 def _word_ends(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Where each word and the white space after it end, and the gear hash there."""
+    context, parts = max(GEAR_BYTES, UNSPACED_AFTER_BYTES), []
+    for skipped, piece in byte_pieces(texts, context):
+        ends, hashes = _piece_word_ends(piece)
+        # An end is certain only with the context before it and the byte after it in view.
+        ends_block = skipped + len(piece.values) == len(texts.values)
+        certain = (ends >= (context if skipped else 0)) & (ends < len(piece.values) + ends_block)
+        parts.append((skipped + ends[certain], hashes[certain]))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _piece_word_ends(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     # Spaces before each text keep its neighbour in the block out of its hashes.
     layout = np.column_stack([np.full(len(texts), GEAR_BYTES), texts.lengths]).ravel()
     is_text = np.repeat(np.tile([False, True], len(texts)), layout)

@@ -5,7 +5,7 @@ same fingerprint, so joining the fingerprints of corpus and benchmark misses no
 extended to the windows around it, whose words are compared exactly.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.execution import annotate, in_steps, keyed_texts
 from tillstream.llm.hashing import Picks, RollingHash, scrambled, winnow
 from tillstream.llm.spans import SPANS_TYPE, merge_spans, spans_per_document, total_length
-from tillstream.llm.texts import Ragged, Words, byte_folding, byte_slices
+from tillstream.llm.texts import Ragged, Words, byte_folding, byte_slices, word_pieces
 from tillstream.workspace import materialize, materialized
 
 # All of ASCII but letters and digits.
@@ -24,7 +24,10 @@ SEPARATORS = rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 # Every task gets a bitmap of the benchmark's fingerprints, of this fixed size, and shuffles only those that pass it.
 FILTER_BITS = 26
 
-_FINGERPRINTS = "fingerprints array<struct<fingerprint: bigint, size: int, start: int, phrase: binary>>"
+_FINGERPRINTS = "n_words bigint, fingerprints array<struct<fingerprint: bigint, size: int, start: int, phrase: binary>>"
+
+# A window size, the picks of such windows, and the hashes of all k-grams.
+Picked = tuple[int, Picks, np.ndarray]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -38,25 +41,21 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     """
     spark = documents.sparkSession
 
-    def fingerprint_items(texts: Ragged) -> dict[str, object]:
-        words = _words(texts)
+    def pick_in_items(words: Words) -> Iterator[Picked]:
         sizes = np.minimum(words.counts, window_words)
-        picked = _winnowed(words, np.unique(sizes[sizes > 0]).tolist())
-        return _listed(words, [(size, picks.take(sizes[picks.text] == size), grams) for size, picks, grams in picked])
+        for size, picks, grams in _winnowed(words, np.unique(sizes[sizes > 0]).tolist()):
+            yield size, picks.take(sizes[picks.text] == size), grams
 
-    def fingerprint_documents(texts: Ragged) -> dict[str, object]:
-        words, passing = _words(texts), []
+    def pick_in_documents(words: Words) -> Iterator[Picked]:
         for size, picks, grams in _winnowed(words, window_sizes):
             bit = grams[picks.position] & 2**FILTER_BITS - 1
-            passing.append((size, picks.take(bitmap.value[bit >> 6] >> (bit & 63) & 1 == 1), grams))
-        return {"n_words": words.counts, **_listed(words, passing)}
+            yield size, picks.take(bitmap.value[bit >> 6] >> (bit & 63) & 1 == 1), grams
 
-    items = annotate(benchmark.select("item_id", "text"), fingerprint_items, _FINGERPRINTS)
+    items = _fingerprinted(benchmark.select("item_id", "text"), pick_in_items, window_words)
     with in_steps(spark), materialized(items.select("item_id", F.inline("fingerprints"))) as wanted:
         window_sizes = wanted.agg(F.collect_set("size")).first()[0]
         bitmap = spark.sparkContext.broadcast(_bitmap(wanted))
-        scanned = annotate(keyed_texts(documents), fingerprint_documents, f"n_words bigint, {_FINGERPRINTS}")
-        rows = materialize(scanned.drop("text"))
+        rows = materialize(_fingerprinted(keyed_texts(documents), pick_in_documents, window_words))
         hits = rows.select("key", F.inline("fingerprints")).join(wanted, "fingerprint", "left_semi")
         # A window is one row, however many items share it, so the join cannot multiply the hits.
         windows = materialize(_extended(wanted).groupBy("window").agg(F.collect_set("item_id").alias("items")))
@@ -78,12 +77,26 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     )
 
 
+def _fingerprinted(rows: DataFrame, pick: Callable[[Words], Iterable[Picked]], window_words: int) -> DataFrame:
+    """Replace each text by its ``n_words`` and the ``fingerprints`` that ``pick`` chooses."""
+
+    def fingerprint(texts: Ragged) -> dict[str, object]:
+        parts = []
+        for skipped, words in word_pieces(texts, _words, window_words - 1):
+            parts.append(_listed(words, pick(words), skipped))
+        entries = pa.concat_batches(parts)
+        listed = Ragged.of_owned(entries.drop_columns("text").to_struct_array(), entries["text"].to_numpy(), len(texts))
+        return {"n_words": skipped + words.counts, "fingerprints": listed.to_arrow()}
+
+    return annotate(rows, fingerprint, _FINGERPRINTS).drop("text")
+
+
 def _words(texts: Ragged) -> Words:
     return Words.split(texts, byte_folding(SEPARATORS))
 
 
-def _winnowed(words: Words, window_sizes: Iterable[int]) -> Iterator[tuple[int, Picks, np.ndarray]]:
-    """For each window size, the picks and the hashes of all k-grams. A k-gram is half a window."""
+def _winnowed(words: Words, window_sizes: Iterable[int]) -> Iterator[Picked]:
+    """What the windows of each size pick. A k-gram is half a window."""
     rolling = RollingHash(words.symbols)
     for size in window_sizes:
         k = (size + 1) // 2
@@ -91,22 +104,22 @@ def _winnowed(words: Words, window_sizes: Iterable[int]) -> Iterator[tuple[int,
         yield size, winnow(grams, size - k + 1, size, words.offsets), grams
 
 
-def _listed(words: Words, picked: list[tuple[int, Picks, np.ndarray]]) -> dict[str, object]:
-    """Each text's fingerprints, each with the ``phrase`` that its windows cover and the word at which it starts."""
+def _listed(words: Words, picked: Iterable[Picked], skipped: int) -> pa.RecordBatch:
+    """The fingerprints by ``text``, each with the ``phrase`` that its windows cover and the word at which it starts."""
     rows = [
         [*picks, np.full_like(picks.text, size), grams[picks.position].view(np.int64)] for size, picks, grams in picked
     ]
     columns = np.hstack([np.empty((6, 0), np.int64), *rows])
     text, _, first, last, size, fingerprint = columns[:, np.argsort(columns[0], kind="stable")]
-    entries = pa.record_batch(
+    return pa.record_batch(
         {
+            "text": text,
             "fingerprint": fingerprint,
             "size": size.astype(np.int32),
-            "start": (first - words.offsets[text]).astype(np.int32),
+            "start": (skipped + first - words.offsets[text]).astype(np.int32),
             "phrase": byte_slices(words.symbols, *words.bounds(first, last - first + size)),
         }
     )
-    return {"fingerprints": Ragged.of_owned(entries.to_struct_array(), text, len(words.counts)).to_arrow()}
 
 
 def _bitmap(fingerprints: DataFrame) -> np.ndarray:

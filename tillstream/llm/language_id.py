@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.execution import annotate
 from tillstream.llm.hashing import RollingHash
 from tillstream.llm.sampling import sample_per_label
-from tillstream.llm.texts import Ragged, letter_words, offsets_of, ranges, run_starts
+from tillstream.llm.texts import Ragged, Words, letter_words, offsets_of, ranges, run_starts, word_pieces
 from tillstream.workspace import materialized
 
 UNDETERMINED = "und"
@@ -54,13 +54,16 @@ class LanguageModel:
     profiles: list[Profile]
 
     def mean_gains(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The mean score of each text's words in each language, and the number of words.
-
-        An unseen word scores the mean of its known n-grams, of the greatest length at which it has any.
-        """
-        words = letter_words(texts)
+        """The mean score of each text's words in each language, and the number of words."""
+        totals = counts = 0
+        for _, words in word_pieces(texts, letter_words):
+            totals, counts = totals + self._total_gains(words), counts + words.counts
+        return totals / np.maximum(counts, 1)[:, None], counts
+
+    def _total_gains(self, words: Words) -> np.ndarray:
+        """An unseen word scores the mean of its known n-grams, of the greatest length at which it has any."""
         hashes, text_of_word = RollingHash(words.symbols), words.owners()
-        totals, unscored = np.zeros(len(texts) * len(self.languages)), np.arange(len(words))
+        totals, unscored = np.zeros(len(words.counts) * len(self.languages)), np.arange(len(words))
         for order in (0, *range(len(self.profiles) - 1, 0, -1)):
             starts, ends = words.bounds(unscored)
             word = np.arange(len(unscored))
@@ -78,7 +81,7 @@ class LanguageModel:
             cell = text_of_word[unscored[word]] * len(self.languages) + profile.language[entries.values]
             totals += np.bincount(cell, profile.gain[entries.values] / known[word], len(totals))
             unscored = unscored[known == 0]
-        return totals.reshape(len(texts), len(self.languages)) / np.maximum(words.counts, 1)[:, None], words.counts
+        return totals.reshape(len(words.counts), len(self.languages))
 
     def predict(self, texts: Ragged) -> dict[str, object]:
         gains, word_counts = self.mean_gains(texts)

@@ -11,6 +11,7 @@ context in which its last byte stands, is ``node >> 8``, and the root is 1.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.execution import in_steps
 from tillstream.llm.scoring import CountModel, count_units
-from tillstream.llm.texts import Ragged
+from tillstream.llm.texts import Ragged, byte_pieces
 from tillstream.workspace import materialize
 
 ALPHABET = 256
@@ -74,8 +75,18 @@ class PpmModel(CountModel):
         )
 
 
-def context_units(texts: Ragged, order: int) -> Ragged:
+def context_units(texts: Ragged, order: int) -> Iterator[Ragged]:
     """For each byte of each text, and for its end, the node of that symbol with the ``order`` before it."""
+    for skipped, piece in byte_pieces(texts, order):
+        nodes = _nodes(piece, order)
+        if piece is not texts:
+            # The overlap serves only as context, and only the last piece ends the text.
+            ends_text = skipped + len(piece.values) == len(texts.values)
+            nodes = Ragged.of_one(nodes.values[order if skipped else 0 : len(piece.values) + ends_text])
+        yield nodes
+
+
+def _nodes(texts: Ragged, order: int) -> Ragged:
     content, offsets = texts.values.tobytes().lower(), texts.offsets.tolist()
     framed = b"".join(BOUNDARY * order + content[start:end] + BOUNDARY for start, end in zip(offsets, offsets[1:]))
     bits = 8 * (order + 1)

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.execution import annotate, gathered, in_steps, map_texts
 from tillstream.llm.hashing import xxh64
-from tillstream.llm.texts import Ragged, run_starts, spaced_words
+from tillstream.llm.texts import Ragged, run_starts, spaced_words, word_pieces
 from tillstream.workspace import materialize, materialized
 
-Units = Callable[[Ragged], Ragged]
+# Gives the units of a block of texts in one or more parts, each of which has a row for every text.
+Units = Callable[[Ragged], Iterator[Ragged]]
 
 # How many units of a model are broadcast, at 16 bytes each.
 BROADCAST_UNITS = 750_000
@@ -67,18 +68,19 @@ class WordModel(CountModel):
         return units.withColumn("log10", F.lit(self.unseen_log10))
 
 
-def word_units(texts: Ragged) -> Ragged:
+def word_units(texts: Ragged) -> Iterator[Ragged]:
     """The 64-bit hashes of each text's words, and 0 for its end."""
-    words = spaced_words(texts)
-    hashes = xxh64(words.symbols, *words.bounds(np.arange(len(words)))).view(np.int64)
-    return Ragged(np.insert(hashes, words.offsets[1:], 0), words.offsets + np.arange(len(texts) + 1))
+    for _, words in word_pieces(texts, spaced_words):
+        yield Ragged(xxh64(words.symbols, *words.bounds(np.arange(len(words)))).view(np.int64), words.offsets)
+    yield Ragged(np.zeros(len(texts), np.int64), np.arange(len(texts) + 1))
 
 
 def count_units(documents: DataFrame, units: Units) -> DataFrame:
     """The ``count`` of each ``unit`` in all texts. Units are added up in Python first, as there may be one per byte."""
 
     def count(blocks: Iterator[tuple[pa.Array, Ragged]]) -> Iterator[pa.RecordBatch]:
-        counted = (pa.record_batch(np.unique_counts(units(texts).values)._asdict()) for _, texts in blocks)
+        parts = (part for _, texts in blocks for part in units(texts))
+        counted = (pa.record_batch(np.unique_counts(part.values)._asdict()) for part in parts)
         for run in gathered(counted, _COUNTING_RUN_ROWS):
             order = np.argsort(run["values"].to_numpy())
             unit, counts = (column.to_numpy()[order] for column in run.columns)
@@ -129,26 +131,33 @@ def _most_frequent(table: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]:
     return pd.Index(units["unit"].to_numpy()), units["log10"].to_numpy()
 
 
-def _partial_scores(units: Ragged, frequent: pd.Index, log10: np.ndarray) -> pa.Array:
-    """The sums over each text's frequent units, and the ``rest`` of its units. Every text has at least one unit."""
-    found = frequent.get_indexer(units.values)
-    missing = np.flatnonzero(found < 0)
-    values = log10.take(found) if len(log10) else np.empty(len(found))
-    values[missing] = 0
-
-    text, unit = np.searchsorted(units.offsets, missing, "right") - 1, units.values[missing]
-    unit = unit[np.lexsort((unit, text))]
+def _partial_scores(parts: Iterator[Ragged], frequent: pd.Index, log10: np.ndarray) -> pa.Array:
+    """The sums over each text's frequent units, and the ``rest`` of its units."""
+    lengths, sums, missing = zip(*(_look_up(units, frequent, log10) for units in parts))
+    n_units, missing = sum(lengths), np.hstack(missing)
+    unit, text = missing[:, np.lexsort(missing)]
     firsts = np.flatnonzero(run_starts(text, unit))
     rest = pa.record_batch({"unit": unit[firsts], "times": np.diff(firsts, append=len(unit)).astype(np.int32)})
     scores = {
-        "n_units": units.lengths,
-        "n_known": units.lengths - np.bincount(text, minlength=len(units)),
-        "log10": np.add.reduceat(values, units.offsets[:-1]),
-        "rest": Ragged.of_owned(rest.to_struct_array(), text[firsts], len(units)).to_arrow(),
+        "n_units": n_units,
+        "n_known": n_units - np.bincount(text, minlength=len(n_units)),
+        "log10": sum(sums),
+        "rest": Ragged.of_owned(rest.to_struct_array(), text[firsts], len(n_units)).to_arrow(),
     }
     return pa.record_batch(scores).to_struct_array()
 
 
+def _look_up(units: Ragged, frequent: pd.Index, log10: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of units and the sum over its frequent ones, and the other units above their texts."""
+    found = frequent.get_indexer(units.values)
+    missing = np.flatnonzero(found < 0)
+    values = log10.take(found) if len(log10) else np.empty(len(found))
+    values[missing] = 0
+    sums, filled = np.zeros(len(units)), np.flatnonzero(units.lengths)
+    sums[filled] = np.add.reduceat(values, units.offsets[filled])
+    return units.lengths, sums, np.stack([units.values[missing], np.searchsorted(units.offsets, missing, "right") - 1])
+
+
 def _score_rest(rows: DataFrame, name: str, model: CountModel) -> DataFrame:
     """What the units that were not broadcast add to each row's score."""
     rest = rows.select("_row", F.inline(F.col(name)["rest"]))

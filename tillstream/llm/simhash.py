@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.execution import annotate, in_steps, keyed_texts, prepare_workers
 from tillstream.llm.hashing import scrambled, xxh64
-from tillstream.llm.texts import Ragged, ranges, run_starts, spaced_words
+from tillstream.llm.texts import Ragged, ranges, run_starts, spaced_words, word_pieces
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.skew import lookup_join
 from tillstream.workspace import materialize
@@ -40,16 +40,18 @@ def fingerprint(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     between ASCII white space, with A to Z in lower case. A text with fewer words is one shingle, and one with
     none, or null, has fingerprint 0.
     """
+    return annotate(documents, lambda texts: {"fingerprint": simhashes(texts, shingle_words)}, "fingerprint bigint")
 
-    def compute(texts: Ragged) -> dict[str, object]:
-        words = spaced_words(texts)
+
+def simhashes(texts: Ragged, shingle_words: int) -> np.ndarray:
+    """The fingerprint of each text of a block. Every shingle votes for the bits of its hash and against the others."""
+    votes = np.zeros((len(texts), 64), np.int64)
+    for _, words in word_pieces(texts, spaced_words, shingle_words - 1):
         size = np.minimum(words.counts, shingle_words)
         shingles = ranges(words.offsets[:-1], words.counts - size + (size > 0))
         hashes = xxh64(words.symbols, *words.bounds(shingles.values, size[shingles.owners()]))
-        majority = 2 * _bit_counts(Ragged(hashes, shingles.offsets)) > shingles.lengths[:, None]
-        return {"fingerprint": np.packbits(majority, bitorder="little").view("<i8")}
-
-    return annotate(documents, compute, "fingerprint bigint")
+        votes += 2 * _bit_counts(Ragged(hashes, shingles.offsets)) - shingles.lengths[:, None]
+    return np.packbits(votes > 0, bitorder="little").view("<i8")
 
 
 def _bit_counts(hashes: Ragged) -> np.ndarray:
@@ -129,8 +131,8 @@ def _search_cells(cells: DataFrame, max_distance: int) -> DataFrame:
             yield _link_within_cells(run_starts(*whole[:2]).cumsum(), whole[2], max_distance)
         yield _link_within_cells(np.zeros_like(rest[2]), rest[2], max_distance)
 
-    in_order = cells.select("free", "cell", "fingerprint").repartition("free", "cell").sortWithinPartitions("cell", "free")
-    return in_order.mapInArrow(search, "high bigint, low bigint")
+    dealt = cells.select("free", "cell", "fingerprint").repartition("free", "cell")
+    return dealt.sortWithinPartitions("cell", "free").mapInArrow(search, "high bigint, low bigint")
 
 
 def pivot_table(fingerprints: np.ndarray) -> np.ndarray:

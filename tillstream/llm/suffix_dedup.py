@@ -65,7 +65,7 @@ def _stretches(keys: pa.Array, texts: Ragged, offsets: pa.ListArray, sampling: S
     """Equal stretches that overlap, as in a periodic text, become one row that counts their ``copies``."""
     picks, hashes = sampling.pick(texts)
     matched = np.repeat(texts.offsets[:-1], offsets.value_lengths()) + offsets.flatten().to_numpy()
-    picks = picks.take(np.isin(hashes[picks.position], hashes[matched]))
+    picks = picks.take(np.isin(hashes, hashes[np.searchsorted(picks.position, matched)]))
     contents = xxh64(texts.values, picks.first, picks.last + sampling.window)
     order = np.lexsort((contents, picks.text))
     picks, ends = picks.take(order), picks.last[order] + sampling.window

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.execution import KEY_TYPE, STEP_SETTINGS, gathered, map_texts
 from tillstream.llm.hashing import Picks, RollingHash, winnow
-from tillstream.llm.texts import Ragged, byte_slices, run_starts
+from tillstream.llm.texts import Ragged, byte_pieces, byte_slices, run_starts
 from tillstream.session import parallelism, scoped_settings
 from tillstream.workspace import materialize, materialized, passing_dir
 
@@ -53,9 +53,16 @@ class Sampling:
         return self.window - self.choices + 1
 
     def pick(self, texts: Ragged) -> tuple[Picks, np.ndarray]:
-        """The picks, and for every position the hash of the ``depth`` bytes there."""
-        hashes = RollingHash(texts.values).sliding(self.depth)
-        return winnow(hashes, self.choices, self.window, texts.offsets), hashes
+        """The picks by rising position, and the hash of the ``depth`` bytes at each."""
+        parts = []
+        for skipped, piece in byte_pieces(texts, self.window - 1):
+            hashes = RollingHash(piece.values).sliding(self.depth)
+            text, *places = winnow(hashes, self.choices, self.window, piece.offsets)
+            parts.append([text, *(skipped + place for place in places), hashes[places[0]].view(np.int64)])
+        text, position, first, last, hashes = np.hstack(parts)
+        # The windows that pick one suffix may lie in more than one piece.
+        opens = run_starts(position)
+        return Picks(text[opens], position[opens], first[opens], last[np.roll(opens, -1)]), hashes[opens]
 
 
 @dataclass(frozen=True)
@@ -151,9 +158,9 @@ def _merge_scan(new: Level, old: Level) -> DataFrame:
 def _suffixes(keys: pa.Array, texts: Ragged, sampling: Sampling) -> pa.RecordBatch:
     """The first place of each picked suffix in each text. A periodic text picks the same one over and over."""
     picks, hashes = sampling.pick(texts)
-    picks = picks.take(np.lexsort((hashes[picks.position], picks.text)))
-    firsts = np.flatnonzero(run_starts(picks.text, hashes[picks.position]))
-    text, position = picks.text[firsts], picks.position[firsts]
+    order = np.lexsort((hashes, picks.text))
+    firsts = np.flatnonzero(run_starts(picks.text[order], hashes[order]))
+    text, position, *_ = picks.take(order[firsts])
     return pa.record_batch(
         {
             "key": keys.take(text),

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-# A kernel's working arrays are a few dozen times this size, or the size of one text if that is larger.
+# A kernel's working arrays are a few dozen times this size. A longer text is worked through in pieces.
 BLOCK_BYTES = 2**18
 
 SPACE = 0x20
+WHITE_SPACE = rb"[\x20\x09-\x0D]"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class Ragged:
         """Group ``values`` by their rising row numbers ``owners``."""
         return cls(values, np.searchsorted(owners, np.arange(rows + 1)))
 
+    @classmethod
+    def of_one(cls, values: np.ndarray) -> Ragged:
+        return cls(values, np.array([0, len(values)]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -67,6 +72,22 @@ def blocks(texts: pa.Array, block_bytes: int) -> Iterator[tuple[slice, Ragged]]:
         first = end
 
 
+def byte_pieces(texts: Ragged, overlap: int) -> Iterator[tuple[int, Ragged]]:
+    """The block itself or, if it is one long text, its pieces, each with the number of bytes before it.
+
+    A piece begins with the last ``overlap`` bytes of the one before, so a window of one byte more lies in just one.
+    """
+    if not _is_one_long_text(texts):
+        yield 0, texts
+        return
+    for start in range(0, max(len(texts.values) - overlap, 1), BLOCK_BYTES):
+        yield start, Ragged.of_one(texts.values[start : start + BLOCK_BYTES + overlap])
+
+
+def _is_one_long_text(texts: Ragged) -> bool:
+    return len(texts) == 1 and len(texts.values) > BLOCK_BYTES
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -132,6 +153,29 @@ class Words:
         return self.starts[first], self.starts[first + count] - 1
 
 
+def word_pieces(texts: Ragged, split: Callable[[Ragged], Words], overlap: int = 0) -> Iterator[tuple[int, Words]]:
+    """Like ``byte_pieces``, for the words that ``split`` finds. A long text is cut only at ASCII white space.
+
+    A piece has more than ``overlap`` words, unless it is all of the text.
+    """
+    if not _is_one_long_text(texts):
+        yield 0, split(texts)
+        return
+    start, skipped, carried = 0, 0, np.array([SPACE], np.uint8)
+    while start < len(texts.values):
+        space = re.compile(WHITE_SPACE).search(texts.values.data, start + BLOCK_BYTES)
+        end = space.start() if space else len(texts.values)
+        symbols = np.append(carried, split(Ragged.of_one(texts.values[start:end])).symbols[1:])
+        starts = np.flatnonzero(symbols == SPACE) + 1
+        words = Words(symbols, starts, np.array([0, len(starts) - 1]))
+        finished = max(len(words) - overlap, 0)
+        if finished:
+            yield skipped, words
+        start, skipped, carried = end, skipped + finished, symbols[starts[finished] - 1 :]
+    if not skipped:
+        yield 0, words
+
+
 @cache
 def byte_folding(separators: bytes) -> np.ndarray:
     """Lower-cases A to Z, and ends a word at each byte of the character class ``separators``."""
@@ -140,7 +184,7 @@ def byte_folding(separators: bytes) -> np.ndarray:
 
 def spaced_words(texts: Ragged) -> Words:
     """The stretches between ASCII white space, as bytes, with A to Z in lower case."""
-    return Words.split(texts, byte_folding(rb"[\x20\x09-\x0D]"))
+    return Words.split(texts, byte_folding(WHITE_SPACE))
 
 
 def letter_words(texts: Ragged) -> Words:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.execution import annotate, in_steps
 from tillstream.llm.hashing import RollingHash
 from tillstream.llm.sampling import sample_per_label
-from tillstream.llm.texts import Ragged, letter_words, ranges, run_starts
+from tillstream.llm.texts import Ragged, Words, letter_words, ranges, run_starts, word_pieces
 from tillstream.workspace import materialize, materialized
 
 SAMPLE_ROWS = 100_000
@@ -50,7 +50,7 @@ class SeverityModel:
     thresholds: np.ndarray
 
     def predict(self, texts: Ragged) -> dict[str, object]:
-        present = _among(_features(texts), self.features)
+        present = _among(text_features(texts, self.features), self.features)
         score = np.bincount(present.owners(), self.weights[present.values], len(texts))
         above = _sigmoid(score[:, None] - np.concatenate([[-np.inf], self.thresholds, [np.inf]]))
         chances = above[:, :-1] - above[:, 1:]
@@ -116,9 +116,17 @@ def predict_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     return annotate(documents, lambda texts: shared.value.predict(texts), schema)
 
 
-def _features(texts: Ragged) -> Ragged:
-    """Hashes of each text's distinct words and of their stems, which catch other endings."""
-    words = letter_words(texts)
+def text_features(texts: Ragged, wanted: pd.Index | None = None) -> Ragged:
+    """Hashes of each text's words and stems, or only the ``wanted`` ones, each as often as it counts."""
+    pieces = (_word_features(words) for _, words in word_pieces(texts, letter_words))
+    rows = np.hstack([piece if wanted is None else piece[:, wanted.get_indexer(piece[1]) >= 0] for piece in pieces])
+    rows = rows[:, np.lexsort(rows)]
+    _, feature, text = rows[:, run_starts(*rows)]
+    return _at_most(Ragged.of_owned(feature, text, len(texts)), WORDS_PER_STEM)
+
+
+def _word_features(words: Words) -> np.ndarray:
+    """Three rows: the hash of a word, that of one of its features, and its text. Stems catch other endings."""
     rolling, text = RollingHash(words.symbols), words.owners()
     spelling = rolling.of(words.starts[:-1], words.starts[1:])
     order = np.lexsort((spelling, text))
@@ -128,8 +136,9 @@ def _features(texts: Ragged) -> Ragged:
     until = ranges(starts + MIN_STEM_LETTERS, stems + 1)
     # A word's last feature is all of it. The space after it tells it from a stem of the same letters.
     until.values[until.offsets[1:] - 1] = ends + 1
-    word = until.owners()
-    return Ragged.of_owned(rolling.of(starts[word], until.values).view(np.int64), text[distinct][word], len(texts))
+    word = distinct[until.owners()]
+    feature = rolling.of(words.starts[word], until.values)
+    return np.stack([spelling[word].view(np.int64), feature.view(np.int64), text[word]])
 
 
 def _at_most(rows: Ragged, times: int) -> Ragged:
@@ -142,17 +151,17 @@ def _at_most(rows: Ragged, times: int) -> Ragged:
 
 
 def _among(rows: Ragged, features: pd.Index) -> Ragged:
-    """The numbers in ``features`` of each row's values, as often as they count."""
+    """The numbers in ``features`` of those values of each row that it holds."""
     number = features.get_indexer(rows.values)
     known = np.flatnonzero(number >= 0)
-    return _at_most(Ragged(number[known], np.searchsorted(known, rows.offsets)), WORDS_PER_STEM)
+    return Ragged(number[known], np.searchsorted(known, rows.offsets))
 
 
 def _draw(labelled: DataFrame, sample_bytes: int) -> _Sample:
     """Sample the texts, and keep the features that go most significantly with a label above the lowest."""
 
     def describe(texts: Ragged) -> dict[str, object]:
-        return {"features": _at_most(_features(texts), WORDS_PER_STEM).to_arrow()}
+        return {"features": text_features(texts).to_arrow()}
 
     sample = sample_per_label(labelled, "label", sample_bytes).withColumn("hash", F.xxhash64("text"))
     described = annotate(sample, describe, "features array<bigint>")
