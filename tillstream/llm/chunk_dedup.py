@@ -78,7 +78,6 @@ def _repeated_chunks(documents: DataFrame) -> DataFrame:
         .where(F.col("known") | (F.col("occurrence") > 1))
         .select(F.struct("doc_id", "text_hash").alias("key"), "start", "end", "words")
         .repartition("key")
-        .distinct()
     )
 
 

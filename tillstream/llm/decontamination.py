@@ -61,7 +61,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
         windows = materialize(_extended(wanted).groupBy("window").agg(F.collect_set("item_id").alias("items")))
         shared = _extended(hits).join(windows.select("window"), "window", "left_semi")
         with materialized(shared) as occurrences:
-            spans = spans_per_document(merge_spans(occurrences))
+            spans = spans_per_document(merge_spans(occurrences.drop("window")))
             named = occurrences.select("key", "window").distinct().join(windows, "window")
             pairs = named.select("key", F.explode("items").alias("item"))
             listed = pairs.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))

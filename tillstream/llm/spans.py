@@ -9,12 +9,16 @@ SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
 def merge_spans(spans: DataFrame, *totals: Column) -> DataFrame:
-    """Merge the spans of a document that overlap or touch. ``totals`` are aggregates over each merged run."""
+    """Merge the spans of a document that overlap or touch. ``totals`` are aggregates over each merged run.
+
+    Equal spans count once. They are combined first, so a row that is repeated very often does not flood one task.
+    """
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.coalesce(F.col("start") > reached, F.lit(True))
     return (
-        spans.withColumn("opens_run", opens_run)
+        spans.distinct()
+        .withColumn("opens_run", opens_run)
         .withColumn("run", F.count_if("opens_run").over(in_order))
         .groupBy("key", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), *totals)
