@@ -50,6 +50,15 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark, model):
     assert predict_severity(documents(spark, [(1, "calm " * 200_000 + "snarbags")]), model).first().grade > 0
 
 
+def test_a_large_vocabulary_of_abuse_is_learned_whole(spark):
+    draw = random.Random(0)
+    insults = ["".join(draw.choices("bcdfghjqxyz", k=8)) for _ in range(1500)]
+    rude = [(f"{prose(turn, 3)} {insult}", 1) for insult in insults for turn in range(12)]
+    calm = [(f"{prose(number % 12, 3)} {number}", 0) for number in range(3 * len(rude))]
+    found = predict_severity(documents(spark, enumerate(insults)), fit_severity(graded(spark, [*rude, *calm])))
+    assert found.where("grade = 0").count() == 0
+
+
 def test_odd_rows_are_harmless(spark, model):
     found = predict_severity(documents(spark, odd_rows()), model).collect()
     assert [(row.grade, row.label) for row in found] == [(0, "extra")] * len(odd_rows())

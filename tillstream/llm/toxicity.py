@@ -24,7 +24,6 @@ from tillstream.workspace import materialize, materialized
 
 SAMPLE_ROWS = 100_000
 SAMPLE_BYTES = 2**25
-MAX_FEATURES = 4096
 
 # A word's stems are its beginnings of these lengths. A stem counts once for each of up to this many distinct words.
 MIN_STEM_LETTERS, MAX_STEM_LETTERS = 3, 8
@@ -158,7 +157,7 @@ def _among(rows: Ragged, features: pd.Index) -> Ragged:
 
 
 def _draw(labelled: DataFrame, sample_bytes: int) -> _Sample:
-    """Sample the texts, and keep the features that go most significantly with a label above the lowest."""
+    """Sample the texts, and keep every feature that goes significantly with a label above the lowest."""
 
     def describe(texts: Ragged) -> dict[str, object]:
         return {"features": text_features(texts).to_arrow()}
@@ -170,14 +169,13 @@ def _draw(labelled: DataFrame, sample_bytes: int) -> _Sample:
         abusive, share = F.col("label") > min(sizes), 1 - sizes[min(sizes)] / sum(sizes.values())
         lift = (F.count_if(abusive) - share * F.count("*")) / F.sqrt(F.count("*"))
         present = rows.select("label", F.explode(F.array_distinct("features")).alias("feature"))
-        ranked, deviation = present.groupBy("feature").agg(lift.alias("lift")), math.sqrt(share * (1 - share))
-        significant = ranked.where(F.col("lift") > MIN_SIGNIFICANCE * deviation)
-        best = significant.orderBy(F.desc("lift"), "feature").limit(MAX_FEATURES).toArrow()
-        features, significance = pd.Index(best["feature"].to_numpy()), best["lift"].to_numpy() / deviation
+        lifts, deviation = present.groupBy("feature").agg(lift.alias("lift")), math.sqrt(share * (1 - share))
+        significant = lifts.where(F.col("lift") > MIN_SIGNIFICANCE * deviation).toArrow().sort_by("feature")
+        features, significance = pd.Index(significant["feature"].to_numpy()), significant["lift"].to_numpy() / deviation
 
-        @F.arrow_udf("array<bigint>")
+        @F.arrow_udf("array<int>")
         def numbered(lists: pa.Array) -> pa.Array:
-            return _among(Ragged.of_lists(lists), features).to_arrow()
+            return _among(Ragged.of_lists(lists), features).to_arrow().cast(pa.list_(pa.int32()))
 
         table = rows.withColumn("features", numbered("features")).toArrow()
     table = table.sort_by([("hash", "ascending"), ("label", "ascending")])
