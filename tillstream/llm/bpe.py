@@ -25,6 +25,7 @@ LEAF_BYTES = 2**15
 
 # The splitting rule looks at most four characters back and two ahead. Half this many tokens always span more.
 FIRST_WINDOW_TOKENS = 64
+WINDOW_GROWTH = 4
 
 # The splitting rule of byte-level tokenizers. The atomic group changes no match: it keeps the regex engine's
 # stack small on a long run of white space.
@@ -71,25 +72,26 @@ class Codec:
         return self._join(self.concatenate(leaves[:middle]), self.concatenate(leaves[middle:]))
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Double the window until its outer parts come out as they were.
+        """Widen the window on each side until its outer part there comes out as it was.
 
         A sequence is the BPE encoding of its text exactly if each two neighbours are the encoding of theirs. Once
         both ends agree, every pair of neighbours stems from one of three sound encodings.
         """
-        reach = FIRST_WINDOW_TOKENS
+        back = ahead = FIRST_WINDOW_TOKENS
         while True:
-            start, end, margin = max(len(left) - reach, 0), min(reach, len(right)), reach // 2
+            start, end = max(len(left) - back, 0), min(ahead, len(right))
             while start > 0 and _continues_character(self._spellings[left[start]][0]):
                 start -= 1
             while end < len(right) and _continues_character(self._spellings[right[end]][0]):
                 end += 1
             old = np.concatenate([left[start:], right[:end]])
             new = self.encode(b"".join(self._spellings[id_] for id_ in old.tolist()))
-            left_agrees = start == 0 or np.array_equal(new[:margin], old[:margin])
-            right_agrees = end == len(right) or np.array_equal(new[-margin:], old[-margin:])
+            left_agrees = start == 0 or np.array_equal(new[: back // 2], old[: back // 2])
+            right_agrees = end == len(right) or np.array_equal(new[-ahead // 2 :], old[-ahead // 2 :])
             if left_agrees and right_agrees:
                 return np.concatenate([left[:start], new, right[end:]])
-            reach *= 2
+            back *= 1 if left_agrees else WINDOW_GROWTH
+            ahead *= 1 if right_agrees else WINDOW_GROWTH
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
