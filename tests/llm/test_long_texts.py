@@ -1,5 +1,7 @@
 """A long text is worked through in pieces. That must bound the memory and change no result."""
 
+import re
+import sys
 import tracemalloc
 from unittest.mock import patch
 
@@ -16,10 +18,10 @@ from tillstream.llm.ppm import context_units
 from tillstream.llm.scoring import word_units
 from tillstream.llm.simhash import simhashes
 from tillstream.llm.suffix_index import Sampling
-from tillstream.llm.texts import byte_slices, spaced_words, word_pieces
+from tillstream.llm.texts import BETWEEN_LETTERS, byte_slices, spaced_words, word_pieces
 from tillstream.llm.toxicity import text_features
 
-FRAGMENTS = st.sampled_from(["a", "Kalo", "é", "日本語のテキストです。続き", " ", "  ", "\n", "-"])
+FRAGMENTS = st.sampled_from(["a", "Kalo", "é", "日本語のテキストです。続き", " ", "  ", "\n", "-", "々，Ａ—"])
 TEXTS = (st.lists(FRAGMENTS) | st.lists(FRAGMENTS, min_size=40)).map("".join)
 PIECE_BYTES = st.integers(1, 50)
 
@@ -69,9 +71,16 @@ def test_every_window_of_words_lies_in_just_one_piece(text, piece_bytes, size):
     assert skipped + len(words) == len(expected)
 
 
-@pytest.mark.parametrize("kernel", KERNELS)
-def test_a_long_text_needs_a_small_multiple_of_its_size(kernel):
-    block = block_of([prose(0, 1000) * 1500])
+def test_no_cut_between_letters_falls_on_a_letter():
+    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    assert not re.search(BETWEEN_LETTERS, letters.encode())
+
+
+@pytest.mark.parametrize(
+    ("kernel", "separator"), [*((kernel, " ") for kernel in KERNELS), ("features", ","), ("languages", "。")]
+)
+def test_a_long_text_needs_a_small_multiple_of_its_size(kernel, separator):
+    block = block_of([prose(0, 1000).replace(" ", separator) * 1500])
     KERNELS[kernel](block_of(["fills the lookup tables"]))
     tracemalloc.start()
     try:

@@ -82,7 +82,7 @@ def _fingerprinted(rows: DataFrame, pick: Callable[[Words], Iterable[Picked]], w
 
     def fingerprint(texts: Ragged) -> dict[str, object]:
         parts = []
-        for skipped, words in word_pieces(texts, _words, window_words - 1):
+        for skipped, words in word_pieces(texts, _words, window_words - 1, SEPARATORS):
             parts.append(_listed(words, pick(words), skipped))
         entries = pa.concat_batches(parts)
         listed = Ragged.of_owned(entries.drop_columns("text").to_struct_array(), entries["text"].to_numpy(), len(texts))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.execution import annotate
 from tillstream.llm.hashing import RollingHash
 from tillstream.llm.sampling import sample_per_label
-from tillstream.llm.texts import Ragged, Words, letter_words, offsets_of, ranges, run_starts, word_pieces
+from tillstream.llm.texts import Ragged, Words, letter_pieces, offsets_of, ranges, run_starts
 from tillstream.workspace import materialized
 
 UNDETERMINED = "und"
@@ -56,7 +56,7 @@ class LanguageModel:
     def mean_gains(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The mean score of each text's words in each language, and the number of words."""
         totals = counts = 0
-        for _, words in word_pieces(texts, letter_words):
+        for words in letter_pieces(texts):
             totals, counts = totals + self._total_gains(words), counts + words.counts
         return totals / np.maximum(counts, 1)[:, None], counts
 
@@ -100,9 +100,7 @@ def fit_languages(documents: DataFrame, max_order: int = 4, sample_bytes: int =
     """
 
     def normalise(texts: Ragged) -> dict[str, object]:
-        words = letter_words(texts)
-        joined, starts = words.symbols.tobytes().decode("utf-32-le"), words.starts[words.offsets].tolist()
-        return {"words": [joined[start:end] for start, end in zip(starts, starts[1:])]}
+        return {"words": ["".join(parts) for parts in zip(*map(_spelled, letter_pieces(texts)))]}
 
     labelled = documents.select(F.col("lang").cast("string"), "text")
     sample = sample_per_label(labelled, "lang", sample_bytes)
@@ -115,6 +113,12 @@ def fit_languages(documents: DataFrame, max_order: int = 4, sample_bytes: int =
     return LanguageModel(languages, profiles)
 
 
+def _spelled(words: Words) -> list[str]:
+    """The words of each text, every one followed by a space."""
+    joined, starts = words.symbols.tobytes().decode("utf-32-le"), words.starts[words.offsets].tolist()
+    return [joined[start:end] for start, end in zip(starts, starts[1:])]
+
+
 def _with_character_grams(words: DataFrame, max_order: int) -> DataFrame:
     """Each word as a ``unit`` of ``order`` 0, and its n-grams. From pairs on, they include the spaces around it."""
     padded = F.concat(F.lit(" "), "word", F.lit(" "))

@@ -17,6 +17,9 @@ BLOCK_BYTES = 2**18
 SPACE = 0x20
 WHITE_SPACE = rb"[\x20\x09-\x0D]"
 
+# In UTF-8: all of ASCII but its letters, then general, ideographic and full-width punctuation.
+BETWEEN_LETTERS = rb"[\x00-\x40\x5B-\x60\x7B-\x7F]|\xE2\x80|\xE3\x80[\x80-\x83]|\xEF\xBC[\x81-\xA0]"
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -153,8 +156,10 @@ class Words:
         return self.starts[first], self.starts[first + count] - 1
 
 
-def word_pieces(texts: Ragged, split: Callable[[Ragged], Words], overlap: int = 0) -> Iterator[tuple[int, Words]]:
-    """Like ``byte_pieces``, for the words that ``split`` finds. A long text is cut only at ASCII white space.
+def word_pieces(
+    texts: Ragged, split: Callable[[Ragged], Words], overlap: int = 0, separators: bytes = WHITE_SPACE
+) -> Iterator[tuple[int, Words]]:
+    """Like ``byte_pieces``, for the words that ``split`` finds. A long text is cut only before ``separators``.
 
     A piece has more than ``overlap`` words, unless it is all of the text.
     """
@@ -163,8 +168,8 @@ def word_pieces(texts: Ragged, split: Callable[[Ragged], Words], overlap: int =
         return
     start, skipped, carried = 0, 0, np.array([SPACE], np.uint8)
     while start < len(texts.values):
-        space = re.compile(WHITE_SPACE).search(texts.values.data, start + BLOCK_BYTES)
-        end = space.start() if space else len(texts.values)
+        separator = re.compile(separators).search(texts.values.data, start + BLOCK_BYTES)
+        end = separator.start() if separator else len(texts.values)
         symbols = np.append(carried, split(Ragged.of_one(texts.values[start:end])).symbols[1:])
         starts = np.flatnonzero(symbols == SPACE) + 1
         words = Words(symbols, starts, np.array([0, len(starts) - 1]))
@@ -195,6 +200,11 @@ def letter_words(texts: Ragged) -> Words:
     return Words.split(Ragged(points, offsets_of([len(text) for text in decoded])), _letter_folding())
 
 
+def letter_pieces(texts: Ragged) -> Iterator[Words]:
+    """The ``letter_words`` of a block. Those of a long text come in pieces, even in a script without spaces."""
+    return (words for _, words in word_pieces(texts, letter_words, separators=BETWEEN_LETTERS))
+
+
 @cache
 def _letter_folding() -> np.ndarray:
     folding = np.full(sys.maxunicode + 1, SPACE, "<u4")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.execution import annotate, in_steps
 from tillstream.llm.hashing import RollingHash
 from tillstream.llm.sampling import sample_per_label
-from tillstream.llm.texts import Ragged, Words, letter_words, ranges, run_starts, word_pieces
+from tillstream.llm.texts import Ragged, Words, letter_pieces, ranges, run_starts
 from tillstream.workspace import materialize, materialized
 
 SAMPLE_ROWS = 100_000
@@ -117,7 +117,7 @@ def predict_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 def text_features(texts: Ragged, wanted: pd.Index | None = None) -> Ragged:
     """Hashes of each text's words and stems, or only the ``wanted`` ones, each as often as it counts."""
-    pieces = (_word_features(words) for _, words in word_pieces(texts, letter_words))
+    pieces = map(_word_features, letter_pieces(texts))
     rows = np.hstack([piece if wanted is None else piece[:, wanted.get_indexer(piece[1]) >= 0] for piece in pieces])
     rows = rows[:, np.lexsort(rows)]
     _, feature, text = rows[:, run_starts(*rows)]
