@@ -1,11 +1,13 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, tokenize."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm import stages
 from tillstream.llm.datasets import read_table
 from tillstream.llm.execution import in_steps
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, materialized
 
 STAGES = [
     ("language_id", stages.keep_identified_languages),
@@ -17,9 +19,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a dataset folder. Each result is written as Parquet and read again."""
+    """Apply the stages to the documents of a dataset folder.
+
+    Each result is written as Parquet and read again. Its space is given back as soon as the next one is written.
+    """
     documents = read_table(spark, sf_dir, "documents")
-    with in_steps(spark):
-        for _, stage in STAGES:
-            documents = materialize(stage(spark, documents, sf_dir))
-    return documents
+    *earlier, last = (stage for _, stage in STAGES)
+    with in_steps(spark), ExitStack() as stored:
+        for stage in earlier:
+            with stored.pop_all():
+                documents = stored.enter_context(materialized(stage(spark, documents, sf_dir)))
+        return materialize(last(spark, documents, sf_dir))
