@@ -8,6 +8,7 @@ from tests.llm.corpus import as_multiset, prose, stored, with_clashes
 from tillstream.llm import stages
 from tillstream.llm.datasets import BYTE_VOCABULARY, DOCUMENT_COLUMNS
 from tillstream.llm.vocabularies import installed_vocabulary
+from tillstream.sources.files import Location
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM, PASSAGE = prose(1, 30), prose(2, 200)
@@ -64,6 +65,20 @@ def test_each_stage_takes_effect_in_the_tokens(spark, data_dir):
     assert len(shortened.split()) < 625
 
 
+def test_only_the_input_and_the_last_result_stay_on_disk(spark, data_dir, monkeypatch):
+    inputs = []
+
+    def note_input(spark, documents, data_dir):
+        inputs.append(Location(spark, documents.inputFiles()[0]))
+        assert not any(file.exists() for file in inputs[1:-1])
+        return documents
+
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", note_input)] * 4)
+    assert corpus_pipeline.run(spark, data_dir).count() == len(ROWS)
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
