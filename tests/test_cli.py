@@ -34,6 +34,15 @@ def test_from_generated_files_to_reports(run, tmp_path, small_data):
     assert run("runs", *side_tables, columns=["events", "batches"]) == [(200, 1)]
 
 
+def test_the_ingest_compacts_yesterday_while_it_runs(spark, run, tmp_path):
+    for number in range(16):
+        land(tmp_path / "in", f"{number}.csv", event(event_timestamp=at(hours=-13 if number < 8 else 0)))
+    folders = ("--landing", tmp_path / "in", "--checkpoint", tmp_path / "c", "--side-tables", tmp_path / "side")
+    run("ingest", "--table", tmp_path / "events", *folders, "--once", "--clock", "landed", "--compact-after", 8)
+    events = EventTable(spark, tmp_path / "events").read()
+    assert (events.count(), len(events.inputFiles())) == (16, 1 + 8)
+
+
 def test_ingest_into_a_database_and_export_from_it(spark, run, tmp_path):
     land(tmp_path / "in", "a.csv", event(), purchase())
     database = ("--jdbc-url", Database.embedded(spark).url)

@@ -17,7 +17,7 @@ from tillstream.sources.event_table import EventTable
 from tillstream.sources.files import Location
 from tillstream.sources.key_index import KeyIndex
 from tillstream.sources.landing import LandingFolder
-from tillstream.sources.tables import DatedTable, ParquetTable
+from tillstream.sources.tables import DatedTable, MicroBatch, ParquetTable
 
 TODAY, YESTERDAY = str(NOON.date()), str(at(days=-1).date())
 
@@ -205,6 +205,26 @@ def test_an_interrupted_compaction_loses_nothing_and_can_be_run_again(spark, hol
     assert max(column(maintenance.files_per_date(table.read()), "files")) <= 2
 
 
+def test_a_streamed_table_compacts_a_settled_date_and_frees_its_files_later(spark, tmp_path, monkeypatch):
+    table = maintenance.CompactingEventTable(spark, tmp_path, quiet_loads=2, min_loads=2).create()
+
+    def store(batch_no, time):
+        return table.append(stored(spark, event(event_timestamp=time)).drop("event_id"), MicroBatch("s", batch_no))
+
+    assert [store(0, at(days=-1)), store(1, at(days=-1)), store(2, NOON)] == [1, 1, 1]
+    running_reader = table.read()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "repack", interrupted)
+        store(3, NOON)
+    assert [store(3, NOON), store(3, NOON)] == [0, 0]
+    assert sorted(rows(maintenance.files_per_date(table.read()))) == [(at(days=-1).date(), 2, 1), (NOON.date(), 2, 2)]
+    assert len(rows(running_reader)) == 3
+
+    store(4, NOON)
+    assert table.superseded_files().isEmpty()
+    assert len(set(column(table.read(), "event_id"))) == table.read().count() == 5
+
+
 def test_a_refreshed_summary_equals_a_rebuilt_one(spark, tmp_path, holding):
     table = holding(event(), event(event_timestamp=at(days=-1), user_id="probe"))
     summary = DatedTable(spark, tmp_path / "summary")

@@ -79,7 +79,7 @@ log = logging.getLogger("tillstream")
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch a landing folder and store its valid events, until interrupted."""
     if args.table:
-        target = EventTable(spark, args.table).create([FILE_NAME])
+        target = _streamed_table(spark, args).create([FILE_NAME])
     else:
         kind = DatabaseEventTable if args.plain_append else ReplaySafeDatabaseTable
         target = kind(spark, _database(args), args.jdbc_table, args.overlong != Overlong.STORE, args.connections)
@@ -135,7 +135,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = stream_feed(spark, args.feed, args.files_per_batch)
     settings = runner.StreamSettings(checkpoint=args.checkpoint, trigger_interval=args.trigger_interval)
     if args.table:
-        table = EventTable(spark, args.table).create([EVENT_KEY])
+        table = _streamed_table(spark, args).create([EVENT_KEY])
         query = start_keyed_ingest(feed, table, settings, KeyIndex(table, args.key_buckets))
     else:
         table = KeyedDatabaseTable(spark, _database(args), args.jdbc_table, connections=args.connections).create()
@@ -232,7 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
             add_to(options)
         return options
 
-    options = command(ingest, _landing_option, _target_options, _stream_options)
+    options = command(ingest, _landing_option, _target_options, _stream_options, _compaction_option)
     options.add_argument("--side-tables", required=True, help="folder for batch metrics and overlong events")
     options.add_argument("--files-per-batch", type=int, default=IngestSettings.files_per_batch)
     options.add_argument("--max-file-age", default=IngestSettings.max_file_age, help="ignore older files, e.g. 7d")
@@ -255,7 +255,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--quarantine", help="folder of a table for the invalid rows")
     options.add_argument("--late-events", help="folder of a table for the rows whose only fault is their age")
 
-    options = command(follow, _feed_option, _target_options, _stream_options)
+    options = command(follow, _feed_option, _target_options, _stream_options, _compaction_option)
     options.add_argument("--files-per-batch", type=int, help="default: all that are new")
     options.add_argument("--key-buckets", type=int, default=1024, help="of a Parquet table's key index")
     options.add_argument("--side-tables", help="folder for events too long for a database; default: the checkpoint")
@@ -337,6 +337,16 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     )
 
 
+def _compaction_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--compact-after",
+        type=int,
+        default=maintenance.QUIET_LOADS,
+        metavar="BATCHES",
+        help="merge a date's Parquet files once this many micro-batches have added none; 0 for never",
+    )
+
+
 def _table_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--table", required=True, help="folder of the Parquet event table")
 
@@ -375,6 +385,12 @@ def _database(args: argparse.Namespace) -> Database:
     return Database(args.jdbc_url, args.jdbc_user, os.environ.get(PASSWORD_VARIABLE), args.jdbc_class)
 
 
+def _streamed_table(spark: SparkSession, args: argparse.Namespace) -> EventTable:
+    if args.compact_after > 0:
+        return maintenance.CompactingEventTable(spark, args.table, args.compact_after)
+    return EventTable(spark, args.table)
+
+
 def _stored(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.table:
         events = EventTable(spark, args.table).find(args.since, args.until).drop("load_no")
