@@ -5,6 +5,7 @@ import os
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -127,18 +128,22 @@ class FeedReplay:
         self._waiting = sorted(waiting.glob("part-*"), key=lambda file: int(file.name.split("-")[1]))
         self._inbox = Location(self.spark, folder) / "inbox"
         self._inbox.make_folder()
-        self._clock_ms = int(time.time() * 1000)
+        self._clock_ms = count(int(time.time() * 1000), 1000)
 
     def deliver(self, micro_batches: int | None = None) -> None:
-        """Let the next ``micro_batches`` arrive, by default all that are left."""
-        count = len(self._waiting) if micro_batches is None else micro_batches * self.tasks_per_batch
-        arriving, self._waiting = self._waiting[:count], self._waiting[count:]
-        for file in arriving:
-            # Spark's file source goes by modification time.
-            self._clock_ms += 1000
-            file.set_modified(self._clock_ms)
+        """Let the next ``micro_batches`` arrive, by default all that are left.
+
+        Call it between runs of the stream: many files move at once, and only their modification times keep the order.
+        """
+
+        def arrive(file: Location, epoch_millis: int) -> None:
+            file.set_modified(epoch_millis)
             file.move_to(self._inbox / file.name)
 
+        files = len(self._waiting) if micro_batches is None else micro_batches * self.tasks_per_batch
+        arriving, self._waiting = self._waiting[:files], self._waiting[files:]
+        call_concurrently(arrive, zip(arriving, self._clock_ms))
+
     def stream(self) -> DataFrame:
         return stream_feed(self.spark, self._inbox.path, self.tasks_per_batch)
 
