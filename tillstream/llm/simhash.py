@@ -8,6 +8,7 @@ divided into blocks, and a cell holds the rows that agree on all but ``max_dista
 a cell. A crowded cell is divided in the same way on its free bits, so cells stay small and no link is lost.
 """
 
+import json
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
@@ -96,15 +97,11 @@ def near_duplicate_groups(
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_cell_rows: int = MAX_CELL_ROWS) -> DataFrame:
     """Edges ``high`` > ``low`` that connect the distinct values of ``fingerprint`` just as all their links would."""
-    spark = fingerprints.sparkSession
-    prepare_workers(spark)
+    prepare_workers(fingerprints.sparkSession)
     crowded = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("long").alias("free"))
     masks, edges = [_ALL_BITS], []
     while masks:
-        plan = [(mask, narrower) for mask in masks for narrower in _divisions(mask, max_distance)]
-        divisions = F.broadcast(spark.createDataFrame(pa.table(list(zip(*plan)), ["free", "narrower"])))
-        cell = F.col("fingerprint").bitwiseAND(F.bitwise_not("narrower")).alias("cell")
-        cells = crowded.join(divisions, "free").select("fingerprint", F.col("narrower").alias("free"), cell)
+        cells = _divided(crowded, masks, max_distance)
         sizes = cells.where(F.bit_count("free") > max_distance).groupBy("free", "cell").count()
         too_large = materialize(sizes.where(F.col("count") > max_cell_rows))
         edges.append(_search_cells(cells.join(too_large, ["free", "cell"], "left_anti"), max_distance))
@@ -114,6 +111,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_cell_rows:
     return reduce(DataFrame.union, edges)
 
 
+def _divided(rows: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """Repeat each row, whose ``free`` bits are one of ``masks``, with every narrower set and its ``cell`` there."""
+    listed = json.dumps({mask: _divisions(mask, max_distance) for mask in masks})
+    narrower = F.from_json(F.lit(listed), "map<string,array<bigint>>")[F.col("free").cast("string")]
+    repeated = rows.select("fingerprint", F.explode(narrower).alias("free"))
+    return repeated.withColumn("cell", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
+
+
 def _divisions(free: int, max_distance: int) -> list[int]:
     """Smaller sets of bits, such that any ``max_distance`` of the ``free`` bits lie within one of them."""
     bits = np.array([1 << bit for bit in range(64) if free >> bit & 1], np.uint64)
