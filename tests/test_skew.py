@@ -52,6 +52,14 @@ def test_lookup_join_spreads_copies(spark, no_broadcast, input_tasks, differing)
     assert joined.count() == ROWS and largest_task(joined) < ROWS / 2
 
 
+def test_a_hot_group_is_cut_in_the_same_places_on_every_run(spark):
+    def task_of_each_row():
+        scanned = scan_in_order(skewed(spark, "7"), ["key"], ["id"])
+        return sorted(rows(scanned.withColumn("task", F.spark_partition_id()), "id", "position", "task"))
+
+    assert task_of_each_row() == task_of_each_row()
+
+
 def test_a_small_table_is_broadcast_and_even_keys_are_not_salted(spark):
     events, table = skewed(spark, "id"), spark.range(600).toDF("key")
     assert "BroadcastHashJoin" in plan_of(lookup_join(events, table, ["key"]))

@@ -40,7 +40,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return _mark_hot(side, keys, hot).select(*side.columns, piece.alias("_piece"))
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    left = dealt(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces))
+    # Input tasks take the pieces in turn, so their copies of a row share no piece while another is free.
+    left = dealt(rows, (F.pmod(F.xxhash64(*rows.columns), pieces) + F.spark_partition_id()) % pieces)
     right = dealt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return left.join(right, [*keys, "_piece"], how).drop("_piece")
 
@@ -109,7 +110,7 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> list
     if total < 2 * SAMPLED_ROWS_PER_PIECE:
         return []
     return sorted(
-        rows.sample(min(1.0, _piece_budget(rows) * SAMPLED_ROWS_PER_PIECE / total), seed=0)
+        rows.sample(fraction=min(1.0, _piece_budget(rows) * SAMPLED_ROWS_PER_PIECE / total), seed=0)
         .groupBy(F.xxhash64(*keys).alias("group"))
         .agg(F.floor(F.count("*") / SAMPLED_ROWS_PER_PIECE).alias("pieces"), *measures)
         .where(F.col("pieces") >= 2)
