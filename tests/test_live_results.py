@@ -1,6 +1,7 @@
 """Stateful streams, fed one micro-batch at a time and restarted from their checkpoint in between."""
 
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -128,11 +129,41 @@ def test_a_view_that_arrives_after_its_purchase_still_pairs(spark, tmp_path, set
     times = [NOON, at(minutes=-30), at(minutes=-30, microseconds=-1), at(microseconds=1)]
     send(*(event(event_timestamp=time, batch_id=2, arrived_at=at(hours=23)) for time in times), bought)
     much_later = [happening(at(days=5), event_type=kind, product_id=kind, batch_id=3) for kind in ("view", "purchase")]
-    # Only the last two events are left: twice each to drop copies, the view in two slots, the purchase in every lane.
-    assert run(table.start(send(*much_later))) <= 4 + 2 + table.lanes
+    # Only the last two events are left: twice each to drop copies, the view in one lane, the purchase in every lane.
+    assert run(table.start(send(*much_later))) == 4 + 1 + table.lanes
     assert sorted(rows(table.read(), "view_row_no", "seconds_between")) == [(1, 0.0), (2, 1800.0)]
 
 
+def test_a_burst_of_views_is_remembered_once_and_divided(spark, tmp_path, settings, send):
+    table = ViewPurchasePairs(spark, tmp_path / "pairs", settings)
+    run(table.start(send(*[event()] * 400, purchase())))
+    remembered = spark.read.load(settings.checkpoint, "statestore", joinSide="right")
+    views_per_key = column(remembered.groupBy("key").count(), "count")
+    assert sum(views_per_key) == 400 and max(views_per_key) < 400 / 3
+    assert column(table.read(), "view_row_no") == list(range(1, 401))
+
+
+def test_pairs_are_whole_across_slots_with_copies_and_odd_keys(spark, tmp_path, settings, send):
+    times = [at(minutes=minutes, microseconds=off) for minutes in (-60, -45, -30, 0) for off in (-1, 0, 1)]
+    looks = [("s1", "P1"), ("s1", ""), ("", "P1"), (None, "P1"), ("s1", None)]
+    events = [
+        event(event_type=kind, event_timestamp=time, session_id=session, product_id=item)
+        | {"row_no": number, "arrived_at": at(hours=1)}
+        for number, (kind, time, (session, item)) in enumerate(product(("view", "purchase"), times, looks))
+    ]
+    table = ViewPurchasePairs(spark, tmp_path / "pairs", settings)
+    for delivery in (events[::2] * 2, [], events):
+        run(table.start(send(*delivery)))
+    expected = [
+        (bought["row_no"], viewed["row_no"])
+        for bought, viewed in product(events, repeat=2)
+        if (bought["event_type"], viewed["event_type"]) == ("purchase", "view")
+        and all(bought[key] is not None and bought[key] == viewed[key] for key in ("session_id", "product_id"))
+        and 0 <= (bought["event_timestamp"] - viewed["event_timestamp"]).total_seconds() <= 1800
+    ]
+    assert sorted(rows(table.read(), "purchase_row_no", "view_row_no")) == expected
+
+
 def test_only_complete_hours_raise_alerts_and_each_only_once(spark, tmp_path, settings, send):
     alerts = RejectAlerts(spark, tmp_path / "alerts", settings)
     run(alerts.start(send(event(user_id=""))))

Remember each view once in stream_view_purchase_join

Symptom: stream_view_purchase_join took 6070 CPU seconds per GB on a feed of 705,422 rows.
Evidence: Two thirds of the task CPU went into the streaming join, which put 1,827,592 rows into RocksDB because every view was stored under two time slots.
Fix: Store a view in one lane of its own slot, and let a purchase's eight lanes cover its slot and the one before, four in each. The join key changes, so Spark refuses older checkpoints of this stream.
Effect: at 1 GB of input CPU 1954 -> 1543 s, shuffle 1.94 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11677 -> 9015 s, shuffle 11.69 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.77 GB, longest task 199 -> 140 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1928 -> 1635 s, shuffle 1.94 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,5 +1,6 @@
 """Following shoppers through a feed: their visits, and the views that led to their purchases."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -61,10 +62,11 @@ class UserVisits(LiveResult):
 class ViewPurchasePairs(LiveResult):
     """Each purchase with the views of its product, in its session, in the half hour before it.
 
-    Either side may arrive first. The join key includes a time slot of that length, with each view offered
-    to its own slot and the next. That spreads an endless session over the tasks, and keeps a purchase from
-    being compared with a whole day of views. A burst within one slot is divided too: each view takes one of a
-    number of ``lanes``, and each purchase is offered to all. A checkpoint must keep the number it started with.
+    Either side may arrive first. Time is cut into slots of that length and each slot into lanes, whose number is
+    part of the join key. A view is remembered once, in one lane of its slot. A purchase, the rarer event, is offered
+    to ``lanes`` of them: all of its own slot and of the one before. Slots spread an endless session over the tasks,
+    and keep a purchase from being compared with a whole day of views. Lanes divide a burst within one slot.
+    A checkpoint must keep the number of lanes it started with.
     """
 
     within = timedelta(minutes=30)
@@ -78,12 +80,13 @@ class ViewPurchasePairs(LiveResult):
             events = valid.where(belongs).select(*look, "event_timestamp", *FEED_ROW)
             return _drop_copies(self._watermarked(events))
 
-        every_lane, own_lane = F.explode(F.lit(list(range(self.lanes)))), F.pmod(F.hash(*FEED_ROW), F.lit(self.lanes))
-        purchases = side(is_purchase()).withColumn("slot", slot).withColumn("lane", every_lane).alias("purchase")
-        views = side(is_view()).withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        views = views.withColumn("lane", own_lane).alias("view")
+        per_slot = math.ceil(self.lanes / 2)
+        own_lane = slot * per_slot + F.pmod(F.hash(*FEED_ROW), F.lit(per_slot))
+        lanes_in_reach = F.sequence((slot - 1) * per_slot, (slot + 1) * per_slot - 1)
+        purchases = side(is_purchase()).withColumn("lane", F.explode(lanes_in_reach)).alias("purchase")
+        views = side(is_view()).withColumn("lane", own_lane).alias("view")
         viewed_at, bought_at = F.col("view.event_timestamp"), F.col("purchase.event_timestamp")
-        same_key = [F.col(f"purchase.{key}") == F.col(f"view.{key}") for key in (*look, "slot", "lane")]
+        same_key = [F.col(f"purchase.{key}") == F.col(f"view.{key}") for key in (*look, "lane")]
         in_time = bought_at.between(viewed_at, viewed_at + F.lit(self.within))
         return purchases.join(views, [*same_key, in_time]).select(
             *(F.col(f"{kind}.{name}").alias(f"{kind}_{name}") for kind in ("purchase", "view") for name in FEED_ROW),
