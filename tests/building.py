@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -124,3 +125,16 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plan of each query that Spark runs during ``action``."""
+
+    def queries_so_far() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(queries))
+
+    earlier = {query.executionId() for query in queries_so_far()}
+    action()
+    return [query.physicalPlanDescription() for query in queries_so_far() if query.executionId() not in earlier]

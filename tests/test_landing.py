@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.building import HEADER, NOON, at, column, csv_line, event, land, plan_of, rows, stored, table
+from tests.building import HEADER, NOON, at, column, csv_line, event, land, plan_of, plans_run_by, rows, stored, table
 from tillstream.operators.landing_audit import audit_files, hourly_backlog, reconcile
 from tillstream.operators.validation import validate
 from tillstream.schema import EVENT_FIELDS
 from tillstream.session import scoped_settings
+from tillstream.sources import landing_export
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.landing_export import publish_events, read_published
 from tillstream.sources.replay import RestoredLanding
@@ -176,6 +177,35 @@ def test_published_files_are_numbered_limited_and_readable_by_the_ingest(spark,
     assert column(records, "price") == list(range(25))
 
 
+@pytest.fixture(params=["few files", "many files"])
+def export_size(request, monkeypatch):
+    """Runs a test again with every export counting as too large to be numbered in one task."""
+    if request.param == "many files":
+        monkeypatch.setattr(landing_export, "MAX_NAMES_IN_ONE_TASK", 0)
+    return request.param
+
+
+def test_an_export_scans_its_files_once_to_number_them(spark, tmp_path, export_size):
+    events = stored(spark, *(event(price=Decimal(number)) for number in range(1, 121))).coalesce(1)
+    plans = plans_run_by(spark, lambda: publish_events(events, tmp_path, rows_per_file=1))
+    assert sum("Scan binaryFile" in plan for plan in plans) == 1
+    assert any("_piece" in plan for plan in plans) == (export_size == "many files")
+    number = F.regexp_extract("file_name", r"_(\d+)\.csv$", 1).cast("int")
+    assert sorted(rows(read_published(spark, tmp_path).select(number, "price"))) == [(n, n) for n in range(1, 121)]
+
+
+def test_an_export_keeps_repeated_and_blank_rows_and_numbers_no_empty_file(spark, tmp_path, export_size):
+    blank = dict.fromkeys(EVENT_FIELDS)
+    kept = [event(event_id=7), event(event_id=7), blank, blank | {"user_id": ""}]
+    # The first task has no rows, and writes a file with only the header.
+    nothing = stored(spark, event()).repartition(1).where(F.rand() > F.col("price"))
+    assert publish_events(nothing, tmp_path) == 0
+    assert publish_events(nothing.union(stored(spark, *kept)), tmp_path, rows_per_file=1) == 4
+    assert sorted(path.stem.rpartition("_")[2] for path in tmp_path.iterdir()) == ["1", "2", "3", "4"]
+    published = Counter(rows(read_published(spark, tmp_path), *EVENT_FIELDS))
+    assert published == {tuple(event().values()): 2, tuple(blank.values()): 2}
+
+
 @settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.text(max_size=6), min_size=30, max_size=30))
 def test_any_text_survives_the_export(spark, tmp_path_factory, texts):

@@ -47,7 +47,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **previous: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    fits_one_task: bool = False,
+    **previous: Column,
 ) -> DataFrame:
     """Walk through each group of ``keys`` by rising ``order``, which must be free of ties.
 
@@ -55,7 +60,8 @@ def scan_in_order(
     had on an earlier row of the group. Without keys, all rows form one group.
 
     A hot group is cut into consecutive pieces that are scanned side by side. What each piece needs to know
-    about those before it comes from a summary with one row per piece.
+    about those before it comes from a summary with one row per piece. Input that the caller knows ``fits_one_task``
+    has no hot group to look for, and is read only once.
     """
     columns = rows.columns
     key = F.struct(*keys) if keys else F.lit(True)
@@ -68,7 +74,7 @@ def scan_in_order(
         latest = {name: _latest_before(name, window) for name in previous}
         return {"position": F.row_number().over(window).cast("long"), **latest}
 
-    hot = _hot_groups(rows, ["_key"], _sampled_cuts().alias("cuts"))
+    hot = [] if fits_one_task else _hot_groups(rows, ["_key"], _sampled_cuts().alias("cuts"))
     if not hot:
         whole_groups = Window.partitionBy(*(keys or ["_key"]))
         return rows.withColumns(scanned(whole_groups)).select(*columns, "position", *previous)

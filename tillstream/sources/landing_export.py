@@ -35,6 +35,9 @@ FILE_OPTIONS = {
 }
 _HEADER_BYTES = len(f"{CSV_HEADER}\n")
 
+# So many file names take about a megabyte, too little to be worth dividing among tasks.
+MAX_NAMES_IN_ONE_TASK = 10_000
+
 
 def publish_events(
     events: DataFrame, folder: str, rows_per_file: int = 10, attempts: int = 3, retry_delay_s: float = 1.0
@@ -87,8 +90,14 @@ def _choose_names(written: Location, landing: Location) -> DataFrame:
     with written.reading_many_files():
         files = written.spark.read.format("binaryFile").load(written.path)
     with_events = files.where(F.col("length") > _HEADER_BYTES).select("_metadata.file_name")
+    # Spark holds this list already, and only its length leaves the JVM.
+    few = len(files._jdf.inputFiles()) <= MAX_NAMES_IN_ONE_TASK
+    if not few:
+        # Numbering in pieces takes several passes, each of which would visit every file again.
+        with_events = materialize(with_events.hint("rebalance"))
+    numbered = scan_in_order(with_events, keys=[], order=["file_name"], fits_one_task=few)
     name = F.concat(F.lit(f"{_unused_prefix(landing)}_"), F.col("position").cast("string"), F.lit(".csv"))
-    return materialize(scan_in_order(with_events, keys=[], order=["file_name"]).select("file_name", name.alias("name")))
+    return materialize(numbered.select("file_name", name.alias("name")))
 
 
 def _move_files(moves: DataFrame, written: Location, landing: Location) -> int:
